@@ -1,0 +1,181 @@
+"""Which repositories have users in common. Both searches are exact and leave no user out.
+
+Pairing up all the repositories of each user takes quadratic work for an account that is
+everywhere. Each search has its own way of never pairing such an account's repositories.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from forgepulse.graph.links import both_ways, user_repo_links
+from forgepulse.operators.rows import small_table, top_k
+from forgepulse.operators.skew import lookup_join, shuffle_width, skew_join
+from forgepulse.schemas import CONTRIBUTIONS, STAR
+from forgepulse.storage import materialize
+
+# A task meets a row with about this many of one user's repositories at a time.
+TILE_ROWS = 256
+# The bits of a positive 64-bit integer, one for each prolific user.
+MASK_BITS = 63
+
+
+def related_repos(activity: DataFrame, k: int = 5) -> DataFrame:
+    """For each repository, the `k` others that most of its fans, two at least, have starred too."""
+    return nearest_repos(user_repo_links(activity, STAR), k)
+
+
+def nearest_repos(links: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Rank each repository's `k` partners by `shared_users`, with their Jaccard `similarity`.
+
+    Ordinary users are counted by a tiled sparse matrix product. The most prolific ones are kept
+    out of it: each is a bit in a mask on the repositories they link to, and a pair's share of
+    them is the number of bits its masks have in common.
+    """
+    size = links.count()
+    users = materialize(links.groupBy("user_name").agg(F.count("*").alias("reach")).where("reach > 1"))
+    busiest = users.where(F.col("reach") > tile_rows).orderBy(F.desc("reach"), "user_name")
+    prolific = [user.user_name for user in busiest.limit(MASK_BITS).collect()]
+    bits = small_table(
+        links.sparkSession,
+        [(name, 1 << place) for place, name in enumerate(prolific)],
+        "user_name string, bit bigint",
+    )
+    links = links.join(F.broadcast(bits), "user_name", "left").fillna({"bit": 0})
+    repos = links.groupBy("repo_id").agg(F.count("*").alias("fans"), F.bit_or("bit").alias("mask"))
+    links = lookup_join(links, repos.where("fans > 1"), ["repo_id"], at_most=size)
+    links = materialize(lookup_join(links, users, ["user_name"], at_most=size))
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return top_k(pairs, k, ["repo_id"], [F.desc("shared_users"), "related_repo_id"])
+
+    nearest = best(_through_ordinary_users(links.where("bit = 0"), tile_rows))
+    if len(prolific) > 1:
+        # A pair found both ways has its full count, the greater one, from the ordinary users.
+        nearest = best(
+            nearest.drop("rank")
+            .unionByName(_through_prolific_users(links.where("bit > 0"), k, tile_rows))
+            .groupBy("repo_id", "related_repo_id", "all_fans")
+            .agg(F.max("shared_users").alias("shared_users"))
+        )
+    similarity = F.col("shared_users") / (F.col("all_fans") - F.col("shared_users"))
+    return nearest.select(
+        "repo_id", "rank", "related_repo_id", "shared_users", similarity.alias("similarity")
+    )
+
+
+def similar_repos(activity: DataFrame, threshold: float = 0.5, min_users: int = 3) -> DataFrame:
+    """The pairs of repositories whose contributors have a Jaccard similarity of `threshold` or more.
+
+    This is prefix filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
+    duplicate detection", 2008). A pair is looked for only through its rarest common contributor,
+    and only if enough busier ones remain on both sides to reach the threshold. An account that
+    is everywhere has nobody busier after it and so proposes no pairs, whereas it would crowd
+    the buckets of a MinHash scheme.
+    """
+    links = user_repo_links(activity, *CONTRIBUTIONS)
+    size = links.count()
+    teams = links.groupBy("repo_id").agg(F.count("*").alias("team"))
+    links = materialize(
+        lookup_join(links, teams.where(F.col("team") >= min_users), ["repo_id"], at_most=size)
+    )
+    users = links.groupBy("user_name").agg(F.count("*").alias("reach")).where("reach > 1")
+    links = materialize(lookup_join(links, users, ["user_name"], at_most=size))
+
+    def enough(shared, both_teams):
+        return shared / (both_teams - shared) >= threshold
+
+    busiest_first = Window.partitionBy("repo_id").orderBy(F.desc("reach"))
+    remaining, team = F.col("remaining"), F.col("team")
+    levels = (
+        links.groupBy("repo_id", "team", "reach")
+        .agg(F.sum(F.count("*")).over(busiest_first).alias("remaining"))
+        .where(enough(remaining, team + remaining))
+    )
+    larger = materialize(lookup_join(links, levels, ["repo_id", "team", "reach"], at_most=size))
+    smaller = larger.where(enough(remaining, 2 * team))
+    both_teams = F.col("a.team") + F.col("b.team")
+    candidates = (
+        _tiled_join(smaller, larger, "user_name", "reach", TILE_ROWS)
+        .where(F.array("a.team", "a.repo_id") < F.array("b.team", "b.repo_id"))
+        .where(enough(F.least("a.remaining", "b.remaining"), both_teams))
+        .select("a.repo_id", F.col("b.repo_id").alias("other_repo_id"), both_teams.alias("teams"))
+        .distinct()
+    )
+
+    members, pair = links.select("repo_id", "user_name"), ("repo_id", "other_repo_id")
+    shared = F.col("shared_users")
+    return (
+        skew_join(members, candidates, ["repo_id"])
+        .join(members.toDF("other_repo_id", "user_name"), ["other_repo_id", "user_name"], "semi")
+        .groupBy(*pair, "teams")
+        .agg(F.count("*").alias("shared_users"))
+        .where(enough(shared, F.col("teams")))
+        .select(F.least(*pair), F.greatest(*pair), shared, shared / (F.col("teams") - shared))
+        .toDF(*pair, "shared_users", "similarity")
+    )
+
+
+def _tiled_join(a: DataFrame, b: DataFrame, key: str, rows: str, tile_rows: int) -> DataFrame:
+    """Join `a` and `b`, under those aliases, with the up to `rows` of `b` per key cut into tiles.
+
+    The shuffle width is fixed, or Spark would size the tasks by their small input.
+    """
+    tiles = F.ceil(F.col(rows) / tile_rows)
+    a = a.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    b = b.withColumn("tile", F.pmod(F.xxhash64("repo_id"), tiles))
+    a, b = (side.repartition(shuffle_width(a.sparkSession), key, "tile") for side in (a, b))
+    return a.alias("a").join(b.alias("b").hint("merge"), [key, "tile"])
+
+
+def _through_ordinary_users(links: DataFrame, tile_rows: int) -> DataFrame:
+    """The full counts of the pairs that share two users, at least one of them ordinary."""
+    return (
+        _tiled_join(links, links, "user_name", "reach", tile_rows)
+        .where(F.col("a.repo_id") < F.col("b.repo_id"))
+        .groupBy(
+            "a.repo_id",
+            F.col("b.repo_id").alias("related_repo_id"),
+            (F.col("a.fans") + F.col("b.fans")).alias("all_fans"),
+            F.expr("bit_count(a.mask & b.mask)").alias("prolific"),
+        )
+        .agg(F.count("*").alias("ordinary"))
+        .withColumn("shared_users", F.col("ordinary") + F.col("prolific"))
+        .where("shared_users > 1")
+        .select(both_ways("repo_id", "related_repo_id"), "all_fans", "shared_users")
+    )
+
+
+def _through_prolific_users(links: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """Every pair that could rank on the strength of prolific users alone.
+
+    Seen from the least prolific user that two repositories share, all that matters about either
+    is which `busier` users it has. Repositories alike in that are interchangeable, so patterns
+    are compared instead of repositories, and ties go to the `k + 1` least ids of a pattern; one
+    more than needed, as a repository may meet itself.
+    """
+    pattern = ["bit", "busier"]
+    links = links.withColumn("busier", F.expr("mask & (bit - 1)")).where("busier > 0")
+    delegates = materialize(top_k(links, k + 1, pattern, ["repo_id"]))
+    counts = delegates.groupBy("bit").agg(F.count("*").alias("delegates"))
+    delegates = lookup_join(delegates, counts, ["bit"], at_most=MASK_BITS)
+    matches = _tiled_join(delegates.where("rank = 1"), delegates, "bit", "delegates", tile_rows)
+    matches = matches.select(
+        "bit",
+        "a.busier",
+        F.struct("b.repo_id", "b.fans", "b.mask").alias("other"),
+        F.expr("bit_count(a.busier & b.busier)").alias("common"),
+    )
+    partners = (
+        top_k(matches.where("common > 0"), k + 1, pattern, [F.desc("common"), "other.repo_id"])
+        .select(*pattern, "other")
+    )
+    return (
+        skew_join(links, partners, pattern)
+        .where(F.col("repo_id") != F.col("other.repo_id"))
+        .select(
+            "repo_id",
+            F.col("other.repo_id").alias("related_repo_id"),
+            (F.col("fans") + F.col("other.fans")).alias("all_fans"),
+            F.expr("bit_count(mask & other.mask)").alias("shared_users"),
+        )
+    )
