@@ -17,14 +17,14 @@ class _Side:
         self._sender, self._receiver = sender, receiver
         self._hot = HotKeys(links, [sender])
         width = shuffle_width(links.sparkSession)
-        self.links = self._hot.scatter(links).repartition(width, *self._hot.join_keys).persist()
+        self.links = self._hot.scatter(links).repartition(width, *self._hot.salted_keys).persist()
         self.nodes = self.links.groupBy(sender).agg(F.count("*").alias("edges"))
 
     def send(self, scores: DataFrame) -> DataFrame:
         """What each node of the other side has `received`, and over how many `edges`."""
         shares = scores.select(self._sender, (F.col("score") / F.col("edges")).alias("share"))
         return (
-            self.links.join(self._hot.replicate(shares).hint("shuffle_hash"), self._hot.join_keys)
+            self.links.join(self._hot.replicate(shares).hint("shuffle_hash"), self._hot.salted_keys)
             .groupBy(self._receiver)
             .agg(F.sum("share").alias("received"), F.count("*").alias("edges"))
         )

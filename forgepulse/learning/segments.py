@@ -19,26 +19,34 @@ SHARES = {
 }
 
 
-def segment_users(activity: DataFrame, segments: int = 5, restarts: int = 3) -> DataFrame:
-    """Each user's four shares and their k-means `segment`, numbered from the one that pushes most.
-
-    K-means can settle on a poor split, so the best of several starts is kept.
-    """
+def segment_users(activity: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+    """Each user's four shares and k-means `segment`, numbered from the one that pushes most."""
     users = materialize(
         having(activity, "user_name")
         .groupBy("user_name")
         .agg(*(measures.type_share(*types).alias(name) for name, types in SHARES.items()))
     )
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-    points = users.select(array_to_vector(F.array(*SHARES)).alias("features"))
-    fits = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(points) for seed in range(restarts)]
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
-    distances = F.array(*map(_squared_distance, centres))
+    distances = F.array(*map(_squared_distance, _centres(users, segments, starts)))
+    distances = distances.cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return users.withColumn("segment", nearest.cast("int"))
 
 
+def _centres(users: DataFrame, k: int, starts: int) -> list[list[float]]:
+    """K-means can settle on a poor split, so the best of several starts is kept.
+
+    Most users have few events and hence one of a few profiles, which are clustered with weights.
+    """
+    profiles = materialize(users.groupBy(F.array(*SHARES).alias("shares")).count())
+    first_few = profiles.take(k + 1)
+    if len(first_few) <= k:
+        return sorted((profile.shares for profile in first_few), reverse=True)
+    points = profiles.withColumn("features", array_to_vector(F.col("shares")))
+    means = KMeans(k=k, weightCol="count", maxIter=50, tol=1e-3)
+    fits = (means.setSeed(seed).fit(points) for seed in range(starts))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
+
+
 def _squared_distance(centre: list[float]) -> Column:
     return sum((F.col(name) - value) ** 2 for name, value in zip(SHARES, centre))

@@ -1,29 +1,46 @@
 """Grouping spans of activity into sessions that a long enough pause separates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.times import MINUTE, add_seconds, period_number
+from forgepulse.operators import measures
 
 SESSION_GAP = 30 * MINUTE
 
 
-def session_slot(instant: Column | str, gap_seconds: int) -> Column:
-    """A stretch of time too short to hold a pause, so that its events share one session.
+def joined_span() -> list[Column]:
+    """The aggregates that make one span out of several."""
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *measures.sums("events", "commits"),
+    ]
+
+
+def slot_spans(activity: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+    """One span per key and slot of time too short to hold a pause, so all of one session.
 
-    Reducing events to one span per slot leaves even the busiest account a number of rows that
-    the calendar bounds.
+    This leaves even the busiest key a number of rows that the calendar bounds.
     """
-    return period_number(instant, gap_seconds).alias("slot")
+    slots = activity.groupBy(*keys, period_number("created_at", gap_seconds).alias("slot"))
+    return slots.agg(
+        F.min("created_at").alias("started_at"),
+        F.max("created_at").alias("ended_at"),
+        measures.events(),
+        measures.commits(),
+    ).drop("slot")
 
 
-def number_sessions(spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+def number_sessions(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
     """Add `session_no`, from 1 in time order, to spans from `started_at` to `ended_at`.
 
     Spans may overlap. One opens a session if it starts more than the gap after all earlier
     spans of its key have ended.
     """
-    in_order = Window.partitionBy(key).orderBy("started_at", "ended_at")
+    in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("started_at") <= add_seconds(busy_until, gap_seconds)
     marked = spans.withColumn("session_no", F.when(continues, 0).otherwise(1))

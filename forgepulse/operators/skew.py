@@ -50,24 +50,31 @@ class HotKeys:
         )
         splits = [(key.hash, min(key.splits, useful_splits)) for key in hot]
         self._splits = small_table(spark, splits, "_hash bigint, _splits int") if hot else None
-        self.join_keys = [*keys, "_salt"] if hot else list(keys)
+        self.salted_keys = [*keys, "_salt"] if hot else list(keys)
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key out over its salts.
+    def only_hot(self, rows: DataFrame) -> DataFrame:
+        if self._splits is None:
+            return rows.limit(0)
+        return rows.join(F.broadcast(self._splits), self._hash == F.col("_hash"), "semi")
+
+    def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Deal each hot key's rows out over its salts, keeping together those that agree on `by`.
 
-        The salt depends on a row's content and input partition but not on row order, so
-        identical rows spread too, and a task that is run again deals the same way.
+        Otherwise the salt depends on a row's content and input partition but not on row order,
+        so identical rows spread too, and a task that is run again deals the same way.
         """
-        dealt = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
-        return self._salted(dealt, F.pmod("_salt", "_splits").cast("int"))
+        if self._splits is None:
+            return rows
+        draw = F.xxhash64(*by) if by else F.xxhash64(F.spark_partition_id(), *rows.columns)
+        return self._salted(rows.withColumn("_salt", draw), F.pmod("_salt", "_splits").cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once for each of its salts."""
+        if self._splits is None:
+            return rows
         return self._salted(rows, F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        if self._splits is None:
-            return rows.drop("_salt")
         return (
             rows.join(F.broadcast(self._splits), self._hash == F.col("_hash"), "left")
             .fillna({"_splits": 1})
@@ -83,7 +90,7 @@ def skew_join(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the repeated rows of the other side")
     hot = HotKeys(rows, keys)
-    return hot.scatter(rows).join(hot.replicate(other), hot.join_keys, how).drop("_salt")
+    return hot.scatter(rows).join(hot.replicate(other), hot.salted_keys, how).drop("_salt")
 
 
 def lookup_join(

@@ -76,7 +76,7 @@ def first_follow_up(
     hot = HotKeys(events, keys)
     return (
         hot.replicate(anchors)
-        .join(hot.scatter(events), hot.join_keys, "left")
+        .join(hot.scatter(events), hot.salted_keys, "left")
         .groupBy(*anchors.columns)
         .agg(F.min(F.when(counts, F.col("created_at"))).alias(name))
     )

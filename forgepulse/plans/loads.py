@@ -1,6 +1,6 @@
 """Batch loads from the lake into the activity table.
 
-Each is a single plan with one shuffle: scan the days' files, flatten, rebalance, write.
+A load is a single plan with one shuffle: scan the days' files, flatten, rebalance, write.
 """
 
 import datetime as dt
@@ -9,18 +9,31 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.operators.calendar import days_between
-from forgepulse.operators.flatten import flatten_events
+from forgepulse.operators.flatten import flatten_events, flatten_lines
 from forgepulse.operators.rows import small_table
 from forgepulse.plans.journal import LoadJournal
-from forgepulse.sources.lake import day_folder, days_in_lake, scan_events
+from forgepulse.quality.quarantine import load_with_quarantine
+from forgepulse.sources.lake import ARRIVAL_ORDER, day_folder, days_in_lake, read_lines, scan_events
 from forgepulse.warehouse.activity import replace_days, stored_days, with_event_date
+from forgepulse.warehouse.merging import merge_activity
 from forgepulse.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
+DAYS_PER_JOB = 90
+
+
+def lake_activity(spark: SparkSession, lake: str, days: Sequence[dt.date]) -> DataFrame:
+    """The activity rows in those days' folders, each with its lake day."""
+    if not days:
+        return small_table(spark, [], schemas.ACTIVITY_HISTORY)
+    events = scan_events(spark, [day_folder(lake, day) for day in days], schemas.EVENT_CORE)
+    return flatten_events(events, "source_date")
+
 
 def load_day(lake: str, table: Table, year: int, month: int, day: int) -> None:
     """Append one lake day. A missing folder or a truncated file fails the load.
@@ -29,12 +42,28 @@ def load_day(lake: str, table: Table, year: int, month: int, day: int) -> None:
     `backfill` are the jobs that can be repeated.
     """
     lake_day = dt.date(year, month, day)
-    _append(table, _activity_of(table.spark, lake, [lake_day]), [lake_day])
+    _append(table, lake_activity(table.spark, lake, [lake_day]), [lake_day])
 
 
 def reload_day(lake: str, table: Table, day: dt.date) -> None:
     """Replace one lake day's rows. The old ones stay until all of its files have been read."""
-    _replace(table, _activity_of(table.spark, lake, [day]), [day])
+    _replace(table, lake_activity(table.spark, lake, [day]), [day])
+
+
+def load_valid_lines(lake: str, table: Table, day: dt.date, quarantine_table: str) -> DataFrame:
+    """Append one lake day's good lines, and return the others from `quarantine_table`."""
+    lines = _numbered_lines(table.spark, lake, [day])
+    with LoadJournal(table).loading([day]):
+        quarantine = load_with_quarantine(lines, table, quarantine_table)
+    return quarantine.where(F.col("source_date") == day)
+
+
+def merge_days(
+    lake: str, table: Table, first_day: dt.date, last_day: dt.date, rejects_table: str
+) -> None:
+    """Upsert a range of lake days by event id; of repeated deliveries the last one wins."""
+    lines = _numbered_lines(table.spark, lake, days_between(first_day, last_day))
+    merge_activity(table, flatten_lines(lines, *ARRIVAL_ORDER), ARRIVAL_ORDER, rejects_table)
 
 
 def plan_backfill(
@@ -59,7 +88,7 @@ def backfill(
     reprocess: bool = False,
     dry_run: bool = False,
     newest_first: bool = False,
-    days_per_job: int = 90,
+    days_per_job: int = DAYS_PER_JOB,
 ) -> DataFrame:
     """Load a range of lake days from whatever files they have; return each day's `action`.
 
@@ -73,15 +102,14 @@ def backfill(
     for job in itertools.batched([] if dry_run else due, days_per_job):
         for action, write in (("reload", _replace), ("load", _append)):
             if days := [day for day in job if actions[day] == action]:
-                write(table, _activity_of(spark, lake, days_in_lake(spark, lake, days)), days)
+                write(table, lake_activity(spark, lake, days_in_lake(spark, lake, days)), days)
     return small_table(spark, actions.items(), "source_date date, action string")
 
 
-def _activity_of(spark: SparkSession, lake: str, days: Sequence[dt.date]) -> DataFrame:
-    if not days:
-        return small_table(spark, [], schemas.ACTIVITY_HISTORY)
-    events = scan_events(spark, [day_folder(lake, day) for day in days], schemas.EVENT_CORE)
-    return flatten_events(events, "source_date")
+def _numbered_lines(spark: SparkSession, lake: str, days: Sequence[dt.date]) -> DataFrame:
+    """One task reads a file from start to end, so these ids rise along each file."""
+    lines = read_lines(spark, [day_folder(lake, day) for day in days])
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def _append(table: Table, activity: DataFrame, days: Sequence[dt.date]) -> None:

@@ -5,7 +5,7 @@ import re
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +35,14 @@ class ModelTestError(Exception):
     """A model was built, but its rows failed a test."""
 
 
-def read_models(path: str | Path) -> list[Model]:
-    """The `[[model]]` entries of a TOML file, in order."""
-    with open(path, "rb") as file:
-        return [Model(**entry) for entry in tomllib.load(file)["model"]]
+def models_from_toml(text: str) -> list[Model]:
+    """The `[[model]]` entries of a TOML document, in order."""
+    return [Model(**entry) for entry in tomllib.loads(text)["model"]]
 
 
 def bundled_models(name: str) -> list[Model]:
     """A set of models that comes with the library: `lake_day_summary` or `monthly_report`."""
-    return read_models(Path(__file__).with_name("model_sets") / f"{name}.toml")
+    return models_from_toml((files(__package__) / "model_sets" / f"{name}.toml").read_text("utf-8"))
 
 
 def materialize_sql(

@@ -5,10 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.times import event_day, event_weekday, utc_date, weekday_name
+from forgepulse.functions.times import WEEKDAYS, event_day, event_weekday, utc_date, weekday_name
 from forgepulse.operators import measures
 
 DIMENSIONS = ("day", "weekday", "type", "user_name", "repo_id", "org_exists")
+MEMBERS = ("user_name", "repo_id")
+MEASURES = ("events", "commits", "users", "repos", "org_events")
 ADDITIVE = ("events", "commits", "org_events")
 
 # Slices with few groups, each holding many users and repositories.
@@ -40,17 +42,25 @@ def activity_summary(
     # Grouping on the date and labelling afterwards formats each day once, not each event.
     others = [name for name in by if name not in ("day", "weekday")]
     summary = measures.summarise(activity, utc_date("created_at").alias("date"), *others)
-    return _label_days(summary).select(*by, "events", "commits", "users", "repos", "org_events")
+    return _label_days(summary).select(*by, *MEASURES)
 
 
 def activity_summary_slices(activity: DataFrame) -> DataFrame:
     """The summary for ten mixes of dimensions in one table, told apart by `slice`.
 
-    Ten grouping sets with two distinct counts would copy each event thirty times. Instead the
-    events are first reduced to who was active where, and only those rows go to the slices.
+    Ten grouping sets with two distinct counts would send each event into the shuffle thirty
+    times. Instead three small tables are made from the events and then copied to the slices.
     """
-    slices = _broad_slices(activity).unionByName(_member_slices(activity), allowMissingColumns=True)
-    return slices.select("slice", *DIMENSIONS, "events", "commits", "users", "repos", "org_events")
+    dated = activity.withColumn("date", utc_date("created_at"))
+    cells = _label_days(dated.groupBy("date", "type", "org_exists").agg(*_additive()))
+    broad = (
+        cells.select(_copies(BROAD_SLICES), *ADDITIVE)
+        .unionByName(_members_of_broad_slices(dated), allowMissingColumns=True)
+        .groupBy("slice", "day", "weekday", "type", "org_exists")
+        .agg(*measures.sums(*MEASURES))
+    )
+    slices = broad.unionByName(_member_slices(activity), allowMissingColumns=True)
+    return slices.select("slice", *DIMENSIONS, *MEASURES)
 
 
 def label_events(activity: DataFrame) -> DataFrame:
@@ -63,29 +73,39 @@ def label_events(activity: DataFrame) -> DataFrame:
     )
 
 
-def _broad_slices(activity: DataFrame) -> DataFrame:
-    cell = ["date", "type", "org_exists"]
-    # A cell's events appear under its users and again under its repositories; one side counts.
-    once = F.grouping("repo_id").cast("bigint")
-    members = (
-        activity.withColumn("date", utc_date("created_at"))
-        .groupingSets([[*cell, "user_name"], [*cell, "repo_id"]], *cell, "user_name", "repo_id")
-        .agg(*((measure * once).alias(name) for name, measure in zip(ADDITIVE, _additive())))
+def _members_of_broad_slices(dated: DataFrame) -> DataFrame:
+    """Counts of users and repositories that add up to the distinct counts of each group.
+
+    Each user and repository is tallied per day, per type and overall, with a bit for every
+    weekday and organisation flag it was seen under. Those with equal bits are counted together.
+    """
+    place = 2 * F.ifnull(F.weekday("date"), F.lit(len(WEEKDAYS))) + F.col("org_exists").cast("int")
+    tallies = [[*per, member] for per in (["date"], ["type"], []) for member in MEMBERS]
+    tallied_per = F.when(F.grouping("date") == 0, "day").when(F.grouping("type") == 0, "type")
+    patterns = (
+        dated.withColumn("bit", F.call_function("shiftleft", F.lit(1), place))
+        .groupingSets(tallies, "date", "type", *MEMBERS)
+        .agg(tallied_per.alias("per"), F.bit_or("bit").alias("bits"))
+        .groupBy("per", "date", "type", "bits")
+        .agg(F.count("user_name").alias("users"), F.count("repo_id").alias("repos"))
     )
-    groups = ["slice", "day", "weekday", "type", "org_exists"]
-    return (
-        _label_days(members)
-        .select(_copies(BROAD_SLICES), "user_name", "repo_id", *ADDITIVE)
-        .groupBy(*groups, "user_name", "repo_id")
-        .agg(*measures.sums(*ADDITIVE))
-        .groupBy(*groups)
-        .agg(
-            *measures.sums(*ADDITIVE),
-            F.count("user_name").alias("users"),
-            F.count("repo_id").alias("repos"),
-        )
+    unpacked = (
+        patterns.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(2 * len(WEEKDAYS) + 1))))
+        .where(F.getbit("bits", "place") == 1)
+        .withColumns({
+            "day": F.col("date").cast("string"),
+            "weekday": F.get(F.lit(list(WEEKDAYS)), F.shiftright("place", 1)),
+            "org_exists": F.col("place") % 2 == 1,
+        })
     )
 
+    def slices_by(dimension: str) -> Column:
+        return F.col("slice").isin([name for name, by in BROAD_SLICES.items() if dimension in by])
+
+    needed_tally = F.when(slices_by("day"), "day").when(slices_by("type"), "type")
+    copies = unpacked.select(_copies(BROAD_SLICES), "per", "bits", "users", "repos")
+    return copies.where(F.col("per").eqNullSafe(needed_tally)).distinct()
+
 
 def _member_slices(activity: DataFrame) -> DataFrame:
     pairs = activity.groupBy("user_name", "repo_id").agg(*_additive())

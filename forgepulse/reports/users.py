@@ -1,7 +1,7 @@
 """How users work: retention, sessions, streaks and bursts.
 
-One automated account can hold a large share of all events. No window here spans a user's raw
-events; those that span a user run over weeks, days or half hours.
+One automated account can hold a large share of all events. So a window that spans a whole user
+runs over weeks or days, and the finer ones split the user up.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from forgepulse.functions.times import HOUR, MICROS_PER_SECOND, period_number, utc_date, utc_week
 from forgepulse.operators import measures
 from forgepulse.operators.rows import having
-from forgepulse.operators.sessions import SESSION_GAP, number_sessions, session_slot
+from forgepulse.operators.sessions import SESSION_GAP, joined_span, number_sessions, slot_spans
+from forgepulse.operators.skew import HotKeys
 
 
 def cohort_retention(activity: DataFrame) -> DataFrame:
@@ -32,24 +33,23 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
 
 
 def user_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """Each user's working sessions, numbered in time order; a longer pause starts a new one."""
-    slot = ["user_name", "slot"]
-    visits = (
-        having(activity, "user_name", "created_at")
-        .groupBy("user_name", session_slot("created_at", gap_seconds), "repo_id")
-        .agg(
-            F.min("created_at").alias("started_at"),
-            F.max("created_at").alias("ended_at"),
-            measures.events(),
-            measures.commits(),
-        )
-    )
-    span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-    numbered = number_sessions(visits.groupBy(*slot).agg(*span), "user_name", gap_seconds)
+    """Each user's working sessions, numbered in time order; a longer pause starts a new one.
+
+    A user with too many rows for one task is split by repository. Each part also gets an
+    outline of when the user was busy at all, so that every part finds the same sessions and
+    their counts, the distinct one included, add up.
+    """
+    rows = having(activity, "user_name", "created_at")
+    hot = HotKeys(rows, ["user_name"])
+    visits = hot.scatter(slot_spans(rows, ["user_name", "repo_id"], gap_seconds), by=["repo_id"])
+    outline = slot_spans(hot.only_hot(rows), ["user_name"], gap_seconds).drop("events", "commits")
+    spans = visits.unionByName(hot.replicate(outline), allowMissingColumns=True)
     return (
-        visits.join(numbered.select(*slot, "session_no"), slot)
+        number_sessions(spans, hot.salted_keys, gap_seconds)
+        .groupBy(*hot.salted_keys, "session_no")
+        .agg(*joined_span(), measures.repos())
         .groupBy("user_name", "session_no")
-        .agg(*span, *measures.sums("events", "commits"), measures.repos())
+        .agg(*joined_span(), *measures.sums("repos"))
     )
 
 

@@ -3,43 +3,60 @@
 Exact distinct counts cannot be added across days, but sketches can be merged.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.times import utc_date
 from forgepulse.operators import measures
 from forgepulse.operators.rows import having
+from forgepulse.storage import materialize
+from forgepulse.warehouse.activity import on_dates_touched_by
 from forgepulse.warehouse.catalog import save_table
+from forgepulse.warehouse.table import Table
 
 # 2^14 registers take 16 KiB and give a standard error of 0.8%.
 REGISTER_BITS = 14
 
 
-def save_daily_sketches(activity: DataFrame, name: str) -> DataFrame:
-    """Store each UTC day's exact event count with sketches of its users and repositories."""
+def daily_sketches(activity: DataFrame) -> DataFrame:
+    """Each UTC day's exact event count, with sketches of its users and its repositories."""
 
     def sketch(column: str) -> Column:
         # Sketches skip the empty string, which is a name like any other, but not its hash.
         value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         return F.hll_sketch_agg(value, REGISTER_BITS)
 
-    daily = (
+    sketches = [sketch("user_name").alias("users"), sketch("repo_id").alias("repos")]
+    return (
         having(activity, "created_at")
         .groupBy(utc_date("created_at").alias("day"))
-        .agg(measures.events(), sketch("user_name").alias("users"), sketch("repo_id").alias("repos"))
+        .agg(measures.events(), *sketches)
+        .withColumn("month", F.trunc("day", "month"))
     )
-    return save_table(daily, name)
 
 
-def estimate_active(daily_sketches: DataFrame, *keys: Column | str) -> DataFrame:
+def save_daily_sketches(activity: DataFrame, name: str) -> DataFrame:
+    """Store the sketches of all days, in place of any earlier version, and read them back."""
+    return save_table(daily_sketches(activity), name, ["month"])
+
+
+def refresh_daily_sketches(activity: DataFrame, name: str, lake_day: dt.date) -> None:
+    """Sketch anew the days on which a newly loaded lake day has events."""
+    changed = materialize(daily_sketches(on_dates_touched_by(activity, lake_day)))
+    Table.for_rows(changed, name, "month").upsert(changed, ["day"])
+
+
+def estimate_active(sketches: DataFrame, *keys: Column | str) -> DataFrame:
     """Events and estimated users and repositories over the given days, or per group of them."""
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("users", "repos")
     )
-    return daily_sketches.groupBy(*keys).agg(*measures.sums("events"), *estimates)
+    return sketches.groupBy(*keys).agg(*measures.sums("events"), *estimates)
 
 
-def active_counts(daily_sketches: DataFrame) -> DataFrame:
+def active_counts(sketches: DataFrame) -> DataFrame:
     """The estimates for every day, week and month and for all time, from the sketches alone."""
     starts = F.create_map(
         F.lit("day"), F.col("day"),
@@ -47,5 +64,5 @@ def active_counts(daily_sketches: DataFrame) -> DataFrame:
         F.lit("month"), F.trunc("day", "month"),
         F.lit("all"), F.lit(None),
     )
-    periods = daily_sketches.select("*", F.explode(starts).alias("grain", "period_start"))
+    periods = sketches.select("*", F.explode(starts).alias("grain", "period_start"))
     return estimate_active(periods, "grain", "period_start")

@@ -44,14 +44,14 @@ def for_each_file(work: DataFrame, task: Callable[..., Iterable[tuple]], schema:
     return work.repartition(max(tasks, 1)).mapInArrow(run, schema)
 
 
-def land_file(file_name, source_date, url: str, target: str, staging: str) -> Iterator[tuple]:
-    """Copy `url` to `target` unless it is there already; yield the file, its status and size."""
-    store, target_path = resolve(target)
-    size = store.get_file_info(target_path).size
+def land_file(lake: str, staging: str, url: str, file_path: str) -> Iterator[tuple]:
+    """Copy `url` to its path in the lake unless it is there already; yield path, status and size."""
+    store, root = resolve(lake)
+    target = f"{root}/{file_path}"
+    size = store.get_file_info(target).size
     if not size:
-        size = _copy(url, store, f"{resolve(staging)[1]}/{uuid.uuid4().hex}", target_path)
-    status = {None: "missing", 0: "empty"}.get(size, "landed")
-    yield file_name, source_date, status, size or 0
+        size = _copy(url, store, f"{resolve(staging)[1]}/{uuid.uuid4().hex}", target)
+    yield file_path, {None: "missing", 0: "empty"}.get(size, "landed"), size or 0
 
 
 def list_folder(lake: str, folder: str) -> Iterator[tuple]:
@@ -64,12 +64,12 @@ def list_folder(lake: str, folder: str) -> Iterator[tuple]:
             yield posixpath.relpath(info.path, root), info.size, info.mtime
 
 
-def verify_file(uri: str) -> Iterator[tuple]:
+def verify_file(lake: str, file_path: str) -> Iterator[tuple]:
     """Decompress a file to its end; yield its name, `ok` or `corrupt`, and its line count."""
-    store, path = resolve(uri)
-    with store.open_input_file(path) as raw:
+    store, root = resolve(lake)
+    with store.open_input_file(f"{root}/{file_path}") as raw:
         lines = _count_lines(raw) if raw.size() else None
-    yield posixpath.basename(path), "corrupt" if lines is None else "ok", lines
+    yield posixpath.basename(file_path), "corrupt" if lines is None else "ok", lines
 
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:

@@ -14,6 +14,9 @@ from forgepulse import schemas
 from forgepulse.operators.flatten import parse_events
 from forgepulse.storage import Location
 
+# The columns that put lines in the order in which the source wrote them.
+ARRIVAL_ORDER = ("source_date", "source_hour", "line_id")
+
 READ_OPTIONS = {
     # Temporary files, second copies and padded hours would load an hour's events twice.
     "pathGlobFilter": "????-??-??-{[0-9],1[0-9],2[0-3]}.json.gz",
@@ -34,6 +37,11 @@ def lake_path(day: Column | str, file_name: Column | str) -> Column:
     return F.concat_ws("/", F.lit("data"), day, file_name)
 
 
+def lake_day(file_path: Column | str) -> Column:
+    """The day of the folder that a file lies in."""
+    return F.substring_index(F.substring_index(file_path, "/", -2), "/", 1).try_cast("date")
+
+
 def day_folder(lake: str, day: dt.date) -> str:
     return f"{lake}/data/{day.isoformat()}"
 
@@ -83,11 +91,10 @@ def scan_day(spark: SparkSession, lake: str, day: dt.date, schema: str = schemas
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     hour = F.substring_index(F.substring_index("_metadata.file_name", "-", -1), ".", 1)
     return text.select(
         F.col("_metadata.file_name").alias("file_name"),
-        folder.try_cast("date").alias("source_date"),
+        lake_day("_metadata.file_path").alias("source_date"),
         hour.try_cast("int").alias("source_hour"),
         F.col("value").alias("line"),
     )

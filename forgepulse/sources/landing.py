@@ -6,6 +6,7 @@ application's own process.
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from forgepulse import schemas
 from forgepulse.operators.rows import small_table
 from forgepulse.sources.file_tasks import for_each_file, land_file, list_folder, verify_file
-from forgepulse.sources.lake import lake_path
+from forgepulse.sources.lake import lake_day, lake_path
 from forgepulse.storage import Location, WorkFolder, materialize
 
-LANDING_REPORT = "file_name string, source_date date, status string, bytes bigint"
-VERIFICATION_REPORT = "file_name string, status string, lines bigint"
+LANDED = "file_path string, status string, bytes bigint"
+VERIFIED = "file_name string, status string, lines bigint"
 
 
 def land_files(manifest: DataFrame, lake: str) -> DataFrame:
@@ -29,17 +30,18 @@ def land_files(manifest: DataFrame, lake: str) -> DataFrame:
     """
     root = Location(manifest.sparkSession, lake)
     staging = WorkFolder(root, "_landing")
-    transfers = manifest.select(
-        "file_name",
-        "source_date",
-        "url",
-        F.concat_ws("/", F.lit(root.uri), lake_path("source_date", "file_name")).alias("target"),
-        F.lit(staging.uri).alias("staging"),
-    )
+    transfers = manifest.select("url", lake_path("source_date", "file_name").alias("file_path"))
     try:
-        return materialize(for_each_file(transfers, land_file, LANDING_REPORT))
+        landed = for_each_file(transfers, partial(land_file, root.uri, staging.uri), LANDED)
+        report = materialize(landed)
     finally:
         staging.remove()
+    return report.select(
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        lake_day("file_path").alias("source_date"),
+        "status",
+        "bytes",
+    )
 
 
 def list_lake(spark: SparkSession, lake: str, days: Iterable[dt.date] | None = None) -> DataFrame:
@@ -50,8 +52,7 @@ def list_lake(spark: SparkSession, lake: str, days: Iterable[dt.date] | None = N
     root = Location(spark, lake)
     names = (root / "data").names() if days is None else [day.isoformat() for day in days]
     folders = small_table(spark, [(f"data/{name}",) for name in names], "folder string")
-    work = folders.withColumn("lake", F.lit(root.uri))
-    return for_each_file(work, list_folder, schemas.LAKE_FILES)
+    return for_each_file(folders, partial(list_folder, root.uri), schemas.LAKE_FILES)
 
 
 def verify_lake_files(
@@ -62,6 +63,5 @@ def verify_lake_files(
     One truncated archive fails a whole load, and the failure names only the first such file.
     """
     archives = list_lake(spark, lake, days).where(F.col("file_path").endswith(".json.gz"))
-    uri = F.concat_ws("/", F.lit(Location(spark, lake).uri), "file_path")
-    work = materialize(archives.select(uri.alias("uri")))
-    return for_each_file(work, verify_file, VERIFICATION_REPORT)
+    verify = partial(verify_file, Location(spark, lake).uri)
+    return for_each_file(materialize(archives.select("file_path")), verify, VERIFIED)

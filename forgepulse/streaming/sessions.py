@@ -2,15 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.functions.events import count_commits
 from forgepulse.functions.times import add_seconds, utc_date
-from forgepulse.operators import measures
 from forgepulse.operators.rows import having
-from forgepulse.operators.sessions import SESSION_GAP, number_sessions, session_slot
+from forgepulse.operators.sessions import SESSION_GAP, joined_span, number_sessions, slot_spans
 from forgepulse.streaming.runner import for_each_batch
 from forgepulse.warehouse.table import Table
 
@@ -35,46 +34,35 @@ def user_sessions(
     table = Table(events.sparkSession, name, SESSIONS, ["start_date", "end_date"])
     rows = events.select(
         F.col("actor.id").alias("actor_id"),
-        F.col("created_at").alias("started_at"),
-        F.col("created_at").alias("ended_at"),
-        F.lit(1).alias("events"),
-        count_commits(F.col("payload")).alias("commits"),
+        "created_at",
+        count_commits(F.col("payload")).alias("count_commits"),
     )
-    merge = partial(merge_batch, table, gap_seconds)
-    return for_each_batch(having(rows, "actor_id", "started_at"), merge, checkpoint, every)
+    merge = partial(_merge_batch, table, gap_seconds)
+    return for_each_batch(having(rows, "actor_id", "created_at"), merge, checkpoint, every)
 
 
-def merge_batch(table: Table, gap_seconds: int, batch: DataFrame, batch_id: int) -> None:
-    """Merge a batch of one-event spans into the stored sessions, unless they already hold it.
+def _merge_batch(table: Table, gap_seconds: int, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch into the stored sessions, unless they already hold it.
 
     A rewrite of the table is all or nothing, and marks the sessions it changed with the batch.
     """
-    reach = [utc_date(add_seconds("started_at", shift)) for shift in (-gap_seconds, gap_seconds)]
+    reach = [utc_date(add_seconds("created_at", shift)) for shift in (-gap_seconds, gap_seconds)]
     days = [row[0] for row in batch.select(F.explode(F.sequence(*reach))).distinct().collect()]
     if not days:
         return
-    overlaps = F.exists(F.lit(days), lambda day: day.between(F.col("start_date"), F.col("end_date")))
-    stored = table.read().where(overlaps)
+    stored = table.read().where(
+        F.exists(F.lit(days), lambda day: day.between(F.col("start_date"), F.col("end_date")))
+    )
     latest_batch = dict(stored.groupBy(table.partition_name).agg(F.max("last_batch")).collect())
     if batch_id in latest_batch.values():
         return
 
-    arrived = batch.groupBy("actor_id", session_slot("started_at", gap_seconds)).agg(*_joined_span())
-    spans = stored.drop("start_date", "end_date").unionByName(
-        arrived.drop("slot").withColumn("last_batch", F.lit(batch_id))
-    )
+    arrived = slot_spans(batch, ["actor_id"], gap_seconds).withColumn("last_batch", F.lit(batch_id))
+    spans = stored.drop("start_date", "end_date").unionByName(arrived)
     sessions = (
-        number_sessions(spans, "actor_id", gap_seconds)
+        number_sessions(spans, ["actor_id"], gap_seconds)
         .groupBy("actor_id", "session_no")
-        .agg(*_joined_span(), F.max("last_batch").alias("last_batch"))
+        .agg(*joined_span(), F.max("last_batch").alias("last_batch"))
         .withColumns({"start_date": utc_date("started_at"), "end_date": utc_date("ended_at")})
     )
     table.replace_partitions(sessions, replacing=latest_batch)
-
-
-def _joined_span() -> list[Column]:
-    return [
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        *measures.sums("events", "commits"),
-    ]

@@ -63,3 +63,14 @@ def stored_days(table: Table, first_day: dt.date, last_day: dt.date) -> set[dt.d
 def read_event_dates(table: Table, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """The events created in an inclusive range of days, read from those partitions alone."""
     return table.read().where(F.col("event_date").between(first_day, last_day))
+
+
+def on_dates_touched_by(activity: DataFrame, lake_day: dt.date) -> DataFrame:
+    """All rows of the event dates, null included, on which one lake day has any.
+
+    These are what a table with rows per event date must count afresh once that day is loaded.
+    """
+    loaded = activity.where(F.col("source_date") == lake_day).select("event_date").distinct()
+    dates = [row.event_date for row in loaded.collect()]
+    undated = F.isnull("event_date") & F.lit(None in dates)
+    return activity.where(F.col("event_date").isin(dates) | undated)

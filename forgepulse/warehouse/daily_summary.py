@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.measures import summarise
+from forgepulse.warehouse.activity import on_dates_touched_by
 from forgepulse.warehouse.catalog import save_table
 from forgepulse.warehouse.table import Table
 
@@ -23,9 +24,7 @@ def refresh_daily_summary(activity: DataFrame, name: str, lake_day: dt.date) ->
     Distinct counts cannot be added to, so those dates are counted afresh from the activity
     table's partitions for them. That also makes a repeated refresh harmless.
     """
-    shape = summarise(activity, *KEYS)
-    summary = Table.for_rows(shape, name, "event_date")
-    touched = summary.partitions_of(activity.where(F.col("source_date") == lake_day))
-    on_those_dates = activity.where(summary.partition_name.isin(sorted(touched)))
-    summary.replace_partitions(summarise(on_those_dates, *KEYS))
-    return summary.read().select(*shape.columns)
+    recounted = summarise(on_dates_touched_by(activity, lake_day), *KEYS)
+    summary = Table.for_rows(recounted, name, "event_date")
+    summary.replace_partitions(recounted)
+    return summary.read().select(*recounted.columns)

@@ -7,6 +7,7 @@ from forgepulse.functions.events import is_bot
 from forgepulse.functions.times import utc_date
 from forgepulse.operators import measures
 from forgepulse.operators.rows import having
+from forgepulse.operators.skew import lookup_join
 from forgepulse.operators.timeline import greatest_before, least_after, running_total, scan_timeline
 from forgepulse.storage import materialize
 from forgepulse.warehouse.table import Table, key_bucket
@@ -62,12 +63,18 @@ def repo_name_history(activity: DataFrame) -> DataFrame:
     """Each repository's successive names, numbered, with the period in which each was valid.
 
     Going back to an earlier name starts a new version. Of several names at one instant the
-    greatest counts, so the order of loading makes no difference.
+    greatest counts, so the order of loading makes no difference. Few repositories are ever
+    renamed, and the others are represented by their first event alone.
     """
-    names = (
-        having(activity, "repo_id", "created_at")
-        .where(F.col("repo_name") != "")
-        .groupBy("repo_id", F.col("created_at").alias("valid_from"))
+    named = having(activity, "repo_id", "created_at").where(F.col("repo_name") != "")
+    named = named.select("repo_id", "repo_name", F.col("created_at").alias("valid_from"))
+    debuts = materialize(
+        named.groupBy("repo_id", "repo_name").agg(F.min("valid_from").alias("valid_from"))
+    )
+    renamed = debuts.groupBy("repo_id").count().where(F.col("count") > 1)
+    names = materialize(
+        debuts.unionByName(lookup_join(named, renamed, ["repo_id"], "semi"))
+        .groupBy("repo_id", "valid_from")
         .agg(F.max("repo_name").alias("repo_name"))
     )
     previous = greatest_before(F.struct("valid_from", "repo_name"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgepulse.operators import measures
 from forgepulse.operators.flatten import flatten_events, flatten_lines
 from forgepulse.sources.extracts import activity_history, event_lines, lake_events
+from forgepulse.sources.lake import ARRIVAL_ORDER
 from forgepulse.warehouse import activity, daily_summary, dimensions, merging
 from forgepulse.warehouse.catalog import scratch_database
 
@@ -33,9 +34,8 @@ def merge_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table after the raw lines have been upserted into it by event id."""
     database = scratch_database(spark)
     table = activity.append_activity(activity_history(spark, data_dir), f"{database}.activity")
-    arrival_order = ("source_date", "source_hour", "line_id")
-    incoming = flatten_lines(event_lines(spark, data_dir), *arrival_order)
-    merging.merge_activity(table, incoming, arrival_order, f"{database}.rejected")
+    incoming = flatten_lines(event_lines(spark, data_dir), *ARRIVAL_ORDER)
+    merging.merge_activity(table, incoming, ARRIVAL_ORDER, f"{database}.rejected")
     return table.read().drop("event_date")
 
 

@@ -1,8 +1,11 @@
 """Comparing a query's result with a SQL statement of it that DuckDB runs on the same folder."""
 
+import inspect
 import math
 import os
+from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,16 @@ def shared_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def queries_of(*modules: ModuleType) -> list[Callable]:
+    """The public functions that the modules define."""
+    return [
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    ]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
