@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.graph import communities, components, forks, influence, overlap
+from forgepulse.graph import communities, components, forks, influence, related, similar
 from forgepulse.learning import bots, churn, forecast, recommendations, segments
 from forgepulse.operators.calendar import days_between
 from forgepulse.plans import loads, models
@@ -25,8 +25,8 @@ from forgepulse.sketches import active_counts, distributions
 from forgepulse.sources import lake, landing, manifest
 from forgepulse.storage import materialize
 from forgepulse.streaming import ingest, matching, sessions, totals
-from forgepulse.warehouse import compaction, daily_summary, dimensions, merging
-from forgepulse.warehouse.activity import activity_table
+from forgepulse.warehouse import compaction, daily_summary, dimensions, merging, renames
+from forgepulse.warehouse.activity import activity_table, read_event_dates
 from forgepulse.warehouse.catalog import create_database, save_table
 from forgepulse.warehouse.table import Table
 
@@ -55,16 +55,17 @@ TABLE_REPORTS = _by_name(
     repos.repo_lifecycle_by_week,
     repos.contributor_concentration,
     repos.star_fork_pull_funnel,
-    dimensions.repo_name_history,
+    renames.repo_name_history,
     dimensions.user_dimension,
     audits.repeated_load_audit,
+    audits.conflicting_event_ids,
     audits.late_arrival_report,
     audits.hourly_volume_anomalies,
     components.collaboration_components,
     communities.repo_communities,
     influence.repo_influence_rank,
-    overlap.related_repos,
-    overlap.similar_repos,
+    related.related_repos,
+    similar.similar_repos,
     distributions.push_size_quantiles,
     distributions.heavy_hitters,
     churn.predict_user_churn,
@@ -81,6 +82,8 @@ LAKE_REPORTS = _by_name(
     development.commit_facts,
     development.commits_per_release,
     development.organisation_summary,
+    development.branch_lifetimes,
+    renames.user_login_history,
     forks.fork_lineage,
     profiles.payload_key_profile,
 )
@@ -106,6 +109,7 @@ OPTIONS = {
     "--date": DATE,
     "--first-day": DATE,
     "--last-day": DATE,
+    "--created-between": {**DATE, "required": False, "nargs": 2, "help": "read only these dates"},
     "--year": {"type": int, "required": True},
     "--month": {"type": int, "required": True},
     "--day": {"type": int, "required": True},
@@ -115,7 +119,7 @@ OPTIONS = {
     "--dry-run": {**FLAG, "help": "show what would be done and write nothing"},
     "--newest-first": FLAG,
     "--days-per-job": {"type": int, "default": loads.DAYS_PER_JOB},
-    "--models": {"type": Path, "help": "TOML file of SQL models to use instead of the bundled ones"},
+    "--models": {"type": Path, "help": "TOML file of SQL models, instead of the bundled ones"},
     "--as-of": {"type": dt.datetime.fromisoformat, "required": True, "help": "UTC unless it says"},
     "--target": {"required": True, "help": "folder of the table that the stream writes"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
@@ -198,7 +202,9 @@ def load_valid_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(rejected.groupBy("reason").count())
 
 
-@command(*RANGE, "--lake", *WAREHOUSE, "--reprocess", "--dry-run", "--newest-first", "--days-per-job")
+@command(
+    *RANGE, "--lake", *WAREHOUSE, "--reprocess", "--dry-run", "--newest-first", "--days-per-job"
+)
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a range of lake days, or go on with one that was stopped."""
     actions = loads.backfill(
@@ -247,8 +253,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     activity, database = _activity(spark, args), args.database
     daily_summary.refresh_daily_summary(activity, f"{database}.daily_summary", args.date)
     active_counts.refresh_daily_sketches(activity, f"{database}.daily_sketches", args.date)
-    arrived = activity.where(F.col("source_date") == args.date)
-    dimensions.upsert_repo_dimension(arrived, f"{database}.repos")
+    dimensions.refresh_repo_dimension(activity, f"{database}.repos", args.date)
 
 
 @command(*WAREHOUSE, "--models")
@@ -290,10 +295,14 @@ def field_drift(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(profiles.raw_field_drift(lake.read_lines(spark, _day_folders(spark, args))))
 
 
-@command("report", "--set", "--save-as", *WAREHOUSE)
+@command("report", "--set", "--save-as", "--created-between", *WAREHOUSE)
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a report on the activity table."""
-    rows = TABLE_REPORTS[args.report](_activity(spark, args), **_parameters(args))
+    if args.created_between:
+        activity = read_event_dates(_table(spark, args), *args.created_between)
+    else:
+        activity = _activity(spark, args)
+    rows = TABLE_REPORTS[args.report](activity, **_parameters(args))
     _show(save_table(rows, _result_table(spark, args)))
 
 

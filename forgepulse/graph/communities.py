@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graph.components import relabel
-from forgepulse.graph.links import both_ways, human_contributions
+from forgepulse.graph.links import both_ways, degrees, human_contributions
 from forgepulse.operators import measures
 from forgepulse.operators.rows import top_k
 from forgepulse.operators.skew import lookup_join
 from forgepulse.storage import materialize
 
 
-def repo_communities(activity: DataFrame, min_gain: float = 0.02, max_sweeps: int = 15) -> DataFrame:
+def repo_communities(
+    activity: DataFrame, min_gain: float = 0.02, max_sweeps: int = 15
+) -> DataFrame:
     """Each repository's community, named by its least repository, and that community's size.
 
     `member_share` is the part of the repository's contributors who belong to its community. In
@@ -61,8 +63,7 @@ class _Network:
         self.size = links.count()
         self.links = links
         for end in ("user_name", "repo_id"):
-            degrees = links.groupBy(end).agg(F.count("*").alias(f"{end}_degree"))
-            self.links = self.look_up(self.links, degrees, end)
+            self.links = self.look_up(self.links, degrees(links, end, f"{end}_degree"), end)
         self.links = materialize(self.links)
 
     def look_up(self, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

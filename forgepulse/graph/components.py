@@ -58,7 +58,8 @@ def collaboration_components(activity: DataFrame) -> DataFrame:
     labels = connected_components(ties.toDF("node", "neighbour"))
 
     # Counting each user at their home repository counts them once in their component.
-    repos = ties.groupBy("repo_id").agg(F.count_if(F.col("repo_id") == F.col("home")).alias("users"))
+    at_home = F.col("repo_id") == F.col("home")
+    repos = ties.groupBy("repo_id").agg(F.count_if(at_home).alias("users"))
     repos = materialize(relabel(repos.withColumn("label", F.col("repo_id")), "label", labels, size))
     components = repos.groupBy("label").agg(
         F.min("repo_id").alias("component_id"),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.links import user_repo_links
-from forgepulse.operators.skew import HotKeys, shuffle_width
+from forgepulse.graph.links import degrees, user_repo_links
+from forgepulse.operators.skew import HotKeys, tasks_for
 from forgepulse.storage import materialize
 
 STEPS_PER_SNAPSHOT = 5
@@ -16,9 +16,9 @@ class _Side:
     def __init__(self, links: DataFrame, sender: str, receiver: str):
         self._sender, self._receiver = sender, receiver
         self._hot = HotKeys(links, [sender])
-        width = shuffle_width(links.sparkSession)
+        width = tasks_for(links.sparkSession, links.count())
         self.links = self._hot.scatter(links).repartition(width, *self._hot.salted_keys).persist()
-        self.nodes = self.links.groupBy(sender).agg(F.count("*").alias("edges"))
+        self.nodes = degrees(self.links, sender, "edges")
 
     def send(self, scores: DataFrame) -> DataFrame:
         """What each node of the other side has `received`, and over how many `edges`."""

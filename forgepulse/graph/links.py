@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.events import is_bot
 from forgepulse.operators.rows import having
+from forgepulse.operators.skew import shuffle_width
 from forgepulse.schemas import CONTRIBUTIONS
 from forgepulse.storage import materialize
 
+# In a tiled join, a task meets a row with about this many of one key's repositories at a time.
+TILE_ROWS = 256
+
 
 def user_repo_links(activity: DataFrame, *types: str) -> DataFrame:
     """The distinct pairs of `user_name` and `repo_id` with an event of those types, or of any."""
     rows = activity.where(F.col("type").isin(*types)) if types else activity
-    return materialize(having(rows, "user_name", "repo_id").select("user_name", "repo_id").distinct())
+    ends = ("user_name", "repo_id")
+    return materialize(having(rows, *ends).select(*ends).distinct())
 
 
 def human_contributions(activity: DataFrame) -> DataFrame:
@@ -20,7 +25,25 @@ def human_contributions(activity: DataFrame) -> DataFrame:
     return user_repo_links(activity.where(~is_bot(F.col("user_name"))), *CONTRIBUTIONS)
 
 
+def degrees(links: DataFrame, end: str, name: str, at_least: int = 1) -> DataFrame:
+    """The number of links, as `name`, of each user or repository that has `at_least` so many."""
+    return links.groupBy(end).agg(F.count("*").alias(name)).where(F.col(name) >= at_least)
+
+
 def both_ways(one: str, other: str) -> Column:
     """Repeats a row with two columns swapped, in one pass where a union would take two."""
     swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))
     return F.inline(F.array(F.struct(one, other), swapped))
+
+
+def tiled_join(a: DataFrame, b: DataFrame, key: str, size: str, tile_rows: int) -> DataFrame:
+    """Join `a` and `b`, under those aliases, on a key that has many rows on both sides.
+
+    Column `size` bounds the key's rows in `b`. They are cut by `repo_id` into tiles that go to
+    different tasks. The shuffle width is fixed, or Spark would size tasks by their small input.
+    """
+    tiles = F.ceil(F.col(size) / tile_rows)
+    a = a.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    b = b.withColumn("tile", F.pmod(F.xxhash64("repo_id"), tiles))
+    a, b = (side.repartition(shuffle_width(a.sparkSession), key, "tile") for side in (a, b))
+    return a.alias("a").join(b.alias("b").hint("merge"), [key, "tile"])

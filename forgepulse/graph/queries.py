@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.graph import communities, components, forks, influence, overlap
+from forgepulse.graph import communities, components, forks, influence, related, similar
 from forgepulse.sources.extracts import activity_history, lake_events
 
 
@@ -28,9 +28,9 @@ def fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repository, the five most often starred by the same people."""
-    return overlap.related_repos(activity_history(spark, data_dir))
+    return related.related_repos(activity_history(spark, data_dir))
 
 
 def similar_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of repositories that have at least half their contributors in common."""
-    return overlap.similar_repos(activity_history(spark, data_dir))
+    return similar.similar_repos(activity_history(spark, data_dir))

@@ -7,7 +7,11 @@ WITH RECURSIVE links AS (
         *,
         count(*) OVER (PARTITION BY sender) AS degree,
         count(DISTINCT sender) OVER () AS nodes
-    FROM (SELECT person AS sender, repo AS receiver FROM links UNION ALL SELECT repo, person FROM links)
+    FROM (
+        SELECT person AS sender, repo AS receiver FROM links
+        UNION ALL
+        SELECT repo, person FROM links
+    )
 ), scores AS (
     SELECT DISTINCT 0 AS step, sender AS node, 1 / nodes AS score FROM edges
     UNION ALL

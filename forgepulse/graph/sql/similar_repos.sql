@@ -1,7 +1,8 @@
 WITH members AS (
     SELECT user_name, repo_id, count(*) OVER (PARTITION BY repo_id) AS team
     FROM activity_history
-    WHERE type IN ('PushEvent', 'PullRequestEvent') AND user_name IS NOT NULL AND repo_id IS NOT NULL
+    WHERE type IN ('PushEvent', 'PullRequestEvent')
+        AND user_name IS NOT NULL AND repo_id IS NOT NULL
     GROUP BY user_name, repo_id
     QUALIFY team >= 3
 )

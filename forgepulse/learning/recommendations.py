@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.times import midnight
-from forgepulse.graph.links import user_repo_links
-from forgepulse.graph.overlap import nearest_repos
+from forgepulse.graph.links import degrees, user_repo_links
+from forgepulse.graph.related import nearest_repos
 from forgepulse.operators.rows import top_k, with_position
 from forgepulse.operators.skew import lookup_join
 from forgepulse.schemas import STAR
@@ -27,8 +27,7 @@ def recommend_repos(
     Unlike a factor model, this never has to score every repository for every user.
     """
     stars = user_repo_links(activity.where(F.col("created_at") < midnight(before)), STAR)
-    fans = stars.groupBy("repo_id").agg(F.count("*").alias("fans"))
-    repos = with_position(fans, [F.desc("fans"), "repo_id"])
+    repos = with_position(degrees(stars, "repo_id", "fans"), [F.desc("fans"), "repo_id"])
     candidates = _votes(stars, repos, neighbours).unionByName(_popular(stars, repos, k))
     # The user's own stars join in without a score, which marks them for removal.
     unseen = (

@@ -56,7 +56,7 @@ def flatten_lines(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def events_of_type(events: DataFrame, *types: str) -> DataFrame:
-    """The events of some types, with `actor_id`, `repo_id` and the payload's `action` lifted out."""
+    """The events of some types, with `actor_id`, `repo_id` and `action` lifted out."""
     return events.where(F.col("type").isin(*types)).withColumns({
         "actor_id": F.col("actor.id"),
         "repo_id": repo_id(F.col("repo")),

@@ -29,6 +29,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions suit so many rows: one per core or more, up to the shuffle width."""
+    wanted = max(rows // rows_per_key(spark), spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_width(spark))
+
+
 class HotKeys:
     """The keys of a table that have too many rows for one task, and the salting that splits them.
 

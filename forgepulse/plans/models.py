@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.quality.checks import check_table
-from forgepulse.warehouse.catalog import save_table
+from forgepulse.warehouse.catalog import claim_as_derived, save_table
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +56,7 @@ def materialize_sql(
         raise ValueError(f"{name} must be a table or a view, not {kind!r}")
     sql = re.sub(r"\{(\w+)\}", lambda match: inputs.get(match[1], match[0]), sql)
     rows = spark.sql(sql)
+    claim_as_derived(spark, name)
     if spark.catalog.tableExists(name):
         earlier_kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
         if earlier_kind != kind:

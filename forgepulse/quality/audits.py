@@ -2,12 +2,13 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.times import utc_date
 from forgepulse.operators import measures
 from forgepulse.operators.calendar import hourly_counts
+from forgepulse.operators.rows import having
 from forgepulse.schemas import ACTIVITY_COLUMNS
 from forgepulse.storage import materialize
 
@@ -65,7 +66,7 @@ def repeated_load_audit(activity: DataFrame) -> DataFrame:
     )
     # However many copies an id has, its set of lake days is bounded by the calendar.
     redelivered = (
-        activity.where(F.col("id").isNotNull())
+        having(activity, "id")
         .groupBy("id")
         .agg(F.collect_set("source_date").alias("days"))
         .select(F.explode(F.array_remove("days", F.array_min("days"))).alias("source_date"))
@@ -75,10 +76,38 @@ def repeated_load_audit(activity: DataFrame) -> DataFrame:
     return days.join(redelivered, "source_date", "left").fillna({"earlier_ids": 0})
 
 
+def conflicting_event_ids(activity: DataFrame) -> DataFrame:
+    """The ids that are stored with different content, and the columns in which it differs.
+
+    Equal copies can be dropped without a thought. These are the ids for which deduplicating or
+    merging has to choose, and so the ones to look at first.
+    """
+    content = [column for column in ACTIVITY_COLUMNS if column != "id"]
+
+    def varies(column: str) -> Column:
+        sometimes_null = F.count(column).between(1, F.count("*") - 1)
+        return F.when(sometimes_null | (F.min(column) != F.max(column)), F.lit(column))
+
+    return (
+        having(activity, "id")
+        .groupBy(*ACTIVITY_COLUMNS)
+        .agg(F.count("*").alias("copies"), F.min("source_date").alias("first_date"))
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("versions"),
+            *measures.sums("copies"),
+            F.min("first_date").alias("first_date"),
+            F.max("first_date").alias("last_change_date"),
+            F.concat_ws(",", *map(varies, content)).alias("differing_columns"),
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
 def late_arrival_report(activity: DataFrame) -> DataFrame:
-    """Per event date and days of delay, the rows that came and how complete the date was by then."""
+    """Per event date and days of delay, the rows that came and how complete it was by then."""
     arrivals = (
-        activity.where(F.col("created_at").isNotNull())
+        having(activity, "created_at")
         .withColumn("event_date", utc_date("created_at"))
         .groupBy("event_date", F.datediff("source_date", "event_date").alias("lag_days"))
         .agg(measures.events())

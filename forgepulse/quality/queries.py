@@ -44,6 +44,11 @@ def repeated_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_load_audit(activity_history(spark, data_dir))
 
 
+def conflicting_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event ids that are stored with more than one content."""
+    return audits.conflicting_event_ids(activity_history(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days events take to reach the warehouse."""
     return audits.late_arrival_report(activity_history(spark, data_dir))

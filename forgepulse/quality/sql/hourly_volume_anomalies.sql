@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT hour_start, count(created_at) AS events
-    FROM range(TIMESTAMPTZ '2015-01-05', TIMESTAMPTZ '2015-04-06', INTERVAL 1 HOUR) hours(hour_start)
+    FROM range(TIMESTAMPTZ '2015-01-05', TIMESTAMPTZ '2015-04-06', INTERVAL 1 HOUR)
+        AS hours(hour_start)
     LEFT JOIN activity_history ON date_trunc('hour', created_at) = hour_start
     GROUP BY ALL
 ), compared AS (

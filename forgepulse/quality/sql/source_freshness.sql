@@ -9,7 +9,7 @@ WITH scopes AS (
 SELECT
     *,
     date_sub('second', latest, TIMESTAMPTZ '2015-04-06 00:00:00+00') AS age_seconds,
-    CASE WHEN age_seconds <= 86400 THEN 'pass' WHEN age_seconds <= 172800 THEN 'warn' ELSE 'error' END
-        AS status
+    CASE WHEN age_seconds <= 86400 THEN 'pass' WHEN age_seconds <= 172800 THEN 'warn'
+        ELSE 'error' END AS status
 FROM scopes
 WHERE scope = 'table' OR type IS NOT NULL

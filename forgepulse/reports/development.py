@@ -1,15 +1,16 @@
-"""Commits, releases and organisations: what nested events hold and the flat table drops."""
+"""Commits, releases, branches and organisations, which only the nested events tell of."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.events import count_commits, payload_value, repo_id, user_name
-from forgepulse.functions.json_text import with_payload_path
+from forgepulse.functions.json_text import with_parsed_json, with_payload_path
+from forgepulse.functions.times import seconds_between
 from forgepulse.operators import measures
 from forgepulse.operators.flatten import events_of_type
 from forgepulse.operators.rows import having
 from forgepulse.operators.timeline import greatest_before, least_after, scan_timeline
-from forgepulse.schemas import PUSH, RELEASE
+from forgepulse.schemas import CREATE, DELETE, PUSH, RELEASE
 from forgepulse.storage import materialize
 
 COMMIT = "struct<sha string, author struct<email string>, message string, distinct boolean>"
@@ -18,9 +19,11 @@ COMMIT = "struct<sha string, author struct<email string>, message string, distin
 def commit_facts(events: DataFrame) -> DataFrame:
     """One row per entry of each push's commit list, with its `position` from 1."""
     payload = F.col("payload")
-    pushes = with_payload_path(events_of_type(events, PUSH), "entries", "commits", "array<string>")
-    # Entries are parsed one by one, so that a malformed one cannot take the others with it.
-    commits = F.transform("entries", lambda entry: F.from_json(entry, COMMIT))
+    pushes = with_payload_path(events_of_type(events, PUSH), "list", "commits", f"array<{COMMIT}>")
+    # One entry that is not an object fails the whole list, which is then read entry by entry.
+    unread = F.when(F.isnull("list"), payload_value(payload, "commits"))
+    pushes = with_parsed_json(pushes, "entries", unread, "array<string>")
+    commits = F.coalesce("list", F.transform("entries", lambda entry: F.from_json(entry, COMMIT)))
     listed = pushes.select(
         F.col("id").alias("event_id"),
         "repo_id",
@@ -79,6 +82,27 @@ def commits_per_release(events: DataFrame) -> DataFrame:
     )
 
 
+def branch_lifetimes(events: DataFrame) -> DataFrame:
+    """For each creation of a branch, when it was next deleted, if at all, and how long it lived.
+
+    A name can be used many times over, so each creation looks ahead on its branch's timeline.
+    """
+    payload, branch = F.col("payload"), ["repo_id", "branch"]
+    rows = (
+        events_of_type(events, CREATE, DELETE)
+        .where(payload_value(payload, "ref_type") == "branch")
+        .select("repo_id", payload_value(payload, "ref").alias("branch"), "created_at", "type")
+    )
+    steps = materialize(having(rows, *branch, "created_at").distinct())
+    deletion = least_after(F.when(F.col("type") == DELETE, F.col("created_at")), inclusive=True)
+    return (
+        scan_timeline(steps, branch, "created_at", deleted_at=deletion)
+        .where(F.col("type") == CREATE)
+        .select(*branch, "created_at", "deleted_at")
+        .withColumn("lifetime_seconds", seconds_between("created_at", "deleted_at"))
+    )
+
+
 def organisation_summary(events: DataFrame) -> DataFrame:
     """Per organisation, its latest login, its totals, and how many of its users never push.
 
@@ -110,9 +134,9 @@ def organisation_summary(events: DataFrame) -> DataFrame:
     def total(measure: str) -> Column:
         return F.sum(F.when(F.col("by_login"), F.col(measure))).alias(measure)
 
-    dated_login = F.when(F.isnotnull("login") & F.isnotnull("last_at"), F.struct("last_at", "login"))
+    sighting = F.when(F.isnotnull("login") & F.isnotnull("last_at"), F.struct("last_at", "login"))
     return breakdowns.groupBy("org_id").agg(
-        F.max(dated_login)["login"].alias("org_login"),
+        F.max(sighting)["login"].alias("org_login"),
         total("events"),
         total("commits"),
         F.count("repo_id").alias("repos"),

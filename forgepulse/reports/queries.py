@@ -126,6 +126,11 @@ def commits_per_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return development.commits_per_release(lake_events(spark, data_dir))
 
 
+def branch_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each branch lived."""
+    return development.branch_lifetimes(lake_events(spark, data_dir))
+
+
 def organisation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity per organisation."""
     return development.organisation_summary(lake_events(spark, data_dir))

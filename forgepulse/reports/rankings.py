@@ -38,7 +38,7 @@ def top_repos_by_week(activity: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_committers_by_month(activity: DataFrame, k: int = 20) -> DataFrame:
-    """Each month's `k` people and `k` declared bots with the most commits, and their share of all."""
+    """Each month's `k` people and `k` declared bots with the most commits, and their shares."""
     rows = (
         having(activity, "created_at", "user_name")
         .where(F.col("count_commits") > 0)

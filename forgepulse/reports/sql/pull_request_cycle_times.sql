@@ -9,7 +9,8 @@ WITH since_opening AS (
         repo_id,
         number,
         min(created_at) AS opened_at,
-        min(created_at) FILTER (action = 'closed' AND CAST(merged AS VARCHAR) = 'true') AS merged_at,
+        min(created_at) FILTER (action = 'closed' AND CAST(merged AS VARCHAR) = 'true')
+            AS merged_at,
         max(created_at) FILTER (action = 'closed') AS closed_at,
         max(created_at) FILTER (action = 'reopened') AS reopened_at
     FROM since_opening

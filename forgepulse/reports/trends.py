@@ -20,8 +20,8 @@ def weekday_hour_profile(activity: DataFrame) -> DataFrame:
     grid = small_table(
         activity.sparkSession,
         [
-            (org_exists, weekday_no, WEEKDAYS[weekday_no], hour)
-            for org_exists, weekday_no, hour in itertools.product((False, True), range(7), range(24))
+            (org_exists, number, WEEKDAYS[number], hour)
+            for org_exists, number, hour in itertools.product((False, True), range(7), range(24))
         ],
         "org_exists boolean, weekday_no int, weekday string, hour int",
     )

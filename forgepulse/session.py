@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs jobs in."""
+"""Starting a Spark session, and changing its settings for a while."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +20,19 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, leaving master, memory and shuffle width to spark-submit or `settings`."""
     builder = SparkSession.builder.appName("forgepulse")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply `settings` for the length of a block, then leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -45,7 +45,7 @@ def for_each_file(work: DataFrame, task: Callable[..., Iterable[tuple]], schema:
 
 
 def land_file(lake: str, staging: str, url: str, file_path: str) -> Iterator[tuple]:
-    """Copy `url` to its path in the lake unless it is there already; yield path, status and size."""
+    """Copy `url` to its path in the lake unless it is there; yield path, status and size."""
     store, root = resolve(lake)
     target = f"{root}/{file_path}"
     size = store.get_file_info(target).size

@@ -85,9 +85,9 @@ def scan_events(
     return parse_events(read_lines(spark, paths), schema).drop("line", "readable")
 
 
-def scan_day(spark: SparkSession, lake: str, day: dt.date, schema: str = schemas.EVENT) -> DataFrame:
+def scan_day(spark: SparkSession, lake: str, day: dt.date) -> DataFrame:
     """The events in one day's folder, whenever they were created. A missing folder fails."""
-    return scan_events(spark, day_folder(lake, day), schema)
+    return scan_events(spark, day_folder(lake, day))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

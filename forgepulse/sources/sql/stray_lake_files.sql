@@ -22,6 +22,7 @@ SELECT
     END AS kind,
     intended_path,
     meant IS NOT NULL
-        AND intended_path NOT IN (SELECT file_path FROM lake_files WHERE size_bytes > 0) AS fills_gap
+        AND intended_path NOT IN (SELECT file_path FROM lake_files WHERE size_bytes > 0)
+        AS fills_gap
 FROM named
 WHERE file_path IS DISTINCT FROM intended_path

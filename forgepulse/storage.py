@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,3 +101,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'snapshot')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a block that reads them more than once.
+
+    Lineage is kept, so what a lost executor held is computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

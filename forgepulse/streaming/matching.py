@@ -8,6 +8,7 @@ from forgepulse.functions.times import DAY, add_seconds, period_number, seconds_
 from forgepulse.operators.flatten import events_of_type
 from forgepulse.operators.rows import having
 from forgepulse.schemas import FORK, PULL_REQUEST
+from forgepulse.storage import cached
 from forgepulse.streaming.runner import for_each_batch
 from forgepulse.warehouse.table import Table
 
@@ -47,8 +48,10 @@ def fork_to_pull_request(
             F.col("period").isin([period + shift for period in periods for shift in (-1, 0, 1)])
         )
         arrived = batch.distinct()
-        found = _match(nearby, arrived, within_seconds).union(_match(arrived, nearby, within_seconds))
-        matches.append_missing(found)
+        for_new_pulls = _match(nearby, arrived, within_seconds)
+        for_new_forks = _match(arrived, nearby, within_seconds)
+        with cached(for_new_pulls.union(for_new_forks)) as found:
+            matches.append_missing(found)
 
     return for_each_batch(steps, match_batch, checkpoint, every)
 
@@ -63,9 +66,9 @@ def _match(with_forks: DataFrame, with_pulls: DataFrame, within_seconds: int) ->
     pulls = with_pulls.where(F.col("type") == PULL_REQUEST).select(
         *KEY, F.col("created_at").alias("opened_at"), "period"
     )
-    in_time = F.col("opened_at").between(F.col("forked_at"), add_seconds("forked_at", within_seconds))
+    deadline = add_seconds("forked_at", within_seconds)
     return (
         forks.join(pulls, [*KEY, "period"])
-        .where(in_time)
+        .where(F.col("opened_at").between(F.col("forked_at"), deadline))
         .withColumn("delay_seconds", seconds_between("forked_at", "opened_at"))
     )

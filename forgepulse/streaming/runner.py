@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forgepulse.session import session_settings
+from forgepulse.storage import cached
 from forgepulse.warehouse.table import Table
 
 # Without watermarks, state is kept for good, so it belongs on disk rather than in the heap.
@@ -21,14 +23,9 @@ def start(
 ) -> StreamingQuery:
     """Start a query with STATE_SETTINGS, except where the session has made its own choice."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    with session_settings(spark, unset):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def for_each_batch(
@@ -44,10 +41,8 @@ def for_each_batch(
     """
 
     def write_cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            write(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
+        with cached(batch):
+            write(batch, batch_id)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_cached)
     return start(rows.sparkSession, writer, checkpoint, every)

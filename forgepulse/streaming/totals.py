@@ -10,7 +10,7 @@ from forgepulse.operators.flatten import flatten_events
 from forgepulse.operators.rows import having
 from forgepulse.operators.skew import lookup_join
 from forgepulse.schemas import CONTRIBUTIONS, FORK, STAR
-from forgepulse.storage import materialize
+from forgepulse.storage import cached, materialize
 from forgepulse.streaming.runner import for_each_batch, keep_current
 from forgepulse.warehouse.table import Table, key_bucket
 
@@ -18,7 +18,7 @@ from forgepulse.warehouse.table import Table, key_bucket
 def hourly_activity(
     events: DataFrame, name: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Events and commits per hour of creation and type, and how many came in a later hour's file."""
+    """Events and commits per hour of creation and type, and how many came in later files."""
     late = at_hour("source_date", F.col("source_hour")) > F.col("hour_start")
     totals = (
         flatten_events(having(events, "created_at"), "source_date", "source_hour")
@@ -101,7 +101,8 @@ def new_contributors(
 
     def store_newcomers(changes: DataFrame, _: int) -> None:
         returning = lookup_join(known, changes.select(*pair), pair, "semi")
-        table.upsert(materialize(changes.join(returning, pair, "anti")), pair)
+        with cached(changes.join(returning, pair, "anti")) as newcomers:
+            table.upsert(newcomers, pair)
 
     return for_each_batch(totals, store_newcomers, checkpoint, every, "update")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.functions.times import utc_date
+from forgepulse.operators.calendar import created_between
 from forgepulse.warehouse.table import Table
 
 TIME_PARTITIONS = ("source_date", "event_date")
@@ -62,7 +63,7 @@ def stored_days(table: Table, first_day: dt.date, last_day: dt.date) -> set[dt.d
 
 def read_event_dates(table: Table, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """The events created in an inclusive range of days, read from those partitions alone."""
-    return table.read().where(F.col("event_date").between(first_day, last_day))
+    return created_between(table.spark.table(table.name), first_day, last_day)
 
 
 def on_dates_touched_by(activity: DataFrame, lake_day: dt.date) -> DataFrame:

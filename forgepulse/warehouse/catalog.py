@@ -1,4 +1,4 @@
-"""Databases, and tables that are always written whole.
+"""Databases, and derived tables, which are written whole.
 
 Every table is given an explicit folder in its database. A session without a lasting metastore
 then finds the tables of earlier runs where they were left.
@@ -9,7 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.storage import scratch_folder
+from forgepulse.session import session_settings
+from forgepulse.storage import Location, scratch_folder
 
 
 def sql_string(text: str) -> str:
@@ -33,14 +34,35 @@ def scratch_database(spark: SparkSession) -> str:
 def table_folder(spark: SparkSession, name: str) -> str:
     database, _, table = name.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
-    return f"{home.locationUri}/{table}"
+    return f"{home.locationUri}/{table.lower()}"
+
+
+def is_derived(spark: SparkSession, name: str) -> bool:
+    """Whether the name belongs to a result that can be computed again, and so may be replaced."""
+    return _derived_marker(spark, name).exists()
+
+
+def claim_as_derived(spark: SparkSession, name: str) -> None:
+    """Take a free name for such a result. A mistyped name must never wipe out a loaded table."""
+    if is_derived(spark, name):
+        return
+    if spark.catalog.tableExists(name) or Location(spark, table_folder(spark, name)).exists():
+        raise FileExistsError(f"{name} already holds data that was not saved as a derived table")
+    _derived_marker(spark, name).write_text("")
 
 
 def save_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `rows` as the table, in place of any earlier version, and read it back."""
+    """Store `rows` as a derived table, in place of any earlier version, and read it back."""
     spark = rows.sparkSession
+    claim_as_derived(spark, name)
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    arranged.write.saveAsTable(
-        name, "parquet", "overwrite", list(partition_by) or None, path=table_folder(spark, name)
-    )
+    # Where a cluster overwrites dynamically by default, old partitions would survive.
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        writer = arranged.write.option("path", table_folder(spark, name))
+        writer.saveAsTable(name, "parquet", "overwrite", list(partition_by) or None)
     return spark.table(name).select(*rows.columns)
+
+
+def _derived_marker(spark: SparkSession, name: str) -> Location:
+    home, _, table = table_folder(spark, name).rpartition("/")
+    return Location(spark, f"{home}/_derived/{table}")

@@ -3,11 +3,10 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forgepulse.operators.measures import summarise
 from forgepulse.warehouse.activity import on_dates_touched_by
-from forgepulse.warehouse.catalog import save_table
+from forgepulse.warehouse.catalog import is_derived, save_table
 from forgepulse.warehouse.table import Table
 
 KEYS = ("event_date", "type")
@@ -22,8 +21,11 @@ def refresh_daily_summary(activity: DataFrame, name: str, lake_day: dt.date) ->
     """Recompute the event dates on which a newly loaded lake day has rows, however old they are.
 
     Distinct counts cannot be added to, so those dates are counted afresh from the activity
-    table's partitions for them. That also makes a repeated refresh harmless.
+    table's partitions for them. That also makes a repeated refresh harmless. The first refresh
+    of a summary that does not exist yet builds all of it.
     """
+    if not is_derived(activity.sparkSession, name):
+        return build_daily_summary(activity, name)
     recounted = summarise(on_dates_touched_by(activity, lake_day), *KEYS)
     summary = Table.for_rows(recounted, name, "event_date")
     summary.replace_partitions(recounted)

@@ -1,14 +1,14 @@
 """Descriptive tables of repositories and users for reports to join to."""
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.events import is_bot
 from forgepulse.functions.times import utc_date
 from forgepulse.operators import measures
 from forgepulse.operators.rows import having
-from forgepulse.operators.skew import lookup_join
-from forgepulse.operators.timeline import greatest_before, least_after, running_total, scan_timeline
 from forgepulse.storage import materialize
 from forgepulse.warehouse.table import Table, key_bucket
 
@@ -25,7 +25,7 @@ def upsert_repo_dimension(activity: DataFrame, name: str) -> DataFrame:
     A stored row holds all that later merges need, so earlier activity is never read again.
     Returns the table, with whether this merge `inserted`, `updated` or `kept` each row.
     """
-    table = Table(activity.sparkSession, name, REPO_DIMENSION, ["bucket"])
+    table = _repo_table(activity.sparkSession, name)
     merge = table.read().agg(F.zeroifnull(F.max("last_merge")) + 1).first()[0]
     sightings = materialize(
         having(activity, "repo_id", "created_at")
@@ -59,40 +59,11 @@ def upsert_repo_dimension(activity: DataFrame, name: str) -> DataFrame:
     )
 
 
-def repo_name_history(activity: DataFrame) -> DataFrame:
-    """Each repository's successive names, numbered, with the period in which each was valid.
-
-    Going back to an earlier name starts a new version. Of several names at one instant the
-    greatest counts, so the order of loading makes no difference. Few repositories are ever
-    renamed, and the others are represented by their first event alone.
-    """
-    named = having(activity, "repo_id", "created_at").where(F.col("repo_name") != "")
-    named = named.select("repo_id", "repo_name", F.col("created_at").alias("valid_from"))
-    debuts = materialize(
-        named.groupBy("repo_id", "repo_name").agg(F.min("valid_from").alias("valid_from"))
-    )
-    renamed = debuts.groupBy("repo_id").count().where(F.col("count") > 1)
-    names = materialize(
-        debuts.unionByName(lookup_join(named, renamed, ["repo_id"], "semi"))
-        .groupBy("repo_id", "valid_from")
-        .agg(F.max("repo_name").alias("repo_name"))
-    )
-    previous = greatest_before(F.struct("valid_from", "repo_name"))
-    renames = (
-        scan_timeline(names, ["repo_id"], "valid_from", previous=previous)
-        .where(~F.col("repo_name").eqNullSafe(F.col("previous.repo_name")))
-        .drop("previous")
-    )
-    versions = scan_timeline(
-        materialize(renames),
-        ["repo_id"],
-        "valid_from",
-        version=running_total(F.lit(1)),
-        valid_to=least_after("valid_from"),
-    )
-    return versions.select(
-        "repo_id", F.col("version").cast("int"), "repo_name", "valid_from", "valid_to"
-    )
+def refresh_repo_dimension(activity: DataFrame, name: str, lake_day: dt.date) -> DataFrame:
+    """Merge in one lake day of the activity table; the first time, all of it."""
+    if not _repo_table(activity.sparkSession, name).partitions():
+        return upsert_repo_dimension(activity, name)
+    return upsert_repo_dimension(activity.where(F.col("source_date") == lake_day), name)
 
 
 def user_dimension(activity: DataFrame) -> DataFrame:
@@ -132,3 +103,7 @@ def user_dimension(activity: DataFrame) -> DataFrame:
         most_frequent("repo_id").alias("top_repo_id"),
     )
     return users.withColumn("is_bot", is_bot(F.col("user_name")))
+
+
+def _repo_table(spark: SparkSession, name: str) -> Table:
+    return Table(spark, name, REPO_DIMENSION, ["bucket"])

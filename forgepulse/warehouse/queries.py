@@ -9,7 +9,7 @@ from forgepulse.operators import measures
 from forgepulse.operators.flatten import flatten_events, flatten_lines
 from forgepulse.sources.extracts import activity_history, event_lines, lake_events
 from forgepulse.sources.lake import ARRIVAL_ORDER
-from forgepulse.warehouse import activity, daily_summary, dimensions, merging
+from forgepulse.warehouse import activity, daily_summary, dimensions, merging, renames
 from forgepulse.warehouse.catalog import scratch_database
 
 
@@ -75,7 +75,12 @@ def upsert_repo_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's successive names."""
-    return dimensions.repo_name_history(activity_history(spark, data_dir))
+    return renames.repo_name_history(activity_history(spark, data_dir))
+
+
+def user_login_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's successive logins."""
+    return renames.user_login_history(lake_events(spark, data_dir))
 
 
 def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH names AS (
 ), changes AS (
     SELECT *
     FROM names
-    QUALIFY repo_name IS DISTINCT FROM lag(repo_name) OVER (PARTITION BY repo_id ORDER BY created_at)
+    QUALIFY repo_name
+        IS DISTINCT FROM lag(repo_name) OVER (PARTITION BY repo_id ORDER BY created_at)
 )
 SELECT
     repo_id,

@@ -47,6 +47,9 @@ class Table:
         self.partition_by = described.get("partition_columns", [])
         self.location = Location(spark, described.get("location") or table_folder(spark, name))
         self._rewrites = self.location / "_rewrites"
+        self._own_options = {
+            key.lower(): value for key, value in described.get("storage_properties", {}).items()
+        }
 
     @classmethod
     def for_rows(cls, rows: DataFrame, name: str, *partition_by: str) -> "Table":
@@ -115,6 +118,8 @@ class Table:
         that dies in between loses rows. So the rows are first saved beside the partitions and
         marked ready; from then on, whichever job touches the table next completes the swap.
         """
+        if self._own_options.get("partitionoverwritemode", "dynamic") != "dynamic":
+            raise ValueError(f"the option partitionOverwriteMode of {self.name} must be 'dynamic'")
         rewrite = WorkFolder(self._rewrites, "rewrite")
         try:
             rows.to(self.schema).write.parquet(f"{rewrite}/rows")
@@ -167,13 +172,12 @@ class Table:
         This is SQL because DataFrameWriter.insertInto ignores options. The attempt id keeps
         Hadoop from committing, along with this job's files, those that a killed job left behind.
         """
-        options = _options({
-            "partitionOverwriteMode": "static" if spec else "dynamic",
-            "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
-        })
-        statement = f"INSERT {how} {self.name} WITH {options} {spec} SELECT * FROM {{rows}}"
+        options = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        if how == "OVERWRITE":
+            options["partitionOverwriteMode"] = "dynamic"
+        target = f"{self.name} WITH {_options(options)} {spec}"
         # A stream's batch belongs to a session of its own, with its own cached file lists.
-        rows.sparkSession.sql(statement, rows=rows)
+        rows.sparkSession.sql(f"INSERT {how} {target} SELECT * FROM {{rows}}", rows=rows)
         self.spark.catalog.refreshTable(self.name)
 
 

@@ -25,6 +25,7 @@ SCHEMAS = {
 
 # The last two names sort one way by code point and the other way in UTF-16.
 USERS = [None, "", "ann", "Ann", "bo", "cy", "di", "[bot]x", *["ci[bot]"] * 5, "Ａ", "\U0001f600"]
+ACTORS = [None, 1, 1, 1, 2, 3, 2**40]
 REPOS = [None, -4, 0, 2, 3, 5, 8, 13, 21, 34, 2**40, *[501] * 5]
 NAMES = [None, "", "api", "api", "API", "Ａ", "\U0001f600"]
 TYPES = [
@@ -101,10 +102,10 @@ BROKEN_LINES = [
 
 def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     draw = random.Random(seed)
-    history_days = [dt.date(2015, 1, 5) + dt.timedelta(n) for n in (0, 1, 2, 6, 7, 14, 62, 88, 90)]
+    old_days = [dt.date(2015, 1, 5) + dt.timedelta(n) for n in (0, 1, 2, 6, 7, 14, 62, 88, 90)]
     lake_days = [dt.date(2015, 4, 6) + dt.timedelta(n) for n in (0, 1, 7, 25)]
     return _write(folder, {
-        "activity_history": _with_repeats(draw, [_activity(draw, history_days) for _ in range(700)]),
+        "activity_history": _with_repeats(draw, [_activity(draw, old_days) for _ in range(700)]),
         "lake_events": _with_repeats(draw, [_event(draw, lake_days) for _ in range(900)]),
         "event_lines": _lines(draw),
         "lake_files": _listing(),
@@ -127,8 +128,8 @@ def _with_repeats(draw: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _instant(draw: random.Random, day: dt.date, days: list[dt.date]) -> dt.datetime | None:
-    day = draw.choices([day, draw.choice(days), dt.date(1969, 12, 31), dt.date(2038, 1, 19), None],
-                       [80, 14, 1, 1, 4])[0]
+    choices = [day, draw.choice(days), dt.date(1969, 12, 31), dt.date(2038, 1, 19), None]
+    day = draw.choices(choices, [80, 14, 1, 1, 4])[0]
     if day is None:
         return None
     return dt.datetime.combine(day, dt.time(), dt.UTC) + dt.timedelta(
@@ -164,7 +165,7 @@ def _event(draw: random.Random, days: list[dt.date]) -> dict:
 
     payload = {key: draw.choice(values) for key, values in PAYLOAD_VALUES.items() if mostly(key)}
     return _common(draw, days) | {
-        "actor": mostly({"id": draw.choice([None, 1, 1, 1, 2, 3, 2**40]), "login": draw.choice(USERS)}),
+        "actor": mostly({"id": draw.choice(ACTORS), "login": draw.choice(USERS)}),
         "repo": mostly({"id": draw.choice(REPOS), "name": draw.choice([None, "a", "a/", "a/b/c"])}),
         "payload": mostly(payload),
         "org": mostly({"id": draw.choice([None, 7, 8, 9]), "login": draw.choice(NAMES)}),
@@ -203,4 +204,4 @@ def _listing() -> list[dict]:
         "code/job.py": 1,
     }
     stored = dt.datetime(2015, 1, 4, 0, 5, tzinfo=dt.UTC)
-    return [{"file_path": p, "size_bytes": size, "modified_at": stored} for p, size in sizes.items()]
+    return [{"file_path": path, "size_bytes": sizes[path], "modified_at": stored} for path in sizes]

@@ -28,7 +28,8 @@ def at(text: str) -> dt.datetime:
 
 def frame(spark: SparkSession, schema: str, rows: list[dict], **defaults) -> DataFrame:
     names = StructType.fromDDL(schema).names
-    return small_table(spark, ([(defaults | row).get(name) for name in names] for row in rows), schema)
+    values = ([(defaults | row).get(name) for name in names] for row in rows)
+    return small_table(spark, values, schema)
 
 
 def activity(spark: SparkSession, *rows: dict, **defaults) -> DataFrame:

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from forgepulse.operators.skew import BROADCAST_ROWS_SETTING, ROWS_PER_KEY_SETTING
-from forgepulse.session import build_session
+from forgepulse.session import build_session, session_settings
 from forgepulse.warehouse.activity import activity_table
 from forgepulse.warehouse.catalog import scratch_database
 from tests.awkward_data import write_awkward_folder, write_empty_folder
@@ -31,11 +31,8 @@ def salted(spark):
         BROADCAST_ROWS_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture

@@ -13,7 +13,8 @@ from forgepulse.graph.components import collaboration_components
 from forgepulse.graph.forks import fork_lineage
 from forgepulse.graph.influence import repo_influence_rank
 from forgepulse.graph.links import human_contributions
-from forgepulse.graph.overlap import nearest_repos, similar_repos
+from forgepulse.graph.related import nearest_repos
+from forgepulse.graph.similar import similar_repos
 from forgepulse.sources.extracts import activity_history
 from tests.builders import activity, events, tuples
 from tests.compare import shared_data
@@ -27,7 +28,9 @@ def pushes(spark, links):
 def random_links(seed: int, reaches: list[int], repos: int) -> list[tuple[str, int]]:
     draw = random.Random(seed)
     return [
-        (f"user{n}", repo) for n, reach in enumerate(reaches) for repo in draw.sample(range(repos), reach)
+        (f"user{n}", repo)
+        for n, reach in enumerate(reaches)
+        for repo in draw.sample(range(repos), reach)
     ]
 
 
@@ -68,10 +71,10 @@ def test_influence_equals_simultaneous_updates(spark, steps):
     degree = Counter(sender for sender, _ in edges)
     score = dict.fromkeys(degree, 1 / len(degree))
     for _ in range(steps):
-        score = {
-            node: 0.15 / len(degree) + 0.85 * sum(score[a] / degree[a] for a, b in edges if b == node)
-            for node in degree
-        }
+        received = Counter()
+        for sender, receiver in edges:
+            received[receiver] += score[sender] / degree[sender]
+        score = {node: 0.15 / len(degree) + 0.85 * received[node] for node in degree}
     ranked = dict(tuples(repo_influence_rank(pushes(spark, links * 2), steps), "repo_id", "score"))
     assert ranked == pytest.approx({repo: score[repo] for _, repo in links})
 

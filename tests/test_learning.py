@@ -37,7 +37,7 @@ def test_churn_is_predicted_for_the_right_users(spark):
     """
     users = queries.predict_user_churn(spark, shared_data("sf0.1")).toPandas()
     truth = run_sql(sql, shared_data("sf0.1")).to_pandas()
-    assert sorted(zip(users.user_name, users.churned)) == sorted(zip(truth.user_name, truth.churned))
+    assert sorted(users[truth.columns].values.tolist()) == sorted(truth.values.tolist())
     assert area_under_roc(users.churned, users.churn_probability) >= 0.70
 
 
@@ -132,7 +132,7 @@ def test_the_forecast_beats_the_mean(spark):
 def test_the_forecast_ignores_gaps_double_loads_and_the_future(spark):
     start = at("01-05 12:00")
     volume = dict.fromkeys(range(35), 4) | {3: 0, 30: 8, 35: 100}
-    rows = [{"created_at": start + dt.timedelta(day)} for day, n in volume.items() for _ in range(n)]
+    rows = [{"created_at": start + dt.timedelta(day)} for day in Counter(volume).elements()]
     hours = forecast_hourly_events(activity(spark, *rows, {}), start.date(), dt.date(2015, 2, 9), 1)
     assert tuples(hours.where("forecast > 0")) == [(at("02-09 12:00"), 100, pytest.approx(4))]
 

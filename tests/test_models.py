@@ -4,6 +4,7 @@ import pytest
 
 from forgepulse.plans.models import Model, ModelTestError, build_models, materialize_sql
 from forgepulse.quality.checks import check_table, source_freshness
+from forgepulse.warehouse.activity import append_activity
 from tests.builders import activity, at, tuples
 
 
@@ -15,8 +16,17 @@ def test_a_model_replaces_its_earlier_version_of_either_kind(spark, database):
         assert (spark.catalog.getTable(name).tableType == "VIEW") == (kind == "view")
 
 
+@pytest.mark.parametrize("kind", ["table", "view"])
+def test_a_model_cannot_take_the_name_of_a_loaded_table(spark, table, kind):
+    append_activity(activity(spark, {}), table.name)
+    with pytest.raises(FileExistsError):
+        materialize_sql(spark, table.name, "SELECT 1", kind)
+    assert table.read().count() == 1
+
+
 def test_braces_that_name_no_input_are_left_alone(spark, database):
-    assert tuples(materialize_sql(spark, f"{database}.model", "SELECT 'a{2}' AS text")) == [("a{2}",)]
+    rows = materialize_sql(spark, f"{database}.model", "SELECT 'a{2}' AS text")
+    assert tuples(rows) == [("a{2}",)]
 
 
 def test_an_unknown_kind_is_rejected(spark, database):

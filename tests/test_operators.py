@@ -10,6 +10,7 @@ from forgepulse.operators.rows import small_table, with_position
 from forgepulse.operators.skew import HotKeys, lookup_join, skew_join
 from forgepulse.operators.timeline import greatest_before, least_after, running_total, scan_timeline
 from forgepulse.reports.summary import activity_summary
+from forgepulse.session import session_settings
 from tests.builders import activity, at, tuples
 
 
@@ -22,7 +23,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, salted, how):
     other = small_table(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, tag string")
-    assert tuples(lookup_join(skewed, other, ["key"], how)) == tuples(skewed.join(other, "key", how))
+    plain = skewed.join(other, "key", how)
+    assert tuples(lookup_join(skewed, other, ["key"], how)) == tuples(plain)
 
 
 def test_a_salted_join_refuses_to_keep_the_repeated_side(skewed):
@@ -32,7 +34,7 @@ def test_a_salted_join_refuses_to_keep_the_repeated_side(skewed):
 
 def test_only_hot_keys_are_split(skewed, salted):
     hot = HotKeys(skewed, ["key"])
-    assert max(row["count"] for row in hot.scatter(skewed).groupBy(*hot.salted_keys).count().collect()) < 10
+    assert hot.scatter(skewed).groupBy(*hot.salted_keys).count().where("count >= 10").isEmpty()
     assert hot.replicate(skewed.where("key > 1")).count() == 3
 
 
@@ -59,11 +61,8 @@ def test_timeline_scans_equal_windows_over_the_whole_key(spark):
 
 
 def test_positions_run_on_across_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = with_position(spark.range(0, 500, numPartitions=4), [F.desc("id")])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert tuples(numbered) == [(n, 499 - n) for n in range(500)]
 
 
@@ -75,6 +74,7 @@ def test_the_summary_takes_any_mix_of_its_dimensions(spark):
         user_name="ann",
     )
     assert tuples(activity_summary(rows, [])) == [(2, 2, 1, 2, 1)]
-    assert tuples(activity_summary(rows, ["weekday", "user_name"])) == [("Friday", "ann", 2, 2, 1, 2, 1)]
+    by_weekday_and_user = activity_summary(rows, ["weekday", "user_name"])
+    assert tuples(by_weekday_and_user) == [("Friday", "ann", 2, 2, 1, 2, 1)]
     with pytest.raises(ValueError):
         activity_summary(rows, ["repo_name"])

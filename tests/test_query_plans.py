@@ -31,8 +31,8 @@ def test_a_load_parses_once_and_shuffles_once_without_python(spark, tmp_path, pl
 
 
 def test_a_read_of_some_dates_opens_no_other_partition(spark, table):
-    days = ("01-01", "01-02", "01-03")
-    append_activity(activity(spark, *({"id": day, "created_at": at(day)} for day in days)), table.name)
+    rows = [{"id": day, "created_at": at(day)} for day in ("01-01", "01-02", "01-03")]
+    append_activity(activity(spark, *rows), table.name)
     # The other dates' files are ruined on purpose, so that opening one would fail the read.
     for path in folder_of(table).glob("*/event_date=2015-01-0[13]/*.parquet"):
         path.write_bytes(b"x" * path.stat().st_size)

@@ -38,7 +38,8 @@ def event(when, event_type=schemas.PUSH, actor=1, repo=1):
 
 def random_events() -> list[dict]:
     draw = random.Random(3)
-    times = [at(day) + n * HOUR / 2 for day in ("01-01 22:00", "01-08 22:00") for n in (0, 1, 3, 4, 9)]
+    evenings = (at("01-01 22:00"), at("01-08 22:00"))
+    times = [evening + n * HOUR / 2 for evening in evenings for n in (0, 1, 3, 4, 9)]
     times += [None, at("01-01").replace(year=2038)]
     types = [None, schemas.PUSH, schemas.FORK, schemas.PULL_REQUEST, *[schemas.STAR] * 2]
     return [
@@ -125,7 +126,9 @@ def test_star_bursts(deliver):
         for back in range(6)
         if kind == schemas.STAR and repo
     )
-    expected = [(repo, start, start + 6 * HOUR, n) for (repo, start), n in windows.items() if n >= 5]
+    expected = [
+        (repo, start, start + 6 * HOUR, n) for (repo, start), n in windows.items() if n >= 5
+    ]
     assert expected
     assert tuples(deliver(totals.star_bursts, DELIVERIES).drop("month")) == sorted(expected)
 
@@ -148,7 +151,8 @@ def test_new_contributors(spark, deliver):
 def test_deduplication(deliver):
     stored = deliver(ingest.deduplicate_events, [EVENTS[:90], [*EVENTS, {"id": None}]])
     distinct = {(e["created_at"], e["type"], e["actor"]["login"], e["repo"]["id"]) for e in EVENTS}
-    assert Counter(tuples(stored, "created_at", "type", "user_name", "repo_id")) == Counter(distinct)
+    rows = tuples(stored, "created_at", "type", "user_name", "repo_id")
+    assert Counter(rows) == Counter(distinct)
 
 
 def test_forks_meet_their_pull_requests(deliver):

@@ -5,7 +5,14 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from forgepulse.warehouse.activity import activity_table, append_activity, with_event_date
+from forgepulse.session import session_settings
+from forgepulse.warehouse.activity import (
+    activity_table,
+    append_activity,
+    replace_days,
+    with_event_date,
+)
+from forgepulse.warehouse.catalog import save_table
 from forgepulse.warehouse.compaction import compact, file_inventory
 from forgepulse.warehouse.daily_summary import build_daily_summary, refresh_daily_summary
 from forgepulse.warehouse.dimensions import upsert_repo_dimension
@@ -28,8 +35,9 @@ from tests.builders import (
 @pytest.fixture
 def fragmented(spark, table) -> Table:
     append_activity(activity(spark, {"id": "alone", "source_date": JAN_1}), table.name)
+    rows = activity(spark, {"id": "x", "created_at": at("01-02 10:00")}, {})
     for _ in range(3):
-        append_activity(activity(spark, {"id": "x", "created_at": at("01-02 10:00")}, {}), table.name)
+        append_activity(rows, table.name)
     return table
 
 
@@ -41,6 +49,30 @@ def test_appending_keeps_the_format_and_layout_of_the_existing_table(spark, data
     assert all(path.endswith(".zlib.orc") for path in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("options", [{}, {"partitionOverwriteMode": "dynamic"}])
+def test_replacing_a_day_spares_the_others(spark, database, options):
+    rows = activity(spark, {"id": "kept", "source_date": JAN_1}, {"id": "old"})
+    table = append_activity(rows, f"{database}.a", **options)
+    replace_days(table, activity(spark, {"id": "new", "created_at": at("01-02")}), [JAN_2])
+    assert ids(table.read()) == {"kept": 1, "new": 1}
+
+
+def test_a_table_that_can_only_be_overwritten_whole_is_left_alone(spark, database):
+    rows = activity(spark, {"id": "kept", "source_date": JAN_1}, {"id": "old"})
+    table = append_activity(rows, f"{database}.a", partitionOverwriteMode="static")
+    with pytest.raises(ValueError, match="partitionOverwriteMode"):
+        replace_days(table, activity(spark, {"id": "new"}), [JAN_2])
+    assert ids(table.read()) == {"kept": 1, "old": 1}
+
+
+def test_saving_a_table_leaves_no_old_partition_whatever_the_session_says(spark, database):
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for day in (JAN_1, JAN_2):
+            rows = activity(spark, {}, source_date=day)
+            saved = save_table(rows, f"{database}.a", ["source_date"])
+    assert tuples(saved, "source_date") == [(JAN_2,)]
+
+
 def test_a_table_that_the_catalog_forgot_is_found_in_its_folder(spark, fragmented):
     spark.sql(f"DROP TABLE {fragmented.name}")
     assert activity_table(spark, fragmented.name).read().count() == 7
@@ -141,5 +173,6 @@ def test_a_late_event_does_not_overwrite_a_newer_repository_name(spark, database
         return tuples(repos, "repo_id", "repo_name", "merge_action")
 
     merge((1, "new", "01-05"), (1, None, "01-09"))
-    assert merge((1, "old", "01-01"), (2, "", "01-01")) == [(1, "new", "updated"), (2, None, "inserted")]
+    late = merge((1, "old", "01-01"), (2, "", "01-01"))
+    assert late == [(1, "new", "updated"), (2, None, "inserted")]
     assert merge((1, "newer", "01-07")) == [(1, "newer", "updated"), (2, None, "kept")]
