@@ -1,14 +1,17 @@
 """The command line: one subcommand for each job that a scheduler or an operator starts.
 
-The exit status is 1 where a day is blocked or a check fails, so that a scheduler can act on it.
+So that a scheduler can tell them apart, the exit status is 1 if a job breaks, 2 if the request
+makes no sense, and 3 if the data is at fault: a day is blocked or a check fails.
 """
 
 import argparse
 import datetime as dt
+import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from forgepulse.operators.calendar import days_between
 from forgepulse.plans import loads, models
 from forgepulse.plans.daily import daily_ingest
 from forgepulse.quality import audits, checks, profiles
-from forgepulse.reports import development, rankings, repos, summary, tickets, trends, users
+from forgepulse.reports import development, rankings, repos, slices, summary, tickets, trends, users
 from forgepulse.session import build_session
 from forgepulse.sketches import active_counts, distributions
 from forgepulse.sources import lake, landing, manifest
@@ -30,16 +33,24 @@ from forgepulse.warehouse.activity import activity_table, read_event_dates
 from forgepulse.warehouse.catalog import create_database, save_table
 from forgepulse.warehouse.table import Table
 
+log = logging.getLogger(__package__)
+
+BAD_REQUEST, BAD_DATA = 2, 3
 SHOWN_ROWS = 100
 
 
+def _address(text: str) -> str:
+    """Executors have working directories of their own, so a bare path is made absolute."""
+    return text if urlparse(text).scheme else Path(text).resolve().as_uri()
+
+
 def _by_name(*functions: Callable) -> dict[str, Callable]:
     return {function.__name__: function for function in functions}
 
 
 TABLE_REPORTS = _by_name(
     summary.activity_summary,
-    summary.activity_summary_slices,
+    slices.activity_summary_slices,
     rankings.top_repos_by_week,
     rankings.top_committers_by_month,
     rankings.trending_repos,
@@ -101,7 +112,7 @@ DATE = {"type": dt.date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"
 NAME = {"metavar": "NAME", "help": "one of %(choices)s"}
 FLAG = {"action": "store_true"}
 OPTIONS = {
-    "--source": {"required": True, "help": "address of the folder with the hourly files"},
+    "--source": {"type": _address, "required": True, "help": "URL or folder of the hourly files"},
     "--lake": {"required": True, "help": "folder of the lake"},
     "--warehouse": {"help": "folder of the database, if the catalog does not know it"},
     "--database": {"default": "forgepulse"},
@@ -302,7 +313,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
         activity = read_event_dates(_table(spark, args), *args.created_between)
     else:
         activity = _activity(spark, args)
-    rows = TABLE_REPORTS[args.report](activity, **_parameters(args))
+    rows = _call(TABLE_REPORTS[args.report], args, activity)
     _show(save_table(rows, _result_table(spark, args)))
 
 
@@ -310,7 +321,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 def lake_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a report on the nested events of a range of lake days."""
     events = lake.scan_events(spark, _day_folders(spark, args))
-    rows = LAKE_REPORTS[args.lake_report](events, **_parameters(args))
+    rows = _call(LAKE_REPORTS[args.lake_report], args, events)
     _show(save_table(rows, _result_table(spark, args)))
 
 
@@ -321,7 +332,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if job is totals.new_contributors:
         inputs.append(_activity(spark, args))
     name = _result_table(spark, args)
-    job(*inputs, name, args.checkpoint, args.every, **_parameters(args)).awaitTermination()
+    _call(job, args, *inputs, name, args.checkpoint, args.every).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -339,8 +350,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    return 1 if args.run(spark or build_session(), args) else 0
+    log.setLevel(logging.INFO)
+    try:
+        return BAD_DATA if args.run(spark or build_session(), args) else 0
+    except models.ModelTestError as failure:
+        log.error("%s", failure)
+        return BAD_DATA
+    except (ValueError, FileExistsError, FileNotFoundError) as mistake:
+        log.error("%s", mistake)
+        return BAD_REQUEST
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> Table:
@@ -367,8 +385,14 @@ def _models(args: argparse.Namespace, default: str) -> list[models.Model]:
     return models.models_from_toml(args.models.read_text("utf-8"))
 
 
-def _parameters(args: argparse.Namespace) -> dict:
-    return {name: value for setting in args.set for name, value in setting.items()}
+def _call(function: Callable, args: argparse.Namespace, *inputs):
+    """Call a report or stream with the parameters given by --set."""
+    parameters = {name: value for setting in args.set for name, value in setting.items()}
+    try:
+        inspect.signature(function).bind(*inputs, **parameters)
+    except TypeError as mismatch:
+        raise ValueError(f"--set does not fit {function.__name__}: {mismatch}") from None
+    return function(*inputs, **parameters)
 
 
 def _show(rows: DataFrame) -> None:

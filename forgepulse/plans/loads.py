@@ -1,6 +1,6 @@
 """Batch loads from the lake into the activity table.
 
-A load is a single plan with one shuffle: scan the days' files, flatten, rebalance, write.
+A load is a single plan: scan the days' files, flatten, rebalance, write.
 """
 
 import datetime as dt
@@ -52,7 +52,7 @@ def reload_day(lake: str, table: Table, day: dt.date) -> None:
 
 def load_valid_lines(lake: str, table: Table, day: dt.date, quarantine_table: str) -> DataFrame:
     """Append one lake day's good lines, and return the others from `quarantine_table`."""
-    lines = _numbered_lines(table.spark, lake, [day])
+    lines = read_lines(table.spark, day_folder(lake, day))
     with LoadJournal(table).loading([day]):
         quarantine = load_with_quarantine(lines, table, quarantine_table)
     return quarantine.where(F.col("source_date") == day)
@@ -62,7 +62,8 @@ def merge_days(
     lake: str, table: Table, first_day: dt.date, last_day: dt.date, rejects_table: str
 ) -> None:
     """Upsert a range of lake days by event id; of repeated deliveries the last one wins."""
-    lines = _numbered_lines(table.spark, lake, days_between(first_day, last_day))
+    folders = [day_folder(lake, day) for day in days_between(first_day, last_day)]
+    lines = read_lines(table.spark, folders)
     merge_activity(table, flatten_lines(lines, *ARRIVAL_ORDER), ARRIVAL_ORDER, rejects_table)
 
 
@@ -75,7 +76,7 @@ def plan_backfill(
     """
     days = days_between(first_day, last_day)
     stored = stored_days(table, first_day, last_day)
-    stale = stored if reprocess else stored & LoadJournal(table).unfinished_days()
+    stale = LoadJournal(table).unfinished_days() | (stored if reprocess else set())
     return {day: "reload" if day in stale else "skip" if day in stored else "load" for day in days}
 
 
@@ -106,12 +107,6 @@ def backfill(
     return small_table(spark, actions.items(), "source_date date, action string")
 
 
-def _numbered_lines(spark: SparkSession, lake: str, days: Sequence[dt.date]) -> DataFrame:
-    """One task reads a file from start to end, so these ids rise along each file."""
-    lines = read_lines(spark, [day_folder(lake, day) for day in days])
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
-
-
 def _append(table: Table, activity: DataFrame, days: Sequence[dt.date]) -> None:
     with LoadJournal(table).loading(days):
         table.append(with_event_date(activity))
@@ -119,6 +114,10 @@ def _append(table: Table, activity: DataFrame, days: Sequence[dt.date]) -> None:
 
 
 def _replace(table: Table, activity: DataFrame, days: Sequence[dt.date]) -> None:
-    with LoadJournal(table).loading(days):
+    journal = LoadJournal(table)
+    if journal.unfinished_days() & set(days):
+        # The stopped load may have placed files without getting as far as telling the catalog.
+        table.spark.catalog.recoverPartitions(table.name)
+    with journal.loading(days):
         replace_days(table, activity, days)
     log.info("replaced %d day(s), %s to %s, in %s", len(days), min(days), max(days), table.name)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.reports import development, rankings, repos, summary, tickets, trends, users
+from forgepulse.reports import development, rankings, repos, slices, summary, tickets, trends, users
 from forgepulse.sources.extracts import activity_history, lake_events
 
 
@@ -13,7 +13,7 @@ def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_summary_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's measures for ten mixes of its dimensions."""
-    return summary.activity_summary_slices(activity_history(spark, data_dir))
+    return slices.activity_summary_slices(activity_history(spark, data_dir))
 
 
 def event_day_and_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

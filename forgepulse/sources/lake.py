@@ -17,6 +17,9 @@ from forgepulse.storage import Location
 # The columns that put lines in the order in which the source wrote them.
 ARRIVAL_ORDER = ("source_date", "source_hour", "line_id")
 
+# A smaller archive is parsed in seconds, which no shuffle would improve on.
+LARGE_FILE_BYTES = 16 * 1024 * 1024
+
 READ_OPTIONS = {
     # Temporary files, second copies and padded hours would load an hour's events twice.
     "pathGlobFilter": "????-??-??-{[0-9],1[0-9],2[0-3]}.json.gz",
@@ -58,17 +61,25 @@ def days_in_lake(spark: SparkSession, lake: str, days: Iterable[dt.date]) -> lis
     return [day for day in days if day.isoformat() in folders]
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
     """Each `line` of the hourly files in some day folders, with its file's name, day and hour.
 
-    Gzip cannot be split, so a file is read by one task; reading many days at once is what
-    keeps a large cluster busy.
+    Gzip cannot be split, so one task reads a file, and `line_id` rises along it. Parsing costs
+    far more than decompressing, though. Where one large file would keep most cores waiting,
+    the lines are therefore dealt out over the cluster first.
     """
-    return _with_origin(spark.read.options(**READ_OPTIONS).text(paths))
+    folders = [folders] if isinstance(folders, str) else list(folders)
+    lines = _with_origin(spark.read.options(**READ_OPTIONS).text(folders))
+    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    sizes = [size for folder in folders for size in Location(spark, folder).file_sizes("*.gz")]
+    cores = spark.sparkContext.defaultParallelism
+    if max(sizes, default=0) > max(LARGE_FILE_BYTES, 2 * sum(sizes) / cores):
+        return lines.repartition(cores, "line_id")
+    return lines
 
 
 def stream_lines(spark: SparkSession, lake: str, files_per_batch: int) -> DataFrame:
-    """The lines of `read_lines` as a stream, which takes up new files in any day's folder."""
+    """The lake's lines as a stream, which takes up new files in any day's folder."""
     reader = spark.readStream.options(
         **READ_OPTIONS,
         maxFilesPerTrigger=files_per_batch,
@@ -79,10 +90,10 @@ def stream_lines(spark: SparkSession, lake: str, files_per_batch: int) -> DataFr
 
 
 def scan_events(
-    spark: SparkSession, paths: str | Sequence[str], schema: str = schemas.EVENT
+    spark: SparkSession, folders: str | Sequence[str], schema: str = schemas.EVENT
 ) -> DataFrame:
     """One nested event per non-blank line. Bad records become nulls; a truncated file fails."""
-    return parse_events(read_lines(spark, paths), schema).drop("line", "readable")
+    return parse_events(read_lines(spark, folders), schema).drop("line_id", "line", "readable")
 
 
 def scan_day(spark: SparkSession, lake: str, day: dt.date) -> DataFrame:

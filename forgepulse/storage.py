@@ -37,6 +37,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def file_sizes(self, pattern: str) -> list[int]:
+        """The sizes of the files in this folder whose names match a glob pattern."""
+        return [entry.getLen() for entry in self._fs.globStatus((self / pattern)._path) or []]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.session import session_settings
 from forgepulse.storage import Location, scratch_folder
 
+# Writing many small partitions is slow however few their rows, so it should use every core.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def sql_string(text: str) -> str:
     """`text` as a SQL string literal."""
@@ -20,7 +23,7 @@ def sql_string(text: str) -> str:
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create the database unless the catalog has it, and return its name."""
-    where = f"LOCATION {sql_string(location)}" if location else ""
+    where = f"LOCATION {sql_string(str(Location(spark, location)))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {where}")
     return name
 
@@ -57,7 +60,8 @@ def save_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     claim_as_derived(spark, name)
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
     # Where a cluster overwrites dynamically by default, old partitions would survive.
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+    whole_table = {"spark.sql.sources.partitionOverwriteMode": "static"}
+    with session_settings(spark, whole_table | (WRITE_SETTINGS if partition_by else {})):
         writer = arranged.write.option("path", table_folder(spark, name))
         writer.saveAsTable(name, "parquet", "overwrite", list(partition_by) or None)
     return spark.table(name).select(*rows.columns)

@@ -7,8 +7,9 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.session import session_settings
 from forgepulse.storage import Location, WorkFolder
-from forgepulse.warehouse.catalog import sql_string, table_folder
+from forgepulse.warehouse.catalog import WRITE_SETTINGS, sql_string, table_folder
 
 # How the catalog and the folder names spell a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -47,9 +48,11 @@ class Table:
         self.partition_by = described.get("partition_columns", [])
         self.location = Location(spark, described.get("location") or table_folder(spark, name))
         self._rewrites = self.location / "_rewrites"
-        self._own_options = {
-            key.lower(): value for key, value in described.get("storage_properties", {}).items()
-        }
+        own = {key.lower(): value for key, value in described.get("storage_properties", {}).items()}
+        self._replaceable = (
+            self.partition_by == list(partition_by)
+            and own.get("partitionoverwritemode", "dynamic") == "dynamic"
+        )
 
     @classmethod
     def for_rows(cls, rows: DataFrame, name: str, *partition_by: str) -> "Table":
@@ -91,8 +94,12 @@ class Table:
     def append_missing(self, rows: DataFrame) -> None:
         """Add each distinct row that is not stored yet. `rows` is read twice."""
         rows = rows.select(*self.schema.names)
-        stored = self.read(self.partitions_of(rows))
-        self.append(rows.distinct().subtract(stored))
+        partitions = self.partitions_of(rows)
+        # A job killed while committing may have left files in partitions the catalog lacks.
+        if unknown := partitions - self.partitions():
+            specs = " ".join(map(_partition_spec, unknown))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+        self.append(rows.distinct().subtract(self.read(partitions)))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put `changes` in place of the stored rows with the same keys. It is read twice.
@@ -118,11 +125,14 @@ class Table:
         that dies in between loses rows. So the rows are first saved beside the partitions and
         marked ready; from then on, whichever job touches the table next completes the swap.
         """
-        if self._own_options.get("partitionoverwritemode", "dynamic") != "dynamic":
-            raise ValueError(f"the option partitionOverwriteMode of {self.name} must be 'dynamic'")
+        if not self._replaceable:
+            raise ValueError(
+                f"{self.name} has other partition columns than this job needs, "
+                "or a partitionOverwriteMode other than 'dynamic'"
+            )
         rewrite = WorkFolder(self._rewrites, "rewrite")
         try:
-            rows.to(self.schema).write.parquet(f"{rewrite}/rows")
+            rows.select(*self.schema.names).to(self.schema).write.parquet(f"{rewrite}/rows")
             filled = self.partitions_of(self._saved_rows(rewrite)) if replacing else set()
             (rewrite / "emptied").write_text("\n".join(sorted(set(replacing) - filled)))
         except Exception:
@@ -176,8 +186,9 @@ class Table:
         if how == "OVERWRITE":
             options["partitionOverwriteMode"] = "dynamic"
         target = f"{self.name} WITH {_options(options)} {spec}"
+        with session_settings(rows.sparkSession, WRITE_SETTINGS):
+            rows.sparkSession.sql(f"INSERT {how} {target} SELECT * FROM {{rows}}", rows=rows)
         # A stream's batch belongs to a session of its own, with its own cached file lists.
-        rows.sparkSession.sql(f"INSERT {how} {target} SELECT * FROM {{rows}}", rows=rows)
         self.spark.catalog.refreshTable(self.name)
 
 

@@ -88,6 +88,12 @@ def folder_of(table: Table) -> Path:
     return Path(unquote(urlparse(table.location.uri).path))
 
 
+def forget_partition(table: Table, day: dt.date) -> None:
+    """Takes the partition of a day's own events out of the catalog, but leaves its files."""
+    spec = f"source_date = '{day}', event_date = '{day}'"
+    table.spark.sql(f"ALTER TABLE {table.name} DROP PARTITION ({spec})")
+
+
 def files_in(folder: Path, pattern: str = "**/*") -> dict[Path, int]:
     """Each file with its time stamp, to tell whether anything was written."""
     return {path: path.stat().st_mtime_ns for path in folder.glob(pattern) if path.is_file()}

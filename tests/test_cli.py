@@ -29,10 +29,10 @@ def run(spark, database, tmp_path):
 
 def test_the_daily_run_and_what_follows_it(spark, database, run):
     assert run("daily --date 2015-01-02") == 0
-    assert run("daily --date 2015-01-04") == 1
+    assert run("daily --date 2015-01-04") == cli.BAD_DATA
     assert run("check-table") == 0
     assert run("freshness --as-of 2015-01-03T00:00") == 0
-    assert run("freshness --as-of 2015-02-01T00:00") == 1
+    assert run("freshness --as-of 2015-02-01T00:00") == cli.BAD_DATA
     assert run("refresh --date 2015-01-02") == 0
     assert run("build-models") == 0
     assert run("report user_sessions --set gap_seconds=3600 --save-as sessions") == 0
@@ -45,11 +45,11 @@ def test_finding_and_repairing_a_double_load(spark, database, run):
     assert run(f"backfill {RANGE}") == 0
     assert run("load-day --year 2015 --month 01 --day 02") == 0
     assert run("load-valid-lines --date 2015-01-03") == 0
-    assert (run("check-table"), run(f"reconcile {RANGE}")) == (1, 1)
+    assert run("check-table") == run(f"reconcile {RANGE}") == cli.BAD_DATA
     assert run("compact") == run("deduplicate --save-as repaired") == 0
     assert spark.table(f"{database}.repaired").count() == 48
     assert run("reload-day --date 2015-01-02") == run(f"merge {RANGE}") == 0
-    assert (run("check-table"), run(f"reconcile {RANGE}")) == (0, 0)
+    assert run("check-table") == run(f"reconcile {RANGE}") == 0
 
 
 def test_working_on_the_lake_alone(spark, database, run, tmp_path, capsys):
@@ -60,7 +60,7 @@ def test_working_on_the_lake_alone(spark, database, run, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "target")).count() == 48
 
     cut_in_half(tmp_path / "lake/data/2015-01-03/2015-01-03-5.json.gz")
-    assert run(f"check-lake {RANGE}") == 1
+    assert run(f"check-lake {RANGE}") == cli.BAD_DATA
     assert "2015-01-03-5.json.gz" in capsys.readouterr().out
 
 
@@ -70,6 +70,24 @@ def test_a_stream_over_the_lake(spark, database, run):
     assert tuples(newcomers, "user_name", "contributions") == [("ann", 48)]
 
 
+def test_a_relative_source_is_made_absolute(tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    args = cli.build_parser().parse_args(shlex.split(f"land {RANGE} --source files --lake lake"))
+    assert args.source == (tmp_path / "files").as_uri()
+
+
+@pytest.mark.parametrize(
+    "command_line",
+    [
+        "backfill --first-day 2015-01-03 --last-day 2015-01-02",
+        "report predict_user_churn --save-as no_cutoff",
+        "report activity_summary --save-as activity",
+    ],
+)
+def test_a_mistaken_request_is_told_from_bad_data(run, command_line):
+    assert run(command_line) == cli.BAD_REQUEST
+
+
 def test_a_load_needs_year_month_and_day(run):
     with pytest.raises(SystemExit):
         run("load-day --year 2015 --month 1")

@@ -17,6 +17,7 @@ from tests.builders import (
     cut_in_half,
     files_in,
     folder_of,
+    forget_partition,
     ids,
     line,
     tuples,
@@ -103,12 +104,17 @@ def test_a_backfill_rejects_a_reversed_range_and_a_wrong_lake(lake, table):
         loads.backfill(f"{lake}/typo", table, JAN_1, JAN_3, reprocess=True)
 
 
-@pytest.mark.parametrize("committed", ["false", "id = 'b'", "true"])
-def test_a_stopped_backfill_resumes_wherever_it_stopped(lake, table, monkeypatch, committed):
+@pytest.mark.parametrize(
+    "committed, catalog_told",
+    [("false", True), ("id = 'b'", True), ("true", True), ("id = 'b'", False)],
+)
+def test_a_backfill_resumes_wherever_it_stopped(lake, table, monkeypatch, committed, catalog_told):
     def append_then_stop(rows):
         if rows.first().source_date != JAN_2:
             return Table.append(table, rows)
         Table.append(table, rows.where(committed))
+        if not catalog_told:
+            forget_partition(table, JAN_2)
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):

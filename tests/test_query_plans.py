@@ -1,8 +1,10 @@
 """Properties of the physical plans that small data cannot show but a large cluster depends on."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from forgepulse.operators.rows import top_k
@@ -30,6 +32,16 @@ def test_a_load_parses_once_and_shuffles_once_without_python(spark, tmp_path, pl
     assert (plan.count("from_json"), plan.count("Exchange"), plan.count("Python")) == (1, 1, 0)
 
 
+def test_one_large_file_is_spread_before_it_is_parsed(spark, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr("forgepulse.sources.lake.LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    write_hour(tmp_path, JAN_2, 0, *[line("1")] * 100)
+    rows = lake_activity(spark, str(tmp_path), [JAN_2])
+    assert re.search("from_json.*Exchange", plan_of(rows), re.DOTALL)
+    assert rows.select(F.spark_partition_id()).distinct().count() == 8
+    assert ids(rows) == {"1": 100}
+
+
 def test_a_read_of_some_dates_opens_no_other_partition(spark, table):
     rows = [{"id": day, "created_at": at(day)} for day in ("01-01", "01-02", "01-03")]
     append_activity(activity(spark, *rows), table.name)
@@ -62,3 +74,9 @@ def test_snapshots_lie_in_the_checkpoint_folder(spark):
     paths = materialize(spark.range(3)).inputFiles()
     root = str(checkpoint_root(spark)).removeprefix("file:")
     assert paths and all(root in path for path in paths)
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))

@@ -27,6 +27,7 @@ from tests.builders import (
     at,
     files_in,
     folder_of,
+    forget_partition,
     ids,
     tuples,
 )
@@ -65,6 +66,22 @@ def test_a_table_that_can_only_be_overwritten_whole_is_left_alone(spark, databas
     assert ids(table.read()) == {"kept": 1, "old": 1}
 
 
+def test_days_are_not_replaced_in_a_table_that_is_not_partitioned_by_them(spark, database):
+    rows = activity(spark, {"id": "kept", "source_date": JAN_1})
+    name = Table.for_rows(with_event_date(rows), f"{database}.a", "event_date").name
+    with pytest.raises(ValueError, match="partition columns"):
+        replace_days(append_activity(rows, name), activity(spark, {"id": "new"}), [JAN_2])
+    assert ids(spark.table(name)) == {"kept": 1}
+
+
+def test_rows_in_a_partition_that_the_catalog_lacks_are_not_added_again(spark, table):
+    rows = with_event_date(activity(spark, {"id": "1"}, {"id": "1"}, created_at=at("01-02")))
+    table.append_missing(rows)
+    forget_partition(table, JAN_2)
+    table.append_missing(rows)
+    assert ids(table.read()) == {"1": 1}
+
+
 def test_saving_a_table_leaves_no_old_partition_whatever_the_session_says(spark, database):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for day in (JAN_1, JAN_2):
