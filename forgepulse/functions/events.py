@@ -23,7 +23,8 @@ def repo_name(repo: Column) -> Column:
 
 def org_exists(org: Column) -> Column:
     """Whether the event names an organisation at all, even one without any fields."""
-    return org.isNotNull()
+    # Naming one field changes no result, but lets a Parquet scan skip all the others.
+    return org.isNotNull() | org["id"].isNotNull()
 
 
 def payload_value(payload: Column, key: str) -> Column:

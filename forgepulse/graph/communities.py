@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graph.components import relabel
-from forgepulse.graph.links import both_ways, degrees, human_contributions
+from forgepulse.graph.links import FollowLinks, both_ways, degrees, human_contributions, links_from
 from forgepulse.operators import measures
 from forgepulse.operators.rows import top_k
 from forgepulse.operators.skew import lookup_join
@@ -26,102 +26,91 @@ def repo_communities(
     a sweep, communities that gain by it merge, then all users and then all repositories move to
     the community that suits them best. Sweeps end once one adds less than `min_gain`.
     """
-    network = _Network(human_contributions(activity))
-    repos = materialize(
-        network.links.groupBy("repo_id").agg(
-            F.col("repo_id").alias("community"), F.count("*").alias("degree")
-        )
+    bare = human_contributions(activity)
+    # The number of links also bounds every table of users, repositories or communities.
+    links, size = bare, bare.count()
+    for end in ("user_name", "repo_id"):
+        links = lookup_join(links, degrees(bare, end, f"{end}_degree"), [end], at_most=size)
+    links = materialize(links)
+
+    repos = degrees(bare, "repo_id", "degree").withColumn("community", F.col("repo_id"))
+    surplus = 0.0
+    with links_from(links, "repo_id") as from_repos, links_from(links, "user_name") as from_users:
+        for sweeps_left in reversed(range(max_sweeps)):
+            users = _best(_options("user_name", from_repos, repos, size), "user_name")
+            options = materialize(_options("repo_id", from_users, users, size))
+            repos = _best(options, "repo_id")
+            before, surplus = surplus, repos.agg(F.zeroifnull(F.sum("surplus"))).first()[0]
+            if surplus - before <= min_gain * size or not sweeps_left:
+                break
+            mergers = _mergers(users, repos, options, size)
+            repos = materialize(relabel(repos, "community", mergers, size))
+    return _described(users, repos, size)
+
+
+def _options(side: str, follow: FollowLinks, others: DataFrame, size: int) -> DataFrame:
+    """Per node and community that it links to, the links `inside` and their `surplus` over chance.
+
+    That depends on the other side alone, so a whole side can move at once without oscillating.
+    """
+    volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
+    members = others.drop("degree", "inside", "surplus")
+    return (
+        follow(lookup_join(members, volumes, ["community"], at_most=size))
+        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "volume")
+        .agg(F.count("*").alias("inside"))
+        .withColumn("surplus", F.col("inside") - F.col("degree") * (F.col("volume") / size))
+        .drop("volume")
     )
-    users, modularity = None, 0.0
-    for _ in range(max_sweeps):
-        if users is not None:
-            repos = network.merge(users, repos)
-        users = network.move("user_name", "repo_id", repos)
-        repos = network.move("repo_id", "user_name", users)
-        before, modularity = modularity, network.modularity(repos)
-        if modularity - before < min_gain:
-            break
-
-    members = repos.select("community", "repo_id").unionByName(
-        users.select("community", "user_name"), allowMissingColumns=True
+
+
+def _best(options: DataFrame, side: str) -> DataFrame:
+    return materialize(top_k(options, 1, [side], [F.desc("surplus"), "community"]).drop("rank"))
+
+
+def _mergers(users: DataFrame, repos: DataFrame, repo_options: DataFrame, size: int) -> DataFrame:
+    """Each community that should join its best partner, as `node`, with that one as `label`.
+
+    Single moves cannot do this, since each member of a tight group is held by the others. Only
+    the smaller side joins, and not a partner that is itself leaving.
+    """
+    chosen = repos.select("repo_id", F.col("community").alias("partner"))
+    borders = materialize(
+        lookup_join(repo_options, chosen, ["repo_id"], at_most=size)
+        .where(F.col("community") != F.col("partner"))
+        .select(both_ways("community", "partner"), "inside")
+        .groupBy("community", "partner")
+        .agg(F.sum("inside").alias("between"))
     )
+    volumes = (
+        users.select("community", F.col("degree").alias("users"), F.lit(0).alias("repos"))
+        .union(repos.select("community", F.lit(0), "degree"))
+        .groupBy("community")
+        .agg(F.struct(*measures.sums("repos", "users")))
+    )
+    for end, name in (("community", "own"), ("partner", "other")):
+        borders = lookup_join(borders, volumes.toDF(end, name), [end], "left", size)
+
+    own, other = F.col("own"), F.col("other")
+    expected = own.users * (other.repos / size) + other.users * (own.repos / size)
+    gains = borders.withColumn("gain", F.col("between") - expected).where(F.col("gain") > 0)
+    offers = materialize(
+        top_k(gains, 1, ["community"], [F.desc("gain"), "partner"])
+        .where(F.array(own.repos, "community") < F.array(other.repos, "partner"))
+        .select(F.col("community").alias("node"), F.col("partner").alias("label"))
+    )
+    leaving = offers.select(F.col("node").alias("label"))
+    return lookup_join(offers, leaving, ["label"], "anti", size)
+
+
+def _described(users: DataFrame, repos: DataFrame, size: int) -> DataFrame:
+    members = repos.unionByName(users, allowMissingColumns=True)
     communities = members.groupBy("community").agg(
         F.min("repo_id").alias("community_id"),
         F.count("repo_id").alias("community_repos"),
         F.count("user_name").alias("community_users"),
     )
     member_share = (F.col("inside") / F.col("degree")).alias("member_share")
-    return network.look_up(repos, communities, "community").select(
+    return lookup_join(repos, communities, ["community"], at_most=size).select(
         "repo_id", "community_id", "community_repos", "community_users", member_share
     )
-
-
-class _Network:
-    """The links, each with the degrees of its two ends, and the steps that regroup those ends."""
-
-    def __init__(self, links: DataFrame):
-        self.size = links.count()
-        self.links = links
-        for end in ("user_name", "repo_id"):
-            self.links = self.look_up(self.links, degrees(links, end, f"{end}_degree"), end)
-        self.links = materialize(self.links)
-
-    def look_up(self, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-        """Join to a table of users, repositories or communities, none of which outnumber links."""
-        return lookup_join(rows, lookup, [key], at_most=self.size)
-
-    def modularity(self, moved: DataFrame) -> float:
-        return moved.agg(F.zeroifnull(F.sum("surplus"))).first()[0] / max(self.size, 1)
-
-    def move(self, side: str, other_side: str, others: DataFrame) -> DataFrame:
-        """Put each node of one side where its links `inside` most exceed the expected number.
-
-        That depends on the other side alone, so all nodes can move at once without oscillating.
-        """
-        volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
-        options = (
-            self.look_up(self.links, others.select(other_side, "community"), other_side)
-            .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
-            .agg(F.count("*").alias("inside"))
-        )
-        surplus = F.col("inside") - F.col("degree") * (F.col("volume") / self.size)
-        rated = self.look_up(options, volumes, "community").withColumn("surplus", surplus)
-        best = top_k(rated, 1, [side], [F.desc("surplus"), "community"])
-        return materialize(best.drop("volume", "rank"))
-
-    def merge(self, users: DataFrame, repos: DataFrame) -> DataFrame:
-        """The repositories after each community has joined its best partner, if that is larger.
-
-        Single moves cannot do this, since each member of a tight group is held by the others.
-        """
-        ends = self.look_up(self.links, users.select("user_name", "community"), "user_name")
-        ends = self.look_up(
-            ends, repos.select("repo_id", F.col("community").alias("partner")), "repo_id"
-        )
-        borders = (
-            ends.where(F.col("community") != F.col("partner"))
-            .select(both_ways("community", "partner"))
-            .groupBy("community", "partner")
-            .agg(F.count("*").alias("between"))
-        )
-        volumes = (
-            users.select("community", F.col("degree").alias("users"), F.lit(0).alias("repos"))
-            .union(repos.select("community", F.lit(0), "degree"))
-            .groupBy("community")
-            .agg(F.struct(*measures.sums("repos", "users")).alias("own"))
-        )
-        borders = self.look_up(borders, volumes, "community")
-        borders = self.look_up(borders, volumes.toDF("partner", "other"), "partner")
-
-        own, other = F.col("own"), F.col("other")
-        expected = own.users * (other.repos / self.size) + other.users * (own.repos / self.size)
-        gains = borders.withColumn("gain", F.col("between") - expected).where(F.col("gain") > 0)
-        offers = materialize(
-            top_k(gains, 1, ["community"], [F.desc("gain"), "partner"])
-            .where(F.array(own.repos, "community") < F.array(other.repos, "partner"))
-            .select(F.col("community").alias("node"), F.col("partner").alias("label"))
-        )
-        # A partner that is itself leaving for another takes nobody in during this sweep.
-        leaving = offers.select(F.col("node").alias("label"))
-        accepted = lookup_join(offers, leaving, ["label"], "anti", self.size)
-        return materialize(relabel(repos, "community", accepted, self.size))

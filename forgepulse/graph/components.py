@@ -1,6 +1,6 @@
 """Groups of repositories that chains of shared contributors connect."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graph.links import both_ways, human_contributions
@@ -20,13 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges = _simplified(edges)
     while ends := 2 * edges.count():
-        priority = F.xxhash64(F.lit(len(steps)), "member")
-        merged = materialize(
-            edges.select(both_ways("node", "neighbour"))
-            .select("node", F.explode(F.array("node", "neighbour")).alias("member"))
-            .groupBy("node")
-            .agg(F.min_by("member", priority).alias("label"))
-        )
+        merged = materialize(_merge_targets(edges, step=len(steps)))
         steps.append((merged, ends))
         for end in ("node", "neighbour"):
             edges = relabel(edges, end, merged, ends)
@@ -69,6 +63,23 @@ def collaboration_components(activity: DataFrame) -> DataFrame:
     return lookup_join(repos.drop("users"), components, ["label"], at_most=size).drop("label")
 
 
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    """On every other step a leaf joins its neighbour regardless, which collapses a hub at once."""
+
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node)
+
+    nodes = (
+        edges.select(both_ways("node", "neighbour"))
+        .groupBy("node")
+        .agg(F.min_by("neighbour", priority("neighbour")).alias("best"), F.count("*").alias("ties"))
+    )
+    ties_to_stay = 1 if step % 2 else 2
+    stays = (priority("node") < priority("best")) & (F.col("ties") >= ties_to_stay)
+    label = F.when(stays, F.col("node")).otherwise(F.col("best"))
+    return nodes.select("node", label.alias("label"))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     ends = ("node", "neighbour")

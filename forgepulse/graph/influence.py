@@ -3,51 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.links import degrees, user_repo_links
-from forgepulse.operators.skew import HotKeys, tasks_for
+from forgepulse.graph.links import degrees, links_from, user_repo_links
 from forgepulse.storage import materialize
 
+# The side whose scores are needed when an even, or an odd, number of steps is left.
+SIDES = ("repo_id", "user_name")
 STEPS_PER_SNAPSHOT = 5
 
 
-class _Side:
-    """Users or repositories as senders of score, with the links laid out once for that purpose."""
-
-    def __init__(self, links: DataFrame, sender: str, receiver: str):
-        self._sender, self._receiver = sender, receiver
-        self._hot = HotKeys(links, [sender])
-        width = tasks_for(links.sparkSession, links.count())
-        self.links = self._hot.scatter(links).repartition(width, *self._hot.salted_keys).persist()
-        self.nodes = degrees(self.links, sender, "edges")
-
-    def send(self, scores: DataFrame) -> DataFrame:
-        """What each node of the other side has `received`, and over how many `edges`."""
-        shares = scores.select(self._sender, (F.col("score") / F.col("edges")).alias("share"))
-        return (
-            self.links.join(self._hot.replicate(shares).hint("shuffle_hash"), self._hot.salted_keys)
-            .groupBy(self._receiver)
-            .agg(F.sum("share").alias("received"), F.count("*").alias("edges"))
-        )
-
-
 def repo_influence_rank(activity: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each repository's number of `users` and its `score` after `steps` simultaneous updates.
 
     A repository's score comes from its users' scores one step earlier, and theirs from the
     repositories' before that. Only that one alternating chain is computed, which is half the
-    work of updating both sides. A step shuffles scores, never links.
+    work of updating both sides.
     """
     links = user_repo_links(activity)
-    sides = [_Side(links, "repo_id", "user_name"), _Side(links, "user_name", "repo_id")]
-    try:
-        even_share = 1 / max(sum(side.nodes.count() for side in sides), 1)
-        score = (1 - damping) * even_share + damping * F.col("received")
-        scores = sides[steps % 2].nodes.withColumn("score", F.lit(even_share))
-        for steps_left in range(steps, 0, -1):
-            scores = sides[steps_left % 2].send(scores).withColumn("score", score).drop("received")
-            if steps_left % STEPS_PER_SNAPSHOT == 1:
+    nodes = [degrees(links, side, "edges") for side in SIDES]
+    even_share = 1 / max(sum(side.count() for side in nodes), 1)
+    new_score = (1 - damping) * even_share + damping * F.sum(F.col("score") / F.col("edges"))
+
+    scores = nodes[steps % 2].withColumn("score", F.lit(even_share))
+    with links_from(links, "repo_id") as from_repos, links_from(links, "user_name") as from_users:
+        for steps_left in reversed(range(steps)):
+            receiver = SIDES[steps_left % 2]
+            follow = from_users if receiver == "repo_id" else from_repos
+            received = follow(scores).groupBy(receiver)
+            scores = received.agg(F.count("*").alias("edges"), new_score.alias("score"))
+            if steps_left % STEPS_PER_SNAPSHOT == 0:
                 scores = materialize(scores)
-    finally:
-        for side in sides:
-            side.links.unpersist()
-    return scores.select("repo_id", F.col("edges").alias("users"), "score")
+    return scores.withColumnRenamed("edges", "users")

@@ -1,17 +1,23 @@
 """The links between users and repositories that the network is made of."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.events import is_bot
 from forgepulse.operators.rows import having
-from forgepulse.operators.skew import shuffle_width
+from forgepulse.operators.skew import HotKeys, shuffle_width, tasks_for
 from forgepulse.schemas import CONTRIBUTIONS
-from forgepulse.storage import materialize
+from forgepulse.storage import cached, materialize
 
 # In a tiled join, a task meets a row with about this many of one key's repositories at a time.
 TILE_ROWS = 256
 
+# Takes one row per user, or per repository, and repeats it for each of that node's links.
+FollowLinks = Callable[[DataFrame], DataFrame]
+
 
 def user_repo_links(activity: DataFrame, *types: str) -> DataFrame:
     """The distinct pairs of `user_name` and `repo_id` with an event of those types, or of any."""
@@ -30,6 +36,18 @@ def degrees(links: DataFrame, end: str, name: str, at_least: int = 1) -> DataFra
     return links.groupBy(end).agg(F.count("*").alias(name)).where(F.col(name) >= at_least)
 
 
+@contextmanager
+def links_from(links: DataFrame, end: str) -> Iterator[FollowLinks]:
+    """Prepare materialized links for being followed from one end over and over.
+
+    They are salted, partitioned and cached once, so that each use shuffles only the nodes.
+    """
+    hot = HotKeys(links, [end])
+    width = tasks_for(links.sparkSession, links.count())
+    with cached(hot.scatter(links).repartition(width, *hot.salted_keys)) as placed:
+        yield lambda nodes: placed.join(hot.replicate(nodes).hint("shuffle_hash"), hot.salted_keys)
+
+
 def both_ways(one: str, other: str) -> Column:
     """Repeats a row with two columns swapped, in one pass where a union would take two."""
     swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))

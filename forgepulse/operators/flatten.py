@@ -28,8 +28,10 @@ def parse_events(lines: DataFrame, schema: str = schemas.EVENT) -> DataFrame:
     a line that is not a JSON object gives an event with every field null.
     """
     as_written = schema.replace("created_at timestamp", "created_at string")
-    filled = lines.where(~F.col("line").rlike(BLANK_LINE))
-    parsed = with_parsed_json(filled, "event", F.col("line"), f"struct<{as_written}>")
+    line = F.col("line")
+    # The first test spares nearly every line from being decoded for the pattern.
+    filled = lines.where(line.startswith("{") | ~line.rlike(BLANK_LINE))
+    parsed = with_parsed_json(filled, "event", line, f"struct<{as_written}>")
     events = parsed.select(*lines.columns, "event.*", F.col("event").isNotNull().alias("readable"))
     return events.withColumn("created_at", parse_created_at(F.col("created_at")))
 

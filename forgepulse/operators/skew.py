@@ -110,7 +110,7 @@ def lookup_join(
 
     `lookup` is counted, and so should be materialized, unless `at_most` bounds its rows.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "500000"))
     if (lookup.count() if at_most is None else at_most) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return skew_join(rows, lookup, keys, how)

@@ -7,10 +7,11 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from forgepulse.operators.flatten import flatten_events
 from forgepulse.operators.rows import top_k
 from forgepulse.plans.loads import lake_activity
 from forgepulse.reports import queries as reports
-from forgepulse.sources.extracts import activity_history
+from forgepulse.sources.extracts import activity_history, lake_events
 from forgepulse.storage import checkpoint_root, materialize
 from forgepulse.warehouse.activity import append_activity, read_event_dates, repartition_by_time
 from tests.builders import JAN_2, activity, at, folder_of, ids, line, write_hour
@@ -58,6 +59,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward_data, plan_of)
     assert "struct<type:string,created_at:timestamp,user_name:string,repo_id:bigint>" in plan
 
 
+def test_flattening_reads_no_addresses(spark, awkward_data, plan_of):
+    plan = plan_of(flatten_events(lake_events(spark, awkward_data)), "formatted")
+    assert "url" not in re.search("ReadSchema: .*", plan)[0]
+
+
 def test_top_k_limits_rows_before_the_shuffle(spark, awkward_data, plan_of):
     latest = top_k(activity_history(spark, awkward_data), 3, ["repo_id"], [F.desc("created_at")])
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of(latest), re.DOTALL)
