@@ -59,9 +59,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward_data, plan_of)
     assert "struct<type:string,created_at:timestamp,user_name:string,repo_id:bigint>" in plan
 
 
-def test_flattening_reads_no_addresses(spark, awkward_data, plan_of):
+def test_flattening_reads_only_the_needed_parts_of_actor_and_repo(spark, awkward_data, plan_of):
     plan = plan_of(flatten_events(lake_events(spark, awkward_data)), "formatted")
-    assert "url" not in re.search("ReadSchema: .*", plan)[0]
+    assert "actor:struct<login:string>,repo:struct<id:bigint,name:string>" in plan
 
 
 def test_top_k_limits_rows_before_the_shuffle(spark, awkward_data, plan_of):
