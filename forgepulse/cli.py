@@ -29,7 +29,7 @@ from forgepulse.sources import lake, landing, manifest
 from forgepulse.storage import materialize
 from forgepulse.streaming import ingest, matching, sessions, totals
 from forgepulse.warehouse import compaction, daily_summary, dimensions, merging, renames
-from forgepulse.warehouse.activity import activity_table, read_event_dates
+from forgepulse.warehouse.activity import activity_table, export_activity, read_event_dates
 from forgepulse.warehouse.catalog import create_database, save_table
 from forgepulse.warehouse.table import Table
 
@@ -132,6 +132,8 @@ OPTIONS = {
     "--days-per-job": {"type": int, "default": loads.DAYS_PER_JOB},
     "--models": {"type": Path, "help": "TOML file of SQL models, instead of the bundled ones"},
     "--as-of": {"type": dt.datetime.fromisoformat, "required": True, "help": "UTC unless it says"},
+    "--connector": {"required": True, "help": "name of an installed Spark data source"},
+    "--option": {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE")},
     "--target": {"required": True, "help": "folder of the table that the stream writes"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "keep running with this interval, such as '5 minutes'"},
@@ -205,6 +207,13 @@ def reload_day(spark: SparkSession, args: argparse.Namespace) -> None:
     loads.reload_day(args.lake, _table(spark, args), args.date)
 
 
+@command("--date", "--lake", "--connector", "--option")
+def export_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append one lake day to an outside warehouse, through its Spark connector."""
+    activity = loads.lake_activity(spark, args.lake, [args.date])
+    export_activity(activity, args.connector, **dict(args.option))
+
+
 @command("--date", "--lake", *WAREHOUSE)
 def load_valid_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append one lake day, setting its bad lines aside in <table>_quarantine."""

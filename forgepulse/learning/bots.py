@@ -19,8 +19,8 @@ def behaviour() -> dict[str, Column]:
     events, day = F.count("*"), utc_date("created_at")
     return {
         "volume": F.log(events),
-        "reach": F.log1p(F.count_distinct("repo_id")),
-        "active_days": F.log1p(F.count_distinct(day)),
+        "reach": F.log1p(F.approx_count_distinct("repo_id", rsd=0.1)),
+        "active_days": F.log1p(F.approx_count_distinct(day, rsd=0.1)),
         "pushing": measures.type_share(schemas.PUSH),
         "pulling": measures.type_share(schemas.PULL_REQUEST),
         "reporting": measures.type_share(schemas.ISSUE),

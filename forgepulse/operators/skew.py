@@ -18,6 +18,8 @@ BROADCAST_ROWS_SETTING = "spark.forgepulse.broadcastRows"
 # Bounds the broadcast list of hot keys. A key beyond it is joined unsalted, and cannot hold
 # more than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
+# Bounds the broadcast filter in front of a semi-join, at 64 bits a word.
+FILTER_WORDS = 2**21
 
 
 def rows_per_key(spark: SparkSession) -> int:
@@ -113,4 +115,20 @@ def lookup_join(
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "500000"))
     if (lookup.count() if at_most is None else at_most) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if how == "semi":
+        rows = possibly_in(rows, lookup, keys)
     return skew_join(rows, lookup, keys, how)
+
+
+def possibly_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling them, most of the rows whose keys do not occur in `wanted`.
+
+    This is a Bloom filter with one hash. It never drops a row that does match, nulls being
+    equal, and its size is fixed: with more wanted keys it only lets more others through.
+    """
+    hashed = F.xxhash64(*keys)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), hashed.bitwiseAND(63)
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), marked, "semi")

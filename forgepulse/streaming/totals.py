@@ -87,7 +87,7 @@ def new_contributors(
     """Who pushes or sends pull requests to a repository, having never done so in `history`.
 
     The history is reduced to its pairs of repository and user once per start. A batch then asks
-    it which of its own pairs it has, so a batch of ordinary size does not shuffle it.
+    it which of its own pairs it has, which scans it but shuffles little or none of it.
     """
     pair = ["repo_id", "user_name"]
     known = materialize(_contributions(history).select(*pair).distinct())

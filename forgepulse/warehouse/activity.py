@@ -48,6 +48,16 @@ def append_activity(
     return table
 
 
+def export_activity(activity: DataFrame, connector: str, **options: str) -> None:
+    """Append the nine activity columns to a table outside the catalog.
+
+    `connector` is any Spark data source installed on the cluster, such as a hosted warehouse's.
+    The table's name and partitioning are among its `options`.
+    """
+    rows = repartition_by_time(activity).select(*schemas.ACTIVITY_COLUMNS)
+    rows.write.format(connector).options(**options).mode("append").save()
+
+
 def replace_days(table: Table, activity: DataFrame, days: Collection[dt.date]) -> None:
     """Make `activity` all that the table holds of those lake days, under whatever event date."""
     folders = {f"source_date={day.isoformat()}" for day in days}

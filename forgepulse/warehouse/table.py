@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.operators.skew import possibly_in
 from forgepulse.session import session_settings
 from forgepulse.storage import Location, WorkFolder
 from forgepulse.warehouse.catalog import WRITE_SETTINGS, sql_string, table_folder
@@ -92,14 +93,15 @@ class Table:
         self._insert("INTO", self._balanced(rows.select(*self.schema.names)))
 
     def append_missing(self, rows: DataFrame) -> None:
-        """Add each distinct row that is not stored yet. `rows` is read twice."""
+        """Add each distinct row that is not stored yet. `rows` is read several times."""
         rows = rows.select(*self.schema.names)
         partitions = self.partitions_of(rows)
         # A job killed while committing may have left files in partitions the catalog lacks.
         if unknown := partitions - self.partitions():
             specs = " ".join(map(_partition_spec, unknown))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
-        self.append(rows.distinct().subtract(self.read(partitions)))
+        stored = possibly_in(self.read(partitions), rows, rows.columns)
+        self.append(rows.distinct().subtract(stored))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put `changes` in place of the stored rows with the same keys. It is read twice.

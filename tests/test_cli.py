@@ -5,6 +5,7 @@ import shlex
 import pytest
 
 from forgepulse import cli
+from forgepulse.schemas import ACTIVITY_COLUMNS
 from tests.builders import JAN_2, JAN_3, cut_in_half, tuples, write_source_day
 
 RANGE = "--first-day 2015-01-02 --last-day 2015-01-03"
@@ -64,6 +65,13 @@ def test_working_on_the_lake_alone(spark, database, run, tmp_path, capsys):
     assert "2015-01-03-5.json.gz" in capsys.readouterr().out
 
 
+def test_a_day_is_exported_through_a_connector(spark, run, tmp_path):
+    export = f"export-day --date 2015-01-02 --connector orc --option path {tmp_path}/outside"
+    assert run(f"land {RANGE}") == run(export) == run(export) == 0
+    exported = spark.read.orc(f"{tmp_path}/outside")
+    assert (tuple(exported.columns), exported.count()) == (ACTIVITY_COLUMNS, 48)
+
+
 def test_a_stream_over_the_lake(spark, database, run):
     assert run(f"land {RANGE}") == run("stream new_contributors --save-as newcomers") == 0
     newcomers = spark.table(f"{database}.newcomers")

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forgepulse.operators.rows import small_table, with_position
-from forgepulse.operators.skew import HotKeys, lookup_join, skew_join
+from forgepulse.operators.skew import HotKeys, lookup_join, possibly_in, skew_join
 from forgepulse.operators.timeline import greatest_before, least_after, running_total, scan_timeline
 from forgepulse.reports.summary import activity_summary
 from forgepulse.session import session_settings
@@ -38,6 +38,14 @@ def test_only_hot_keys_are_split(skewed, salted):
     assert hot.replicate(skewed.where("key > 1")).count() == 3
 
 
+def test_the_filter_keeps_every_match_and_little_else(spark):
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = rows.where("key IS NULL OR key < 1000")
+    kept = possibly_in(rows, wanted, ["key"])
+    assert wanted.subtract(kept).isEmpty()
+    assert kept.count() < 1010
+
+
 def test_timeline_scans_equal_windows_over_the_whole_key(spark):
     draw = random.Random(0)
     points = [(draw.randrange(3), 1200 * draw.randrange(-20, 20), n) for n in range(90)]
