@@ -20,7 +20,7 @@ from forgepulse.graph import communities, components, forks, influence, related,
 from forgepulse.learning import bots, churn, forecast, recommendations, segments
 from forgepulse.operators.calendar import days_between
 from forgepulse.plans import loads, models
-from forgepulse.plans.daily import daily_ingest
+from forgepulse.plans.daily import SUMMARY, daily_ingest, run_report
 from forgepulse.quality import audits, checks, profiles
 from forgepulse.reports import development, rankings, repos, slices, summary, tickets, trends, users
 from forgepulse.session import build_session
@@ -168,8 +168,11 @@ def command(*options: str) -> Callable:
 @command("--date", "--source", "--lake", *WAREHOUSE, "--models")
 def daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Land and load one day, then rebuild and test the models."""
-    table, chosen = _table(spark, args), _models(args, "lake_day_summary")
-    return bool(daily_ingest(args.date, args.source, args.lake, table, args.database, chosen).gaps)
+    table, chosen = _table(spark, args), _models(args, SUMMARY)
+    run = daily_ingest(args.date, args.source, args.lake, table, args.database, chosen)
+    if args.models is None:
+        _show(run_report(spark, [run], args.database))
+    return bool(run.gaps)
 
 
 @command("--source", "--lake", *RANGE, "--first-hour", "--last-hour")

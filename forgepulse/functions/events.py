@@ -31,6 +31,11 @@ def payload_value(payload: Column, key: str) -> Column:
     return payload[key]
 
 
+def payload_keys(payload: Column) -> Column:
+    """The payload's keys, each once and in order; null without a payload."""
+    return F.sort_array(F.array_distinct(F.map_keys(payload)))
+
+
 def count_commits(payload: Column) -> Column:
     """The payload's `size` if that is a positive 64-bit integer, otherwise 0.
 

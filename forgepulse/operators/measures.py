@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+NAMES = ("events", "commits", "users", "repos", "org_events")
+
 
 def events() -> Column:
     return F.count("*").alias("events")

@@ -5,6 +5,11 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forgepulse.operators import measures
+from forgepulse.operators.rows import small_table
 from forgepulse.plans.loads import backfill
 from forgepulse.plans.models import Model, build_models, bundled_models
 from forgepulse.sources.landing import land_files
@@ -13,6 +18,8 @@ from forgepulse.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
+SUMMARY = "lake_day_summary"
+
 
 class DailyRun(NamedTuple):
     """How many `files` the source had for a day, and which were absent or empty."""
@@ -51,6 +58,16 @@ def daily_ingest(
         log.warning("%s is blocked by %s", run_date, ", ".join(run.gaps))
         return run
     backfill(lake, table, run_date, run_date)
-    models = bundled_models("lake_day_summary") if models is None else models
+    models = bundled_models(SUMMARY) if models is None else models
     build_models(table.spark, models, database, activity=table.name)
     return run
+
+
+def run_report(spark: SparkSession, runs: Sequence[DailyRun], database: str) -> DataFrame:
+    """Each run's outcome beside its day's row of the summary, or zeros where there is none."""
+    rows = [(run.source_date, run.files, run.status) for run in runs]
+    outcomes = small_table(spark, rows, "source_date date, files int, status string")
+    if not spark.catalog.tableExists(f"{database}.{SUMMARY}"):
+        return outcomes.withColumns({name: F.lit(0).cast("bigint") for name in measures.NAMES})
+    summary = spark.table(f"{database}.{SUMMARY}").select("source_date", *measures.NAMES)
+    return outcomes.join(summary, "source_date", "left").fillna(0)

@@ -5,21 +5,28 @@ import re
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.plans.incremental import rebuild_by_lake_day
 from forgepulse.quality.checks import check_table
+from forgepulse.warehouse.activity import activity_table
 from forgepulse.warehouse.catalog import claim_as_derived, save_table
 
 log = logging.getLogger(__name__)
 
+KINDS = ("view", "table", "daily")
+
 
 @dataclass(frozen=True)
 class Model:
-    """A query saved as a `table` or `view`, with the tests that its rows must pass.
+    """A saved query, with the tests that its rows must pass.
 
+    `kind` is `view`, `table` or `daily`. A daily model is a table whose SQL keeps `source_date`
+    and treats each lake day of `{activity}` on its own, so a rebuild can reuse unchanged days.
     In `sql`, `{name}` stands for a source or an earlier model. An entry of `unique` is a column
     or a list of columns.
     """
@@ -48,23 +55,25 @@ def bundled_models(name: str) -> list[Model]:
 def materialize_sql(
     spark: SparkSession, name: str, sql: str, kind: str = "table", /, **inputs: str
 ) -> DataFrame:
-    """Save a query as a table or view in place of any earlier version, and read it back.
+    """Save a query as a model of that kind, in place of any earlier version, and read it back.
 
     `inputs` gives the table name for each `{placeholder}` in the SQL.
     """
-    if kind not in ("table", "view"):
-        raise ValueError(f"{name} must be a table or a view, not {kind!r}")
-    sql = re.sub(r"\{(\w+)\}", lambda match: inputs.get(match[1], match[0]), sql)
-    rows = spark.sql(sql)
+    if kind not in KINDS:
+        raise ValueError(f"the kind of {name} must be one of {KINDS}, not {kind!r}")
+    rows = spark.sql(_filled_in(sql, inputs))
     claim_as_derived(spark, name)
     if spark.catalog.tableExists(name):
-        earlier_kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
-        if earlier_kind != kind:
-            spark.sql(f"DROP {earlier_kind} {name}")
-    if kind == "table":
-        return save_table(rows, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
-    return spark.table(name)
+        was_view = spark.catalog.getTable(name).tableType == "VIEW"
+        if was_view != (kind == "view"):
+            spark.sql(f"DROP {'VIEW' if was_view else 'TABLE'} {name}")
+    if kind == "view":
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_filled_in(sql, inputs)}")
+        return spark.table(name)
+    if kind == "daily":
+        source = activity_table(spark, inputs["activity"])
+        return rebuild_by_lake_day(source, name, partial(_on_activity, sql), definition=sql)
+    return save_table(rows, name)
 
 
 def build_models(
@@ -84,6 +93,16 @@ def build_models(
     return built
 
 
+def _filled_in(sql: str, inputs: dict[str, str]) -> str:
+    return re.sub(r"\{(\w+)\}", lambda match: inputs.get(match[1], match[0]), sql)
+
+
+def _on_activity(sql: str, activity: DataFrame) -> DataFrame:
+    """Run the SQL with some of the activity table's rows in the place of `{activity}`."""
+    template = sql.replace("{", "{{").replace("}", "}}").replace("{{activity}}", "{activity}")
+    return activity.sparkSession.sql(template, activity=activity)
+
+
 def _test(model: Model, rows: DataFrame) -> None:
     failed = check_table(rows, model.not_null, model.unique).where(F.col("failures") > 0).collect()
     if failed:

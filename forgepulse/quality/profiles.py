@@ -14,6 +14,20 @@ STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 KEY_OR_STRING = rf'("{STRING_BODY}"\s*:)|("){STRING_BODY}(")'
 
 
+def file_contents(lines: DataFrame) -> DataFrame:
+    """Each file's number of `lines`, blank ones included, and their `text_bytes` in UTF-8."""
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.sum(F.octet_length("line")).alias("text_bytes")
+    )
+
+
+def field_coverage(events: DataFrame) -> DataFrame:
+    """Each file's number of events, and how many of them came through with each field."""
+    fields = StructType.fromDDL(schemas.EVENT).names
+    filled = (F.count(field).alias(f"with_{field}") for field in fields)
+    return events.groupBy("file_name").agg(measures.events(), *filled)
+
+
 def raw_field_drift(lines: DataFrame) -> DataFrame:
     """Per top-level field and JSON kind, the number of lines and the lake days they span.
 

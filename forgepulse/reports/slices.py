@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.times import WEEKDAYS, utc_date
 from forgepulse.operators import measures
-from forgepulse.reports.summary import DIMENSIONS, MEASURES, label_days
+from forgepulse.reports.summary import DIMENSIONS, label_days
 
 MEMBERS = ("user_name", "repo_id")
 ADDITIVE = ("events", "commits", "org_events")
@@ -42,10 +42,10 @@ def activity_summary_slices(activity: DataFrame) -> DataFrame:
         cells.select(_copies(BROAD_SLICES), *ADDITIVE)
         .unionByName(_members_of_broad_slices(dated), allowMissingColumns=True)
         .groupBy("slice", "day", "weekday", "type", "org_exists")
-        .agg(*measures.sums(*MEASURES))
+        .agg(*measures.sums(*measures.NAMES))
     )
     slices = broad.unionByName(_member_slices(activity), allowMissingColumns=True)
-    return slices.select("slice", *DIMENSIONS, *MEASURES)
+    return slices.select("slice", *DIMENSIONS, *measures.NAMES)
 
 
 def _members_of_broad_slices(dated: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from forgepulse.functions.times import event_day, event_weekday, utc_date, weekd
 from forgepulse.operators import measures
 
 DIMENSIONS = ("day", "weekday", "type", "user_name", "repo_id", "org_exists")
-MEASURES = ("events", "commits", "users", "repos", "org_events")
 
 
 def activity_summary(
@@ -23,7 +22,7 @@ def activity_summary(
     # Grouping on the date and labelling afterwards formats each day once, not each event.
     others = [name for name in by if name not in ("day", "weekday")]
     summary = measures.summarise(activity, utc_date("created_at").alias("date"), *others)
-    return label_days(summary).select(*by, *MEASURES)
+    return label_days(summary).select(*by, *measures.NAMES)
 
 
 def label_events(activity: DataFrame) -> DataFrame:

@@ -42,12 +42,13 @@ def fork_to_pull_request(
     matches = Table(events.sparkSession, name, MATCHES, ["period"])
 
     def match_batch(batch: DataFrame, _: int) -> None:
-        seen.append_missing(batch)
+        # A replayed batch stores its steps twice, which only finds the same matches again.
+        arrived = batch.distinct()
+        seen.append(arrived)
         periods = [row.period for row in batch.select("period").distinct().collect()]
         nearby = seen.read().where(
             F.col("period").isin([period + shift for period in periods for shift in (-1, 0, 1)])
         )
-        arrived = batch.distinct()
         for_new_pulls = _match(nearby, arrived, within_seconds)
         for_new_forks = _match(arrived, nearby, within_seconds)
         with cached(for_new_pulls.union(for_new_forks)) as found:

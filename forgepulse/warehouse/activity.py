@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.functions.times import utc_date
+from forgepulse.operators import measures
 from forgepulse.operators.calendar import created_between
 from forgepulse.warehouse.table import Table
 
@@ -71,6 +72,13 @@ def stored_days(table: Table, first_day: dt.date, last_day: dt.date) -> set[dt.d
     return {row.source_date for row in in_range.select("source_date").distinct().collect()}
 
 
+def day_totals(table: Table) -> DataFrame:
+    """What the table holds of each lake day. Far more events than ids betray a double load."""
+    ids = F.count_distinct("id").alias("ids")
+    days = table.read().groupBy("source_date")
+    return days.agg(measures.events(), ids, measures.commits(), measures.org_events())
+
+
 def read_event_dates(table: Table, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """The events created in an inclusive range of days, read from those partitions alone."""
     return created_between(table.spark.table(table.name), first_day, last_day)

@@ -13,15 +13,9 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_inventory(table: Table) -> DataFrame:
-    """The number of data `files` and their `bytes` per `partition`, from a listing alone."""
-    if not table.partitions():
-        return small_table(table.spark, [], "partition string, files int, bytes bigint")
-    depth = len(table.partition_by)
-    partition = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
-    listing = table.spark.read.load(str(table.location), "binaryFile", recursiveFileLookup=True)
-    return listing.groupBy(partition.alias("partition")).agg(
-        F.count("*").cast("int").alias("files"), F.sum("length").alias("bytes")
-    )
+    """The number of data `files` and their `bytes` per `partition`."""
+    partitions = table.files().groupBy("partition")
+    return partitions.agg(F.count("*").cast("int").alias("files"), F.sum("bytes").alias("bytes"))
 
 
 def fragmented_partitions(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.operators.rows import small_table
 from forgepulse.operators.skew import possibly_in
 from forgepulse.session import session_settings
 from forgepulse.storage import Location, WorkFolder
@@ -71,6 +72,8 @@ class Table:
         return F.concat_ws("/", *pieces)
 
     def partitions(self) -> set[str]:
+        if not self.partition_by:
+            return set()
         self._finish_rewrites()
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
@@ -79,6 +82,15 @@ class Table:
         names = rows.select(*self.partition_by).distinct().select(self.partition_name)
         return {row[0] for row in names.collect()}
 
+    def files(self) -> DataFrame:
+        """Each data file's `partition`, `path` and `bytes`, from a listing alone."""
+        if not self.partitions():
+            return small_table(self.spark, [], "partition string, path string, bytes bigint")
+        depth = len(self.partition_by)
+        partition = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
+        listing = self.spark.read.load(str(self.location), "binaryFile", recursiveFileLookup=True)
+        return listing.select(partition.alias("partition"), "path", F.col("length").alias("bytes"))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions."""
         self._finish_rewrites()

@@ -14,6 +14,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and summer time exposes any reliance on the session's.

@@ -5,6 +5,7 @@ import shutil
 import pytest
 from pyspark.errors import AnalysisException
 
+from forgepulse.operators import measures
 from forgepulse.plans import loads
 from forgepulse.plans.daily import daily_ingest
 from forgepulse.warehouse.table import Table
@@ -167,4 +168,5 @@ def test_the_daily_run_waits_for_a_whole_day_and_loads_it_once(spark, table, dat
 
     write_source_day(source, JAN_2)
     assert [run().status for _ in range(2)] == ["loaded", "loaded"]
-    assert tuples(spark.table(f"{database}.lake_day_summary")) == [(JAN_2, 24, 48, 1, 1, 0)]
+    summary = spark.table(f"{database}.lake_day_summary")
+    assert tuples(summary, "source_date", *measures.NAMES) == [(JAN_2, 24, 48, 1, 1, 0)]

@@ -4,8 +4,10 @@ import pytest
 
 from forgepulse.plans.models import Model, ModelTestError, build_models, materialize_sql
 from forgepulse.quality.checks import check_table, source_freshness
-from forgepulse.warehouse.activity import append_activity
-from tests.builders import activity, at, tuples
+from forgepulse.warehouse.activity import append_activity, replace_days
+from tests.builders import JAN_1, JAN_2, JAN_3, activity, at, tuples
+
+DAYS = (JAN_1, JAN_2, JAN_3)
 
 
 def test_a_model_replaces_its_earlier_version_of_either_kind(spark, database):
@@ -24,6 +26,27 @@ def test_a_model_cannot_take_the_name_of_a_loaded_table(spark, table, kind):
     assert table.read().count() == 1
 
 
+def test_a_daily_model_follows_every_change_and_recomputes_no_other_day(spark, database, table):
+    def build(measure="count(*) AS events", kind="daily"):
+        sql = f"SELECT source_date, {measure} FROM {{activity}} GROUP BY source_date"
+        return materialize_sql(spark, f"{database}.model", sql, kind, activity=table.name)
+
+    assert tuples(build()) == []
+    append_activity(activity(spark, *({"source_date": day} for day in DAYS)), table.name)
+    assert tuples(build(kind="table")) == tuples(build()) == [(day, 1) for day in DAYS]
+    first_files = set(build().inputFiles())
+
+    append_activity(activity(spark, {"source_date": JAN_2}), table.name)
+    replace_days(table, activity(spark), [JAN_3])
+    assert tuples(build()) == [(JAN_1, 1), (JAN_2, 2)]
+    (reused,) = first_files & set(build().inputFiles())
+    assert "source_date=2015-01-01" in reused
+
+    spark.sql(f"DROP TABLE {database}.model")
+    assert reused in build().inputFiles()
+    assert tuples(build("'{x}' AS other")) == [(JAN_1, "{x}"), (JAN_2, "{x}")]
+
+
 def test_braces_that_name_no_input_are_left_alone(spark, database):
     rows = materialize_sql(spark, f"{database}.model", "SELECT 'a{2}' AS text")
     assert tuples(rows) == [("a{2}",)]

@@ -7,7 +7,7 @@ import urllib.error
 import urllib.request
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from forgepulse.sources.file_tasks import land_file
 from forgepulse.sources.lake import scan_day
@@ -67,6 +67,13 @@ def test_landing_copies_bytes_reports_gaps_and_can_be_repeated(spark, tmp_path):
     assert files_in(lake) == landed
 
 
+def test_a_landing_that_breaks_leaves_no_staging_copies(spark, tmp_path):
+    manifest = hourly_manifest(spark, JAN_2, JAN_2, "nowhere://files")
+    with pytest.raises(PythonException):
+        land_files(manifest, str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
 def land_over_http(monkeypatch, tmp_path, status=200, body=b"", announced=None):
     """Lands one file from a stand-in for a web server."""
 
