@@ -37,7 +37,7 @@ def behaviour() -> dict[str, Column]:
 
 
 def detect_bot_accounts(activity: DataFrame, min_events: int = 10, folds: int = 3) -> DataFrame:
-    """A `bot_score` from 0 to 1 for each user with enough events to judge by.
+    """A `bot_score` from 0 to 1 for each user with enough events to go by.
 
     Users are split into folds, and each fold is scored by a model of the others. A model that
     had been told an undeclared bot is human would score it low, hiding just what is sought.

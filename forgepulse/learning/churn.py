@@ -22,7 +22,7 @@ def predict_user_churn(
 
     The model learns from earlier cut-offs whose horizons had ended by this one, so nothing
     created from the cut-off on bears on `churn_probability`. `churned` is what then happened,
-    as far as the table knows, and is there to judge the prediction by.
+    as far as the table knows, and is there to measure the prediction against.
     """
     horizon, memory_days = dt.timedelta(horizon_days), 2 * active_days
     cutoffs = [cutoff - earlier * horizon for earlier in range(TRAINING_CUTOFFS + 1)]

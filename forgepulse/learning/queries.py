@@ -1,4 +1,4 @@
-"""The learned models, run on a data folder. The default dates leave later days to judge them by."""
+"""The learned models, run on a data folder. The default dates leave later days to test them on."""
 
 import datetime as dt
 

@@ -33,13 +33,13 @@ def load_with_quarantine(lines: DataFrame, table: Table, quarantine_table: str)
     quarantine table is returned. Lines are parsed once, and only rejected text is carried on.
     """
     rejected = F.col("reason").isNotNull()
-    judged = materialize(
+    checked = materialize(
         flatten_lines(lines, *lines.columns, "readable")
         .withColumn("reason", rejection_reason())
         .withColumn("line", F.when(rejected, F.col("line")))
     )
-    rejects = judged.where(rejected).select(*lines.columns, "reason")
+    rejects = checked.where(rejected).select(*lines.columns, "reason")
     quarantine = Table.for_rows(rejects, quarantine_table, "source_date")
     quarantine.append(rejects)
-    table.append(with_event_date(judged.where(~rejected)))
+    table.append(with_event_date(checked.where(~rejected)))
     return quarantine.read().select(*rejects.columns)

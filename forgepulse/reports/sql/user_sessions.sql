@@ -8,7 +8,7 @@ WITH paused AS (
 ), numbered AS (
     SELECT
         *,
-        1 + count(*) FILTER (after_pause) OVER (PARTITION BY user_name ORDER BY created_at) AS n
+        1 + sum(if(after_pause, 1, 0)) OVER (PARTITION BY user_name ORDER BY created_at) AS n
     FROM paused
 )
 SELECT

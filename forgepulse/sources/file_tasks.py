@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forgepulse.operators.skew import shuffle_width
+
 # These functions travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,7 +42,8 @@ def for_each_file(work: DataFrame, task: Callable[..., Iterable[tuple]], schema:
                 yield pa.RecordBatch.from_pylist(results, fields)
 
     # A row is tiny but stands for a whole file, so Spark's own sizing would give one task.
-    tasks = min(work.count(), work.sparkSession.sparkContext.defaultParallelism)
+    spark = work.sparkSession
+    tasks = min(work.count(), max(spark.sparkContext.defaultParallelism, shuffle_width(spark)))
     return work.repartition(max(tasks, 1)).mapInArrow(run, schema)
 
 

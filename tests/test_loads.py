@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from forgepulse.operators import measures
 from forgepulse.plans import loads
 from forgepulse.plans.daily import daily_ingest
+from forgepulse.plans.journal import LoadJournal
+from forgepulse.warehouse.activity import with_event_date
 from forgepulse.warehouse.table import Table
 from tests.builders import (
     JAN_1,
@@ -130,6 +132,16 @@ def test_a_backfill_resumes_wherever_it_stopped(lake, table, monkeypatch, commit
     assert set(actions(loads.backfill(lake, table, JAN_1, JAN_3))) == {"skip"}
 
 
+def test_a_reload_discards_files_that_a_stopped_load_never_registered(lake, table, tmp_path):
+    with pytest.raises(Stop), LoadJournal(table).loading([JAN_1]):
+        table.append(with_event_date(loads.lake_activity(table.spark, lake, [JAN_1])))
+        forget_partition(table, JAN_1)
+        raise Stop
+    write_hour(tmp_path, JAN_1, 0, line("of another date"))
+    loads.reload_day(lake, table, JAN_1)
+    assert ids(table.spark.read.parquet(str(table.location))) == {"of another date": 1}
+
+
 def test_files_that_a_killed_job_left_uncommitted_are_not_adopted(lake, table):
     loads.load_day(lake, table, 2015, 1, 1)
     day = "source_date=2015-01-01"
