@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.graph.links import both_ways, human_contributions
 from forgepulse.operators.skew import lookup_join
-from forgepulse.storage import materialize
+from forgepulse.storage import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,13 +22,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while ends := 2 * edges.count():
         merged = materialize(_merge_targets(edges, step=len(steps)))
         steps.append((merged, ends))
+        contracted = edges
         for end in ("node", "neighbour"):
-            edges = relabel(edges, end, merged, ends)
-        edges = _simplified(edges)
+            contracted = relabel(contracted, end, merged, ends)
+        previous, edges = edges, _simplified(contracted)
+        release(previous)
 
     labels, size = edges.toDF("node", "label"), 0
     for merged, ends in reversed(steps):
         labels, size = relabel(merged, "label", labels, size), ends
+    labels = materialize(labels)
+    release(edges, *(merged for merged, _ in steps))
     return labels
 
 

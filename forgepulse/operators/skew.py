@@ -65,6 +65,13 @@ class HotKeys:
             return rows.limit(0)
         return rows.join(F.broadcast(self._splits), self._hash == F.col("_hash"), "semi")
 
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that tells whether the row's key is hot."""
+        if self._splits is None:
+            return rows.withColumn(name, F.lit(False))
+        joined = rows.join(F.broadcast(self._splits), self._hash == F.col("_hash"), "left")
+        return joined.select(*rows.columns, F.col("_splits").isNotNull().alias(name))
+
     def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Deal each hot key's rows out over its salts, keeping together those that agree on `by`.
 

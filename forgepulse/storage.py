@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folder behind each DataFrame that `materialize` has returned.
+_SNAPSHOTS = weakref.WeakKeyDictionary()
+
 
 class Location:
     """A file or folder, reached with the session's own Hadoop connectors and credentials."""
@@ -96,15 +100,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into Parquet files on shared storage, and read them back.
 
     The copy has no lineage and outlives any executor, and the planner knows its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'snapshot')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "snapshot")
+    rows.write.parquet(f"{folder}/rows", compression=compression)
+    snapshot = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _SNAPSHOTS[snapshot] = folder
+    return snapshot
+
+
+def release(*snapshots: DataFrame) -> None:
+    """Remove the files of results of `materialize` that nothing will read again.
+
+    Any other DataFrame is left alone, even one derived from a snapshot.
+    """
+    for snapshot in snapshots:
+        if folder := _SNAPSHOTS.pop(snapshot, None):
+            folder.remove()
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished queries now, not within the half hour.
+
+    It only notices that they are unused when the application's JVM collects its garbage.
+    """
+    spark._jvm.System.gc()
 
 
 @contextmanager
