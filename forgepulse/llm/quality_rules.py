@@ -6,12 +6,13 @@ using the EM algorithm", 1979. Texts are only ever touched by built-in SQL funct
 
 import math
 import string
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.llm.columns import let
 from forgepulse.llm.corpus import WHITESPACE, WORD, unique_documents
 from forgepulse.storage import materialize
 
@@ -202,12 +203,7 @@ def _repeat_words(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(spans)))
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, _let(windows, covered)).otherwise(0)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` reads it."""
-    return F.transform(F.array(value), body)[0]
+    return F.when(F.size(words) > 3, let(windows, covered)).otherwise(0)
 
 
 def _maximise(patterns: dict[tuple, int], beliefs: dict[tuple, float], rules: int) -> LabelModel:

@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 from forgepulse.llm import byte_bpe, language_id, quality_rules, token_files
 from forgepulse.llm.arrays import Ragged
 from forgepulse.llm.corpus import read_table
+from forgepulse.llm.decontamination import flag_contamination
+from forgepulse.llm.jaccard_join import near_duplicate_groups
+from forgepulse.llm.line_dedup import dedup_lines
+from forgepulse.llm.perplexity_filter import filter_by_perplexity
+from forgepulse.llm.suffix_dedup import remove_repeats
 from forgepulse.llm.vocabularies import BYTE_BPE, WORD_BPE, vocabulary_path
 from forgepulse.storage import scratch_folder
 
 END_OF_DOCUMENT = 1
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that copy earlier ones."""
+    return dedup_lines(read_table(spark, data_dir, "documents"))
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +53,28 @@ def token_file_round_trip(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy, exact or edited, of a benchmark item."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share nine tenths of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), words=3, threshold=0.9)
+
+
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic statistics and the verdict of the weakly supervised rules."""
     judged = quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
@@ -58,6 +90,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity and verdict, trusting those labelled good and not toxic."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    return filter_by_perplexity(read_table(spark, data_dir, "documents"), trusted)
+
+
 def _ids_sha256(ids: pa.Array) -> pa.Array:
     digests = [hashlib.sha256(row.astype("<u4")).hexdigest() for row in Ragged.from_lists(ids)]
     return pa.array(digests, pa.string())
