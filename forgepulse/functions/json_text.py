@@ -1,29 +1,68 @@
 """Strict reading of JSON text under a declared type."""
 
+import secrets
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from forgepulse.functions.events import payload_value
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Names and ends the envelope. No input can know it, and so none can imitate the envelope.
+SEAL = f"_{secrets.token_hex(8)}"
+
+# How the parser spells a number that it may have respelled, among values set off by spaces.
+RESPELLED_NUMBER = r" -?(0|\d+\.\d+(E-?\d+)?|.?-?Infinity.?) "
+# Everything up to the next number outside a string that is not a plain integer, and that number.
+UP_TO_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0\b)-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+)
+
 
 def with_parsed_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add `text` read as `data_type`, or null unless it is exactly one JSON value of that type.
 
     A mistyped field inside the value is null and its neighbours survive. On its own, from_json
-    also accepts trailing junk and keeps the fields in front of a syntax error, so the text is
-    parsed inside an envelope whose last field is only reached if all of it is well formed.
+    also accepts trailing junk and keeps the fields in front of a syntax error. So the text is
+    parsed as the first element of an array, and counts only if a sealed one follows as the second.
+    `data_type` must hold a string somewhere, which carries the seal.
     """
+    values = F.col(SEAL)
+    sealed, seal = _sealed(DataType.fromDDL(data_type), F.get(values, 1))
     envelope = F.from_json(
-        F.concat(F.lit('{"_values":['), text, F.lit('],"_complete":true}')),
-        f"_values array<{data_type}>, _complete boolean",
+        F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f',{sealed}],"_complete":true}}')),
+        f"{SEAL} array<{data_type}>, _complete boolean",
         STANDARD_JSON,
     )
     # Later filters cannot be pushed through a generator, so the text is parsed just once.
     opened = rows.select("*", F.inline(F.array(envelope)))
-    value = F.when(F.col("_complete") & (F.size("_values") == 1), F.get("_values", 0))
-    return opened.withColumn(name, value).drop("_values", "_complete")
+    value = F.when(F.col("_complete") & (seal == SEAL), F.get(values, 0))
+    return opened.withColumn(name, value).drop(SEAL, "_complete")
+
+
+def fields_as_written(value: Column, text: Column, fields: StructType) -> list[Column]:
+    """The fields of the object `value` that was parsed from `text`, without the parser's quirks.
+
+    In a string field, the parser turns `1.50` into `1.5`. The rare text in which that may have
+    happened is parsed again with such numbers in quotes. And where a map's key is repeated, the
+    last value counts, as it does for a struct's field.
+    """
+    quoted = F.from_json(F.regexp_replace(text, UP_TO_NUMBER, '$1"$2"'), fields, STANDARD_JSON)
+    exact = []
+    for field in fields:
+        column = value[field.name]
+        if isinstance(field.dataType, MapType):
+            column = _last_of_each_key(column)
+        elif strings := list(_strings(column, field.dataType)):
+            starts = F.concat(*(F.ifnull(F.left(one, F.lit(1)), F.lit("")) for one in strings))
+            listed = F.concat_ws(" ", F.lit(""), *strings, F.lit(""))
+            suspect = starts.rlike('[\\d"-]') & listed.rlike(RESPELLED_NUMBER)
+            column = F.when(suspect, quoted[field.name]).otherwise(column)
+        exact.append(column.alias(field.name))
+    return exact
 
 
 def with_payload_path(events: DataFrame, name: str, path: str, data_type: str) -> DataFrame:
@@ -32,7 +71,54 @@ def with_payload_path(events: DataFrame, name: str, path: str, data_type: str) -
     It is null where the path is absent, the JSON text unreadable or the value of another type.
     """
     key, *fields = path.split(".")
-    for field in reversed(fields):
-        data_type = f"struct<`{field}` {data_type}>"
-    parsed = with_parsed_json(events, name, payload_value(F.col("payload"), key), data_type)
-    return parsed.withColumn(name, F.col(".".join([name, *fields])))
+    text, value = payload_value(F.col("payload"), key), F.col(".".join([name, *fields]))
+
+    def nested(leaf: str) -> str:
+        for field in reversed(fields):
+            leaf = f"struct<{SEAL} string, `{field}` {leaf}>"
+        return leaf
+
+    if data_type == "string":
+        # The parser reads any value as a string, so one that looks like JSON is looked at again.
+        typed = F.from_json(text, nested("variant"), STANDARD_JSON)
+        for field in fields:
+            typed = typed[field]
+        looks_like_json = value.rlike(r"^([-\d{\[]|true$|false$)")
+        value = F.when(~looks_like_json | (F.schema_of_variant(typed) == "STRING"), value)
+    return with_parsed_json(events, name, text, nested(data_type)).withColumn(name, value)
+
+
+def _sealed(kind: DataType, value: Column) -> tuple[str, Column] | None:
+    """JSON text of that type which holds the seal, and where `value` would have it."""
+    if isinstance(kind, StringType):
+        return f'"{SEAL}"', value
+    if isinstance(kind, ArrayType):
+        places = [("[", kind.elementType, F.get(value, 0), "]")]
+    elif isinstance(kind, MapType):
+        places = [('{"":', kind.valueType, value[""], "}")]
+    elif isinstance(kind, StructType):
+        places = [(f'{{"{field.name}":', field.dataType, value[field.name], "}") for field in kind]
+    else:
+        places = []
+    for opening, inner_kind, inner_value, closing in places:
+        if inner := _sealed(inner_kind, inner_value):
+            return opening + inner[0] + closing, inner[1]
+    return None
+
+
+def _strings(value: Column, kind: DataType) -> Iterator[Column]:
+    if isinstance(kind, StringType):
+        yield value
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _strings(value[field.name], field.dataType)
+
+
+def _last_of_each_key(pairs: Column) -> Column:
+    keys = F.map_keys(pairs)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(keys), entry.key) == F.size(keys) - place
+
+    unique = F.map_from_entries(F.filter(F.map_entries(pairs), is_last))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), unique).otherwise(pairs)

@@ -16,13 +16,16 @@ DAY = 24 * HOUR
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-# An ISO-8601 instant: date, time with an optional fraction, then `Z` or an offset.
-ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# An ISO-8601 instant: date, time with optional seconds and fraction, then `Z` or an offset.
+ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def parse_created_at(text: Column) -> Column:
     """The instant that ISO-8601 text names. Other text, or a time without a zone, gives null."""
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    place = len("YYYY-MM-DDThh:mm") + 1
+    padded = F.overlay(text, F.lit(":00"), place, 0)
+    full = F.when(text.substr(place, 1) == ":", text).otherwise(padded)
+    return F.when(text.rlike(ISO_INSTANT), full.try_cast("timestamp"))
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:

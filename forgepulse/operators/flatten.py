@@ -5,6 +5,7 @@ Each step is a projection without I/O or shuffle, so batch jobs and streams shar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgepulse import schemas
 from forgepulse.functions.events import (
@@ -15,7 +16,7 @@ from forgepulse.functions.events import (
     repo_name,
     user_name,
 )
-from forgepulse.functions.json_text import with_parsed_json
+from forgepulse.functions.json_text import fields_as_written, with_parsed_json
 from forgepulse.functions.times import parse_created_at
 
 BLANK_LINE = r"^[ \t]*+\r?\z"
@@ -32,7 +33,8 @@ def parse_events(lines: DataFrame, schema: str = schemas.EVENT) -> DataFrame:
     # The first test spares nearly every line from being decoded for the pattern.
     filled = lines.where(line.startswith("{") | ~line.rlike(BLANK_LINE))
     parsed = with_parsed_json(filled, "event", line, f"struct<{as_written}>")
-    events = parsed.select(*lines.columns, "event.*", F.col("event").isNotNull().alias("readable"))
+    fields = fields_as_written(F.col("event"), line, StructType.fromDDL(as_written))
+    events = parsed.select(*lines.columns, *fields, F.col("event").isNotNull().alias("readable"))
     return events.withColumn("created_at", parse_created_at(F.col("created_at")))
 
 

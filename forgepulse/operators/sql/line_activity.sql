@@ -4,8 +4,9 @@ SELECT
     event ->> '$.type' AS type,
     CASE WHEN json_type(event, '$.public') = 'BOOLEAN' THEN (event ->> '$.public') = 'true' END
         AS public,
-    CASE WHEN regexp_matches(event ->> '$.created_at', '^[\d-]{10}T[\d:.]{8,}(Z|[+-][\d:]+)$')
-        THEN TRY_CAST(event ->> '$.created_at' AS TIMESTAMPTZ) END AS created_at,
+    CASE WHEN regexp_matches(event ->> '$.created_at', '^[\d-]{10}T[\d:.]{5,}(Z|[+-][\d:]+)$')
+        THEN TRY_CAST(regexp_replace(event ->> '$.created_at', '(T..:..)([Z+-])', '\1:00\2')
+            AS TIMESTAMPTZ) END AS created_at,
     event ->> '$.actor.login' AS user_name,
     CASE WHEN json_type(event, '$.repo.id') LIKE '%BIGINT'
         THEN TRY_CAST(event ->> '$.repo.id' AS BIGINT) END AS repo_id,

@@ -2,7 +2,9 @@ WITH releases AS (
     SELECT
         repo_id,
         created_at AS released_at,
-        max(TRY_CAST(payload['release'] AS JSON) ->> '$.tag_name') AS tag_name,
+        max(TRY_CAST(payload['release'] AS JSON) ->> '$.tag_name') FILTER (
+            json_type(TRY_CAST(payload['release'] AS JSON), '$.tag_name') = 'VARCHAR'
+        ) AS tag_name,
         lag(created_at) OVER (PARTITION BY repo_id ORDER BY created_at) AS previous_at
     FROM {{event_details}}
     WHERE type = 'ReleaseEvent' AND repo_id IS NOT NULL AND created_at IS NOT NULL

@@ -6,7 +6,8 @@ WITH weekly AS (
         count(DISTINCT actor_id) AS authors
     FROM {{event_details}}
     WHERE type = 'PullRequestEvent' AND action = 'opened' AND repo_id IS NOT NULL
-        AND created_at IS NOT NULL AND pull_number IS NOT NULL AND language IS NOT NULL
+        AND created_at IS NOT NULL AND pull_number IS NOT NULL
+        AND json_type(pull_request, '$.base.repo.language') = 'VARCHAR'
     GROUP BY ALL
 )
 SELECT

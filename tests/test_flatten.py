@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forgepulse.functions.events import payload_value
+from forgepulse.functions.json_text import with_payload_path
 from forgepulse.functions.times import event_day, event_weekday, parse_created_at
 from forgepulse.operators.flatten import flatten_events, flatten_lines, parse_events
 from forgepulse.operators.rows import small_table
@@ -64,10 +65,34 @@ def test_odd_fields(spark, event, column, expected):
 
 def test_unreadable_lines_give_a_null_row_each_and_blank_ones_none(spark):
     unreadable = ["junk", PUSH[:-1], PUSH + PUSH, f"[{PUSH},{PUSH}]", "[]", '{"id":"1"},"x":1']
+    unreadable += ['{"id":"1"}],"x":[1', '{"id":"1"},{}],"_complete":true}', f"{PUSH},{PUSH}"]
     rows = flatten_lines(lines(spark, *unreadable, "", " \t"))
     assert tuples(rows) == [NULL_ROW] * len(unreadable)
 
 
+@pytest.mark.parametrize("number", ["1.50", "1e3", "-0", "-2.5E-7", "1e999", "0", "17"])
+def test_a_number_in_a_string_field_keeps_its_spelling(spark, number):
+    template = r'{"type": "\" 1.0 ", "id": %s, "repo": {"id": -7}, "actor": {"login":%s}}'
+    text = template % (number, number)
+    rows = flatten_lines(lines(spark, text))
+    assert tuples(rows, "id", "user_name", "repo_id", "type") == [(number, number, -7, '" 1.0 ')]
+
+
+def test_the_last_of_a_repeated_payload_key_counts_under_both_schemas(spark):
+    rows = lines(spark, '{"payload": {"size": 2, "ref": "x", "size": 5}}')
+    for flat in (flatten_lines(rows), flatten_events(parse_events(rows))):
+        assert tuples(flat, "count_commits") == [(5,)]
+
+
+def test_a_mistyped_value_at_a_payload_path_is_null(spark):
+    tags = ["v1", "1.0", "true", "[x]", 1.0, True, ["x"], {}]
+    texts = (
+        json.dumps({"id": n, "payload": {"release": {"tag": tag}}}) for n, tag in enumerate(tags)
+    )
+    rows = with_payload_path(parse_events(lines(spark, *texts)), "tag", "release.tag", "string")
+    assert [tag for _, tag in tuples(rows, "id", "tag")] == [*tags[:4], *[None] * 4]
+
+
 def test_payload_values_are_text(spark):
     keys = ("size", "commits", "ref", "Size")
     values = (payload_value(F.col("payload"), key).alias(f"v{n}") for n, key in enumerate(keys))
@@ -80,6 +105,8 @@ def test_payload_values_are_text(spark):
     [
         ("2015-01-02T00:00:00Z", (at("01-02 00:00"), "2015-01-02", "Friday")),
         ("2015-01-02T20:00:00.25-08:00", (at("01-03 04:00:00.25"), "2015-01-03", "Saturday")),
+        ("2015-01-02T03:04Z", (at("01-02 03:04"), "2015-01-02", "Friday")),
+        ("2015-01-02T03:04+01:00", (at("01-02 02:04"), "2015-01-02", "Friday")),
         ("2015-01-02T20:00:00", (None, None, None)),
         ("2015-13-02T20:00:00Z", (None, None, None)),
         ("2015", (None, None, None)),
