@@ -14,17 +14,19 @@ from forgepulse.graph.links import FollowLinks, both_ways, degrees, human_contri
 from forgepulse.operators import measures
 from forgepulse.operators.rows import top_k
 from forgepulse.operators.skew import lookup_join
-from forgepulse.storage import materialize
+from forgepulse.storage import materialize, release
 
+# A gain in modularity up to this is rounding error.
+NO_GAIN = 1e-12
 
-def repo_communities(
-    activity: DataFrame, min_gain: float = 0.02, max_sweeps: int = 15
-) -> DataFrame:
+
+def repo_communities(activity: DataFrame, max_sweeps: int = 200) -> DataFrame:
     """Each repository's community, named by its least repository, and that community's size.
 
     `member_share` is the part of the repository's contributors who belong to its community. In
     a sweep, communities that gain by it merge, then all users and then all repositories move to
-    the community that suits them best. Sweeps end once one adds less than `min_gain`.
+    the community that suits them best. Sweeps go on until one gains nothing; if that takes more
+    than `max_sweeps`, the job fails rather than return an unfinished division.
     """
     bare = human_contributions(activity)
     # The number of links also bounds every table of users, repositories or communities.
@@ -36,16 +38,17 @@ def repo_communities(
     repos = degrees(bare, "repo_id", "degree").withColumn("community", F.col("repo_id"))
     surplus = 0.0
     with links_from(links, "repo_id") as from_repos, links_from(links, "user_name") as from_users:
-        for sweeps_left in reversed(range(max_sweeps)):
+        for _ in range(max_sweeps):
             users = _best(_options("user_name", from_repos, repos, size), "user_name")
             options = materialize(_options("repo_id", from_users, users, size))
-            repos = _best(options, "repo_id")
-            before, surplus = surplus, repos.agg(F.zeroifnull(F.sum("surplus"))).first()[0]
-            if surplus - before <= min_gain * size or not sweeps_left:
-                break
-            mergers = _mergers(users, repos, options, size)
-            repos = materialize(relabel(repos, "community", mergers, size))
-    return _described(users, repos, size)
+            moved = _best(options, "repo_id")
+            before, surplus = surplus, moved.agg(F.zeroifnull(F.sum("surplus"))).first()[0]
+            if surplus - before <= NO_GAIN * size:
+                return _described(users, moved, size)
+            release(repos)
+            repos = _merged(users, moved, options, size)
+            release(users, options, moved)
+    raise RuntimeError(f"the communities were still changing after {max_sweeps} sweeps")
 
 
 def _options(side: str, follow: FollowLinks, others: DataFrame, size: int) -> DataFrame:
@@ -68,8 +71,8 @@ def _best(options: DataFrame, side: str) -> DataFrame:
     return materialize(top_k(options, 1, [side], [F.desc("surplus"), "community"]).drop("rank"))
 
 
-def _mergers(users: DataFrame, repos: DataFrame, repo_options: DataFrame, size: int) -> DataFrame:
-    """Each community that should join its best partner, as `node`, with that one as `label`.
+def _merged(users: DataFrame, repos: DataFrame, repo_options: DataFrame, size: int) -> DataFrame:
+    """The repositories, after each community that gains by it has joined its best partner.
 
     Single moves cannot do this, since each member of a tight group is held by the others. Only
     the smaller side joins, and not a partner that is itself leaving.
@@ -100,7 +103,10 @@ def _mergers(users: DataFrame, repos: DataFrame, repo_options: DataFrame, size:
         .select(F.col("community").alias("node"), F.col("partner").alias("label"))
     )
     leaving = offers.select(F.col("node").alias("label"))
-    return lookup_join(offers, leaving, ["label"], "anti", size)
+    mergers = lookup_join(offers, leaving, ["label"], "anti", size)
+    merged = materialize(relabel(repos, "community", mergers, size))
+    release(borders, offers)
+    return merged
 
 
 def _described(users: DataFrame, repos: DataFrame, size: int) -> DataFrame:

@@ -7,7 +7,7 @@ from forgepulse.functions.json_text import with_payload_path
 from forgepulse.operators.flatten import events_of_type
 from forgepulse.operators.skew import lookup_join
 from forgepulse.schemas import FORK
-from forgepulse.storage import materialize
+from forgepulse.storage import materialize, release
 
 
 def fork_parents(events: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def fork_lineage(events: DataFrame) -> DataFrame:
     )
     total = climbing = forks.count()
     while climbing:
-        forks = materialize(_climb(forks, total))
+        previous, forks = forks, materialize(_climb(forks, total))
+        release(previous)
         before, climbing = climbing, forks.where(~F.col("at_root")).count()
         if climbing == before:
             break

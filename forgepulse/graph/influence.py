@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graph.links import degrees, links_from, user_repo_links
-from forgepulse.storage import materialize
+from forgepulse.storage import materialize, release
 
 # The side whose scores are needed when an even, or an odd, number of steps is left.
 SIDES = ("repo_id", "user_name")
@@ -23,7 +23,7 @@ def repo_influence_rank(activity: DataFrame, steps: int = 20, damping: float = 0
     even_share = 1 / max(sum(side.count() for side in nodes), 1)
     new_score = (1 - damping) * even_share + damping * F.sum(F.col("score") / F.col("edges"))
 
-    scores = nodes[steps % 2].withColumn("score", F.lit(even_share))
+    scores = snapshot = nodes[steps % 2].withColumn("score", F.lit(even_share))
     with links_from(links, "repo_id") as from_repos, links_from(links, "user_name") as from_users:
         for steps_left in reversed(range(steps)):
             receiver = SIDES[steps_left % 2]
@@ -32,4 +32,6 @@ def repo_influence_rank(activity: DataFrame, steps: int = 20, damping: float = 0
             scores = received.agg(F.count("*").alias("edges"), new_score.alias("score"))
             if steps_left % STEPS_PER_SNAPSHOT == 0:
                 scores = materialize(scores)
+                release(snapshot)
+                snapshot = scores
     return scores.withColumnRenamed("edges", "users")

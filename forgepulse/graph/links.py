@@ -40,12 +40,13 @@ def degrees(links: DataFrame, end: str, name: str, at_least: int = 1) -> DataFra
 def links_from(links: DataFrame, end: str) -> Iterator[FollowLinks]:
     """Prepare materialized links for being followed from one end over and over.
 
-    They are salted, partitioned and cached once, so that each use shuffles only the nodes.
+    They are salted, partitioned, sorted and cached once, so that each use shuffles only the nodes.
     """
     hot = HotKeys(links, [end])
     width = tasks_for(links.sparkSession, links.count())
-    with cached(hot.scatter(links).repartition(width, *hot.salted_keys)) as placed:
-        yield lambda nodes: placed.join(hot.replicate(nodes).hint("shuffle_hash"), hot.salted_keys)
+    spread = hot.scatter(links).repartition(width, *hot.salted_keys)
+    with cached(spread.sortWithinPartitions(*hot.salted_keys)) as placed:
+        yield lambda nodes: placed.join(hot.replicate(nodes), hot.salted_keys)
 
 
 def both_ways(one: str, other: str) -> Column:

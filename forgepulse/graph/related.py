@@ -3,9 +3,10 @@
 Pairing up the repositories of an account that has starred a good part of them all would take
 quadratic work. The most prolific users are therefore kept out of the pairing: each is a bit in
 a mask on their repositories, and a pair's share of them is the bits its masks have in common.
+A pair that only they connect is looked at only if it could still beat the partners found so far.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graph.links import TILE_ROWS, both_ways, degrees, tiled_join, user_repo_links
@@ -14,8 +15,12 @@ from forgepulse.operators.skew import lookup_join, skew_join
 from forgepulse.schemas import STAR
 from forgepulse.storage import materialize
 
-# The bits of a positive 64-bit integer, one for each prolific user.
-MASK_BITS = 63
+# A mask has up to this many 64-bit words. Each user beyond has under a thousandth of all stars.
+MASK_WORDS = 16
+# Repositories with more busier fans than this are not told apart when candidates are pruned.
+TOP_LEVEL = 63
+# Seen from one prolific user, all that matters about a repository is which busier ones it has.
+PATTERN = ["place", "busier"]
 
 
 def related_repos(activity: DataFrame, k: int = 5) -> DataFrame:
@@ -28,36 +33,46 @@ def nearest_repos(links: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataF
     size = links.count()
     users = materialize(degrees(links, "user_name", "reach", at_least=2))
     busiest = users.where(F.col("reach") > tile_rows).orderBy(F.desc("reach"), "user_name")
-    prolific = [user.user_name for user in busiest.limit(MASK_BITS).collect()]
-    bits = small_table(
-        links.sparkSession,
-        [(name, 1 << place) for place, name in enumerate(prolific)],
-        "user_name string, bit bigint",
+    prolific = [user.user_name for user in busiest.limit(64 * MASK_WORDS).collect()]
+    places = small_table(links.sparkSession, enumerate(prolific), "place int, user_name string")
+    words = range(max(len(prolific) - 1, 0) // 64 + 1)
+    mask = F.array(
+        *(F.expr(f"bit_or(if(place div 64 = {w}, shiftleft(1L, place), 0))") for w in words)
     )
-    links = links.join(F.broadcast(bits), "user_name", "left").fillna({"bit": 0})
-    repos = links.groupBy("repo_id").agg(F.count("*").alias("fans"), F.bit_or("bit").alias("mask"))
+    links = links.join(F.broadcast(places), "user_name", "left")
+    repos = links.groupBy("repo_id").agg(F.count("*").alias("fans"), mask.alias("mask"))
     links = lookup_join(links, repos.where("fans > 1"), ["repo_id"], at_most=size)
     links = materialize(lookup_join(links, users, ["user_name"], at_most=size))
 
     def best(pairs: DataFrame) -> DataFrame:
         return top_k(pairs, k, ["repo_id"], [F.desc("shared_users"), "related_repo_id"])
 
-    nearest = best(_through_ordinary_users(links.where("bit = 0"), tile_rows))
-    if len(prolific) > 1:
+    def improved(nearest: DataFrame, partnered: DataFrame) -> DataFrame:
         # A pair found both ways has its full count, the greater one, from the ordinary users.
-        nearest = best(
+        return best(
             nearest.drop("rank")
-            .unionByName(_through_prolific_users(links.where("bit > 0"), k, tile_rows))
+            .unionByName(_by_masks(partnered, words))
             .groupBy("repo_id", "related_repo_id", "all_fans")
             .agg(F.max("shared_users").alias("shared_users"))
         )
+
+    nearest = best(_through_ordinary_users(links.where("place IS NULL"), words, tile_rows))
+    if len(prolific) > 1:
+        stars = _with_busier_fans(links.where("place IS NOT NULL"), words)
+        nearest = materialize(improved(nearest, _likely_partners(stars, tile_rows)))
+        floors = nearest.where(F.col("rank") == k).selectExpr("repo_id", "shared_users AS floor")
+        nearest = improved(nearest, _remaining_partners(stars, floors, words, k, tile_rows))
     similarity = F.col("shared_users") / (F.col("all_fans") - F.col("shared_users"))
     return nearest.select(
         "repo_id", "rank", "related_repo_id", "shared_users", similarity.alias("similarity")
     )
 
 
-def _through_ordinary_users(links: DataFrame, tile_rows: int) -> DataFrame:
+def _common_bits(one: str, other: str, words: range) -> Column:
+    return F.expr(" + ".join(f"bit_count({one}[{word}] & {other}[{word}])" for word in words))
+
+
+def _through_ordinary_users(links: DataFrame, words: range, tile_rows: int) -> DataFrame:
     """The full counts of the pairs that share two users, at least one of them ordinary."""
     return (
         tiled_join(links, links, "user_name", "reach", tile_rows)
@@ -66,7 +81,7 @@ def _through_ordinary_users(links: DataFrame, tile_rows: int) -> DataFrame:
             "a.repo_id",
             F.col("b.repo_id").alias("related_repo_id"),
             (F.col("a.fans") + F.col("b.fans")).alias("all_fans"),
-            F.expr("bit_count(a.mask & b.mask)").alias("prolific"),
+            _common_bits("a.mask", "b.mask", words).alias("prolific"),
         )
         .agg(F.count("*").alias("ordinary"))
         .withColumn("shared_users", F.col("ordinary") + F.col("prolific"))
@@ -75,35 +90,71 @@ def _through_ordinary_users(links: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _through_prolific_users(links: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """Every pair that could rank on the strength of prolific users alone.
+def _with_busier_fans(stars: DataFrame, words: range) -> DataFrame:
+    """Add the mask of the repository's `busier` fans, and their number as `level`."""
+
+    def below_place(word: int) -> Column:
+        part = f"if(place div 64 = {word}, ~shiftleft(-1L, place), 0)"
+        return F.expr(f"mask[{word}] & if(place div 64 > {word}, -1, {part})")
+
+    stars = stars.withColumn("busier", F.array(*map(below_place, words)))
+    return stars.withColumn("level", _common_bits("busier", "busier", words)).where("level > 0")
+
+
+def _likely_partners(stars: DataFrame, count: int) -> DataFrame:
+    """For each repository, the best-known others of its least prolific fan, as a first guess."""
+    famous = top_k(stars, count, ["place"], [F.desc("level"), "repo_id"])
+    famous = famous.select("place", F.struct("repo_id", "fans", "mask").alias("other"))
+    rarest = top_k(stars, 1, ["repo_id"], [F.desc("place")])
+    return lookup_join(rarest, famous, ["place"], at_most=64 * MASK_WORDS * count)
 
-    Seen from the least prolific user that two repositories share, all that matters about either
-    is which `busier` users it has. Repositories alike in that are interchangeable, so patterns
-    are compared instead of repositories, and ties go to the `k + 1` least ids of a pattern; one
-    more than needed, as a repository may meet itself.
+
+def _remaining_partners(
+    stars: DataFrame, floors: DataFrame, words: range, k: int, tile_rows: int
+) -> DataFrame:
+    """Every partner with which prolific users alone could reach a repository's `floor`.
+
+    A pair is met at the least prolific user that it shares, where both sides need enough busier
+    fans. Repositories of one pattern are interchangeable there, so patterns are compared instead,
+    and ties go to the `k + 1` least ids of each; one more than needed, as a repository may meet
+    itself.
     """
-    pattern = ["bit", "busier"]
-    links = links.withColumn("busier", F.expr("mask & (bit - 1)")).where("busier > 0")
-    delegates = materialize(top_k(links, k + 1, pattern, ["repo_id"]))
-    counts = degrees(delegates, "bit", "delegates")
-    delegates = lookup_join(delegates, counts, ["bit"], at_most=MASK_BITS)
-    matches = tiled_join(delegates.where("rank = 1"), delegates, "bit", "delegates", tile_rows)
-    matches = matches.select(
-        "bit",
-        "a.busier",
-        F.struct("b.repo_id", "b.fans", "b.mask").alias("other"),
-        F.expr("bit_count(a.busier & b.busier)").alias("common"),
+    needed = (F.coalesce("floor", F.lit(2)) - 1).alias("needed")
+    asking = stars.join(floors, "repo_id", "left").select("*", needed).where("level >= needed")
+    asking = materialize(asking)
+
+    def shelf(level: Column) -> Column:
+        return F.col("place") * (TOP_LEVEL + 1) + F.least(level, F.lit(TOP_LEVEL)).cast("int")
+
+    delegates = top_k(stars, k + 1, PATTERN, ["repo_id"]).withColumn("shelf", shelf(F.col("level")))
+    delegates = materialize(delegates)
+    probes = asking.groupBy(*PATTERN).agg(F.min("needed").alias("needed"))
+    high_enough = F.sequence(shelf(F.col("needed")), shelf(F.col("place")))
+    probes = probes.withColumn("shelf", F.explode(high_enough))
+    sizes, most = degrees(delegates, "shelf", "size"), 64 * MASK_WORDS * (TOP_LEVEL + 1)
+    probes, delegates = (
+        lookup_join(side, sizes, ["shelf"], at_most=most) for side in (probes, delegates)
     )
-    closest = [F.desc("common"), "other.repo_id"]
-    partners = top_k(matches.where("common > 0"), k + 1, pattern, closest).select(*pattern, "other")
-    return (
-        skew_join(links, partners, pattern)
-        .where(F.col("repo_id") != F.col("other.repo_id"))
+    matches = (
+        tiled_join(probes, delegates, "shelf", "size", tile_rows)
+        .withColumn("common", _common_bits("a.busier", "b.busier", words))
+        .where("common >= needed")
         .select(
-            "repo_id",
-            F.col("other.repo_id").alias("related_repo_id"),
-            (F.col("fans") + F.col("other.fans")).alias("all_fans"),
-            F.expr("bit_count(mask & other.mask)").alias("shared_users"),
+            "a.place",
+            "a.busier",
+            "common",
+            F.struct("b.repo_id", "b.fans", "b.mask").alias("other"),
         )
     )
+    partners = top_k(matches, k + 1, PATTERN, [F.desc("common"), "other.repo_id"])
+    return skew_join(asking, partners.select(*PATTERN, "other"), PATTERN)
+
+
+def _by_masks(partnered: DataFrame, words: range) -> DataFrame:
+    pairs = partnered.where(F.col("repo_id") != F.col("other.repo_id")).select(
+        "repo_id",
+        F.col("other.repo_id").alias("related_repo_id"),
+        (F.col("fans") + F.col("other.fans")).alias("all_fans"),
+        _common_bits("mask", "other.mask", words).alias("shared_users"),
+    )
+    return pairs.where("shared_users > 1")

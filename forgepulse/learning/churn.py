@@ -12,20 +12,22 @@ from forgepulse.operators.calendar import created_between
 from forgepulse.operators.rows import having
 from forgepulse.storage import materialize
 
-TRAINING_CUTOFFS = 2
-
 
 def predict_user_churn(
-    activity: DataFrame, cutoff: dt.date, active_days: int = 28, horizon_days: int = 14
+    activity: DataFrame,
+    cutoff: dt.date,
+    active_days: int = 28,
+    horizon_days: int = 14,
+    training_cutoffs: int = 2,
 ) -> DataFrame:
     """For each user active shortly before the cut-off, the chance of silence over the horizon.
 
-    The model learns from earlier cut-offs whose horizons had ended by this one, so nothing
-    created from the cut-off on bears on `churn_probability`. `churned` is what then happened,
-    as far as the table knows, and is there to measure the prediction against.
+    The model learns from all users at `training_cutoffs` earlier cut-offs, a horizon apart, so
+    nothing created from the cut-off on bears on `churn_probability`. `churned` is what then
+    happened, as far as the table knows, and is there to measure the prediction against.
     """
     horizon, memory_days = dt.timedelta(horizon_days), 2 * active_days
-    cutoffs = [cutoff - earlier * horizon for earlier in range(TRAINING_CUTOFFS + 1)]
+    cutoffs = [cutoff - earlier * horizon for earlier in range(training_cutoffs + 1)]
     relevant = created_between(
         activity, min(cutoffs) - dt.timedelta(memory_days), cutoff + horizon - dt.timedelta(1)
     )

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from forgepulse import schemas
-from forgepulse.graph import queries
+from forgepulse.graph import queries, related
 from forgepulse.graph.communities import repo_communities
 from forgepulse.graph.components import collaboration_components
 from forgepulse.graph.forks import fork_lineage
@@ -84,10 +84,12 @@ def test_influence_equals_simultaneous_updates(spark, steps):
     [
         pytest.param([58] + [3] * 30, id="one prolific user"),
         pytest.param([55, 50, 40, 20, 9, 9, 8, 7] + [2] * 25, id="a few"),
-        pytest.param([50, 50] + [6] * 80 + [1] * 5, id="more than the mask has bits"),
+        pytest.param([50, 50] + [6] * 80 + [1] * 5, id="two mask words"),
+        pytest.param([18] * 140, id="more than the mask has bits, all with different stars"),
     ],
 )
-def test_nearest_repositories_are_exact_despite_prolific_users(spark, reaches):
+def test_nearest_repositories_are_exact_despite_prolific_users(spark, monkeypatch, reaches):
+    monkeypatch.setattr(related, "MASK_WORDS", 2)
     links = random_links(1, reaches, repos=60)
     expected = []
     for repo, pairs in itertools.groupby(overlaps(links), key=lambda pair: pair[0]):
@@ -130,9 +132,14 @@ def test_communities_of_the_shared_tables_have_high_modularity(spark):
     for _, own in itertools.groupby(links, key=lambda link: link[0]):
         inside = Counter(community[repo] for _, repo in own)
         surplus += max(n - inside.total() * volume[c] / len(links) for c, n in inside.items())
-    assert surplus / len(links) > 0.8
+    assert surplus / len(links) > 0.85
     assert max(Counter(community.values()).values()) < len(community) / 10
 
 
+def test_communities_that_have_not_settled_are_not_returned(spark):
+    with pytest.raises(RuntimeError, match="still changing"):
+        repo_communities(pushes(spark, random_links(5, [3] * 30, repos=30)), max_sweeps=1)
+
+
 def test_no_links_give_no_communities(spark):
     assert repo_communities(pushes(spark, [])).isEmpty()
