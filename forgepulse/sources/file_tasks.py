@@ -3,7 +3,11 @@
 Files are streamed in chunks, so a task's memory does not depend on their size.
 """
 
+import codecs
+import enum
 import gzip
+import hashlib
+import itertools
 import posixpath
 import re
 import sys
@@ -29,6 +33,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK_BYTES = 4 * 1024 * 1024
 HTTP_TIMEOUT_SECONDS = 120
 HTTP_NOT_THERE = (404, 410)
+ROWS_PER_BATCH = 1000
+DAMAGED_ARCHIVE = (EOFError, gzip.BadGzipFile, zlib.error)
+
+
+class Refetch(enum.IntEnum):
+    """When a file that the lake has is fetched again. All but NEVER verify every archive."""
+
+    NEVER = 0
+    IF_CORRUPT = 1
+    IF_DIFFERENT = 2
+    ALWAYS = 3
 
 
 def for_each_file(work: DataFrame, task: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -38,8 +53,9 @@ def for_each_file(work: DataFrame, task: Callable[..., Iterable[tuple]], schema:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item in batch.to_pylist():
-                results = [dict(zip(fields.names, result)) for result in task(**item)]
-                yield pa.RecordBatch.from_pylist(results, fields)
+                for results in itertools.batched(task(**item), ROWS_PER_BATCH):
+                    rows = [dict(zip(fields.names, result)) for result in results]
+                    yield pa.RecordBatch.from_pylist(rows, fields)
 
     # A row is tiny but stands for a whole file, so Spark's own sizing would give one task.
     spark = work.sparkSession
@@ -47,14 +63,32 @@ def for_each_file(work: DataFrame, task: Callable[..., Iterable[tuple]], schema:
     return work.repartition(max(tasks, 1)).mapInArrow(run, schema)
 
 
-def land_file(lake: str, staging: str, url: str, file_path: str) -> Iterator[tuple]:
-    """Copy `url` to its path in the lake unless it is there; yield path, status and size."""
+def land_file(
+    lake: str, staging: str, url: str, file_path: str, refetch: Refetch = Refetch.NEVER
+) -> Iterator[tuple]:
+    """Copy `url` to its path in the lake unless that will do; yield path, status and size.
+
+    Only a copy that is complete, and sound if archives are verified, gets the target's name.
+    """
     store, root = resolve(lake)
-    target = f"{root}/{file_path}"
-    size = store.get_file_info(target).size
-    if not size:
-        size = _copy(url, store, f"{resolve(staging)[1]}/{uuid.uuid4().hex}", target)
-    yield file_path, {None: "missing", 0: "empty"}.get(size, "landed"), size or 0
+    target, staged = f"{root}/{file_path}", f"{resolve(staging)[1]}/{uuid.uuid4().hex}"
+
+    def is_usable(path: str) -> bool:
+        return refetch == Refetch.NEVER or _count_lines(store, path) is not None
+
+    held = store.get_file_info(target).size
+    if not held or refetch == Refetch.ALWAYS or not is_usable(target):
+        held = None
+    status, size = "landed", held
+    if not held or refetch == Refetch.IF_DIFFERENT:
+        fetched = _fetch(url, store, staged, unless_size=held)
+        if fetched and is_usable(staged):
+            store.create_dir(posixpath.dirname(target))
+            store.move(staged, target)
+            size = fetched
+        elif not held:
+            status, size = {None: "missing", 0: "empty"}.get(fetched, "corrupt"), 0
+    yield file_path, status, size
 
 
 def list_folder(lake: str, folder: str) -> Iterator[tuple]:
@@ -70,11 +104,35 @@ def list_folder(lake: str, folder: str) -> Iterator[tuple]:
 def verify_file(lake: str, file_path: str) -> Iterator[tuple]:
     """Decompress a file to its end; yield its name, `ok` or `corrupt`, and its line count."""
     store, root = resolve(lake)
-    with store.open_input_file(f"{root}/{file_path}") as raw:
-        lines = _count_lines(raw) if raw.size() else None
+    lines = _count_lines(store, f"{root}/{file_path}")
     yield posixpath.basename(file_path), "corrupt" if lines is None else "ok", lines
 
 
+def lines_containing(lake: str, text: bytes, file_path: str) -> Iterator[tuple]:
+    """Yield the path with each line of an archive that holds `text`, and with None if damaged."""
+    store, root = resolve(lake)
+    try:
+        for _, line in _lines(store, f"{root}/{file_path}"):
+            if text in line:
+                yield file_path, line
+    except DAMAGED_ARCHIVE:
+        yield file_path, None
+
+
+def remove_lines(lake: str, staging: str, file_path: str, digests: list[str]) -> Iterator[tuple]:
+    """Replace an archive by a copy without the lines of those SHA-256 digests; yield its path."""
+    store, root = resolve(lake)
+    target, staged = f"{root}/{file_path}", f"{resolve(staging)[1]}/{uuid.uuid4().hex}"
+    unwanted = set(digests)
+    with store.open_output_stream(staged, compression=None) as raw:
+        with gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=6, mtime=0) as archive:
+            for as_stored, line in _lines(store, target):
+                if hashlib.sha256(line).hexdigest() not in unwanted:
+                    archive.write(as_stored)
+    store.move(staged, target)
+    yield (file_path,)
+
+
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of an address, which may use Hadoop's names for S3."""
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
@@ -97,29 +155,38 @@ def _open_source(url: str) -> tuple[BinaryIO | None, int | None]:
     return store.open_input_stream(path, compression=None), info.size
 
 
-def _copy(url: str, store: fs.FileSystem, staged_path: str, target_path: str) -> int | None:
-    """The source's size, or None if it is missing. Only a complete copy gets the target's name."""
+def _fetch(url: str, store: fs.FileSystem, path: str, unless_size: int | None) -> int | None:
+    """Copy the source to `path` and return its size; None if it is missing or has that size."""
     source, announced = _open_source(url)
     if source is None:
         return None
     size = 0
-    with source, store.open_output_stream(staged_path, compression=None) as staged:
-        while chunk := source.read(CHUNK_BYTES):
-            size += staged.write(chunk)
+    with source:
+        if unless_size and announced in (None, unless_size):
+            return None
+        with store.open_output_stream(path, compression=None) as staged:
+            while chunk := source.read(CHUNK_BYTES):
+                size += staged.write(chunk)
     if announced not in (None, size):
         raise OSError(f"{url} broke off after {size} of {announced} bytes")
-    if size:
-        store.create_dir(posixpath.dirname(target_path))
-        store.move(staged_path, target_path)
     return size
 
 
-def _count_lines(compressed: BinaryIO) -> int | None:
+def _lines(store: fs.FileSystem, path: str) -> Iterator[tuple[bytes, bytes]]:
+    """Each line as it is stored, and as Spark reads it: without line break or byte order mark."""
+    with store.open_input_file(path) as raw, gzip.open(raw) as text:
+        for number, as_stored in enumerate(text):
+            line = as_stored.removesuffix(b"\n")
+            yield as_stored, line if number else line.removeprefix(codecs.BOM_UTF8)
+
+
+def _count_lines(store: fs.FileSystem, path: str) -> int | None:
+    """None unless the file is a whole archive."""
     breaks, last_byte = 0, b"\n"
     try:
-        with gzip.open(compressed) as text:
+        with store.open_input_file(path) as raw, gzip.open(raw) as text:
             while chunk := text.read(CHUNK_BYTES):
                 breaks, last_byte = breaks + chunk.count(b"\n"), chunk[-1:]
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+            return breaks + (last_byte != b"\n") if raw.size() else None
+    except DAMAGED_ARCHIVE:
         return None
-    return breaks + (last_byte != b"\n")

@@ -5,6 +5,9 @@ of loading, and need not be the day on which the event was created.
 """
 
 import datetime as dt
+import logging
+import posixpath
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,15 +17,26 @@ from forgepulse import schemas
 from forgepulse.operators.flatten import parse_events
 from forgepulse.storage import Location
 
+log = logging.getLogger(__name__)
+
 # The columns that put lines in the order in which the source wrote them.
 ARRIVAL_ORDER = ("source_date", "source_hour", "line_id")
 
 # A smaller archive is parsed in seconds, which no shuffle would improve on.
 LARGE_FILE_BYTES = 16 * 1024 * 1024
+# Lines are shuffled only if the largest file is this many times a core's fair share.
+SPREAD_GAIN = 2
+
+HOURLY_GLOB = "????-??-??-{[0-9],1[0-9],2[0-3]}.json.gz"
+HOURLY_FILE = r"^....-..-..-(1?\d|2[0-3])\.json\.gz$"
+# Neither is read: one is still being written, and the other would load its events twice.
+TEMPORARY_FILE = r"^[_.]|\.tmp$"
+SECOND_COPY = r"(?<=\.gz)\.\d+$"
+
+# What to do with any other file in a day's folder: `fail`, which is the default, `read` or `skip`.
+OTHER_FILES_SETTING = "spark.forgepulse.otherLakeFiles"
 
 READ_OPTIONS = {
-    # Temporary files, second copies and padded hours would load an hour's events twice.
-    "pathGlobFilter": "????-??-??-{[0-9],1[0-9],2[0-3]}.json.gz",
     "lineSep": "\n",
     # Whatever the cluster's defaults, a damaged file must stop a load rather than shorten it.
     "ignoreCorruptFiles": "false",
@@ -30,6 +44,10 @@ READ_OPTIONS = {
 }
 
 
+class UnexpectedFiles(Exception):
+    """A day's folder holds data that is not an hourly file, and nobody has said what to do."""
+
+
 def hourly_file_name(day: Column | str, hour: Column | str) -> Column:
     """`YYYY-MM-DD-H.json.gz`, with the hour unpadded."""
     return F.concat(F.concat_ws("-", day, hour), F.lit(".json.gz"))
@@ -61,44 +79,105 @@ def days_in_lake(spark: SparkSession, lake: str, days: Iterable[dt.date]) -> lis
     return [day for day in days if day.isoformat() in folders]
 
 
-def read_lines(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
-    """Each `line` of the hourly files in some day folders, with its file's name, day and hour.
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each `line` of some files or day folders, with its file's name, day and hour.
+
+    A file that is named is always read. Of a folder, the hourly files are; see `files_to_read`.
 
     Gzip cannot be split, so one task reads a file, and `line_id` rises along it. Parsing costs
     far more than decompressing, though. Where one large file would keep most cores waiting,
     the lines are therefore dealt out over the cluster first.
     """
-    folders = [folders] if isinstance(folders, str) else list(folders)
-    lines = _with_origin(spark.read.options(**READ_OPTIONS).text(folders))
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    files = files_to_read(spark, paths)
+    text = spark.read.options(**READ_OPTIONS, pathGlobFilter=HOURLY_GLOB).text(paths)
+    lines = _with_origin(text)
+    if others := [path for path in files if not re.search(HOURLY_FILE, posixpath.basename(path))]:
+        literal = [re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for path in others]
+        lines = lines.union(_with_origin(spark.read.options(**READ_OPTIONS).text(literal)))
     lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-    sizes = [size for folder in folders for size in Location(spark, folder).file_sizes("*.gz")]
-    cores = spark.sparkContext.defaultParallelism
-    if max(sizes, default=0) > max(LARGE_FILE_BYTES, 2 * sum(sizes) / cores):
+    cores, sizes = spark.sparkContext.defaultParallelism, files.values()
+    if max(sizes, default=0) > max(LARGE_FILE_BYTES, SPREAD_GAIN * sum(sizes) / cores):
         return lines.repartition(cores, "line_id")
     return lines
 
 
+def files_to_read(spark: SparkSession, paths: Iterable[str]) -> dict[str, int]:
+    """The size of each file that a read of `paths` takes. None is left out in silence.
+
+    In a folder, temporary files and second copies of a file that is there are logged and skipped.
+    Any other that is not an hourly file, such as a padded hour, may or may not repeat one, and
+    raises UnexpectedFiles unless OTHER_FILES_SETTING decides.
+    """
+    chosen, listed = {}, {}
+    for pattern in paths:
+        for path, size in Location(spark, pattern).glob().items():
+            if size is None:
+                listed |= Location(spark, path).glob("*")
+            elif posixpath.basename(path).startswith(("_", ".")):
+                raise UnexpectedFiles(f"Spark cannot read {path}, as its name marks it as hidden")
+            else:
+                chosen[path] = size
+
+    policy, skipped, unexpected = _other_files_policy(spark), [], []
+    for path, size in listed.items():
+        name, original = posixpath.basename(path), re.sub(SECOND_COPY, "", path)
+        is_wanted = re.search(HOURLY_FILE, name) or (policy == "read" and original == path)
+        if re.search(TEMPORARY_FILE, name) or (original != path and listed.get(original)):
+            skipped.append(path)
+        elif is_wanted and size is not None:
+            chosen[path] = size
+        else:
+            (skipped if policy == "skip" else unexpected).append(path)
+    if unexpected:
+        raise UnexpectedFiles(_unexpected(", ".join(unexpected)))
+    if skipped:
+        log.warning("not reading %s", ", ".join(skipped))
+    return chosen
+
+
 def stream_lines(spark: SparkSession, lake: str, files_per_batch: int) -> DataFrame:
-    """The lake's lines as a stream, which takes up new files in any day's folder."""
+    """The lake's lines as a stream, which takes up new files in any day's folder.
+
+    Files are chosen as `files_to_read` does. One that is unexpected fails the start, or, if it
+    arrives later, the batch.
+    """
+    files_to_read(spark, [all_day_folders(lake)])
     reader = spark.readStream.options(
         **READ_OPTIONS,
         maxFilesPerTrigger=files_per_batch,
         # By default a file is ignored if its time stamp is a week older than the newest one.
         maxFileAge="36500d",
     )
-    return _with_origin(reader.text(all_day_folders(lake)))
+    name = F.col("_metadata.file_name")
+    refusal = F.raise_error(F.format_string(_unexpected("%s"), name))
+    otherwise = {"fail": refusal, "read": True, "skip": False}[_other_files_policy(spark)]
+    wanted = F.when(name.rlike(f"{TEMPORARY_FILE}|{SECOND_COPY}"), False)
+    wanted = wanted.when(name.rlike(HOURLY_FILE), True).otherwise(otherwise)
+    return _with_origin(reader.text(all_day_folders(lake)).where(wanted))
 
 
 def scan_events(
-    spark: SparkSession, folders: str | Sequence[str], schema: str = schemas.EVENT
+    spark: SparkSession, paths: str | Sequence[str], schema: str = schemas.EVENT
 ) -> DataFrame:
     """One nested event per non-blank line. Bad records become nulls; a truncated file fails."""
-    return parse_events(read_lines(spark, folders), schema).drop("line_id", "line", "readable")
+    return parse_events(read_lines(spark, paths), schema).drop("line_id", "line", "readable")
+
+
+def scan_day(spark: SparkSession, lake: str, *days: dt.date) -> DataFrame:
+    """The events in some days' folders, whenever they were created. A missing folder fails."""
+    return scan_events(spark, [day_folder(lake, day) for day in days])
+
+
+def _other_files_policy(spark: SparkSession) -> str:
+    policy = spark.conf.get(OTHER_FILES_SETTING, "fail")
+    if policy not in ("fail", "read", "skip"):
+        raise ValueError(f"{OTHER_FILES_SETTING} must be fail, read or skip, not {policy!r}")
+    return policy
 
 
-def scan_day(spark: SparkSession, lake: str, day: dt.date) -> DataFrame:
-    """The events in one day's folder, whenever they were created. A missing folder fails."""
-    return scan_events(spark, day_folder(lake, day))
+def _unexpected(files: str) -> str:
+    return f"not an hourly file: {files}; rename it, or set {OTHER_FILES_SETTING} to read or skip"
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.operators.rows import small_table
-from forgepulse.sources.file_tasks import for_each_file, land_file, list_folder, verify_file
+from forgepulse.sources.file_tasks import (
+    Refetch,
+    for_each_file,
+    land_file,
+    list_folder,
+    verify_file,
+)
 from forgepulse.sources.lake import lake_day, lake_path
 from forgepulse.storage import Location, WorkFolder, materialize
 
@@ -21,19 +27,20 @@ LANDED = "file_path string, status string, bytes bigint"
 VERIFIED = "file_name string, status string, lines bigint"
 
 
-def land_files(manifest: DataFrame, lake: str) -> DataFrame:
+def land_files(manifest: DataFrame, lake: str, refetch: Refetch = Refetch.NEVER) -> DataFrame:
     """Store the manifest's files unchanged in the lake; report each `landed`, `empty` or `missing`.
 
-    Files that are there already are left alone, and a copy gets its name only once complete,
-    so tasks and whole runs can be repeated. Whatever a lost executor left half copied goes
-    with the run's staging folder.
+    Files that are there already are left alone, unless `refetch` says otherwise. Archives are then
+    verified too, and a `corrupt` download never enters the lake. A copy gets its name only once
+    complete, so tasks and whole runs can be repeated. Whatever a lost executor left half copied
+    goes with the run's staging folder.
     """
     root = Location(manifest.sparkSession, lake)
     staging = WorkFolder(root, "_landing")
     transfers = manifest.select("url", lake_path("source_date", "file_name").alias("file_path"))
     try:
-        landed = for_each_file(transfers, partial(land_file, root.uri, staging.uri), LANDED)
-        report = materialize(landed)
+        land = partial(land_file, root.uri, staging.uri, refetch=refetch)
+        report = materialize(for_each_file(transfers, land, LANDED))
     finally:
         staging.remove()
     return report.select(

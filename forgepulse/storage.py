@@ -41,9 +41,22 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def file_sizes(self, pattern: str) -> list[int]:
-        """The sizes of the files in this folder whose names match a glob pattern."""
-        return [entry.getLen() for entry in self._fs.globStatus((self / pattern)._path) or []]
+    def glob(self, pattern: str = "") -> dict[str, int | None]:
+        """The size of each path that matches a pattern in this folder; None for a folder.
+
+        Without a pattern, this path itself is one.
+        """
+        entries = self._fs.globStatus((self / pattern)._path) or []
+        return {one.getPath().toString(): one.getLen() if one.isFile() else None for one in entries}
+
+    def files(self) -> Iterator[str]:
+        """The files in this folder at any depth, by their paths relative to it."""
+        for entry in self._fs.listStatus(self._path):
+            name = entry.getPath().getName()
+            if entry.isFile():
+                yield name
+            else:
+                yield from (f"{name}/{path}" for path in (self / name).files())
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

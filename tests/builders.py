@@ -21,6 +21,10 @@ class Stop(Exception):
     """Stands for a job being killed."""
 
 
+def stop(*_):
+    raise Stop
+
+
 def at(text: str) -> dt.datetime:
     """A UTC instant in 2015, from text such as `01-02 13:30`."""
     return dt.datetime.fromisoformat(f"2015-{text}").replace(tzinfo=dt.UTC)

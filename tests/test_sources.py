@@ -9,8 +9,9 @@ import urllib.request
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
+from forgepulse.session import session_settings
 from forgepulse.sources.file_tasks import land_file
-from forgepulse.sources.lake import scan_day
+from forgepulse.sources.lake import OTHER_FILES_SETTING, UnexpectedFiles, scan_day, scan_events
 from forgepulse.sources.landing import land_files, list_lake, verify_lake_files
 from forgepulse.sources.manifest import hourly_manifest, missing_hours
 from tests.builders import (
@@ -18,6 +19,7 @@ from tests.builders import (
     JAN_3,
     cut_in_half,
     files_in,
+    ids,
     line,
     tuples,
     write_archive,
@@ -132,13 +134,38 @@ def test_verification_reads_every_file_to_its_end(spark, tmp_path):
     ]
 
 
-def test_a_day_is_chosen_by_folder_and_only_hourly_files_count(spark, tmp_path):
+def test_a_day_is_chosen_by_folder_and_skipped_files_are_reported(spark, tmp_path, caplog):
     hour = write_hour(tmp_path, JAN_2, 13, line("late", "2014-12-25T00:00:00Z"))
     write_hour(tmp_path, JAN_3, 0, line("next day"))
-    for stray in (f"{hour.name}.1", f"_{hour.name}.tmp", "2015-01-02-07.json.gz"):
+    strays = (f"{hour.name}.1", f"_{hour.name}.tmp")
+    for stray in strays:
         write_archive(hour.with_name(stray), [line("stray")])
     events = scan_day(spark, str(tmp_path), JAN_2)
     assert tuples(events, "id", "source_date", "source_hour") == [("late", JAN_2, 13)]
+    assert all(stray in caplog.text for stray in strays)
+
+
+@pytest.mark.parametrize("name", ["2015-01-02-05.json.gz", "events [1].json.gz"])
+def test_any_other_file_fails_the_scan_unless_the_caller_decides(spark, tmp_path, name):
+    write_archive(write_hour(tmp_path, JAN_2, 0, line("hourly")).with_name(name), [line("other")])
+    with pytest.raises(UnexpectedFiles):
+        scan_day(spark, str(tmp_path), JAN_2)
+    for choice, expected in {"read": ["hourly", "other"], "skip": ["hourly"]}.items():
+        with session_settings(spark, {OTHER_FILES_SETTING: choice}):
+            assert ids(scan_day(spark, str(tmp_path), JAN_2)) == dict.fromkeys(expected, 1)
+
+
+def test_a_second_copy_without_a_first_fails_the_scan(spark, tmp_path):
+    write_archive(tmp_path / "data/2015-01-02/2015-01-02-5.json.gz.1", [line("only copy")])
+    with pytest.raises(UnexpectedFiles):
+        scan_day(spark, str(tmp_path), JAN_2)
+
+
+def test_files_that_are_named_are_read_whatever_they_are_called(spark, tmp_path):
+    paths = write_archive(
+        tmp_path / "events.json.gz", [line("a")]
+    ), write_hour(tmp_path, JAN_2, 0, line("b"))
+    assert ids(scan_events(spark, list(map(str, paths)))) == {"a": 1, "b": 1}
 
 
 def test_a_missing_day_fails_the_scan(spark, tmp_path):
