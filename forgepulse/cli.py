@@ -9,6 +9,7 @@ import datetime as dt
 import inspect
 import logging
 import tomllib
+import uuid
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from urllib.parse import urlparse
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from forgepulse.graph import communities, components, forks, influence, related, similar
 from forgepulse.learning import bots, churn, forecast, recommendations, segments
 from forgepulse.operators.calendar import days_between
-from forgepulse.plans import loads, models
-from forgepulse.plans.daily import SUMMARY, daily_ingest, run_report
+from forgepulse.plans import daily as runs
+from forgepulse.plans import loads, models, purge
 from forgepulse.quality import audits, checks, profiles
 from forgepulse.reports import development, rankings, repos, slices, summary, tickets, trends, users
 from forgepulse.session import build_session
@@ -28,7 +29,7 @@ from forgepulse.sketches import active_counts, distributions
 from forgepulse.sources import lake, landing, manifest
 from forgepulse.storage import materialize
 from forgepulse.streaming import ingest, matching, sessions, totals
-from forgepulse.warehouse import compaction, daily_summary, dimensions, merging, renames
+from forgepulse.warehouse import compaction, daily_summary, dimensions, merging, renames, widening
 from forgepulse.warehouse.activity import activity_table, export_activity, read_event_dates
 from forgepulse.warehouse.catalog import create_database, save_table
 from forgepulse.warehouse.table import Table
@@ -134,7 +135,8 @@ OPTIONS = {
     "--as-of": {"type": dt.datetime.fromisoformat, "required": True, "help": "UTC unless it says"},
     "--connector": {"required": True, "help": "name of an installed Spark data source"},
     "--option": {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE")},
-    "--target": {"required": True, "help": "folder of the table that the stream writes"},
+    "--location": {"help": "folder to export to, for a file format"},
+    "--findings": {"help": "folder for whole results, if not _findings in the lake or database"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "keep running with this interval, such as '5 minutes'"},
     "report": {"choices": TABLE_REPORTS, **NAME},
@@ -168,34 +170,55 @@ def command(*options: str) -> Callable:
 @command("--date", "--source", "--lake", *WAREHOUSE, "--models")
 def daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Land and load one day, then rebuild and test the models."""
-    table, chosen = _table(spark, args), _models(args, SUMMARY)
-    run = daily_ingest(args.date, args.source, args.lake, table, args.database, chosen)
+    table, chosen = _table(spark, args), _models(args, runs.SUMMARY)
+    run = runs.daily_ingest(args.date, args.source, args.lake, table, args.database, chosen)
     if args.models is None:
-        _show(run_report(spark, [run], args.database))
+        _show(runs.run_report(spark, [run], args.database))
     return bool(run.gaps)
 
 
-@command("--source", "--lake", *RANGE, "--first-hour", "--last-hour")
+@command("--date", "--source", "--lake", *WAREHOUSE, "--models")
+def refetch_day(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Fetch one day again, replace its files and rows, then rebuild and test the models."""
+    table, chosen = _table(spark, args), _models(args, runs.SUMMARY)
+    run = runs.refetch_day(args.date, args.source, args.lake, table, args.database, chosen)
+    return bool(run.gaps)
+
+
+@command(*RANGE, "--source", "--lake", *WAREHOUSE, "--models", "--days-per-job")
+def backfill_from_source(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Land and load the days of a range that the table lacks, then rebuild and test the models."""
+    places = (args.source, args.lake, _table(spark, args), args.database)
+    outcomes = runs.backfill_from_source(
+        args.first_day, args.last_day, *places, _models(args, runs.REPORT), args.days_per_job
+    )
+    for run in outcomes:
+        print(f"{run.source_date} {run.status}, freshness {run.freshness}")
+    return any(run.gaps for run in outcomes)
+
+
+@command("--source", "--lake", *RANGE, "--first-hour", "--last-hour", "--findings")
 def land(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Copy hourly files into the lake, and list those that the source lacks."""
     expected = manifest.hourly_manifest(
         spark, args.first_day, args.last_day, args.source, args.first_hour, args.last_hour
     )
-    return _show_faults(landing.land_files(expected, args.lake).where("status <> 'landed'"))
+    report = landing.land_files(expected, args.lake)
+    return _findings(report.where("status <> 'landed'"), "not_landed", args)
 
 
-@command("--lake", *RANGE)
+@command("--lake", *RANGE, "--findings")
 def check_lake(spark: SparkSession, args: argparse.Namespace) -> bool:
     """List the absent, empty, stray and corrupt files of a range of days."""
     days = days_between(args.first_day, args.last_day)
     expected = manifest.hourly_manifest(spark, args.first_day, args.last_day, args.lake)
     listing = materialize(landing.list_lake(spark, args.lake, days))
-    faults = [
-        _show_faults(manifest.missing_hours(expected, listing)),
-        _show_faults(manifest.stray_files(listing)),
-        _show_faults(landing.verify_lake_files(spark, args.lake, days).where("status <> 'ok'")),
-    ]
-    return any(faults)
+    faults = {
+        "missing_hours": manifest.missing_hours(expected, listing),
+        "stray_files": manifest.stray_files(listing),
+        "corrupt_files": landing.verify_lake_files(spark, args.lake, days).where("status <> 'ok'"),
+    }
+    return any([_findings(rows, name, args) for name, rows in faults.items()])
 
 
 @command("--year", "--month", "--day", "--lake", *WAREHOUSE)
@@ -210,11 +233,11 @@ def reload_day(spark: SparkSession, args: argparse.Namespace) -> None:
     loads.reload_day(args.lake, _table(spark, args), args.date)
 
 
-@command("--date", "--lake", "--connector", "--option")
+@command("--date", "--lake", "--connector", "--location", "--option")
 def export_day(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append one lake day to an outside warehouse, through its Spark connector."""
     activity = loads.lake_activity(spark, args.lake, [args.date])
-    export_activity(activity, args.connector, **dict(args.option))
+    export_activity(activity, args.connector, args.location, dict(args.option))
 
 
 @command("--date", "--lake", *WAREHOUSE)
@@ -250,13 +273,27 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     loads.merge_days(args.lake, table, args.first_day, args.last_day, f"{table.name}_rejected")
 
 
-@command("--lake", "--target", "--checkpoint", "--every")
+@command("--lake", "--checkpoint", "--every", *WAREHOUSE)
 def load_new_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the lake files that have arrived since the last run."""
-    query = ingest.load_new_files(spark, args.lake, args.target, args.checkpoint, args.every)
+    query = ingest.load_new_files(args.lake, _table(spark, args), args.checkpoint, args.every)
     query.awaitTermination()
 
 
+@command("--lake", *WAREHOUSE)
+def purge_private(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete the events that are not public from the lake and the activity table."""
+    removed = purge.purge_private_events(args.lake, _table(spark, args))
+    _show(removed.groupBy("store").agg(F.sum("removed").alias("removed")))
+
+
+@command(*RANGE, "--lake", *WAREHOUSE)
+def widen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add account, owner and organisation to the activity table, from a range of lake days."""
+    events = lake.scan_events(spark, _day_folders(spark, args))
+    widening.widen_activity_table(_table(spark, args), events)
+
+
 @command(*WAREHOUSE)
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the activity table's small files."""
@@ -286,22 +323,23 @@ def build_models(spark: SparkSession, args: argparse.Namespace) -> None:
     models.build_models(spark, _models(args, "monthly_report"), args.database, activity=table.name)
 
 
-@command(*WAREHOUSE)
+@command(*WAREHOUSE, "--findings")
 def check_table(spark: SparkSession, args: argparse.Namespace) -> bool:
     """List the activity table's failing not-null and unique tests."""
-    return _show_faults(checks.check_activity(_activity(spark, args)).where("failures > 0"))
+    tests = checks.check_activity(_activity(spark, args))
+    return _findings(tests.where("failures > 0"), "failed_tests", args)
 
 
-@command("--as-of", *WAREHOUSE)
+@command("--as-of", *WAREHOUSE, "--findings")
 def freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Tell whether the activity table, and each event type in it, is up to date."""
     as_of = args.as_of.replace(tzinfo=args.as_of.tzinfo or dt.UTC)
     ages = checks.source_freshness(_activity(spark, args), "created_at", as_of, per="type")
-    _show(ages := materialize(ages))
+    _findings(ages := materialize(ages), "freshness", args)
     return not ages.where("scope = 'table' AND status = 'error'").isEmpty()
 
 
-@command(*RANGE, "--lake", *WAREHOUSE)
+@command(*RANGE, "--lake", *WAREHOUSE, "--findings")
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> bool:
     """List the days of a range on which the lake and the activity table differ."""
     days = lake.days_in_lake(spark, args.lake, days_between(args.first_day, args.last_day))
@@ -309,13 +347,14 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> bool:
     compared = audits.reconcile(
         loads.lake_activity(spark, args.lake, days), _activity(spark, args).where(in_range)
     )
-    return _show_faults(compared.where("missing_rows + surplus_rows > 0"))
+    return _findings(compared.where("missing_rows + surplus_rows > 0"), "differing_days", args)
 
 
-@command(*RANGE, "--lake")
+@command(*RANGE, "--lake", "--findings")
 def field_drift(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the top-level fields and JSON kinds in the raw lines of a range of days."""
-    _show(profiles.raw_field_drift(lake.read_lines(spark, _day_folders(spark, args))))
+    lines = lake.read_lines(spark, _day_folders(spark, args))
+    _findings(profiles.raw_field_drift(lines), "field_drift", args)
 
 
 @command("report", "--set", "--save-as", "--created-between", *WAREHOUSE)
@@ -365,7 +404,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return BAD_DATA if args.run(spark or build_session(), args) else 0
-    except models.ModelTestError as failure:
+    except (models.ModelTestError, lake.UnexpectedFiles, purge.UnpurgedFiles) as failure:
         log.error("%s", failure)
         return BAD_DATA
     except (ValueError, FileExistsError, FileNotFoundError) as mistake:
@@ -379,7 +418,7 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> Table:
 
 
 def _activity(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return spark.table(_table(spark, args).name)
+    return _table(spark, args).read()
 
 
 def _result_table(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -411,8 +450,17 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
 
 
-def _show_faults(faults: DataFrame) -> bool:
-    faults = materialize(faults)
-    if found := not faults.isEmpty():
-        _show(faults)
-    return found
+def _findings(rows: DataFrame, name: str, args: argparse.Namespace) -> bool:
+    """If there are any rows, save them all as JSON lines in a new folder, and print a preview."""
+    rows = materialize(rows)
+    if count := rows.count():
+        folder = f"{_findings_folder(rows.sparkSession, args)}/{name}-{uuid.uuid4().hex[:12]}"
+        rows.hint("rebalance").write.json(folder)
+        _show(rows)
+        print(f"all {count} rows are in {folder}")
+    return count > 0
+
+
+def _findings_folder(spark: SparkSession, args: argparse.Namespace) -> str:
+    home = args.lake if "lake" in args else spark.catalog.getDatabase(args.database).locationUri
+    return args.findings or f"{home}/_findings"

@@ -44,13 +44,13 @@ class HotKeys:
     Where no key is hot, salting changes nothing.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], task_rows: int | None = None):
         spark = rows.sparkSession
         self._hash = F.xxhash64(*keys)
         useful_splits = 4 * shuffle_width(spark)
         hot = (
             rows.groupBy(self._hash.alias("hash"))
-            .agg(F.ceil(F.count("*") / rows_per_key(spark)).alias("splits"))
+            .agg(F.ceil(F.count("*") / (task_rows or rows_per_key(spark))).alias("splits"))
             .where(F.col("splits") > 1)
             .orderBy(F.desc("splits"), "hash")
             .limit(MAX_HOT_KEYS)

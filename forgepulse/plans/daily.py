@@ -1,6 +1,11 @@
-"""The daily run, from the source's hourly files to tested summary tables."""
+"""Runs that go all the way from the source's hourly files to tested report tables.
+
+A day with an absent, empty or corrupt hour is blocked, since a part of a day would pass for a
+quiet one in every report. The models see the activity table as `{activity}`.
+"""
 
 import datetime as dt
+import itertools
 import logging
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -8,29 +13,35 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.times import at_hour, midnight
 from forgepulse.operators import measures
 from forgepulse.operators.rows import small_table
-from forgepulse.plans.loads import backfill
+from forgepulse.plans import loads
 from forgepulse.plans.models import Model, build_models, bundled_models
+from forgepulse.quality.checks import ERROR_AFTER, freshness_status
+from forgepulse.sources.file_tasks import Refetch
 from forgepulse.sources.landing import land_files
-from forgepulse.sources.manifest import hourly_manifest
+from forgepulse.sources.manifest import manifest_of_days
+from forgepulse.warehouse.activity import read_event_dates
 from forgepulse.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
 SUMMARY = "lake_day_summary"
+REPORT = "event_day_report"
 
 
 class DailyRun(NamedTuple):
-    """How many `files` the source had for a day, and which were absent or empty."""
+    """What became of a day: how many `files` the source had, and which of them were unusable.
 
-    source_date: dt.date
-    files: int
-    gaps: list[str]
+    `freshness` judges the table as of the midnight that ends the day, where models were run.
+    """
 
-    @property
-    def status(self) -> str:
-        return "blocked" if self.gaps else "loaded"
+    source_date: dt.date
+    status: str
+    files: int = 0
+    gaps: Sequence[str] = ()
+    freshness: str | None = None
 
 
 def daily_ingest(
@@ -41,26 +52,85 @@ def daily_ingest(
     database: str,
     models: Sequence[Model] | None = None,
 ) -> DailyRun:
-    """Land a day's 24 files, append them to the table, then rebuild and test the models.
+    """Land and verify a day's 24 files, append them to the table, then run the models.
 
-    A day with an absent or empty hour is blocked, since a part of a day would pass for a quiet
-    one in every report. Running a day again fetches only what is still missing and never loads
-    it twice. The models see the table as `{activity}` and default to the lake day summary.
+    The day ends up `loaded` or `blocked`. Running it again fetches only what is missing, corrupt
+    or of another size than the source's, and never loads it twice. The models default to the lake
+    day summary.
     """
-    manifest = hourly_manifest(table.spark, run_date, run_date, source_url)
-    files = land_files(manifest, lake).collect()
-    run = DailyRun(
-        run_date,
-        files=sum(file.status != "missing" for file in files),
-        gaps=sorted(file.file_name for file in files if file.status != "landed"),
-    )
+    actions = loads.plan_backfill(table, run_date, run_date)
+    refetch = Refetch.IF_CORRUPT if actions[run_date] == "skip" else Refetch.IF_DIFFERENT
+    (run,) = _land_days(table.spark, [run_date], source_url, lake, refetch, "loaded")
+    if run.gaps:
+        return run
+    loads.carry_out(lake, table, actions)
+    return _run_models([run], table, database, _or_bundled(models, SUMMARY))[0]
+
+
+def refetch_day(
+    day: dt.date,
+    source_url: str,
+    lake: str,
+    table: Table,
+    database: str,
+    models: Sequence[Model] | None = None,
+) -> DailyRun:
+    """Fetch a day's files again, replace its rows with theirs, and run the models.
+
+    The day ends up `reloaded`, or `blocked` with the table unchanged. A download replaces the
+    lake's copy only once it has been verified, so a damaged one loses nothing.
+    """
+    (run,) = _land_days(table.spark, [day], source_url, lake, Refetch.ALWAYS, "reloaded")
     if run.gaps:
-        log.warning("%s is blocked by %s", run_date, ", ".join(run.gaps))
         return run
-    backfill(lake, table, run_date, run_date)
-    models = bundled_models(SUMMARY) if models is None else models
-    build_models(table.spark, models, database, activity=table.name)
-    return run
+    loads.reload_day(lake, table, day)
+    return _run_models([run], table, database, _or_bundled(models, SUMMARY))[0]
+
+
+def backfill_from_source(
+    first_day: dt.date,
+    last_day: dt.date,
+    source_url: str,
+    lake: str,
+    table: Table,
+    database: str,
+    models: Sequence[Model] | None = None,
+    days_per_job: int = loads.DAYS_PER_JOB,
+) -> list[DailyRun]:
+    """Land, verify and load the days of a range that the table lacks, then run the models once.
+
+    Each day ends up `skipped`, `blocked` or `loaded`. Neither a blocked day nor a stale table
+    stops the job, and a second run adds nothing. The models default to the event day report.
+    """
+    actions = loads.plan_backfill(table, first_day, last_day)
+    runs = {day: DailyRun(day, "skipped") for day in actions}
+    for days in itertools.batched((day for day in actions if actions[day] != "skip"), days_per_job):
+        landed = _land_days(table.spark, days, source_url, lake, Refetch.IF_DIFFERENT, "loaded")
+        runs.update(zip(days, landed))
+        loads.carry_out(lake, table, {day: actions[day] for day in days if not runs[day].gaps})
+    return _run_models(list(runs.values()), table, database, _or_bundled(models, REPORT))
+
+
+def freshness_by_day(table: Table, first_day: dt.date, last_day: dt.date) -> dict[dt.date, str]:
+    """How fresh the table was at the midnight ending each day; those left out were in `error`.
+
+    Only events within the error limit of such a midnight matter, so only their dates are read.
+    """
+    reach = ERROR_AFTER.days + 1
+    created, one_day = F.col("created_at"), dt.timedelta(days=1)
+    recent = read_event_dates(table, first_day - reach * one_day, last_day + one_day)
+    # An event at midnight itself already counts for the day that ends then.
+    ends = F.date_from_unix_date(F.floor((F.unix_micros(created) - 1) / 86_400e6).cast("int"))
+    latest = (
+        recent.where(created <= midnight(last_day + one_day))
+        .groupBy(ends.alias("ends"))
+        .agg(F.max(created).alias("latest"))
+        .withColumn("day", F.explode(F.sequence("ends", F.date_add("ends", reach))))
+        .groupBy("day")
+        .agg(F.max("latest").alias("latest"))
+    )
+    age = (F.unix_micros(at_hour("day", F.lit(24))) - F.unix_micros("latest")) / 1e6
+    return dict(latest.select("day", freshness_status(age)).collect())
 
 
 def run_report(spark: SparkSession, runs: Sequence[DailyRun], database: str) -> DataFrame:
@@ -71,3 +141,57 @@ def run_report(spark: SparkSession, runs: Sequence[DailyRun], database: str) ->
         return outcomes.withColumns({name: F.lit(0).cast("bigint") for name in measures.NAMES})
     summary = spark.table(f"{database}.{SUMMARY}").select("source_date", *measures.NAMES)
     return outcomes.join(summary, "source_date", "left").fillna(0)
+
+
+def backfill_report(runs: Sequence[DailyRun], table: Table, database: str) -> DataFrame:
+    """Each day's outcome and freshness, its lake day's rows, and its totals from the report."""
+    spark, days = table.spark, [run.source_date for run in runs]
+    rows = [(run.source_date, run.status, run.freshness) for run in runs]
+    in_range = table.read().where(F.col("source_date").between(min(days), max(days)))
+    return (
+        small_table(spark, rows, "day date, status string, freshness string")
+        .join(in_range.groupBy("source_date").count().toDF("day", "stored_rows"), "day", "left")
+        .join(spark.table(f"{database}.{REPORT}"), "day", "left")
+        .select("day", "status", "stored_rows", "events", "commits", "users", "freshness")
+        .fillna(0)
+    )
+
+
+def _land_days(
+    spark: SparkSession,
+    days: Sequence[dt.date],
+    source_url: str,
+    lake: str,
+    refetch: Refetch,
+    if_whole: str,
+) -> list[DailyRun]:
+    manifest = manifest_of_days(small_table(spark, zip(days), "day date"), source_url)
+    status = F.col("status")
+    per_day = land_files(manifest, lake, refetch).groupBy("source_date").agg(
+        F.count_if(status != "missing"),
+        F.sort_array(F.collect_list(F.when(status != "landed", F.col("file_name")))),
+    )
+    runs = [
+        DailyRun(day, "blocked" if gaps else if_whole, files, gaps)
+        for day, files, gaps in sorted(per_day.collect())
+    ]
+    for run in runs:
+        if run.gaps:
+            log.warning("%s is blocked by %s", run.source_date, ", ".join(run.gaps))
+    return runs
+
+
+def _run_models(
+    runs: Sequence[DailyRun], table: Table, database: str, models: Sequence[Model]
+) -> list[DailyRun]:
+    """Judge the freshness of the models' source, which never stops them, then build and test."""
+    judged = freshness_by_day(table, runs[0].source_date, runs[-1].source_date)
+    runs = [run._replace(freshness=judged.get(run.source_date, "error")) for run in runs]
+    if (last := runs[-1]).freshness != "pass":
+        log.warning("freshness of %s after %s: %s", table.name, last.source_date, last.freshness)
+    build_models(table.spark, models, database, trust_journal=True, activity=table.name)
+    return runs
+
+
+def _or_bundled(models: Sequence[Model] | None, name: str) -> Sequence[Model]:
+    return bundled_models(name) if models is None else models

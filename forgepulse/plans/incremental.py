@@ -2,55 +2,82 @@
 
 Data files are never altered, only added or replaced under new names, so the names of a day's
 files identify its content, whichever job wrote them. The model is partitioned by lake day and by
-a `day_version` made from those names and its SQL. A partition is current exactly if it exists.
+a `day_version`. Its low half is made from those names, and its high half from the model's SQL and
+the day's latest entry in the load journal. A partition is current exactly if it exists.
 """
 
 import datetime as dt
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.rows import small_table
-from forgepulse.warehouse.catalog import claim_as_derived, save_table
+from forgepulse.plans.journal import LoadJournal
+from forgepulse.warehouse.activity import day_of
+from forgepulse.warehouse.catalog import Check, claim_as_derived, save_table
 from forgepulse.warehouse.table import Table
 
 LAYOUT = ("source_date", "day_version")
+HALF = 2**31
 
 
 def rebuild_by_lake_day(
-    source: Table, name: str, transform: Callable[[DataFrame], DataFrame], definition: str
+    source: Table,
+    name: str,
+    transform: Callable[[DataFrame], DataFrame],
+    definition: str,
+    check: Check,
+    trust_journal: bool = False,
 ) -> DataFrame:
     """Make the table `name` equal to `transform` of all of `source`, and read it back.
 
     `transform` must keep `source_date` and treat each lake day on its own. If `definition`
-    differs from that of the last build, all days are computed again.
+    differs from that of the last build, all days are computed again. `check` sees the whole new
+    version before any of it is stored. With `trust_journal`, the files of a day that has no new
+    journal entry are not even listed, so writes that bypass the library's jobs go unnoticed.
     """
-    if "source_date" not in source.partition_by:
+    if source.partition_by[:1] != ["source_date"]:
         raise ValueError(f"{source.name} is not partitioned by lake day")
     spark = source.spark
     claim_as_derived(spark, name)
-    versions = _day_versions(source, definition)
-    wanted = {f"source_date={day}/day_version={version}": day for day, version in versions}
-    stamps = F.broadcast(small_table(spark, versions, "source_date date, day_version bigint"))
-
-    def compute(days: list[dt.date]) -> DataFrame:
-        rows = transform(source.read().where(F.col("source_date").isin(days)))
-        return rows.join(stamps, "source_date")
-
-    no_rows = compute([])
-    stored = Table.for_rows(no_rows, name, *LAYOUT).partitions()
-    if stored.isdisjoint(wanted):
-        # With nothing to reuse, start from an empty table, as the columns may have changed.
-        save_table(no_rows, name, LAYOUT)
-        stored = set()
-    if stored != wanted.keys():
-        changed = compute([day for partition, day in wanted.items() if partition not in stored])
-        Table.for_rows(changed, name, *LAYOUT).replace_partitions(changed, stored - wanted.keys())
-    return spark.table(name).select(*no_rows.columns).drop("day_version")
-
-
-def _day_versions(source: Table, definition: str) -> list[tuple[dt.date, int]]:
-    day = F.regexp_extract("partition", r"source_date=([^/]+)", 1).cast("date")
-    version = F.bit_xor(F.xxhash64("path", F.lit(definition)))
-    return source.files().groupBy(day).agg(version).collect()
+    columns = transform(source.read()).withColumn("day_version", F.lit(0).cast("bigint"))
+    model = Table.for_rows(columns, name, *LAYOUT)
+    stored = model.partitions()
+    versions = _day_versions(source, definition, stored if trust_journal else set())
+    wanted = {f"source_date={day}/day_version={version}": day for day, version in versions.items()}
+    current = stored & wanted.keys()
+
+    due = [(day, versions[day]) for partition, day in wanted.items() if partition not in current]
+    stamps = F.broadcast(small_table(spark, due, "source_date date, day_version bigint"))
+    rows = transform(source.read().where(F.col("source_date").isin(list(dict(due)))))
+    rows = rows.join(stamps, "source_date")
+    if not current:
+        # With nothing to reuse, the table is made anew, as its columns may have changed.
+        save_table(rows, name, LAYOUT, check)
+    elif stored != wanted.keys():
+        model.replace_partitions(
+            rows, stored - current, check=lambda new: check(new.unionByName(model.read(current)))
+        )
+    else:
+        check(model.read())
+    return spark.table(name).select(*columns.columns).drop("day_version")
+
+
+def _day_versions(source: Table, definition: str, trusted: set[str]) -> dict[dt.date, int]:
+    attempts = LoadJournal(source).attempts()
+
+    def stamp(day: dt.date) -> int:
+        return zlib.crc32(f"{attempts.get(day)} {definition}".encode())
+
+    built = {day_of(partition): int(partition.rpartition("=")[2]) for partition in trusted}
+    folders = {
+        day_of(name): name for name in source.location.names() if name.startswith("source_date=")
+    }
+    versions = {day: built[day] for day in folders if built.get(day, -1) // HALF == stamp(day)}
+    files = source.files([folder for day, folder in folders.items() if day not in versions])
+    days = files.groupBy(F.substring_index("partition", "/", 1))
+    for folder, content in days.agg(F.bit_xor(F.xxhash64("path"))).collect():
+        versions[day_of(folder)] = stamp(day_of(folder)) * HALF + content % HALF
+    return versions

@@ -1,38 +1,87 @@
-"""The record of which loads of a lake day were finished.
+"""The record of which loads of a lake day were finished, and which files they read.
 
 A job that dies while committing leaves some of a day's files in the table, and nothing in those
-rows shows that others are missing. The journal does: it holds an empty marker file from before
-and after each load, in a folder of the table that readers ignore.
+rows shows that others are missing. The journal does: it holds a marker file from before and after
+each load, in a folder of the table that readers ignore. The second names the lake files loaded.
 """
 
 import datetime as dt
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 
 from forgepulse.warehouse.table import Table
 
+FOLDER = "_loads"
+
+# A lake file's day and name.
+LakeFile = tuple[dt.date, str]
+
 
 class LoadJournal:
     def __init__(self, table: Table):
-        self._folder = table.location / "_loads"
+        self._table = table
+        self._folder = table.location / FOLDER
+
+    def attempts(self) -> dict[dt.date, int]:
+        """The number of each day's latest load, which rises whenever a job changes the day."""
+        return {day: attempt for attempt, day, _ in sorted(self._markers())}
 
     def unfinished_days(self) -> set[dt.date]:
         """The days whose latest load began and never ended."""
-        markers = set(self._markers())
-        latest = {day: attempt for attempt, day, _ in sorted(markers)}
-        return {day for day, attempt in latest.items() if (attempt, day, "ended") not in markers}
+        loads = sorted(marker for marker in self._markers() if marker[2] != "changed")
+        latest = {day: state for _, day, state in loads}
+        return {day for day, state in latest.items() if state == "began"}
+
+    def loaded_files(self, days: Collection[dt.date]) -> set[LakeFile]:
+        """The files of those days that any finished load has read."""
+        return {
+            (day, name)
+            for attempt, day, state in self._markers()
+            if state == "ended" and day in days
+            for name in (self._folder / f"{attempt}.{day}.ended").read_text().splitlines()
+        }
 
     @contextmanager
-    def loading(self, days: Sequence[dt.date]) -> Iterator[None]:
+    def loading(self, days: Collection[dt.date], files: Iterable[LakeFile] = ()) -> Iterator[None]:
         """Record a load of `days` as begun, and as ended if the block completes."""
-        attempt = 1 + max((attempt for attempt, _, _ in self._markers()), default=0)
+        attempt = self._next_attempt()
         for day in days:
             (self._folder / f"{attempt}.{day}.began").write_text("")
         yield
+        names = _names_by_day(files)
+        for day in days:
+            # A marker gets its name only once it lists all its files.
+            draft = self._folder / f"_{attempt}.{day}"
+            draft.write_text(names[day])
+            draft.rename(self._folder / f"{attempt}.{day}.ended")
+
+    def receipts(self, files: Iterable[LakeFile]) -> dict[str, str]:
+        """The markers of a load of `files`, for `Table.append_whole` to commit with its rows."""
+        attempt = self._next_attempt()
+        return {
+            f"{FOLDER}/{attempt}.{day}.ended": text for day, text in _names_by_day(files).items()
+        }
+
+    def note_change(self, days: Iterable[dt.date]) -> None:
+        """Record that something other than a load has changed those days."""
+        attempt = self._next_attempt()
         for day in days:
-            (self._folder / f"{attempt}.{day}.ended").write_text("")
+            (self._folder / f"{attempt}.{day}.changed").write_text("")
+
+    def _next_attempt(self) -> int:
+        return 1 + max(self.attempts().values(), default=0)
 
     def _markers(self) -> Iterator[tuple[int, dt.date, str]]:
+        self._table.finish_pending()
         for name in self._folder.names():
-            attempt, day, state = name.split(".")
-            yield int(attempt), dt.date.fromisoformat(day), state
+            if not name.startswith("_"):
+                attempt, day, state = name.split(".")
+                yield int(attempt), dt.date.fromisoformat(day), state
+
+
+def _names_by_day(files: Iterable[LakeFile]) -> dict[dt.date, str]:
+    names = defaultdict(str)
+    for day, name in sorted(files):
+        names[day] += f"{name}\n"
+    return names

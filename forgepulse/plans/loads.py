@@ -6,7 +6,7 @@ A load is a single plan: scan the days' files, flatten, rebalance, write.
 import datetime as dt
 import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,17 @@ from forgepulse import schemas
 from forgepulse.operators.calendar import days_between
 from forgepulse.operators.flatten import flatten_events, flatten_lines
 from forgepulse.operators.rows import small_table
-from forgepulse.plans.journal import LoadJournal
+from forgepulse.plans.journal import LakeFile, LoadJournal
 from forgepulse.quality.quarantine import load_with_quarantine
-from forgepulse.sources.lake import ARRIVAL_ORDER, day_folder, days_in_lake, read_lines, scan_events
-from forgepulse.warehouse.activity import replace_days, stored_days, with_event_date
+from forgepulse.sources.lake import (
+    ARRIVAL_ORDER,
+    day_folder,
+    days_in_lake,
+    files_to_read,
+    read_lines,
+    scan_events,
+)
+from forgepulse.warehouse.activity import day_of, replace_days, stored_days, with_event_date
 from forgepulse.warehouse.merging import merge_activity
 from forgepulse.warehouse.table import Table
 
@@ -38,22 +45,34 @@ def lake_activity(spark: SparkSession, lake: str, days: Sequence[dt.date]) -> Da
 def load_day(lake: str, table: Table, year: int, month: int, day: int) -> None:
     """Append one lake day. A missing folder or a truncated file fails the load.
 
-    The table is not consulted, so loading a day twice doubles its rows. `reload_day` and
-    `backfill` are the jobs that can be repeated.
+    Loading a day twice doubles its rows; `reload_day` and `backfill` are the jobs that can be
+    repeated. Only if the day's last load was cut short are its rows replaced instead, as nothing
+    tells how many of them that load stored.
     """
     lake_day = dt.date(year, month, day)
-    _append(table, lake_activity(table.spark, lake, [lake_day]), [lake_day])
+    if lake_day in LoadJournal(table).unfinished_days():
+        reload_day(lake, table, lake_day)
+    else:
+        _append(table, lake_activity(table.spark, lake, [lake_day]), [lake_day])
 
 
 def reload_day(lake: str, table: Table, day: dt.date) -> None:
     """Replace one lake day's rows. The old ones stay until all of its files have been read."""
-    _replace(table, lake_activity(table.spark, lake, [day]), [day])
+    activity = lake_activity(table.spark, lake, [day])
+    _require_files(table.spark, lake, [day])
+    _replace(table, activity, [day])
 
 
 def load_valid_lines(lake: str, table: Table, day: dt.date, quarantine_table: str) -> DataFrame:
-    """Append one lake day's good lines, and return the others from `quarantine_table`."""
+    """Append one lake day's good lines, and return the others from `quarantine_table`.
+
+    Whatever a stopped load left of that day in the activity table goes first.
+    """
     lines = read_lines(table.spark, day_folder(lake, day))
-    with LoadJournal(table).loading([day]):
+    journal = LoadJournal(table)
+    if day in journal.unfinished_days():
+        _replace(table, lake_activity(table.spark, lake, []), [day])
+    with journal.loading([day], _files_of(lines)):
         quarantine = load_with_quarantine(lines, table, quarantine_table)
     return quarantine.where(F.col("source_date") == day)
 
@@ -63,8 +82,9 @@ def merge_days(
 ) -> None:
     """Upsert a range of lake days by event id; of repeated deliveries the last one wins."""
     folders = [day_folder(lake, day) for day in days_between(first_day, last_day)]
-    lines = read_lines(table.spark, folders)
-    merge_activity(table, flatten_lines(lines, *ARRIVAL_ORDER), ARRIVAL_ORDER, rejects_table)
+    incoming = flatten_lines(read_lines(table.spark, folders), *ARRIVAL_ORDER)
+    rewritten = merge_activity(table, incoming, ARRIVAL_ORDER, rejects_table)
+    LoadJournal(table).note_change(set(map(day_of, rewritten)))
 
 
 def plan_backfill(
@@ -95,20 +115,41 @@ def backfill(
 
     A dry run only returns the actions. Days are loaded and recorded `days_per_job` at a time,
     and a stopped backfill that is started again goes on from the first unfinished day. As each
-    file is one task, choose enough days per job to give every core a file.
+    file is one task, choose enough days per job to give every core a file. If the lake no longer
+    has a stored day that is to be reloaded, even a dry run fails, and nothing is written.
     """
-    spark = table.spark
     actions = plan_backfill(table, first_day, last_day, reprocess)
+    _require_files(table.spark, lake, [day for day in actions if actions[day] == "reload"])
     due = sorted((day for day in actions if actions[day] != "skip"), reverse=newest_first)
     for job in itertools.batched([] if dry_run else due, days_per_job):
-        for action, write in (("reload", _replace), ("load", _append)):
-            if days := [day for day in job if actions[day] == action]:
-                write(table, lake_activity(spark, lake, days_in_lake(spark, lake, days)), days)
-    return small_table(spark, actions.items(), "source_date date, action string")
+        carry_out(lake, table, {day: actions[day] for day in job})
+    return small_table(table.spark, actions.items(), "source_date date, action string")
+
+
+def carry_out(lake: str, table: Table, actions: Mapping[dt.date, str]) -> None:
+    """Load and reload days as `plan_backfill` has decided, in one job for each action."""
+    for action, write in (("reload", _replace), ("load", _append)):
+        if days := [day for day in actions if actions[day] == action]:
+            present = days_in_lake(table.spark, lake, days)
+            if absent := set(days) - set(present):
+                log.warning("the lake has no files of %s", ", ".join(map(str, sorted(absent))))
+            if present:
+                write(table, lake_activity(table.spark, lake, present), present)
+
+
+def _require_files(spark: SparkSession, lake: str, days: Sequence[dt.date]) -> None:
+    """Lake folders expire. Reloading such a day would erase the only copy of its events."""
+    if gone := [str(day) for day in days if not files_to_read(spark, [day_folder(lake, day)])]:
+        raise FileNotFoundError(f"cannot reload {', '.join(gone)}: {lake} has no files of it")
+
+
+def _files_of(rows: DataFrame) -> list[LakeFile]:
+    places = (path.split("/")[-2:] for path in rows.inputFiles())
+    return [(dt.date.fromisoformat(day), name) for day, name in places]
 
 
 def _append(table: Table, activity: DataFrame, days: Sequence[dt.date]) -> None:
-    with LoadJournal(table).loading(days):
+    with LoadJournal(table).loading(days, _files_of(activity)):
         table.append(with_event_date(activity))
     log.info("appended %d day(s), %s to %s, to %s", len(days), min(days), max(days), table.name)
 
@@ -116,8 +157,7 @@ def _append(table: Table, activity: DataFrame, days: Sequence[dt.date]) -> None:
 def _replace(table: Table, activity: DataFrame, days: Sequence[dt.date]) -> None:
     journal = LoadJournal(table)
     if journal.unfinished_days() & set(days):
-        # The stopped load may have placed files without getting as far as telling the catalog.
-        table.spark.catalog.recoverPartitions(table.name)
-    with journal.loading(days):
+        table.recover_partitions()
+    with journal.loading(days, _files_of(activity)):
         replace_days(table, activity, days)
     log.info("replaced %d day(s), %s to %s, in %s", len(days), min(days), max(days), table.name)

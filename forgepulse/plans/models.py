@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from forgepulse.plans.incremental import rebuild_by_lake_day
 from forgepulse.quality.checks import check_table
 from forgepulse.warehouse.activity import activity_table
-from forgepulse.warehouse.catalog import claim_as_derived, save_table
+from forgepulse.warehouse.catalog import claim_as_derived, forget, save_table
+from forgepulse.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ class Model:
 
 
 class ModelTestError(Exception):
-    """A model was built, but its rows failed a test."""
+    """A model's new rows failed a test, so its earlier version stays."""
 
 
 def models_from_toml(text: str) -> list[Model]:
@@ -48,7 +49,7 @@ def models_from_toml(text: str) -> list[Model]:
 
 
 def bundled_models(name: str) -> list[Model]:
-    """A set of models that comes with the library: `lake_day_summary` or `monthly_report`."""
+    """A set of models from the library's `model_sets` folder."""
     return models_from_toml((files(__package__) / "model_sets" / f"{name}.toml").read_text("utf-8"))
 
 
@@ -59,40 +60,56 @@ def materialize_sql(
 
     `inputs` gives the table name for each `{placeholder}` in the SQL.
     """
-    if kind not in KINDS:
-        raise ValueError(f"the kind of {name} must be one of {KINDS}, not {kind!r}")
-    rows = spark.sql(_filled_in(sql, inputs))
-    claim_as_derived(spark, name)
-    if spark.catalog.tableExists(name):
-        was_view = spark.catalog.getTable(name).tableType == "VIEW"
-        if was_view != (kind == "view"):
-            spark.sql(f"DROP {'VIEW' if was_view else 'TABLE'} {name}")
-    if kind == "view":
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_filled_in(sql, inputs)}")
-        return spark.table(name)
-    if kind == "daily":
-        source = activity_table(spark, inputs["activity"])
-        return rebuild_by_lake_day(source, name, partial(_on_activity, sql), definition=sql)
-    return save_table(rows, name)
+    return _build(spark, name, Model(name, sql, kind), inputs, trust_journal=False)
 
 
 def build_models(
-    spark: SparkSession, models: Sequence[Model], database: str, /, **sources: str
+    spark: SparkSession,
+    models: Sequence[Model],
+    database: str,
+    /,
+    trust_journal: bool = False,
+    **sources: str,
 ) -> dict[str, DataFrame]:
     """Build and test `models` in order, in `database`, and return each one's rows by name.
 
-    The first failing test raises ModelTestError, so that no later model is built on bad rows.
+    A model that breaks or fails a test keeps its earlier version. The first failing test raises
+    ModelTestError, so that no later model is built on bad rows. `trust_journal` lets daily models
+    take the changed days from the load journal instead of listing the whole table.
     """
     inputs, built = dict(sources), {}
     for model in models:
         name = f"{database}.{model.name}"
-        built[model.name] = materialize_sql(spark, name, model.sql, model.kind, **inputs)
-        _test(model, built[model.name])
+        built[model.name] = _build(spark, name, model, inputs, trust_journal)
         inputs[model.name] = name
         log.info("built and tested %s %s", model.kind, name)
     return built
 
 
+def _build(
+    spark: SparkSession, name: str, model: Model, inputs: dict[str, str], trust_journal: bool
+) -> DataFrame:
+    if model.kind not in KINDS:
+        raise ValueError(f"the kind of {name} must be one of {KINDS}, not {model.kind!r}")
+    for placeholder, source in inputs.items():
+        if f"{{{placeholder}}}" in model.sql:
+            Table.existing(spark, source).finish_pending()
+    sql, test = _filled_in(model.sql, inputs), partial(_test, model)
+    rows = spark.sql(sql)
+    claim_as_derived(spark, name)
+    if model.kind == "table":
+        return save_table(rows, name, check=test)
+    if model.kind == "daily":
+        source = activity_table(spark, inputs["activity"])
+        transform = partial(_on_activity, model.sql)
+        return rebuild_by_lake_day(source, name, transform, model.sql, test, trust_journal)
+    test(rows)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        forget(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+    return spark.table(name)
+
+
 def _filled_in(sql: str, inputs: dict[str, str]) -> str:
     return re.sub(r"\{(\w+)\}", lambda match: inputs.get(match[1], match[0]), sql)
 

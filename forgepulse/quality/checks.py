@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.times import seconds_between
@@ -12,6 +12,7 @@ from forgepulse.operators.rows import having, small_table
 from forgepulse.schemas import ACTIVITY_COLUMNS
 
 CHECK_REPORT = "check_name string, column_name string, failures bigint"
+WARN_AFTER, ERROR_AFTER = dt.timedelta(days=1), dt.timedelta(days=2)
 
 
 def check_table(
@@ -39,8 +40,8 @@ def source_freshness(
     rows: DataFrame,
     time_column: str,
     as_of: dt.datetime,
-    warn_after: dt.timedelta = dt.timedelta(days=1),
-    error_after: dt.timedelta = dt.timedelta(days=2),
+    warn_after: dt.timedelta = WARN_AFTER,
+    error_after: dt.timedelta = ERROR_AFTER,
     per: str | None = None,
 ) -> DataFrame:
     """The `latest` time, its age and `pass`, `warn` or `error`, for the table and each `per` value.
@@ -54,12 +55,20 @@ def source_freshness(
         named = having(groups, per).withColumn("scope", F.lit(per))
         report = named.unionByName(report, allowMissingColumns=True)
     age = seconds_between("latest", F.lit(as_of))
-    status = (
-        F.when(age.isNull() | (age > error_after.total_seconds()), "error")
-        .when(age > warn_after.total_seconds(), "warn")
+    status = freshness_status(age, warn_after, error_after)
+    return report.select("scope", *groups.columns, age.alias("age_seconds"), status.alias("status"))
+
+
+def freshness_status(
+    age_seconds: Column,
+    warn_after: dt.timedelta = WARN_AFTER,
+    error_after: dt.timedelta = ERROR_AFTER,
+) -> Column:
+    return (
+        F.when(age_seconds.isNull() | (age_seconds > error_after.total_seconds()), "error")
+        .when(age_seconds > warn_after.total_seconds(), "warn")
         .otherwise("pass")
     )
-    return report.select("scope", *groups.columns, age.alias("age_seconds"), status.alias("status"))
 
 
 def _count_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

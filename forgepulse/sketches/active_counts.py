@@ -13,7 +13,7 @@ from forgepulse.operators import measures
 from forgepulse.operators.rows import having
 from forgepulse.storage import materialize
 from forgepulse.warehouse.activity import on_dates_touched_by
-from forgepulse.warehouse.catalog import is_derived, save_table
+from forgepulse.warehouse.catalog import is_built, save_table
 from forgepulse.warehouse.table import Table
 
 # 2^14 registers take 16 KiB and give a standard error of 0.8%.
@@ -44,7 +44,7 @@ def save_daily_sketches(activity: DataFrame, name: str) -> DataFrame:
 
 def refresh_daily_sketches(activity: DataFrame, name: str, lake_day: dt.date) -> None:
     """Sketch anew the days on which a newly loaded lake day has events; the first time, all."""
-    if not is_derived(activity.sparkSession, name):
+    if not is_built(activity.sparkSession, name):
         save_daily_sketches(activity, name)
         return
     changed = materialize(daily_sketches(on_dates_touched_by(activity, lake_day)))

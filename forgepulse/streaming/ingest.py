@@ -1,14 +1,17 @@
 """Streams that store activity rows: every line of every new file, or each distinct event."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse import schemas
 from forgepulse.operators.flatten import flatten_events, flatten_lines, parse_events
-from forgepulse.operators.rows import having
+from forgepulse.operators.rows import having, small_table
+from forgepulse.plans.journal import LoadJournal
+from forgepulse.plans.loads import reload_day
 from forgepulse.sources.lake import stream_lines
-from forgepulse.streaming.runner import for_each_batch, start
-from forgepulse.warehouse.activity import TIME_PARTITIONS, repartition_by_time, with_event_date
+from forgepulse.streaming.runner import for_each_batch
+from forgepulse.warehouse.activity import with_event_date
 from forgepulse.warehouse.table import Table
 
 # About a quarter's worth, so that a long backlog is committed in steps.
@@ -24,21 +27,33 @@ def stream_events(
 
 
 def load_new_files(
-    spark: SparkSession,
     lake: str,
-    target: str,
+    table: Table,
     checkpoint: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append each lake file not yet seen, exactly once, to the activity table in folder `target`.
+    """Append each lake file that the activity table does not hold yet, exactly once.
 
-    The folder's own commit log decides which files count, so read it with
-    `spark.read.parquet(target)` and do not point batch loads at it.
+    A batch's rows are committed together with the journal's note of their files, and files that
+    the journal knows are passed over. So neither a replayed batch, nor a new checkpoint, nor a
+    batch load between two runs stores a file twice. A day whose batch load was cut short is
+    reloaded first.
     """
-    activity = flatten_lines(stream_lines(spark, lake, files_per_batch), "source_date")
-    writer = repartition_by_time(activity).writeStream.format("parquet").option("path", target)
-    return start(spark, writer.partitionBy(*TIME_PARTITIONS), checkpoint, every)
+    journal, origin = LoadJournal(table), ["source_date", "file_name"]
+
+    def append(batch: DataFrame, _: int) -> None:
+        arrived = set(map(tuple, batch.select(*origin).distinct().collect()))
+        days = {day for day, _ in arrived}
+        for day in sorted(days & journal.unfinished_days()):
+            reload_day(lake, table, day)
+        if new := arrived - journal.loaded_files(days):
+            files = small_table(batch.sparkSession, new, "source_date date, file_name string")
+            rows = batch.join(F.broadcast(files), origin, "semi")
+            table.append_whole(with_event_date(rows), journal.receipts(new))
+
+    activity = flatten_lines(stream_lines(table.spark, lake, files_per_batch), *origin)
+    return for_each_batch(activity, append, checkpoint, every)
 
 
 def deduplicate_events(

@@ -7,12 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from forgepulse.functions.times import DAY, add_seconds, period_number, seconds_between
 from forgepulse.operators.flatten import events_of_type
 from forgepulse.operators.rows import having
+from forgepulse.operators.skew import HotKeys, lookup_join, shuffle_width
 from forgepulse.schemas import FORK, PULL_REQUEST
-from forgepulse.storage import cached
+from forgepulse.storage import cached, materialize, release
 from forgepulse.streaming.runner import for_each_batch
 from forgepulse.warehouse.table import Table
 
 KEY = ["actor_id", "repo_id"]
+# A pull request can match all of its key's forks, so even this few are work enough for a task.
+PULLS_PER_TASK = 500
 MATCHES = """
     actor_id bigint, repo_id bigint, forked_at timestamp, opened_at timestamp,
     delay_seconds bigint, period bigint
@@ -30,7 +33,7 @@ def fork_to_pull_request(
 
     A stream-to-stream join without a watermark would hold both sides in executor state for
     ever. They go to the table `<name>_steps` instead, partitioned into periods as long as the
-    time limit, and a batch looks for partners in its own and the neighbouring periods.
+    time limit, and a batch looks up its own keys in its own and the neighbouring periods.
     """
     steps = (
         having(events_of_type(events, FORK, PULL_REQUEST), *KEY, "created_at")
@@ -49,27 +52,41 @@ def fork_to_pull_request(
         nearby = seen.read().where(
             F.col("period").isin([period + shift for period in periods for shift in (-1, 0, 1)])
         )
-        for_new_pulls = _match(nearby, arrived, within_seconds)
-        for_new_forks = _match(arrived, nearby, within_seconds)
-        with cached(for_new_pulls.union(for_new_forks)) as found:
+        own = lookup_join(nearby, arrived.select(*KEY), KEY, "semi")
+        own = own.withColumn("is_new", F.lit(False))
+        both = own.unionByName(arrived.withColumn("is_new", F.lit(True)))
+        relevant = materialize(both.groupBy(*steps.columns).agg(F.max("is_new").alias("is_new")))
+        with cached(new_matches(relevant, within_seconds)) as found:
             matches.append_missing(found)
+        release(relevant)
 
     return for_each_batch(steps, match_batch, checkpoint, every)
 
 
-def _match(with_forks: DataFrame, with_pulls: DataFrame, within_seconds: int) -> DataFrame:
-    """Joining on the period too keeps a busy actor's forks from meeting all their pull requests."""
-    forks = with_forks.where(F.col("type") == FORK).select(
+def new_matches(steps: DataFrame, within_seconds: int) -> DataFrame:
+    """The matches in which at least one step `is_new`.
+
+    Joining on the period too keeps a busy actor's forks from meeting all their pull requests, and
+    what is still too much for one task is salted.
+    """
+    forks = steps.where(F.col("type") == FORK).select(
         *KEY,
         F.col("created_at").alias("forked_at"),
+        F.col("is_new").alias("new_fork"),
         F.explode(F.array("period", F.col("period") + 1)).alias("period"),
     )
-    pulls = with_pulls.where(F.col("type") == PULL_REQUEST).select(
-        *KEY, F.col("created_at").alias("opened_at"), "period"
-    )
+    # An old fork is paired only with new pull requests.
+    wanted = F.when(F.col("new_fork"), F.lit([True, False])).otherwise(F.lit([True]))
+    forks = forks.withColumn("is_new", F.explode(wanted))
+    pulls = steps.where(F.col("type") == PULL_REQUEST).withColumnRenamed("created_at", "opened_at")
+    hot = HotKeys(pulls, [*KEY, "period", "is_new"], PULLS_PER_TASK)
+    # The width is fixed, or Spark would size the tasks by their small input.
+    width = shuffle_width(steps.sparkSession)
+    pulls = hot.scatter(pulls).repartition(width, *hot.salted_keys)
+    forks = hot.replicate(forks).repartition(width, *hot.salted_keys)
     deadline = add_seconds("forked_at", within_seconds)
     return (
-        forks.join(pulls, [*KEY, "period"])
+        pulls.join(forks.hint("merge"), hot.salted_keys)
         .where(F.col("opened_at").between(F.col("forked_at"), deadline))
         .withColumn("delay_seconds", seconds_between("forked_at", "opened_at"))
     )

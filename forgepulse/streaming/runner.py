@@ -1,12 +1,14 @@
 """Starting streaming queries, and the ways in which they write their tables."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forgepulse.session import session_settings
-from forgepulse.storage import cached
+from forgepulse.storage import Location, cached
+from forgepulse.warehouse.keyed import KeyedTable
 from forgepulse.warehouse.table import Table
 
 # Without watermarks, state is kept for good, so it belongs on disk rather than in the heap.
@@ -18,6 +20,10 @@ STATE_SETTINGS = {
 }
 
 
+class ForeignCheckpoint(ValueError):
+    """A stream was started on a table that a stream with another checkpoint has written."""
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
@@ -34,27 +40,44 @@ def for_each_batch(
     checkpoint: str,
     every: str | None,
     output_mode: str = "append",
+    owning: Table | None = None,
 ) -> StreamingQuery:
     """Hand each batch and its number to `write`, which may read it more than once.
 
-    After a stop the unfinished batch comes again, so `write` must be safe to repeat.
+    After a stop the unfinished batch comes again, so `write` must be safe to repeat. Batch numbers
+    and totals start afresh with a new checkpoint. A table that relies on them is therefore passed
+    as `owning`: it is marked with the query's id, and refuses any other query.
     """
+    spark, owner = rows.sparkSession, owning and owning.location / "_stream"
+
+    def query_id() -> str | None:
+        metadata = Location(spark, checkpoint) / "metadata"
+        return json.loads(metadata.read_text())["id"] if metadata.exists() else None
+
+    if owner and set(owner.names()) - {query_id()}:
+        raise ForeignCheckpoint(
+            f"{owning.name} was not written from {checkpoint}; use its checkpoint or a new table"
+        )
 
     def write_cached(batch: DataFrame, batch_id: int) -> None:
+        if owner and not owner.names():
+            (owner / query_id()).write_text("")
         with cached(batch):
             write(batch, batch_id)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_cached)
-    return start(rows.sparkSession, writer, checkpoint, every)
+    return start(spark, writer, checkpoint, every)
 
 
 def keep_current(
-    totals: DataFrame, table: Table, keys: Sequence[str], checkpoint: str, every: str | None
+    totals: DataFrame, table: KeyedTable, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregate into `table` as they change.
+    """Upsert the rows of a streaming aggregate into `table` as they change."""
 
-    The rows are whole totals rather than increments, so writing a batch twice does no harm.
-    """
-    return for_each_batch(
-        totals, lambda changes, _: table.upsert(changes, keys), checkpoint, every, "update"
-    )
+    def write(changes: DataFrame, batch_id: int) -> None:
+        if table.has_version(batch_id):
+            # Spark saves a batch's state only as its rows are computed.
+            changes.count()
+        table.upsert(changes, batch_id)
+
+    return for_each_batch(totals, write, checkpoint, every, "update", owning=table.log)

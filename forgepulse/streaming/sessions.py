@@ -2,20 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.functions.events import count_commits
 from forgepulse.functions.times import add_seconds, utc_date
-from forgepulse.operators.rows import having
+from forgepulse.operators.rows import having, small_table
 from forgepulse.operators.sessions import SESSION_GAP, joined_span, number_sessions, slot_spans
+from forgepulse.storage import cached
 from forgepulse.streaming.runner import for_each_batch
-from forgepulse.warehouse.table import Table
+from forgepulse.warehouse.keyed import KeyedTable
 
 SESSIONS = """
     actor_id bigint, started_at timestamp, ended_at timestamp, events bigint, commits bigint,
-    last_batch bigint, start_date date, end_date date
+    start_date date, end_date date
 """
 
 
@@ -29,40 +30,35 @@ def user_sessions(
     """Keep one row per session of each actor, those still open included.
 
     Spark's session windows close on a watermark and drop what comes after. Here the stored
-    sessions are the state instead, and a batch is merged into those of the days it can reach.
+    sessions are the state instead, and a batch is merged into those that its actors have on the
+    days it can reach. Only the sessions that it changes are written.
     """
-    table = Table(events.sparkSession, name, SESSIONS, ["start_date", "end_date"])
+    layout = small_table(events.sparkSession, [], SESSIONS)
+    table = KeyedTable(layout, name, ["actor_id", "started_at"], ["start_date", "end_date"])
     rows = events.select(
         F.col("actor.id").alias("actor_id"),
         "created_at",
         count_commits(F.col("payload")).alias("count_commits"),
     )
     merge = partial(_merge_batch, table, gap_seconds)
-    return for_each_batch(having(rows, "actor_id", "created_at"), merge, checkpoint, every)
+    rows = having(rows, "actor_id", "created_at")
+    return for_each_batch(rows, merge, checkpoint, every, owning=table.log)
 
 
-def _merge_batch(table: Table, gap_seconds: int, batch: DataFrame, batch_id: int) -> None:
-    """Merge a batch into the stored sessions, unless they already hold it.
-
-    A rewrite of the table is all or nothing, and marks the sessions it changed with the batch.
-    """
+def _merge_batch(table: KeyedTable, gap_seconds: int, batch: DataFrame, batch_id: int) -> None:
     reach = [utc_date(add_seconds("created_at", shift)) for shift in (-gap_seconds, gap_seconds)]
     days = [row[0] for row in batch.select(F.explode(F.sequence(*reach))).distinct().collect()]
-    if not days:
-        return
-    stored = table.read().where(
-        F.exists(F.lit(days), lambda day: day.between(F.col("start_date"), F.col("end_date")))
-    )
-    latest_batch = dict(stored.groupBy(table.partition_name).agg(F.max("last_batch")).collect())
-    if batch_id in latest_batch.values():
+    if not days or table.has_version(batch_id):
         return
+    on_days = F.exists(F.lit(days), lambda day: day.between(F.col("start_date"), F.col("end_date")))
+    stored = table.matching(batch.select("actor_id").distinct(), on_days)
+    arrived = slot_spans(batch, ["actor_id"], gap_seconds)
+    spans = stored.unionByName(arrived, allowMissingColumns=True)
 
-    arrived = slot_spans(batch, ["actor_id"], gap_seconds).withColumn("last_batch", F.lit(batch_id))
-    spans = stored.drop("start_date", "end_date").unionByName(arrived)
-    sessions = (
-        number_sessions(spans, ["actor_id"], gap_seconds)
-        .groupBy("actor_id", "session_no")
-        .agg(*joined_span(), F.max("last_batch").alias("last_batch"))
-        .withColumns({"start_date": utc_date("started_at"), "end_date": utc_date("ended_at")})
-    )
-    table.replace_partitions(sessions, replacing=latest_batch)
+    session, is_new = ["actor_id", "session_no"], F.col("start_date").isNull()
+    numbered = number_sessions(spans, ["actor_id"], gap_seconds)
+    numbered = numbered.withColumn("changed", F.bool_or(is_new).over(Window.partitionBy(*session)))
+    with cached(numbered.where("changed")) as changed:
+        joined = changed.groupBy(*session).agg(*joined_span())
+        dates = {"start_date": utc_date("started_at"), "end_date": utc_date("ended_at")}
+        table.upsert(joined.withColumns(dates), batch_id, deleted=changed.where(~is_new))

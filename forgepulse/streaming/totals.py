@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forgepulse.functions.times import at_hour, hour_start, utc_month
+from forgepulse.functions.times import HOUR, add_seconds, at_hour, hour_start, utc_date, utc_month
 from forgepulse.operators import measures
 from forgepulse.operators.flatten import flatten_events
 from forgepulse.operators.rows import having
@@ -12,7 +12,11 @@ from forgepulse.operators.skew import lookup_join
 from forgepulse.schemas import CONTRIBUTIONS, FORK, STAR
 from forgepulse.storage import cached, materialize
 from forgepulse.streaming.runner import for_each_batch, keep_current
-from forgepulse.warehouse.table import Table, key_bucket
+from forgepulse.warehouse.keyed import KeyedTable
+from forgepulse.warehouse.table import Table
+
+# Up to this many repositories of a batch are looked up in the history by a pushed-down filter.
+LISTED_REPOS = 1000
 
 
 def hourly_activity(
@@ -27,8 +31,8 @@ def hourly_activity(
         .agg(measures.events(), measures.commits(), F.count_if(late).alias("late_events"))
         .withColumn("month", utc_month("hour_start"))
     )
-    table = Table.for_rows(totals, name, "month")
-    return keep_current(totals, table, ["hour_start", "type"], checkpoint, every)
+    table = KeyedTable(totals, name, ["hour_start", "type"], ["month"])
+    return keep_current(totals, table, checkpoint, every)
 
 
 def repo_totals(
@@ -45,10 +49,8 @@ def repo_totals(
             F.count_if(F.col("type") == FORK).alias("forks"),
             F.max("created_at").alias("last_event_at"),
         )
-        .withColumn("bucket", key_bucket("repo_id"))
     )
-    table = Table.for_rows(totals, name, "bucket")
-    return keep_current(totals, table, ["repo_id"], checkpoint, every)
+    return keep_current(totals, KeyedTable(totals, name, ["repo_id"]), checkpoint, every)
 
 
 def star_bursts(
@@ -61,24 +63,46 @@ def star_bursts(
 ) -> StreamingQuery:
     """An alert for each window, starting on any full hour, in which a repository gains many stars.
 
-    Counts only grow, so an alert may be raised late or revised, but is never withdrawn.
+    Counts only grow, so an alert may be raised late or revised, but is never withdrawn. The stream
+    has no state: each batch adds its stars per repository and hour to the table `<name>_hours`, and
+    adds up only the windows that it touches, from only their days.
     """
-    alerts = (
-        having(flatten_events(events), "repo_id", "created_at")
-        .where(F.col("type") == STAR)
-        .groupBy("repo_id", F.window("created_at", f"{window_hours} hours", "1 hour"))
-        .agg(F.count("*").alias("stars"))
-        .where(F.col("stars") >= min_stars)
-        .select(
-            "repo_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "stars",
-            utc_month("window.start").alias("month"),
-        )
+    stars = having(flatten_events(events), "repo_id", "created_at").where(F.col("type") == STAR)
+    stars = stars.select(
+        "repo_id", hour_start("created_at").alias("hour"), utc_date("created_at").alias("day")
     )
-    table = Table.for_rows(alerts, name, "month")
-    return keep_current(alerts, table, ["repo_id", "window_start"], checkpoint, every)
+    window = ["repo_id", "window_start"]
+
+    def hourly(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*stars.columns).agg(F.count("*").alias("stars"))
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        starts = [add_seconds("hour", -back * HOUR) for back in range(window_hours)]
+        return rows.withColumn("window_start", F.explode(F.array(*starts)))
+
+    def bursts(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*window).agg(*measures.sums("stars")).select(
+            *window,
+            add_seconds("window_start", window_hours * HOUR).alias("window_end"),
+            "stars",
+            utc_month("window_start").alias("month"),
+        ).where(F.col("stars") >= min_stars)
+
+    hours = Table.for_rows(hourly(stars), f"{name}_hours", "day")
+    alerts = KeyedTable(bursts(in_windows(hours.read())), name, window, ["month"])
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        if not hours.has_receipt(receipt := f"_batches/{batch_id}"):
+            hours.append_whole(hourly(batch), {receipt: ""})
+        reach = [
+            utc_date(add_seconds("hour", side * (window_hours - 1) * HOUR)) for side in (-1, 1)
+        ]
+        days = [day for (day,) in batch.select(F.explode(F.sequence(*reach))).distinct().collect()]
+        nearby = in_windows(hours.read().where(F.col("day").isin(days)))
+        touched = lookup_join(nearby, in_windows(batch).select(*window).distinct(), window, "semi")
+        alerts.upsert(bursts(touched), batch_id)
+
+    return for_each_batch(stars, raise_alerts, checkpoint, every, owning=hours)
 
 
 def new_contributors(
@@ -86,25 +110,30 @@ def new_contributors(
 ) -> StreamingQuery:
     """Who pushes or sends pull requests to a repository, having never done so in `history`.
 
-    The history is reduced to its pairs of repository and user once per start. A batch then asks
-    it which of its own pairs it has, which scans it but shuffles little or none of it.
+    The result table is the only state, so nothing is kept about those who return. The history is
+    reduced to its sorted pairs of repository and user once per start. A small batch reads only
+    the pages of its own repositories; a large one scans the pairs but shuffles few of them.
     """
     pair = ["repo_id", "user_name"]
-    known = materialize(_contributions(history).select(*pair).distinct())
-    totals = (
-        _contributions(flatten_events(events))
-        .groupBy(*pair)
-        .agg(F.min("created_at").alias("first_at"), F.count("*").alias("contributions"))
-        .withColumn("bucket", key_bucket(*pair))
+    known = materialize(_contributions(history).select(*pair).distinct().orderBy(*pair))
+    rows = _contributions(flatten_events(events)).select(
+        *pair, F.col("created_at").alias("first_at"), F.lit(1).cast("bigint").alias("contributions")
     )
-    table = Table.for_rows(totals, name, "bucket")
+    table = KeyedTable(rows, name, pair)
+
+    def totals(parts: DataFrame) -> DataFrame:
+        first_at = F.min("first_at").alias("first_at")
+        return parts.groupBy(*pair).agg(first_at, *measures.sums("contributions"))
 
-    def store_newcomers(changes: DataFrame, _: int) -> None:
-        returning = lookup_join(known, changes.select(*pair), pair, "semi")
-        with cached(changes.join(returning, pair, "anti")) as newcomers:
-            table.upsert(newcomers, pair)
+    def store_newcomers(batch: DataFrame, batch_id: int) -> None:
+        repos = [repo for (repo,) in batch.select("repo_id").distinct().take(LISTED_REPOS + 1)]
+        nearby = known.where(F.col("repo_id").isin(repos)) if len(repos) <= LISTED_REPOS else known
+        returning = lookup_join(nearby, batch.select(*pair).distinct(), pair, "semi")
+        with cached(totals(batch).join(returning, pair, "anti")) as newcomers:
+            so_far = table.matching(newcomers.select(*pair))
+            table.upsert(totals(newcomers.unionByName(so_far)), batch_id)
 
-    return for_each_batch(totals, store_newcomers, checkpoint, every, "update")
+    return for_each_batch(rows, store_newcomers, checkpoint, every, owning=table.log)
 
 
 def _contributions(activity: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ misdated events, so only the lake day tells which rows a reload has to replace.
 """
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +49,35 @@ def append_activity(
     return table
 
 
-def export_activity(activity: DataFrame, connector: str, **options: str) -> None:
-    """Append the nine activity columns to a table outside the catalog.
+def export_activity(
+    activity: DataFrame,
+    output_format: str,
+    location: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Append the nine activity columns to a destination outside the catalog.
 
-    `connector` is any Spark data source installed on the cluster, such as a hosted warehouse's.
-    The table's name and partitioning are among its `options`.
+    `output_format` is any Spark data source installed on the cluster, and gets the `options`. A
+    file format takes a `location`, which is partitioned by event date. A hosted warehouse's
+    connector takes none, as its table's name and partitioning are among its options.
     """
-    rows = repartition_by_time(activity).select(*schemas.ACTIVITY_COLUMNS)
-    rows.write.format(connector).options(**options).mode("append").save()
+    rows = with_event_date(activity.select(*schemas.ACTIVITY_COLUMNS))
+    rows = rows.hint("rebalance", "event_date")
+    writer = rows.write.partitionBy("event_date") if location else rows.drop("event_date").write
+    writer.options(**options or {}).save(location, output_format, mode="append")
+
+
+def read_export(
+    spark: SparkSession, output_format: str, location: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The rows that have been exported to a location, each with its `event_date`."""
+    schema = f"{schemas.ACTIVITY}, event_date date"
+    return spark.read.options(**options or {}).load(location, output_format, schema)
+
+
+def day_of(partition: str) -> dt.date:
+    """The lake day of a partition whose name begins with it."""
+    return dt.date.fromisoformat(partition.split("/")[0].removeprefix("source_date="))
 
 
 def replace_days(table: Table, activity: DataFrame, days: Collection[dt.date]) -> None:
@@ -81,7 +102,7 @@ def day_totals(table: Table) -> DataFrame:
 
 def read_event_dates(table: Table, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """The events created in an inclusive range of days, read from those partitions alone."""
-    return created_between(table.spark.table(table.name), first_day, last_day)
+    return created_between(table.read(), first_day, last_day)
 
 
 def on_dates_touched_by(activity: DataFrame, lake_day: dt.date) -> DataFrame:

@@ -1,11 +1,12 @@
 """Databases, and derived tables, which are written whole.
 
 Every table is given an explicit folder in its database. A session without a lasting metastore
-then finds the tables of earlier runs where they were left.
+then finds the tables of earlier runs where they were left. A derived table alternates between two
+folders, so that its last good version stays whole while the next is written.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,12 @@ from forgepulse.storage import Location, scratch_folder
 # Writing many small partitions is slow however few their rows, so it should use every core.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Ends the name of a derived table's second folder, and of its marker while that one is in use.
+ALTERNATE = ".alternate"
+
+# Raises if the rows are not fit to be stored.
+Check = Callable[[DataFrame], None]
+
 
 def sql_string(text: str) -> str:
     """`text` as a SQL string literal."""
@@ -35,38 +42,74 @@ def scratch_database(spark: SparkSession) -> str:
 
 
 def table_folder(spark: SparkSession, name: str) -> str:
-    database, _, table = name.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
-    return f"{home.locationUri}/{table.lower()}"
+    """The folder that holds the table's current version."""
+    (main, _), (alternate, marker) = _homes(spark, name)
+    return alternate if marker.exists() else main
 
 
 def is_derived(spark: SparkSession, name: str) -> bool:
     """Whether the name belongs to a result that can be computed again, and so may be replaced."""
-    return _derived_marker(spark, name).exists()
+    return any(marker.exists() for _, marker in _homes(spark, name))
+
+
+def is_built(spark: SparkSession, name: str) -> bool:
+    """Whether a version of the derived table has ever been stored."""
+    return is_derived(spark, name) and Location(spark, table_folder(spark, name)).exists()
 
 
 def claim_as_derived(spark: SparkSession, name: str) -> None:
     """Take a free name for such a result. A mistyped name must never wipe out a loaded table."""
     if is_derived(spark, name):
         return
-    if spark.catalog.tableExists(name) or Location(spark, table_folder(spark, name)).exists():
+    (main, _), (_, marker) = _homes(spark, name)
+    if spark.catalog.tableExists(name) or Location(spark, main).exists():
         raise FileExistsError(f"{name} already holds data that was not saved as a derived table")
-    _derived_marker(spark, name).write_text("")
+    marker.write_text("")
 
 
-def save_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `rows` as a derived table, in place of any earlier version, and read it back."""
+def save_table(
+    rows: DataFrame, name: str, partition_by: Sequence[str] = (), check: Check | None = None
+) -> DataFrame:
+    """Store `rows` as a derived table, in place of any earlier version, and read it back.
+
+    The name goes over to the new version only once that is written and has passed `check`.
+    """
     spark = rows.sparkSession
     claim_as_derived(spark, name)
+    (folder, marker), (_, old_marker) = sorted(
+        _homes(spark, name), key=lambda home: home[1].exists()
+    )
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    # Where a cluster overwrites dynamically by default, old partitions would survive.
-    whole_table = {"spark.sql.sources.partitionOverwriteMode": "static"}
-    with session_settings(spark, whole_table | (WRITE_SETTINGS if partition_by else {})):
-        writer = arranged.write.option("path", table_folder(spark, name))
-        writer.saveAsTable(name, "parquet", "overwrite", list(partition_by) or None)
+    with session_settings(spark, WRITE_SETTINGS if partition_by else {}):
+        # Where a cluster overwrites dynamically by default, old partitions would survive.
+        writer = arranged.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, "overwrite", list(partition_by) or None)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    if check:
+        check(written)
+
+    old_marker.rename(marker)
+    forget(spark, name)
+    layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE {name} ({written.schema.toDDL()}) USING parquet {layout} "
+        f"LOCATION {sql_string(folder)}"
+    )
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
     return spark.table(name).select(*rows.columns)
 
 
-def _derived_marker(spark: SparkSession, name: str) -> Location:
-    home, _, table = table_folder(spark, name).rpartition("/")
-    return Location(spark, f"{home}/_derived/{table}")
+def forget(spark: SparkSession, name: str) -> None:
+    """Take a derived table or view out of the catalog, if it is there. Its files stay."""
+    if spark.catalog.tableExists(name):
+        is_view = spark.catalog.getTable(name).tableType == "VIEW"
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
+
+
+def _homes(spark: SparkSession, name: str) -> list[tuple[str, Location]]:
+    """A table's main and alternate folder, each with the marker that says it is in use."""
+    database, _, table = name.lower().rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folders = (table, table + ALTERNATE)
+    return [(f"{home}/{one}", Location(spark, f"{home}/_derived/{one}")) for one in folders]

@@ -32,13 +32,21 @@ def compact(
 
     Rows do not change, and a stop at any point loses none. Merged files compress better, so a
     partition can turn out to need fewer still; passes repeat until a new run would do nothing.
+    A pass that brings a partition no nearer to that, as under a limit on the rows per file, raises.
     """
-    rewritten = set()
+    table.recover_partitions()
+    rewritten = {}
     while fragmented := fragmented_partitions(table, target_bytes):
+        again = sorted(fragmented.keys() & rewritten.keys())
+        if stuck := [name for name in again if fragmented[name] >= rewritten[name]]:
+            raise RuntimeError(
+                f"{len(stuck)} partitions of {table.name}, such as {stuck[0]}, are as fragmented "
+                "as before; is spark.sql.files.maxRecordsPerFile set?"
+            )
         for job in map(dict, itertools.batched(fragmented.items(), partitions_per_job)):
             table.replace_partitions(table.read(job), arrange=partial(_into_files, table, job))
-        rewritten.update(fragmented)
-    return rewritten
+        rewritten |= fragmented
+    return set(rewritten)
 
 
 def _into_files(table: Table, files: dict[str, int], rows: DataFrame) -> DataFrame:

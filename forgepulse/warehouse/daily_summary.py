@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from forgepulse.operators.measures import summarise
 from forgepulse.warehouse.activity import on_dates_touched_by
-from forgepulse.warehouse.catalog import is_derived, save_table
+from forgepulse.warehouse.catalog import is_built, save_table
 from forgepulse.warehouse.table import Table
 
 KEYS = ("event_date", "type")
@@ -24,7 +24,7 @@ def refresh_daily_summary(activity: DataFrame, name: str, lake_day: dt.date) ->
     table's partitions for them. That also makes a repeated refresh harmless. The first refresh
     of a summary that does not exist yet builds all of it.
     """
-    if not is_derived(activity.sparkSession, name):
+    if not is_built(activity.sparkSession, name):
         return build_daily_summary(activity, name)
     recounted = summarise(on_dates_touched_by(activity, lake_day), *KEYS)
     summary = Table.for_rows(recounted, name, "event_date")

@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 from forgepulse.functions.events import is_bot
 from forgepulse.functions.times import utc_date
 from forgepulse.operators import measures
-from forgepulse.operators.rows import having
-from forgepulse.storage import materialize
-from forgepulse.warehouse.table import Table, key_bucket
+from forgepulse.operators.rows import having, small_table
+from forgepulse.storage import materialize, release
+from forgepulse.warehouse.keyed import KeyedTable
 
 # `named_at` is when the name was seen, which keeps a late, older event from overwriting it.
 REPO_DIMENSION = """
     repo_id bigint, repo_name string, named_at timestamp, first_seen timestamp,
-    last_seen timestamp, first_merge int, last_merge int, bucket int
+    last_seen timestamp, first_merge int, last_merge int
 """
 
 
 def upsert_repo_dimension(activity: DataFrame, name: str) -> DataFrame:
     """Merge new activity rows into the table with one current row per repository.
 
-    A stored row holds all that later merges need, so earlier activity is never read again.
-    Returns the table, with whether this merge `inserted`, `updated` or `kept` each row.
+    A stored row holds all that later merges need, so earlier activity is never read again, and
+    only the repositories that have new activity are written. Returns the table, with whether this
+    merge `inserted`, `updated` or `kept` each row.
     """
     table = _repo_table(activity.sparkSession, name)
-    merge = table.read().agg(F.zeroifnull(F.max("last_merge")) + 1).first()[0]
+    merge = table.next_version()
     sightings = materialize(
         having(activity, "repo_id", "created_at")
         .groupBy("repo_id", F.nullif("repo_name", F.lit("")).alias("repo_name"))
@@ -35,20 +36,20 @@ def upsert_repo_dimension(activity: DataFrame, name: str) -> DataFrame:
             "named_at": F.when(F.col("repo_name").isNotNull(), F.col("last_seen")),
             "first_merge": F.lit(merge),
             "last_merge": F.lit(merge),
-            "bucket": key_bucket("repo_id"),
         })
     )
     merged = (
-        table.read(table.partitions_of(sightings))
+        table.matching(sightings.select("repo_id"))
         .unionByName(sightings)
-        .groupBy("bucket", "repo_id")
+        .groupBy("repo_id")
         .agg(
             F.max(F.struct("named_at", "repo_name")).alias("latest"),
             *(F.min(column).alias(column) for column in ("first_seen", "first_merge")),
             *(F.max(column).alias(column) for column in ("last_seen", "last_merge")),
         )
     )
-    table.replace_partitions(merged.select("*", "latest.*"))
+    table.upsert(merged.select("*", "latest.*"), merge)
+    release(sightings)
     action = (
         F.when(F.col("first_merge") == merge, "inserted")
         .when(F.col("last_merge") == merge, "updated")
@@ -61,7 +62,7 @@ def upsert_repo_dimension(activity: DataFrame, name: str) -> DataFrame:
 
 def refresh_repo_dimension(activity: DataFrame, name: str, lake_day: dt.date) -> DataFrame:
     """Merge in one lake day of the activity table; the first time, all of it."""
-    if not _repo_table(activity.sparkSession, name).partitions():
+    if _repo_table(activity.sparkSession, name).next_version() == 1:
         return upsert_repo_dimension(activity, name)
     return upsert_repo_dimension(activity.where(F.col("source_date") == lake_day), name)
 
@@ -105,5 +106,5 @@ def user_dimension(activity: DataFrame) -> DataFrame:
     return users.withColumn("is_bot", is_bot(F.col("user_name")))
 
 
-def _repo_table(spark: SparkSession, name: str) -> Table:
-    return Table(spark, name, REPO_DIMENSION, ["bucket"])
+def _repo_table(spark: SparkSession, name: str) -> KeyedTable:
+    return KeyedTable(small_table(spark, [], REPO_DIMENSION), name, ["repo_id"])

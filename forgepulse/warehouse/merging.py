@@ -29,12 +29,12 @@ FIRST_COPY_ORDER = (
 
 def merge_activity(
     table: Table, incoming: DataFrame, arrival_order: Sequence[str], rejects_table: str
-) -> None:
+) -> set[str]:
     """Upsert activity rows by id, so that repeated deliveries and re-runs add no duplicates.
 
     The last incoming row of an id, by the columns of `arrival_order`, replaces every stored row
     with that id. Rows without an id go to `rejects_table`. Of the stored table only the ids are
-    scanned, and only partitions that lose or gain a row are rewritten.
+    scanned, and only partitions that lose or gain a row are rewritten. Returns their names.
     """
     incoming = materialize(incoming)
     rejects = Table.for_rows(incoming, rejects_table, "source_date")
@@ -47,6 +47,7 @@ def merge_activity(
     affected = table.partitions_of(outdated.unionByName(winners.select(*placed)))
     kept = lookup_join(table.read(affected), ids, ["id"], "anti")
     table.replace_partitions(kept.unionByName(winners), replacing=affected)
+    return affected
 
 
 def first_copies(activity: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators import measures
-from forgepulse.operators.flatten import flatten_events, flatten_lines
+from forgepulse.operators.flatten import flatten_events, flatten_lines, parse_events
 from forgepulse.sources.extracts import activity_history, event_lines, lake_events
 from forgepulse.sources.lake import ARRIVAL_ORDER
-from forgepulse.warehouse import activity, daily_summary, dimensions, merging, renames
+from forgepulse.storage import scratch_folder
+from forgepulse.warehouse import activity, daily_summary, dimensions, merging, renames, widening
 from forgepulse.warehouse.catalog import scratch_database
 
 
@@ -30,6 +31,27 @@ def write_time_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_activity(
+    spark: SparkSession, data_dir: str, second_export: dt.date = dt.date(2015, 3, 1)
+) -> DataFrame:
+    """The history, appended to an outside Parquet destination in two exports and read back."""
+    destination = ("parquet", str(scratch_folder(spark, "export")), {"compression": "zstd"})
+    earlier = F.col("source_date") < second_export
+    for days in (earlier, ~earlier):
+        activity.export_activity(activity_history(spark, data_dir).where(days), *destination)
+    return activity.read_export(spark, *destination)
+
+
+def widen_activity_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of all loaded and waiting events, widened from the raw events that are left."""
+    history, waiting = activity_history(spark, data_dir), lake_events(spark, data_dir)
+    loaded = history.unionByName(flatten_events(waiting, "source_date"))
+    table = activity.append_activity(loaded, f"{scratch_database(spark)}.activity")
+    parsed = parse_events(event_lines(spark, data_dir)).select(*waiting.columns)
+    widening.widen_activity_table(table, waiting.union(parsed))
+    return table.read().select(*history.columns, *widening.ADDED_COLUMNS)
+
+
 def merge_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table after the raw lines have been upserted into it by event id."""
     database = scratch_database(spark)
@@ -52,12 +74,12 @@ def refresh_daily_summary(
 ) -> DataFrame:
     """The daily summary, built from the earlier lake days and refreshed for each later one.
 
-    Each refresh sees the table as it was after that day's load. The last is run twice, as a
-    retry would.
+    Each refresh sees the partitioned table as it was after that day's load, and opens only the
+    event dates that the day touches. The last is run twice, as a retry would.
     """
-    name = f"{scratch_database(spark)}.daily_summary"
-    history = activity.with_event_date(activity_history(spark, data_dir))
-    loaded = F.col("source_date")
+    database, loaded = scratch_database(spark), F.col("source_date")
+    table = activity.append_activity(activity_history(spark, data_dir), f"{database}.activity")
+    name, history = f"{database}.daily_summary", table.read()
     summary = daily_summary.build_daily_summary(history.where(loaded < first_refresh), name)
     later = history.where(loaded >= first_refresh).select(loaded).distinct()
     days = sorted(row.source_date for row in later.collect())

@@ -2,7 +2,8 @@
 
 import json
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +12,19 @@ from forgepulse.operators.rows import small_table
 from forgepulse.operators.skew import possibly_in
 from forgepulse.session import session_settings
 from forgepulse.storage import Location, WorkFolder
-from forgepulse.warehouse.catalog import WRITE_SETTINGS, sql_string, table_folder
+from forgepulse.warehouse.catalog import WRITE_SETTINGS, Check, sql_string, table_folder
 
 # How the catalog and the folder names spell a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Part of the layout of stored tables: changing it means rebuilding those that use key_bucket.
-KEY_BUCKETS = 16
-
-
-def key_bucket(*keys: str) -> Column:
-    """The partition column of a table whose key has no date to partition by."""
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
-
 
 class Table:
     """Opens the named table, creating it if need be. An existing table keeps its own layout.
 
     Partition columns are dates or integers, and a partition goes by the name of its folder,
     such as `source_date=2015-01-02/event_date=2015-01-01`. A table has one writing job at a
-    time; anything else reads it with `spark.table(name)`.
+    time. Every method first completes what a stopped job left half done, so read through `read`
+    or call `finish_pending` before `spark.table(name)`.
     """
 
     def __init__(
@@ -46,15 +40,23 @@ class Table:
         if not spark.catalog.tableExists(name):
             self._create(schema, partition_by, file_format, options)
         described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-        self.schema = spark.table(name).schema
         self.partition_by = described.get("partition_columns", [])
         self.location = Location(spark, described.get("location") or table_folder(spark, name))
         self._rewrites = self.location / "_rewrites"
         own = {key.lower(): value for key, value in described.get("storage_properties", {}).items()}
+        self._format, self._options = described.get("provider"), own
         self._replaceable = (
             self.partition_by == list(partition_by)
             and own.get("partitionoverwritemode", "dynamic") == "dynamic"
         )
+        self._learn_columns()
+
+    @classmethod
+    def existing(cls, spark: SparkSession, name: str) -> "Table":
+        """Open a table or view that the catalog has, to read it."""
+        if not spark.catalog.tableExists(name):
+            raise ValueError(f"there is no table {name}")
+        return cls(spark, name, schema="", partition_by=())
 
     @classmethod
     def for_rows(cls, rows: DataFrame, name: str, *partition_by: str) -> "Table":
@@ -74,7 +76,7 @@ class Table:
     def partitions(self) -> set[str]:
         if not self.partition_by:
             return set()
-        self._finish_rewrites()
+        self.finish_pending()
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -82,18 +84,19 @@ class Table:
         names = rows.select(*self.partition_by).distinct().select(self.partition_name)
         return {row[0] for row in names.collect()}
 
-    def files(self) -> DataFrame:
-        """Each data file's `partition`, `path` and `bytes`, from a listing alone."""
-        if not self.partitions():
+    def files(self, folders: Collection[str] | None = None) -> DataFrame:
+        """Each data file's `partition`, `path` and `bytes`, in the whole table or some folders."""
+        if not (self.partitions() if folders is None else folders):
             return small_table(self.spark, [], "partition string, path string, bytes bigint")
         depth = len(self.partition_by)
         partition = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
-        listing = self.spark.read.load(str(self.location), "binaryFile", recursiveFileLookup=True)
+        roots = [f"{self.location}/{folder}" for folder in folders or [""]]
+        listing = self.spark.read.load(roots, "binaryFile", recursiveFileLookup=True)
         return listing.select(partition.alias("partition"), "path", F.col("length").alias("bytes"))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions."""
-        self._finish_rewrites()
+        self.finish_pending()
         rows = self.spark.table(self.name)
         if partitions is None:
             return rows
@@ -101,17 +104,48 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, matching columns by name."""
-        self._finish_rewrites()
-        self._insert("INTO", self._balanced(rows.select(*self.schema.names)))
+        self.finish_pending()
+        self._insert("INTO", self._balanced(self._conformed(rows)))
+
+    def append_whole(self, rows: DataFrame, receipts: Mapping[str, str]) -> None:
+        """Add all of `rows` and the `receipts`, or after a stop none of them.
+
+        A receipt is a small file, by its path in the table's folder, from which a job that is run
+        again can tell that its rows are stored. The files are written once, beside the partitions,
+        marked as whole, and then moved in.
+        """
+        self.finish_pending()
+        options = {key: value for key, value in self._options.items() if key != "path"}
+        with self._work("append") as work, session_settings(rows.sparkSession, WRITE_SETTINGS):
+            writer = self._balanced(self._conformed(rows).to(self.schema)).write.options(**options)
+            writer.save(f"{work}/rows", self._format, partitionBy=self.partition_by)
+            for path, text in receipts.items():
+                (work / f"rows/{path}").write_text(text)
+        (work / "whole").write_text("")
+        self._move_in(work)
+        work.remove()
+
+    def has_receipt(self, path: str) -> bool:
+        self.finish_pending()
+        return (self.location / path).exists()
+
+    def add_columns(self, columns: Mapping[str, str]) -> None:
+        """Add those of the columns, given with their types, that the table lacks.
+
+        No file is rewritten, and rows without them have nulls. They are noted in the table's
+        folder, where a session without a lasting metastore finds them again.
+        """
+        for name in (name for name in columns if name not in self.schema.names):
+            note = f"_columns/{len(self._added):03}.{name}.{columns[name]}"
+            (self.location / note).write_text("")
+            self._learn_columns()
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add each distinct row that is not stored yet. `rows` is read several times."""
-        rows = rows.select(*self.schema.names)
+        rows = self._conformed(rows)
         partitions = self.partitions_of(rows)
         # A job killed while committing may have left files in partitions the catalog lacks.
-        if unknown := partitions - self.partitions():
-            specs = " ".join(map(_partition_spec, unknown))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+        self._register(partitions)
         stored = possibly_in(self.read(partitions), rows, rows.columns)
         self.append(rows.distinct().subtract(stored))
 
@@ -129,11 +163,13 @@ class Table:
         rows: DataFrame,
         replacing: Collection[str] = (),
         arrange: Callable[[DataFrame], DataFrame] | None = None,
+        check: Check | None = None,
     ) -> None:
         """Make `rows` the whole content of their own partitions and of those in `replacing`.
 
         No other partition is written. `rows` may be computed from this table. `arrange`
         distributes them over writing tasks where the default of few, even files will not do.
+        If `check` raises on them, nothing changes.
 
         Spark swaps partitions by deleting the old folder and renaming the new one, and a job
         that dies in between loses rows. So the rows are first saved beside the partitions and
@@ -144,18 +180,63 @@ class Table:
                 f"{self.name} has other partition columns than this job needs, "
                 "or a partitionOverwriteMode other than 'dynamic'"
             )
-        rewrite = WorkFolder(self._rewrites, "rewrite")
-        try:
-            rows.select(*self.schema.names).to(self.schema).write.parquet(f"{rewrite}/rows")
+        self.finish_pending()
+        with self._work("rewrite") as rewrite:
+            self._conformed(rows).to(self.schema).write.parquet(f"{rewrite}/rows")
+            if check:
+                check(self._saved_rows(rewrite))
             filled = self.partitions_of(self._saved_rows(rewrite)) if replacing else set()
             (rewrite / "emptied").write_text("\n".join(sorted(set(replacing) - filled)))
-        except Exception:
-            rewrite.remove()
-            raise
         (rewrite / "emptied").rename(rewrite / "ready")
         self._swap(rewrite, arrange or self._balanced)
         rewrite.remove()
 
+    def finish_pending(self) -> None:
+        """Complete any swap or append that a stopped job had got ready."""
+        for name in self._rewrites.names():
+            if (self._rewrites / f"{name}/ready").exists():
+                self._swap(self._rewrites / name, self._balanced)
+            elif (self._rewrites / f"{name}/whole").exists():
+                self._move_in(self._rewrites / name)
+
+    def recover_partitions(self) -> None:
+        """Tell the catalog of folders that a load placed before it was killed."""
+        self.finish_pending()
+        if self.location.exists():
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def abandoned_work(self) -> list[Location]:
+        """The folders that killed jobs have left. Nothing needs them any more."""
+        self.finish_pending()
+        return [self._rewrites / name for name in self._rewrites.names()]
+
+    @contextmanager
+    def _work(self, purpose: str) -> Iterator[WorkFolder]:
+        """A new folder beside the partitions, which goes again if preparing it fails."""
+        folder = WorkFolder(self._rewrites, purpose)
+        try:
+            yield folder
+        except Exception:
+            folder.remove()
+            raise
+
+    def _learn_columns(self) -> None:
+        self._added = dict(note.split(".")[1:] for note in (self.location / "_columns").names())
+        for name, data_type in self._added.items():
+            if name not in self.spark.table(self.name).columns:
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({name} {data_type})")
+        self.schema = self.spark.table(self.name).schema
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        for name in self._added.keys() - set(rows.columns):
+            rows = rows.withColumn(name, F.lit(None).cast(self._added[name]))
+        return rows.select(*self.schema.names)
+
+    def _register(self, partitions: Collection[str]) -> None:
+        if partitions:
+            specs = " ".join(map(_partition_spec, partitions))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+
     def _create(
         self, schema: str, partition_by: Sequence[str], file_format: str, options: dict[str, str]
     ) -> None:
@@ -175,10 +256,14 @@ class Table:
     def _saved_rows(self, rewrite: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{rewrite}/rows")
 
-    def _finish_rewrites(self) -> None:
-        for name in self._rewrites.names():
-            if (self._rewrites / f"{name}/ready").exists():
-                self._swap(self._rewrites / name, self._balanced)
+    def _move_in(self, append: Location) -> None:
+        """Apply an append that is whole. Every step can be repeated."""
+        paths = [path for path in (append / "rows").files() if "/" in path]
+        self._register({path.rpartition("/")[0] for path in paths if "=" in path})
+        for path in paths:
+            (append / f"rows/{path}").rename(self.location / path)
+        self.spark.catalog.refreshTable(self.name)
+        (append / "whole").rename(append / "done")
 
     def _swap(self, rewrite: Location, arrange: Callable[[DataFrame], DataFrame]) -> None:
         """Apply a rewrite that is ready. Every step can be repeated."""

@@ -1,12 +1,23 @@
 """The command line, run the way an operator would over a few made-up days."""
 
 import shlex
+import shutil
 
 import pytest
 
 from forgepulse import cli
 from forgepulse.schemas import ACTIVITY_COLUMNS
-from tests.builders import JAN_2, JAN_3, cut_in_half, tuples, write_source_day
+from forgepulse.warehouse.table import Table
+from tests.builders import (
+    JAN_2,
+    JAN_3,
+    Stop,
+    cut_in_half,
+    folder_of,
+    stop,
+    tuples,
+    write_source_day,
+)
 
 RANGE = "--first-day 2015-01-02 --last-day 2015-01-03"
 
@@ -16,7 +27,7 @@ def run(spark, database, tmp_path):
     """Runs a command line, adding the folders and the database to the commands that take them."""
     for day in (JAN_2, JAN_3):
         write_source_day(tmp_path / "source", day)
-    places = {f"--{name}": tmp_path / name for name in ("source", "lake", "target", "checkpoint")}
+    places = {f"--{name}": tmp_path / name for name in ("source", "lake", "checkpoint")}
     places["--database"] = database
 
     def run_command(command_line: str) -> int:
@@ -58,13 +69,49 @@ def test_working_on_the_lake_alone(spark, database, run, tmp_path, capsys):
     assert run(f"lake-report payload_key_profile {RANGE} --save-as keys") == 0
     assert tuples(spark.table(f"{database}.keys"), "payload_key", "events") == [("size", 48)]
     assert run("load-new-files") == 0
-    assert spark.read.parquet(str(tmp_path / "target")).count() == 48
+    assert spark.table(f"{database}.activity").count() == 48
 
     cut_in_half(tmp_path / "lake/data/2015-01-03/2015-01-03-5.json.gz")
     assert run(f"check-lake {RANGE}") == cli.BAD_DATA
     assert "2015-01-03-5.json.gz" in capsys.readouterr().out
 
 
+def test_a_long_list_of_faults_is_saved_whole(spark, run, tmp_path):
+    assert run("land --first-day 2015-01-01 --last-day 2015-01-12") == cli.BAD_DATA
+    (saved,) = (tmp_path / "lake/_findings").iterdir()
+    assert spark.read.json(str(saved)).where("status = 'missing'").count() == 240
+
+
+@pytest.mark.parametrize(
+    "command_line, result",
+    [
+        ("report activity_summary --save-as summary", "summary"),
+        (
+            "report activity_summary --save-as summary --created-between 2015-01-02 2015-01-02",
+            "summary",
+        ),
+        ("build-models", "monthly_repo_report"),
+    ],
+)
+def test_no_command_reads_a_half_swapped_table(
+    spark, database, table, run, monkeypatch, command_line, result
+):
+    assert run(f"land {RANGE}") == run("load-day --year 2015 --month 1 --day 2") == 0
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "_insert", stop)
+        run("reload-day --date 2015-01-02")
+    shutil.rmtree(folder_of(table) / "source_date=2015-01-02")
+    assert run(command_line) == 0
+    assert tuples(spark.table(f"{database}.{result}"), "events") == [(24,)]
+
+
+def test_the_jobs_that_go_back_to_the_source_or_change_what_is_stored(spark, database, run):
+    assert run(f"backfill-from-source {RANGE}") == run("refetch-day --date 2015-01-02") == 0
+    assert run("refetch-day --date 2015-01-04") == cli.BAD_DATA
+    assert run("purge-private") == run(f"widen {RANGE}") == 0
+    assert tuples(spark.table(f"{database}.activity"), "repo_owner") == [("acme",)] * 48
+
+
 def test_a_day_is_exported_through_a_connector(spark, run, tmp_path):
     export = f"export-day --date 2015-01-02 --connector orc --option path {tmp_path}/outside"
     assert run(f"land {RANGE}") == run(export) == run(export) == 0

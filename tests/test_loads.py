@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from forgepulse.operators import measures
 from forgepulse.plans import loads
-from forgepulse.plans.daily import daily_ingest
+from forgepulse.plans.daily import backfill_from_source, daily_ingest, refetch_day
 from forgepulse.plans.journal import LoadJournal
 from forgepulse.warehouse.activity import with_event_date
 from forgepulse.warehouse.table import Table
@@ -24,6 +24,7 @@ from tests.builders import (
     ids,
     line,
     tuples,
+    write_archive,
     write_hour,
     write_source_day,
 )
@@ -132,6 +133,26 @@ def test_a_backfill_resumes_wherever_it_stopped(lake, table, monkeypatch, commit
     assert set(actions(loads.backfill(lake, table, JAN_1, JAN_3))) == {"skip"}
 
 
+def test_a_plain_load_repairs_a_day_that_a_stopped_one_left_half_written(lake, table):
+    with pytest.raises(Stop), LoadJournal(table).loading([JAN_2]):
+        rows = with_event_date(loads.lake_activity(table.spark, lake, [JAN_2]))
+        table.append(rows.where("id = 'b'"))
+        raise Stop
+    loads.load_day(lake, table, 2015, 1, 2)
+    assert actions(loads.backfill(lake, table, JAN_1, JAN_3)) == ["load", "skip", "load"]
+    assert ids(table.read()) == ALL_ONCE
+
+
+@pytest.mark.parametrize("dry_run", [False, True])
+def test_reprocessing_a_day_that_has_left_the_lake_changes_nothing(lake, table, tmp_path, dry_run):
+    loads.backfill(lake, table, JAN_1, JAN_3)
+    before = files_in(folder_of(table))
+    shutil.rmtree(tmp_path / "data/2015-01-03")
+    with pytest.raises(FileNotFoundError, match="2015-01-03"):
+        loads.backfill(lake, table, JAN_1, JAN_3, reprocess=True, dry_run=dry_run, days_per_job=1)
+    assert files_in(folder_of(table)) == before
+
+
 def test_a_reload_discards_files_that_a_stopped_load_never_registered(lake, table, tmp_path):
     with pytest.raises(Stop), LoadJournal(table).loading([JAN_1]):
         table.append(with_event_date(loads.lake_activity(table.spark, lake, [JAN_1])))
@@ -182,3 +203,74 @@ def test_the_daily_run_waits_for_a_whole_day_and_loads_it_once(spark, table, dat
     assert [run().status for _ in range(2)] == ["loaded", "loaded"]
     summary = spark.table(f"{database}.lake_day_summary")
     assert tuples(summary, "source_date", *measures.NAMES) == [(JAN_2, 24, 48, 1, 1, 0)]
+
+
+def test_a_corrupt_hour_blocks_its_day_until_the_source_is_repaired(table, database, tmp_path):
+    source, lake = tmp_path / "source", tmp_path / "lake"
+    write_source_day(source, JAN_2)
+    cut_in_half(source / "2015-01-02-5.json.gz")
+    cut_in_half(write_hour(lake, JAN_2, 6, line("corrupt in the lake")))
+    write_hour(lake, JAN_2, 7, line("outdated"), line("in the lake"))
+    blocked = daily_ingest(JAN_2, str(source), str(lake), table, database)
+    assert (
+        blocked.status, blocked.files, blocked.gaps
+    ) == ("blocked", 24, ["2015-01-02-5.json.gz"])
+
+    write_source_day(source, JAN_2)
+    loaded = daily_ingest(JAN_2, str(source), str(lake), table, database)
+    assert (loaded.status, loaded.freshness) == ("loaded", "pass")
+    assert ids(table.read()) == {f"{JAN_2}/{hour}": 1 for hour in range(24)}
+
+
+def test_the_daily_run_lists_only_the_days_that_jobs_have_changed(
+    spark, table, database, tmp_path, monkeypatch
+):
+    source, lake, listed = tmp_path / "source", tmp_path / "lake", []
+
+    def files(self, folders, list_files=Table.files):
+        listed.append([folder[-2:] for folder in folders])
+        return list_files(self, folders)
+
+    def run(day):
+        write_source_day(source, day)
+        daily_ingest(day, str(source), str(lake), table, database)
+
+    monkeypatch.setattr(Table, "files", files)
+    run(JAN_1)
+    run(JAN_2)
+    write_hour(lake, JAN_1, 0)
+    loads.reload_day(str(lake), table, JAN_1)
+    run(JAN_3)
+    assert listed == [["01"], ["02"], ["01", "03"]]
+    assert tuples(spark.table(f"{database}.lake_day_summary"), "events") == [(23,), (24,), (24,)]
+
+
+def test_a_refetch_replaces_files_and_rows_but_never_with_a_damaged_one(table, database, tmp_path):
+    source, lake = tmp_path / "source", tmp_path / "lake"
+    places = (str(source), str(lake), table, database)
+    write_source_day(source, JAN_2)
+    daily_ingest(JAN_2, *places)
+    landed = lake / "data/2015-01-02/2015-01-02-5.json.gz"
+    before = landed.read_bytes(), ids(table.read())
+    cut_in_half(source / landed.name)
+    assert refetch_day(JAN_2, *places).status == "blocked"
+    assert (landed.read_bytes(), ids(table.read())) == before
+
+    corrected = write_archive(source / landed.name, [line("new"), line("new")])
+    assert refetch_day(JAN_2, *places).status == "reloaded"
+    assert landed.read_bytes() == corrected.read_bytes() and len(files_in(lake)) == 24
+    assert tuples(table.spark.table(f"{database}.lake_day_summary"), "events") == [(25,)]
+
+
+def test_a_backfill_from_the_source_goes_on_past_blocked_and_stale_days(
+    lake, table, database, tmp_path
+):
+    loads.load_day(lake, table, 2015, 1, 1)
+    write_source_day(tmp_path / "source", JAN_4)
+    places = (str(tmp_path / "source"), str(tmp_path / "new lake"), table, database)
+    for last in ("loaded", "skipped"):
+        runs = backfill_from_source(JAN_1, JAN_4, *places, days_per_job=2)
+        assert [run.status for run in runs] == ["skipped", "blocked", "blocked", last]
+        assert [run.freshness for run in runs] == ["pass", "warn", "error", "pass"]
+        report = table.spark.table(f"{database}.event_day_report")
+        assert tuples(report, "day", "events") == [(JAN_1, 1), (JAN_4, 24)]

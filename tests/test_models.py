@@ -47,6 +47,33 @@ def test_a_daily_model_follows_every_change_and_recomputes_no_other_day(spark, d
     assert tuples(build("'{x}' AS other")) == [(JAN_1, "{x}"), (JAN_2, "{x}")]
 
 
+@pytest.mark.parametrize("kind", ["table", "daily", "view"])
+def test_a_rebuild_that_breaks_or_fails_a_test_leaves_the_last_good_version(
+    spark, database, table, kind
+):
+    def build(value):
+        model = Model("model", f"SELECT source_date, {value} AS n FROM {{activity}}", kind, ["n"])
+        build_models(spark, [model], database, activity=table.name)
+
+    append_activity(activity(spark, {"repo_id": 1}), table.name)
+    build("repo_id")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        build("repo_id div count_commits")
+    with pytest.raises(ModelTestError):
+        build("nullif(repo_id, 1)")
+    assert tuples(spark.table(f"{database}.model"), "n") == [(1,)]
+
+
+def test_a_new_day_that_fails_a_test_is_not_added_to_a_daily_model(spark, database, table):
+    models = [Model("model", "SELECT source_date, id FROM {activity}", "daily", unique=["id"])]
+    append_activity(activity(spark, {"id": "1", "source_date": JAN_1}), table.name)
+    build_models(spark, models, database, activity=table.name)
+    append_activity(activity(spark, {"id": "1"}), table.name)
+    with pytest.raises(ModelTestError):
+        build_models(spark, models, database, activity=table.name)
+    assert tuples(spark.table(f"{database}.model"), "source_date") == [(JAN_1,)]
+
+
 def test_braces_that_name_no_input_are_left_alone(spark, database):
     rows = materialize_sql(spark, f"{database}.model", "SELECT 'a{2}' AS text")
     assert tuples(rows) == [("a{2}",)]

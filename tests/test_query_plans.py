@@ -12,9 +12,10 @@ from forgepulse.operators.rows import top_k
 from forgepulse.plans.loads import lake_activity
 from forgepulse.reports import queries as reports
 from forgepulse.sources.extracts import activity_history, lake_events
-from forgepulse.storage import checkpoint_root, materialize
+from forgepulse.storage import Location, checkpoint_root, materialize, release
 from forgepulse.warehouse.activity import append_activity, read_event_dates, repartition_by_time
-from tests.builders import JAN_2, activity, at, folder_of, ids, line, write_hour
+from forgepulse.warehouse.daily_summary import build_daily_summary, refresh_daily_summary
+from tests.builders import JAN_1, JAN_2, activity, at, folder_of, ids, line, write_hour
 from tests.compare import queries_of
 
 
@@ -30,7 +31,9 @@ def plan_of(capsys):
 def test_a_load_parses_once_and_shuffles_once_without_python(spark, tmp_path, plan_of):
     write_hour(tmp_path, JAN_2, 0, line("1"))
     plan = plan_of(repartition_by_time(lake_activity(spark, str(tmp_path), [JAN_2])))
-    assert (plan.count("from_json"), plan.count("Exchange"), plan.count("Python")) == (1, 1, 0)
+    # A second parse is conditional: it runs only on lines with a number in a string field.
+    parses = plan.count("from_json") - plan.count("THEN from_json")
+    assert (parses, plan.count("Exchange"), plan.count("Python")) == (1, 1, 0)
 
 
 def test_one_large_file_is_spread_before_it_is_parsed(spark, tmp_path, plan_of, monkeypatch):
@@ -53,6 +56,16 @@ def test_a_read_of_some_dates_opens_no_other_partition(spark, table):
     assert ids(table.read(["source_date=2015-01-02/event_date=2015-01-02"])) == {"01-02": 1}
 
 
+def test_a_refresh_opens_no_date_that_its_lake_day_does_not_touch(spark, database, table):
+    rows = [{"created_at": at("01-01"), "source_date": JAN_1}, {"created_at": at("01-02")}]
+    append_activity(activity(spark, *rows), table.name)
+    build_daily_summary(table.read().where("source_date < '2015-01-02'"), f"{database}.summary")
+    # Ruined on purpose, as above.
+    for path in folder_of(table).glob("*/event_date=2015-01-01/*.parquet"):
+        path.write_bytes(b"x" * path.stat().st_size)
+    assert refresh_daily_summary(table.read(), f"{database}.summary", JAN_2).count() == 2
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, awkward_data, plan_of):
     plan = plan_of(reports.trending_repos(spark, awkward_data), "formatted")
     assert "EqualTo(type,WatchEvent)" in plan
@@ -82,6 +95,15 @@ def test_snapshots_lie_in_the_checkpoint_folder(spark):
     assert paths and all(root in path for path in paths)
 
 
+def test_releasing_removes_a_snapshot_but_not_what_a_derived_table_reads(spark):
+    snapshot = materialize(spark.range(3))
+    file = Location(spark, snapshot.inputFiles()[0])
+    release(snapshot.where("id > 0"))
+    assert file.exists()
+    release(snapshot, snapshot)
+    assert not file.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

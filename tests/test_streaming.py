@@ -6,9 +6,16 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from forgepulse import schemas
+from forgepulse.operators.rows import small_table
+from forgepulse.plans import loads
+from forgepulse.sources.lake import stream_lines
 from forgepulse.streaming import ingest, matching, sessions, totals
+from forgepulse.streaming.runner import ForeignCheckpoint, for_each_batch
+from forgepulse.warehouse.compaction import compact
 from tests.builders import (
     JAN_1,
     JAN_2,
@@ -18,7 +25,9 @@ from tests.builders import (
     events,
     ids,
     line,
+    stop,
     tuples,
+    write_archive,
     write_hour,
 )
 
@@ -81,13 +90,12 @@ def deliver(spark, database, tmp_path):
     return run
 
 
-def test_each_lake_file_is_loaded_exactly_once(spark, tmp_path):
-    lake, target, checkpoint = (tmp_path / name for name in ("lake", "table", "progress"))
+def test_each_lake_file_is_loaded_exactly_once(table, tmp_path):
+    lake, checkpoint = tmp_path / "lake", tmp_path / "progress"
 
     def run():
-        query = ingest.load_new_files(spark, str(lake), str(target), str(checkpoint), None, 1)
-        query.awaitTermination()
-        return spark.read.parquet(str(target))
+        ingest.load_new_files(str(lake), table, str(checkpoint), None, 1).awaitTermination()
+        return table.spark.table(table.name)
 
     write_hour(lake, JAN_2, 0, line("a"), line("a"))
     write_hour(lake, JAN_3, 0, line("b"))
@@ -102,6 +110,57 @@ def test_each_lake_file_is_loaded_exactly_once(spark, tmp_path):
     ]
 
 
+def test_batch_loads_streams_and_compaction_share_one_table(spark, table, tmp_path, monkeypatch):
+    lake = tmp_path / "lake"
+
+    def stream(checkpoint="progress"):
+        ingest.load_new_files(str(lake), table, str(tmp_path / checkpoint)).awaitTermination()
+
+    write_hour(lake, JAN_2, 0, line("by batch"))
+    loads.load_day(str(lake), table, 2015, 1, 2)
+    write_hour(lake, JAN_2, 1, line("by stream"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(table, "_move_in", stop)
+        stream()
+    assert len(compact(table)) == 1
+    stream()
+    forget_last_commit(tmp_path / "progress")
+    stream()
+    stream("another checkpoint")
+    loads.backfill(str(lake), table, JAN_2, JAN_2)
+    assert ids(spark.table(table.name)) == {"by batch": 1, "by stream": 1}
+
+
+def test_an_unexpected_file_that_arrives_later_fails_the_stream(spark, tmp_path):
+    hour = write_hour(tmp_path, JAN_2, 0, line("a"))
+    lines = stream_lines(spark, str(tmp_path), 10)
+    write_archive(hour.with_name("events.json.gz"), [line("b")])
+    query = for_each_batch(lines, lambda batch, _: batch.count(), str(tmp_path / "progress"), None)
+    with pytest.raises(StreamingQueryException, match="events.json.gz"):
+        query.awaitTermination()
+
+
+@pytest.mark.parametrize("job", [sessions.user_sessions, totals.repo_totals, totals.star_bursts])
+def test_a_table_refuses_a_stream_with_another_checkpoint(spark, database, deliver, tmp_path, job):
+    deliver(job, [EVENTS[:5]])
+    feed = spark.readStream.schema(schemas.LAKE_EVENTS).parquet(str(tmp_path / "in"))
+    with pytest.raises(ForeignCheckpoint):
+        job(feed, f"{database}.result", str(tmp_path / "other"))
+
+
+def test_one_busy_pair_of_actor_and_repository_is_matched_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(matching, "PULLS_PER_TASK", 10)
+    kinds = [schemas.FORK] * 20 + [schemas.PULL_REQUEST] * 200
+    rows = [(1, 1, kind, at("01-02") + n * HOUR / 60, 0, True) for n, kind in enumerate(kinds)]
+    schema = """
+        actor_id bigint, repo_id bigint, type string, created_at timestamp, period bigint,
+        is_new boolean
+    """
+    found = matching.new_matches(small_table(spark, rows, schema), 86_400)
+    per_task = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and max(per_task) < 2000
+
+
 def test_hourly_activity(deliver):
     counts = Counter((when.replace(minute=0), kind) for when, kind, _, _ in DATED)
     expected = [(*key, n, 2 * n, n * (key[0] < at("01-02 00:00"))) for key, n in counts.items()]
@@ -116,7 +175,7 @@ def test_repo_totals(deliver):
         last = max(when for when, _, _, where in DATED if where == repo)
         n = types.total()
         expected.append((repo, n, 2 * n, types[schemas.STAR], types[schemas.FORK], last))
-    assert tuples(deliver(totals.repo_totals, DELIVERIES).drop("bucket")) == expected
+    assert tuples(deliver(totals.repo_totals, DELIVERIES)) == expected
 
 
 def test_star_bursts(deliver):
@@ -145,7 +204,7 @@ def test_new_contributors(spark, deliver):
         if kind in schemas.CONTRIBUTIONS and actor and repo and (actor, repo) != (1, 1):
             times[repo, f"user{actor}"].append(when)
     stored = deliver(lambda rows, *rest: totals.new_contributors(rows, history, *rest), DELIVERIES)
-    assert tuples(stored.drop("bucket")) == sorted((*k, min(t), len(t)) for k, t in times.items())
+    assert tuples(stored) == sorted((*k, min(t), len(t)) for k, t in times.items())
 
 
 def test_deduplication(deliver):

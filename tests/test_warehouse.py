@@ -5,10 +5,15 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from forgepulse.operators.flatten import flatten_events
 from forgepulse.session import session_settings
+from forgepulse.storage import Location
+from forgepulse.warehouse import keyed
 from forgepulse.warehouse.activity import (
     activity_table,
     append_activity,
+    export_activity,
+    read_export,
     replace_days,
     with_event_date,
 )
@@ -18,6 +23,7 @@ from forgepulse.warehouse.daily_summary import build_daily_summary, refresh_dail
 from forgepulse.warehouse.dimensions import upsert_repo_dimension
 from forgepulse.warehouse.merging import deduplicate_activity, merge_activity
 from forgepulse.warehouse.table import Table
+from forgepulse.warehouse.widening import ADDED_COLUMNS, widen_activity_table
 from tests.builders import (
     JAN_1,
     JAN_2,
@@ -25,6 +31,7 @@ from tests.builders import (
     Stop,
     activity,
     at,
+    events,
     files_in,
     folder_of,
     forget_partition,
@@ -107,6 +114,19 @@ def test_compaction_rewrites_only_what_is_fragmented_and_only_once(fragmented):
     assert files_in(folder_of(fragmented)) == compacted
 
 
+def test_compaction_takes_in_a_partition_that_the_catalog_lacks(fragmented):
+    forget_partition(fragmented, JAN_2)
+    assert len(compact(fragmented)) == 2
+    assert ids(fragmented.read())["x"] == 3
+
+
+def test_compaction_that_cannot_merge_anything_raises(spark, fragmented):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        with pytest.raises(RuntimeError, match="as fragmented as before"):
+            compact(fragmented)
+    assert fragmented.read().count() == 7
+
+
 def test_compaction_splits_a_partition_larger_than_the_target(spark, database):
     rows = spark.range(0, 40_000, numPartitions=20).select(
         F.sha2(F.col("id").cast("string"), 256).alias("noise"), F.lit(1).alias("part")
@@ -193,3 +213,84 @@ def test_a_late_event_does_not_overwrite_a_newer_repository_name(spark, database
     late = merge((1, "old", "01-01"), (2, "", "01-01"))
     assert late == [(1, "new", "updated"), (2, None, "inserted")]
     assert merge((1, "newer", "01-07")) == [(1, "newer", "updated"), (2, None, "kept")]
+
+
+def test_an_upsert_writes_only_what_changed_and_a_replay_nothing(spark, database):
+    def rows(count, value):
+        return spark.range(count).withColumn("value", F.lit(value))
+
+    table = keyed.KeyedTable(rows(0, ""), f"{database}.totals", ["id"])
+    table.upsert(rows(100_000, "old"), 0)
+    before = files_in(folder_of(table.log))
+    table.upsert(rows(100, "new"), 1)
+    after = files_in(folder_of(table.log))
+    assert before.items() < after.items() and table.log.read().count() == 100_100
+    table.upsert(rows(100, "new"), 1)
+    assert files_in(folder_of(table.log)) == after
+    assert tuples(
+        spark.table(table.name).groupBy("value").count()
+    ) == [("new", 100), ("old", 99_900)]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_outdated_and_deleted_rows_are_tidied_away_for_good(
+    spark, database, monkeypatch, partition_by
+):
+    monkeypatch.setattr(keyed, "VERSIONS_PER_GENERATION", 2)
+
+    def rows(first, last, value):
+        return spark.range(first, last).selectExpr("id", f"{value} AS value", "1 AS part")
+
+    table = keyed.KeyedTable(rows(0, 0, 0), f"{database}.totals", ["id"], partition_by)
+    table.upsert(rows(0, 10, 0), 0)
+    table.upsert(rows(0, 0, 2), 2, deleted=rows(9, 10, 0))
+    for version in range(3, 8):
+        table.upsert(rows(0, 3, version), version)
+    assert tuples(table.read(), "id", "value") == [(n, 7 * (n < 3)) for n in range(9)]
+    assert table.log.read().count() < 18
+
+
+def test_an_append_that_stops_while_moving_its_files_in_is_completed(spark, table, monkeypatch):
+    def rename_one(self, target, rename=Location.rename):
+        rename(self, target)
+        raise Stop
+
+    rows = with_event_date(activity(spark, {"id": "a"}, {"id": "b", "source_date": JAN_1}))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Location, "rename", rename_one)
+        table.append_whole(rows, {"_notes/1": ""})
+    assert table.has_receipt("_notes/1") and ids(spark.table(table.name)) == {"a": 1, "b": 1}
+
+
+def test_an_export_appends_by_event_date_with_the_given_options(spark, tmp_path):
+    rows = activity(spark, {"id": "", "created_at": at("01-01 23:59:59.000001")}, {})
+    destination = ("orc", str(tmp_path), {"compression": "zlib"})
+    for _ in range(2):
+        export_activity(rows, *destination)
+    expected = [(None, None, None)] * 2 + [("", at("01-01 23:59:59.000001"), JAN_1)] * 2
+    assert tuples(read_export(spark, *destination), "id", "created_at", "event_date") == expected
+    assert len(files_in(tmp_path, "event_date=2015-01-01/part*.zlib.orc")) == 2
+
+
+def test_widening_fills_what_is_certain_and_outlasts_the_catalog(spark, table):
+    raw = events(
+        spark,
+        *[{"id": "sure", "actor": {"id": 1}, "repo": {"name": "acme/a/b"}, "org": {"id": 7}}] * 2,
+        *({"id": "torn", "actor": {"id": actor}, "repo": {"name": "/a"}} for actor in (1, 2)),
+        {"actor": {"id": 3}},
+    )
+    old = activity(spark, {"id": "old", "source_date": JAN_1})
+    append_activity(flatten_events(raw, "source_date").union(old), table.name)
+    untouched = files_in(folder_of(table), "source_date=2015-01-01/**/*")
+    for _ in range(2):
+        widen_activity_table(table, raw)
+    assert files_in(folder_of(table), "source_date=2015-01-01/**/*") == untouched
+
+    spark.sql(f"DROP TABLE {table.name}")
+    reopened = append_activity(activity(spark, {"id": "later"}), table.name)
+    compact(reopened)
+    assert tuples(reopened.read(), "id", *ADDED_COLUMNS) == [
+        *[(name, None, None, None) for name in (None, "later", "old")],
+        *[("sure", 1, "acme", 7)] * 2,
+        *[("torn", None, "", None)] * 2,
+    ]
