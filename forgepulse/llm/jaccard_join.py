@@ -11,6 +11,7 @@ and other columns are treated as `unique_documents` describes.
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
@@ -91,7 +92,8 @@ class _Join:
         )
         self.membership = materialize(_representatives(sets))
         copies = self.membership.where("doc_id != representative").select("doc_id")
-        self.members = settle(_neighbourhoods(lookup_join(sets, copies, ["doc_id"], "anti")))
+        distinct = lookup_join(sets, copies, ["doc_id"], "anti")
+        self.members = settle(_neighbourhoods(distinct, self.threshold))
         release(sets)
         texts = docs.withColumnRenamed("doc_id", "id")
         self.texts = possibly_in(texts, self.members, ["id"])
@@ -185,16 +187,39 @@ def _representatives(sets: DataFrame) -> DataFrame:
     )
 
 
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    weight = F.greatest("n_shingles", F.lit(MIN_SET_TOKENS)).alias("weight")
-    tokens = sets.select(F.col("doc_id").alias("id"), weight, F.explode("prefix").alias("token"))
-    shared = settle(
-        tokens.groupBy("token")
-        .agg(F.min("id").alias("group"), F.count("*").alias("holders"))
-        .where("holders > 1")
-        .drop("holders")
+def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The groups in which every similar pair meets at least once.
+
+    The first token that such a pair shares lies early in the smaller set's prefix, and the larger
+    set is in the same class of sizes or the next. Without these two limits, a long text would
+    travel to every short one with which it has a phrase in common.
+    """
+    tokens = sets.select(F.col("doc_id").alias("id"), "n_shingles", F.posexplode("prefix").alias("place", "token"))
+    shared = settle(tokens.groupBy("token").count().where("count > 1").drop("count"))
+    top, bottom = threshold.as_integer_ratio()
+    size = F.col("n_shingles")
+    own_class = F.floor(F.log(size) / (math.log(1 / threshold) + 1e-6))
+    is_early = F.col("place") * (top + bottom) <= size * (bottom - top)
+    holders = settle(possibly_in(tokens, shared, ["token"]).join(shared, "token"))
+    holders = holders.withColumn("class", F.explode(F.array(own_class, own_class - 1)))
+    leads = is_early & (F.col("class") == own_class)
+    meetings = materialize(
+        holders.groupBy("token", "class")
+        .agg(
+            F.min(F.when(leads, F.col("id"))).alias("group"),
+            F.max(F.when(leads, size)).alias("largest"),
+            F.count("*").alias("holders"),
+        )
+        .where("holders > 1 AND group IS NOT NULL")
+    )
+    members = materialize(
+        holders.join(meetings, ["token", "class"])
+        .where(size * top <= F.col("largest") * bottom)
+        .select("group", "id", F.greatest(size, F.lit(MIN_SET_TOKENS)).alias("weight"))
+        .distinct()
     )
-    return possibly_in(tokens, shared, ["token"]).join(shared, "token").drop("token").distinct()
+    followed = materialize(members.where("id != group").select("group").distinct())
+    return members.join(followed, "group", "semi")
 
 
 def _join_tiles(
