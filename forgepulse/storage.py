@@ -1,6 +1,7 @@
 """Small file operations and scratch space, on the file systems that Spark itself reads."""
 
 import tempfile
+import time
 import uuid
 import weakref
 from collections.abc import Iterator
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+CLEANER_SECONDS = 0.1
 # The folder behind each DataFrame that `materialize` has returned.
 _SNAPSHOTS = weakref.WeakKeyDictionary()
 
@@ -139,9 +141,12 @@ def release(*snapshots: DataFrame) -> None:
 def free_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished queries now, not within the half hour.
 
-    It only notices that they are unused when the application's JVM collects its garbage.
+    It only notices that they are unused when the application's JVM collects its garbage. The first
+    collection lets its cleaner drop what still refers to the latest query, the second finds that.
     """
     spark._jvm.System.gc()
+    time.sleep(CLEANER_SECONDS)
+    spark._jvm.System.gc()
 
 
 @contextmanager
