@@ -5,8 +5,11 @@ on a band are candidates, their exact Jaccard similarity decides, and a distribu
 the verified links gives the components of which one line each stays.
 """
 
+import itertools
+import operator
 import random
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +23,13 @@ from forgepulse.storage import materialize, release
 
 # Two 64-bit hashes identify a line's text.
 FINGERPRINT = ["hash", "check"]
-# A tile takes about this many characters on each side. A line weighs MIN_LINE_CHARS at least.
-TILE_CHARS = 2**16
-MIN_LINE_CHARS = 512
+# How many of a long line's hashes are expected to be aggregated per signature value.
+LOW_HASHES_PER_BIN = 4
+VARIETY_PROBES = 4
+# A tile compares about this many lines with as many.
+TILE_LINES = 1024
+# The size of a candidate's parity bitmap, in 64-bit words.
+BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -31,7 +38,8 @@ class LineSimilarity:
 
     Lines of similarity s become candidates with probability 1 - (1 - s ** band_size) ** bands:
     by default 99.7% at the threshold and 99.997% at 0.9. Longer bands, and more of them, keep
-    down the number of chance candidates in a very large corpus.
+    down the number of chance candidates in a very large corpus. Characters are UTF-16 code units,
+    so an emoji counts as two.
     """
 
     threshold: float = 0.8
@@ -52,13 +60,13 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     occurrences = _occurrences(docs)
     lines = settle(_signatures(occurrences, similarity))
     buckets = settle(_shared_buckets(lines))
-    candidates = materialize(lines.join(buckets, "id", "semi"))
+    candidates = materialize(lines.join(buckets, "id", "semi").select("id", *FINGERPRINT))
     copied = materialize(lines.where("copies > 1").select("id", *FINGERPRINT))
     release(lines)
 
     texts = possibly_in(occurrences, candidates, ["hash"]).select(*FINGERPRINT, "line").distinct()
-    texts = settle(texts.join(candidates, FINGERPRINT).select("id", "keys", "line"))
-    components = copied.union(candidates.select(copied.columns)).distinct()
+    texts = settle(_with_bitmaps(texts, similarity).join(candidates, FINGERPRINT).drop(*FINGERPRINT))
+    components = copied.union(candidates).distinct()
     for labels in _link_up(buckets, texts, similarity):
         components = relabel(components, "id", labels, labels.count())
     removals = settle(_all_but_first(occurrences, materialize(components)))
@@ -68,136 +76,166 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(WHITESPACE))).where("line != ''")
+    # Trimming decodes the whole line, so it is left out where both end bytes are visible.
+    ends = (F.substring(F.col("line").cast("binary"), place, 1) for place in (1, -1))
+    trimmed = F.when(F.least(*ends) > b" ", F.col("line")).otherwise(F.btrim("line", F.lit(WHITESPACE)))
+    lines = lines.withColumn("line", trimmed).where("line != ''")
     return lines.withColumns({"hash": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
 
 
 def _signatures(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's `id`, its number of `copies` and the `keys` of its bands.
 
-    Shingles are rows rather than array elements, so hashing them runs in generated code, and the
-    line is in UTF-32, so finding one takes constant time.
+    One hash deals the shingles into a bin per signature value and orders them there. A bin that
+    stays empty takes the least of all shingles under a permutation of its own (Dahlgaard, Knudsen
+    and Thorup, "Fast similarity sketching", 2017). So in a long line only the lowest hashes can be
+    minima, and the others are dropped before the aggregate, unless the line repeats itself and has
+    fewer shingles than its length suggests. Shingles are rows, so all this runs in generated code.
     """
-    distinct = occurrences.groupBy(*FINGERPRINT).agg(
-        F.count("*").alias("copies"), F.first("line").alias("line")
+    bins = similarity.bands * similarity.band_size
+    share = LOW_HASHES_PER_BIN * bins / F.length("line")
+    is_varied = _is_varied(F.col("line").cast("binary"), similarity.shingle_chars)
+    ceiling = (F.when(is_varied, share).otherwise(1) * 2**31).cast("bigint")
+    lines = occurrences.withColumns({"wide": F.encode("line", "UTF-16LE"), "ceiling": ceiling})
+    start, value = F.col("start"), F.col("value")
+    hashed = _shingle(F.col("wide"), start, similarity)
+    shingles = (
+        lines.withColumn("start", F.explode(_starts(F.col("wide"), similarity)))
+        .withColumn("value", F.shiftrightunsigned(hashed, 33))
+        .where((value < F.col("ceiling")) | (start == 1))
+        .withColumn("bin", value % bins)
     )
-    known = [*FINGERPRINT, "copies", "chars"]
-    wide = distinct.withColumns({"chars": F.length("line"), "wide": F.encode("line", "UTF-32")})
-    width = 4 * similarity.shingle_chars
-    starts = F.sequence(F.lit(1), F.greatest(F.length("wide") - width + 1, F.lit(1)), F.lit(4))
-    shingle = F.shiftrightunsigned(F.xxhash64(F.substring("wide", F.col("start"), width)), 33)
-    shingles = wide.withColumn("start", F.explode(starts)).select(*known, shingle.alias("shingle"))
-
-    # Multiplying by an odd number permutes the 31-bit hashes.
-    draw = random.Random(0)
-    bands = [[f"min_{b}_{r}" for r in range(similarity.band_size)] for b in range(similarity.bands)]
-    minima = [
-        F.min((F.col("shingle") * (draw.getrandbits(31) | 1)).bitwiseAND(2**31 - 1)).alias(name)
-        for band in bands
-        for name in band
-    ]
+
+    def minimum(number: int) -> Column:
+        # Multiplying by an odd number permutes the 31-bit values.
+        permuted = value * (random.Random(number).getrandbits(31) | 1)
+        fallback = permuted.bitwiseAND(2**31 - 1).bitwiseOR(2**31)
+        return F.min(F.when(F.col("bin") == number, value).otherwise(fallback))
+
+    bands = itertools.batched(map(minimum, range(bins)), similarity.band_size)
     keys = F.array(*(F.xxhash64(F.lit(number), *band) for number, band in enumerate(bands)))
-    signatures = shingles.groupBy(*known).agg(*minima)
-    return signatures.select(*known, keys.alias("keys"), F.monotonically_increasing_id().alias("id"))
+    signatures = shingles.groupBy(*FINGERPRINT).agg(F.count_if(start == 1).alias("copies"), keys.alias("keys"))
+    return signatures.withColumn("id", F.monotonically_increasing_id())
+
+
+def _is_varied(line: Column, size: int) -> Column:
+    """Whether the `size` bytes at a few places along the line all occur there for the first time."""
+    step = ((F.length(line) - size) / VARIETY_PROBES).cast("int")
+    repeats = (
+        F.contains(F.substring(line, 1, step * probe + size - 1), F.substring(line, step * probe + 1, size))
+        for probe in range(1, VARIETY_PROBES + 1)
+    )
+    return ~reduce(operator.or_, repeats)
+
+
+def _starts(wide: Column, similarity: LineSimilarity) -> Column:
+    """Where the shingles of a line in UTF-16 begin. Unlike in UTF-8, finding one takes no search."""
+    last = F.length(wide) - 2 * similarity.shingle_chars + 1
+    return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(2))
+
+
+def _shingle(wide: Column, start: Column, similarity: LineSimilarity) -> Column:
+    return F.xxhash64(F.substring(wide, start, 2 * similarity.shingle_chars))
 
 
 def _shared_buckets(lines: DataFrame) -> DataFrame:
     """The members of each band key that several lines have, with the `count` of those lines."""
-    weight = F.greatest("chars", F.lit(MIN_LINE_CHARS)).alias("weight")
-    banded = lines.select(F.explode("keys").alias("group"), "id", weight)
+    banded = lines.select(F.explode("keys").alias("group"), "id")
     shared = settle(banded.groupBy("group").count().where("count > 1"))
     return possibly_in(banded, shared, ["group"]).join(shared, "group")
 
 
-def _link_up(buckets: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> list[DataFrame]:
-    """Two relabellings that, one after the other, take a line's id to its component."""
-    pivots = materialize(_pivots(buckets))
-    texts = materialize(texts.join(pivots.drop("weight"), "id"))
-    followers = pivots.where("id != pivot")
-    leaders = pivots.join(followers.select(F.col("pivot").alias("id")), "id", "semi")
-    stars = materialize(
-        followers.selectExpr("pivot AS group", "id", "weight", "false AS is_stray")
-        .union(leaders.selectExpr("id", "id", "weight", "true"))
-        .withColumn("component", F.col("id"))
-    )
-    first = connected_components(_verified_links(stars, texts, similarity, again=False))
-    undecided = with_strays(buckets.drop("count"), first)
-    second = connected_components(_verified_links(undecided, texts, similarity, again=True))
-    release(pivots, texts, stars, undecided)
-    return [first, second]
+def _shingles(line: str, similarity: LineSimilarity) -> Column:
+    def hashes(wide: Column) -> Column:
+        return F.transform(_starts(wide, similarity), lambda at: _shingle(wide, at, similarity))
 
-
-def _pivots(buckets: DataFrame) -> DataFrame:
-    """For each line, the best-connected line of all its buckets: most likely their original."""
-    company = F.sum("count").over(Window.partitionBy("id"))
-    ranked = buckets.withColumn("rank", company + F.pmod(F.xxhash64("id"), F.lit(2**20)) / 2**20)
-    best = ranked.groupBy("group").agg(F.max_by("id", "rank").alias("best"), F.max("rank").alias("rank"))
-    options = buckets.join(materialize(best), "group")
-    return options.groupBy("id", "weight").agg(F.max_by("best", "rank").alias("pivot"))
+    return let(F.encode(line, "UTF-16LE"), hashes)
 
 
-def _verified_links(
-    members: DataFrame, texts: DataFrame, similarity: LineSimilarity, again: bool
-) -> DataFrame:
-    """Links between components, from comparing each group's strays with its other members.
+def _with_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Add each line's number of distinct shingles as `size`, and a `bitmap` of their parities.
 
-    `again` skips a line's pivot, and pairs that meet in an earlier band's bucket as well.
+    Each shingle flips one bit, so two sets differ in at least as many shingles as their bitmaps do
+    in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020). That rules out most dissimilar pairs
+    without a look at their texts, and never a similar one.
     """
-    band = F.greatest(F.array_position("keys", F.col("group")).cast("int") - 1, F.lit(0))
-    fields = ("id", "component", "pivot", "is_stray", "probe", "target", "line")
-    tiles = (
-        stray_tiles(members, TILE_CHARS)
-        .join(texts, "id")
-        .select("group", "tile", F.struct(*fields, F.slice("keys", 1, band).alias("earlier")))
-        .toDF("group", "tile", "member")
-        .repartition(shuffle_width(members.sparkSession), "group", "tile")
-        .groupBy("group", "tile")
-        .agg(F.collect_list("member").alias("lines"))
+    texts = materialize(texts)
+    sets = texts.repartition(shuffle_width(texts.sparkSession), *FINGERPRINT)
+    words = [F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(BITMAP_WORDS)]
+    return (
+        sets.select(*FINGERPRINT, F.array_distinct(_shingles("line", similarity)).alias("set"))
+        .select(*FINGERPRINT, F.explode_outer("set").alias("shingle"))
+        .groupBy(*FINGERPRINT, F.expr(f"shiftright(shingle, 6) & {BITMAP_WORDS - 1} AS word"))
+        .agg(F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"), F.count("*").alias("size"))
+        .groupBy(*FINGERPRINT)
+        .agg(F.sum("size").alias("size"), F.array(*words).alias("bitmap"))
+        .join(texts, FINGERPRINT)
     )
-    lines = F.col("lines")
-
-    def is_open(a: Column, b: Column) -> Column:
-        wanted = b.target & (a.component != b.component) & (~b.is_stray | (a.id < b.id))
-        compared = (a.pivot == b.id) | (b.pivot == a.id) | F.arrays_overlap(a.earlier, b.earlier)
-        return wanted & ~compared if again else wanted
-
-    def partners_of(a: Column) -> Column:
-        places = F.when(a.probe, F.sequence(F.lit(0), F.size(lines) - 1)).otherwise(F.array())
-        return F.filter(places, lambda j: is_open(a, lines[j]))
 
-    def links(partners: Column, sets: Column) -> Column:
-        def links_of(places: Column, i: Column) -> Column:
-            def extend(found: Column, j: Column) -> Column:
-                other = lines[j].component
-                is_new = ~F.array_contains(found, other) & _similar(sets[i], sets[j], similarity)
-                return F.when(is_new, F.concat(found, F.array(other))).otherwise(found)
 
-            reached = F.aggregate(places, F.array().cast("array<bigint>"), extend)
-            node = lines[i].component.alias("node")
-            return F.transform(reached, lambda other: F.struct(node, other.alias("neighbour")))
+def _link_up(buckets: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> list[DataFrame]:
+    """Two relabellings that, one after the other, take a line's id to its component.
 
-        return F.flatten(F.transform(partners, links_of))
+    First each line is compared with its pivot. Then the strays of each bucket that still spans
+    several components are compared with the rest of it.
+    """
+    outlines, similar = texts.drop("line"), _may_be_similar(similarity)
+    alone = outlines.withColumn("component", F.col("id"))
+    followers = _pivots(buckets).where("id != pivot").join(alone, "id")
+    stars = followers.alias("a").join(alone.alias("b"), F.expr("a.pivot = b.id") & similar)
+    first = connected_components(_verified_links(stars, texts, similarity))
+
+    undecided = with_strays(buckets.select("group", "id", F.lit(1).alias("weight")), first)
+    placed = stray_tiles(undecided, TILE_LINES).join(outlines, "id")
+    width = shuffle_width(buckets.sparkSession)
+    a, b = (placed.where(side).repartition(width, "group", "tile") for side in ("probe", "target"))
+    is_open = F.expr("""
+        a.group = b.group AND a.tile = b.tile
+        AND a.component != b.component AND (NOT b.is_stray OR a.id < b.id)
+    """)
+    pairs = a.alias("a").join(b.alias("b").hint("merge"), is_open & similar)
+    return [first, connected_components(_verified_links(pairs, texts, similarity))]
 
-    def links_if_any(partners: Column) -> Column:
-        sets = F.transform(lines, lambda member: _shingles(member.line, similarity.shingle_chars))
-        is_needed = F.exists(partners, lambda places: F.size(places) > 0)
-        return F.when(is_needed, let(sets, lambda bound: links(partners, bound)))
 
-    return tiles.select(F.inline(let(F.transform(lines, partners_of), links_if_any)))
+def _pivots(buckets: DataFrame) -> DataFrame:
+    """For each line, the best-connected line of all its buckets: most likely their original."""
+    company = F.sum("count").over(Window.partitionBy("id"))
+    ranked = buckets.withColumn("rank", company + F.pmod(F.xxhash64("id"), F.lit(2**20)) / 2**20)
+    best = ranked.groupBy("group").agg(F.max_by("id", "rank").alias("best"), F.max("rank").alias("rank"))
+    options = buckets.join(materialize(best), "group")
+    return options.groupBy("id").agg(F.max_by("best", "rank").alias("pivot"))
 
 
-def _shingles(line: Column, size: int) -> Column:
-    every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
-    return F.when(F.length(line) > size, F.array_distinct(every)).otherwise(F.array(line))
+def _suffices(common: Column, total: Column, similarity: LineSimilarity) -> Column:
+    """Whether sets whose sizes add up to `total` are similar if they have so much in common."""
+    top, bottom = exact_threshold(similarity.threshold).as_integer_ratio()
+    return common * F.lit(top + bottom).cast("bigint") >= total * top
 
 
-def _similar(a: Column, b: Column, similarity: LineSimilarity) -> Column:
-    top, bottom = exact_threshold(similarity.threshold).as_integer_ratio()
+def _may_be_similar(similarity: LineSimilarity) -> Column:
+    flips = " + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(BITMAP_WORDS))
+    most_common = F.expr(f"least(a.size, b.size, (a.size + b.size - ({flips})) div 2)")
+    return _suffices(most_common, F.expr("a.size + b.size"), similarity)
 
-    def suffices(common: Column) -> Column:
-        return common.cast("bigint") * (top + bottom) >= (F.size(a).cast("bigint") + F.size(b)) * top
 
-    return suffices(F.least(F.size(a), F.size(b))) & suffices(F.size(F.array_intersect(a, b)))
+def _verified_links(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The components of those pairs of lines `a` and `b` whose exact similarity suffices."""
+    pairs = pairs.selectExpr(
+        "a.id AS one",
+        "b.id AS other",
+        "a.component AS node",
+        "b.component AS neighbour",
+        "a.size + b.size AS total",
+    )
+    pairs = materialize(pairs.distinct())
+    for side in ("other", "one"):
+        pairs = pairs.join(texts.select("id", "line").toDF(side, f"{side}_line"), side)
+    pairs = pairs.repartition(shuffle_width(pairs.sparkSession), "one", "other")
+    sets = F.struct(*(_shingles(f"{side}_line", similarity).alias(side) for side in ("one", "other")))
+    # Behind a generator, the intersection is not drawn into the interpreted lambdas.
+    compared = pairs.select("node", "neighbour", "total", F.inline(F.array(sets)))
+    common = F.size(F.array_intersect("one", "other"))
+    return compared.where(_suffices(common, F.col("total"), similarity)).select("node", "neighbour")
 
 
 def _all_but_first(occurrences: DataFrame, components: DataFrame) -> DataFrame:

@@ -11,9 +11,13 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, least_reachab
 
 def brute_force(texts, size=9):
     split = [[] if text is None else text.split("\n") for text in texts]
-    places = [(d, n) for d, lines in enumerate(split) for n, x in enumerate(lines) if x.strip(WHITESPACE)]
-    lines = [split[doc][number].strip(WHITESPACE) for doc, number in places]
-    sets = [{line[i : i + size] for i in range(max(len(line) - size + 1, 1))} for line in lines]
+    places = [
+        (d, n) for d, lines in enumerate(split) for n, x in enumerate(lines) if x.strip(WHITESPACE)
+    ]
+    lines = [split[doc][number].strip(WHITESPACE).encode("utf-16-le") for doc, number in places]
+    sets = [
+        {x[i : i + 2 * size] for i in range(0, max(len(x) - 2 * size + 1, 1), 2)} for x in lines
+    ]
     pairs = itertools.combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)]
     removed = {places[i] for i, first in enumerate(least_reachable(len(sets), links)) if i != first}
@@ -38,7 +42,7 @@ def test_matches_brute_force_on_copies_and_odd_rows(spark):
 
 
 def test_a_large_loose_group_in_many_tiles_loses_no_link(spark, salted, monkeypatch):
-    monkeypatch.setattr(line_dedup, "TILE_CHARS", 8 * line_dedup.MIN_LINE_CHARS)
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 8)
     draw = random.Random(2)
     texts = [prose(draw, 70)]
     for _ in range(150):
