@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import Broadcast
@@ -17,8 +18,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm.arrays import Ragged, numpy_of, offsets_of
 from forgepulse.llm.corpus import settle, unique_documents
-from forgepulse.llm.tasks import Batches, map_each_slice, map_slices, runs
-from forgepulse.operators.rows import small_table
+from forgepulse.llm.tasks import Batches, map_each_slice, map_slices
 from forgepulse.storage import release
 
 # The split into pre-tokens, here called words, that the public 50k vocabularies were made with.
@@ -77,20 +77,24 @@ def encode(
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Each row's `doc_id` and `ids` with the bytes that they stand for, as `decoded`.
+    """Set `decoded` to the bytes that each row's `ids` stand for.
 
-    Null ids are taken as none. If the vocabulary lacks one of the ids, `decoded` is null. The
-    token-byte table is no larger than the vocabulary, so it is broadcast. That leaves a row's
-    tokens together and in order, and they are joined up without a shuffle.
+    The ids are joined to the token-byte table. It is no larger than the vocabulary, so every task
+    gets a copy and probes it with whole batches, which takes neither a row per token nor a
+    shuffle. A null list is empty. If an id is null or not in the table, `decoded` is null.
     """
-    table = small_table(encoded.sparkSession, ranks.items(), "bytes binary, id int")
-    rows = encoded.select("doc_id", "ids", F.monotonically_increasing_id().alias("row"))
-    tokens = rows.select("row", "doc_id", F.explode_outer("ids").alias("id"))
-    return map_slices(
-        tokens.join(F.broadcast(table), "id", "left"),
-        _concatenate,
-        "doc_id bigint, ids array<int>, decoded binary",
-    )
+    table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+
+    def look_up(ids: pa.Array) -> pa.Array:
+        tokens = table["bytes"].take(pc.index_in(ids.flatten(), table["id"]))
+        offsets = offsets_of(numpy_of(ids.value_lengths().fill_null(0))).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
+
+    def in_steps(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([look_up(ids.slice(row, 256)) for row in range(0, len(ids) + 1, 256)])
+
+    ids = F.col("ids").cast("array<int>")
+    return encoded.withColumn("decoded", F.arrow_udf(in_steps, "binary")(ids))
 
 
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
@@ -184,16 +188,3 @@ def _reassemble(hot_ids: Broadcast, batches: Batches) -> Iterator[tuple]:
         layout.values[places] = len(hot) + np.arange(len(cold))
         encodings = Ragged.from_lists(pa.concat_arrays([hot, cold.field("ids").cast(hot.type)]))
         yield batch["doc_id"], layout.substitute(encodings).to_lists()
-
-
-def _concatenate(batches: Batches) -> Iterator[tuple]:
-    for documents in itertools.batched(map(list, runs(batches, ["row"])), 32):
-        tokens = pa.concat_batches(itertools.chain.from_iterable(documents))
-        offsets = offsets_of([sum(map(len, pieces)) for pieces in documents])
-        present = numpy_of(tokens["id"].is_valid())
-        ids = Ragged(numpy_of(tokens["id"].fill_null(0)), offsets)
-        unknown = ids.where(present & numpy_of(tokens["bytes"].is_null())).lengths
-        parts = Ragged.from_binary(tokens["bytes"])
-        texts = Ragged(parts.values, parts.offsets[offsets])
-        decoded = [None if lacking else text.tobytes() for text, lacking in zip(texts, unknown)]
-        yield tokens["doc_id"].take(offsets[:-1]), ids.where(present).to_lists(), decoded
