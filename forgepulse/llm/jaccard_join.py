@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.graph.components import connected_components, relabel
@@ -43,17 +43,22 @@ TILE_TOKENS, MIN_SET_TOKENS = 2**18, 2**10
 # Equal sets are known by their size and two 64-bit digests.
 DIGEST = ["n_shingles", "digest", "check"]
 
+SETS = "doc_id bigint, n_shingles bigint, digest bigint, check bigint, prefix array<bigint>"
+LINKS = "node bigint, neighbour bigint"
+
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Each document's set size `n_shingles`, and the least `doc_id` that links lead to from it."""
     join = _Join(docs, words, threshold)
-    first_round = materialize(chunks(join.members, TILE_TOKENS).withColumn("component", F.col("id")))
-    links = settle(join.run(first_round, _spanning_links, "node bigint, neighbour bigint"))
+    first_round = materialize(
+        chunks(join.members, TILE_TOKENS).withColumn("component", F.col("id"))
+    )
+    links = settle(join.run(first_round, _spanning_links, LINKS))
     labels = connected_components(links)
     cut_up = first_round.where("tiles > 1")
     if not cut_up.isEmpty():
         undecided = with_strays(cut_up.select(join.members.columns).distinct(), labels)
-        more = join.run(stray_tiles(undecided, TILE_TOKENS), _spanning_links, links.schema.toDDL())
+        more = join.run(stray_tiles(undecided, TILE_TOKENS), _spanning_links, LINKS)
         labels = connected_components(more.union(labels))
 
     size = labels.count()
@@ -72,7 +77,8 @@ def similar_pairs(
     join = _Join(docs, words, threshold)
     members = join.members.withColumns({"is_stray": F.lit(True), "component": F.col("id")})
     schema = "doc_id bigint, other_id bigint, similarity double"
-    return join.run(stray_tiles(members, TILE_TOKENS), _all_links, schema).distinct(), join.membership
+    pairs = join.run(stray_tiles(members, TILE_TOKENS), _all_links, schema)
+    return pairs.distinct(), join.membership
 
 
 class _Join:
@@ -83,13 +89,8 @@ class _Join:
         self.threshold = exact_threshold(threshold)
         levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs, words))
         self.sets_of = partial(_ordered_sets, words, levels)
-        sets = settle(
-            map_each_slice(
-                docs,
-                partial(_describe_sets, self.sets_of, self.threshold),
-                "doc_id bigint, n_shingles bigint, digest bigint, check bigint, prefix array<bigint>",
-            )
-        )
+        describe = partial(_describe_sets, self.sets_of, self.threshold)
+        sets = settle(map_each_slice(docs, describe, SETS))
         self.membership = materialize(_representatives(sets))
         copies = self.membership.where("doc_id != representative").select("doc_id")
         distinct = lookup_join(sets, copies, ["doc_id"], "anti")
@@ -110,7 +111,7 @@ class _Join:
 
 
 def _shingles(texts: pa.Array, n: int) -> Ragged:
-    """Each text's n-grams as tokens that lack their level. Long n-grams tend to be the rare ones."""
+    """Each text's n-grams as tokens that lack their level. Long ones tend to be rare."""
     words, vocabulary = split_words(pc.ascii_lower(texts))
     counts = np.maximum(words.lengths - n + 1, np.minimum(words.lengths, 1))
     padded = np.insert(words.values, np.repeat(words.offsets[1:], n - 1), len(vocabulary))
@@ -150,7 +151,8 @@ def _frequency_levels(docs: DataFrame, n: int) -> np.ndarray:
     schema = "stripe int, counts binary"
     stripes = map_slices(docs.select("text"), count, schema).repartition("stripe")
     counts = np.zeros((STRIPES, COUNT_CELLS // STRIPES), np.float32)
-    for stripe, total in map_slices(stripes.sortWithinPartitions("stripe"), add_up, schema).collect():
+    totals = map_slices(stripes.sortWithinPartitions("stripe"), add_up, schema)
+    for stripe, total in totals.collect():
         counts[stripe] = np.frombuffer(total, np.float32)
     usual = np.median(counts)
     excess = (counts.ravel() - usual) / max(4 * np.sqrt(usual), 1)
@@ -165,11 +167,21 @@ def _ordered_sets(n: int, levels: Broadcast, texts: pa.Array) -> Ragged:
     return sets.where(run_starts(sets.values, sets.owners))
 
 
+def _surely_shared(slack: np.ndarray | Column) -> np.ndarray | Column:
+    """How far a prefix goes beyond the `slack` tokens that a similar set may lack.
+
+    That many of its tokens must then be in the other's prefix too. One would do to find every
+    pair, but chance alone soon gives each text one in a large corpus, and never a fixed share.
+    """
+    return (slack - slack % 4) / 4 + 2
+
+
 def _describe_sets(sets_of: Callable, threshold: Fraction, batch: pa.RecordBatch) -> tuple:
     sets = sets_of(batch["text"])
     top, bottom = threshold.as_integer_ratio()
     sizes = sets.lengths
-    lengths = np.minimum(sizes * (bottom - top) // bottom + 1, sizes)
+    slack = sizes * (bottom - top) // bottom
+    lengths = np.minimum(slack + _surely_shared(slack), sizes).astype(np.int64)
     prefixes = Ragged(sets.values[ranges(sets.offsets[:-1], lengths)], offsets_of(lengths))
     digest, check = (sets.with_values(mix(values)).sums() for values in (sets.values, ~sets.values))
     return batch["doc_id"], sizes, digest, check, prefixes.to_lists()
@@ -187,6 +199,28 @@ def _representatives(sets: DataFrame) -> DataFrame:
     )
 
 
+def _shared_prefix_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The tokens at which two sets may first meet, of those sets that share enough of them."""
+    tokens = sets.select(
+        F.col("doc_id").alias("id"), "n_shingles", F.posexplode("prefix").alias("place", "token")
+    )
+    shared = settle(tokens.groupBy("token").count().where("count > 1").drop("count"))
+    top, bottom = threshold.as_integer_ratio()
+
+    def slack(size: Column) -> Column:
+        return F.call_function("div", size * (bottom - top), F.lit(bottom))
+
+    size = F.col("n_shingles")
+    smallest_partner = size - slack(size)
+    needed = F.least(_surely_shared(slack(smallest_partner)), smallest_partner)
+    return (
+        possibly_in(tokens, shared, ["token"])
+        .join(shared, "token")
+        .withColumn("shared", F.count("*").over(Window.partitionBy("id")))
+        .where((F.col("shared") >= needed) & (F.col("place") <= slack(size)))
+    )
+
+
 def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The groups in which every similar pair meets at least once.
 
@@ -194,13 +228,11 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     set is in the same class of sizes or the next. Without these two limits, a long text would
     travel to every short one with which it has a phrase in common.
     """
-    tokens = sets.select(F.col("doc_id").alias("id"), "n_shingles", F.posexplode("prefix").alias("place", "token"))
-    shared = settle(tokens.groupBy("token").count().where("count > 1").drop("count"))
     top, bottom = threshold.as_integer_ratio()
     size = F.col("n_shingles")
     own_class = F.floor(F.log(size) / (math.log(1 / threshold) + 1e-6))
-    is_early = F.col("place") * (top + bottom) <= size * (bottom - top)
-    holders = settle(possibly_in(tokens, shared, ["token"]).join(shared, "token"))
+    is_early = F.col("place") * F.lit(top + bottom).cast("bigint") <= size * (bottom - top)
+    holders = settle(_shared_prefix_tokens(sets, threshold))
     holders = holders.withColumn("class", F.explode(F.array(own_class, own_class - 1)))
     leads = is_early & (F.col("class") == own_class)
     meetings = materialize(
