@@ -2,7 +2,6 @@
 
 import base64
 import heapq
-import itertools
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -38,9 +37,7 @@ def load_ranks(path: str) -> Ranks:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, hot_words: int = 2**18
-) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, hot_words: int = 2**18) -> DataFrame:
     """Each document's token `ids`. No string is special, and a null or empty text has no ids.
 
     Words are exploded with their positions, joined to the encodings of the distinct words and
@@ -52,7 +49,7 @@ def encode(
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     docs = unique_documents(docs)
-    lexicon = settle(_encode_distinct_words(docs, ranks, pattern))
+    lexicon = settle(_encode_distinct_words(docs, ranks))
     hot = (
         lexicon.where((F.col("n") >= HOT_WORD_COUNT) & (F.octet_length("word") <= HOT_WORD_BYTES))
         .orderBy(F.desc("n"), "word")
@@ -63,7 +60,7 @@ def encode(
     words, ids = (context.broadcast(hot[name].combine_chunks()) for name in ("word", "ids"))
 
     cold = map_slices(
-        docs, partial(_cold_words, pattern, words), "doc_id bigint, position int, word string"
+        docs, partial(_cold_words, words), "doc_id bigint, position int, word string"
     )
     cold = settle(
         cold.join(lexicon, "word")
@@ -71,7 +68,7 @@ def encode(
         .agg(F.collect_list(F.struct("position", "ids")).alias("cold"))
     )
     release(lexicon)
-    layouts = map_slices(docs, partial(_layouts, pattern, words), "doc_id bigint, layout binary")
+    layouts = map_slices(docs, partial(_layouts, words), "doc_id bigint, layout binary")
     joined = layouts.join(cold, "doc_id", "left")
     return map_slices(joined, partial(_reassemble, ids), "doc_id bigint, ids array<int>")
 
@@ -128,19 +125,38 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _split(texts: pa.Array, pattern: str) -> tuple[Ragged, pa.Array]:
-    """Each text's words, as positions in the list of distinct words that follows."""
-    find = regex.compile(pattern).findall
-    words = [find(text or "", concurrent=False) for text in texts.to_pylist()]
-    encoded = pa.array(list(itertools.chain.from_iterable(words)), pa.string()).dictionary_encode()
-    return Ragged(numpy_of(encoded.indices), offsets_of(list(map(len, words)))), encoded.dictionary
+def _split(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+    """Each text's words, as positions in the list of distinct words that follows.
 
-
-def _encode_distinct_words(docs: DataFrame, ranks: Ranks, pattern: str) -> DataFrame:
+    No word goes on from a visible character to a space. Texts are cut there first, so that the
+    pattern sees each distinct chunk once, and need not see one that is a space and ASCII letters.
+    """
+    raw = Ragged.from_binary(texts)
+    data = np.append(raw.values, np.uint8(0))
+    cuts = (data == ord(" ")) & np.roll((data >= ord("!")) & (data <= ord("~")), 1)
+    cuts[raw.offsets] = True
+    offsets = np.flatnonzero(cuts)
+    chunks = Ragged(data, offsets).to_binary().view(pa.string()).dictionary_encode()
+    distinct = chunks.dictionary
+    letters = pc.ascii_is_alpha(pc.utf8_slice_codeunits(distinct, 1))
+    is_word = numpy_of(pc.and_(pc.starts_with(distinct, " "), letters))
+
+    find = regex.compile(SPLIT_PATTERN).findall
+    matches = [find(chunk, concurrent=False) for chunk in numpy_of(distinct.filter(~is_word))]
+    matches = pa.array(matches, pa.list_(pa.string()))
+    words = pa.concat_arrays([matches.flatten(), distinct.filter(is_word)]).dictionary_encode()
+    lengths = np.append(numpy_of(matches.value_lengths()), np.ones(is_word.sum(), np.int32))
+    rows = np.where(is_word, len(matches) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+    per_chunk = Ragged(numpy_of(words.indices), offsets_of(lengths)).take(rows)
+    per_text = Ragged(numpy_of(chunks.indices), np.searchsorted(offsets, raw.offsets))
+    return per_text.substitute(per_chunk), words.dictionary
+
+
+def _encode_distinct_words(docs: DataFrame, ranks: Ranks) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def count(batch: pa.RecordBatch) -> tuple:
-        words, distinct = _split(batch["text"], pattern)
+        words, distinct = _split(batch["text"])
         return distinct, np.bincount(words.values, minlength=len(distinct))
 
     def merge(batch: pa.RecordBatch) -> tuple:
@@ -152,27 +168,27 @@ def _encode_distinct_words(docs: DataFrame, ranks: Ranks, pattern: str) -> DataF
     return map_each_slice(counts, merge, "word string, n bigint, ids array<int>")
 
 
-def _match_hot_words(pattern: str, hot_words: Broadcast, batches: Batches) -> Iterator[tuple]:
+def _match_hot_words(hot_words: Broadcast, batches: Batches) -> Iterator[tuple]:
     """Per slice: the document ids, each word's number among the hot ones, and the cold words."""
     numbers = {word: number for number, word in enumerate(numpy_of(hot_words.value))}
     for batch in batches:
-        words, distinct = _split(batch["text"], pattern)
+        words, distinct = _split(batch["text"])
         found = np.array([numbers.get(word, COLD) for word in numpy_of(distinct)], np.int32)
         layout = words.with_values(found[words.values])
         yield batch["doc_id"], layout, distinct.take(words.values[layout.values == COLD])
 
 
-def _cold_words(pattern: str, hot_words: Broadcast, batches: Batches) -> Iterator[tuple]:
-    for doc_ids, layout, cold in _match_hot_words(pattern, hot_words, batches):
+def _cold_words(hot_words: Broadcast, batches: Batches) -> Iterator[tuple]:
+    for doc_ids, layout, cold in _match_hot_words(hot_words, batches):
         places = np.flatnonzero(layout.values == COLD)
         owners = layout.owners[places]
         yield doc_ids.take(owners), places - layout.offsets[owners], cold
 
 
-def _layouts(pattern: str, hot_words: Broadcast, batches: Batches) -> Iterator[tuple]:
+def _layouts(hot_words: Broadcast, batches: Batches) -> Iterator[tuple]:
     """Documents cross the shuffle as compressed word numbers, which take less room than text."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for doc_ids, layout, _ in _match_hot_words(pattern, hot_words, batches):
+    for doc_ids, layout, _ in _match_hot_words(hot_words, batches):
         yield doc_ids, [compress(row.tobytes()) for row in layout]
 
 
