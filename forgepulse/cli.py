@@ -22,6 +22,7 @@ from forgepulse.learning import bots, churn, forecast, recommendations, segments
 from forgepulse.operators.calendar import days_between
 from forgepulse.plans import daily as runs
 from forgepulse.plans import loads, models, purge
+from forgepulse.plans.journal import LoadJournal
 from forgepulse.quality import audits, checks, profiles
 from forgepulse.reports import development, rankings, repos, slices, summary, tickets, trends, users
 from forgepulse.session import build_session
@@ -290,8 +291,8 @@ def purge_private(spark: SparkSession, args: argparse.Namespace) -> None:
 @command(*RANGE, "--lake", *WAREHOUSE)
 def widen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add account, owner and organisation to the activity table, from a range of lake days."""
-    events = lake.scan_events(spark, _day_folders(spark, args))
-    widening.widen_activity_table(_table(spark, args), events)
+    table, events = _table(spark, args), lake.scan_events(spark, _day_folders(spark, args))
+    LoadJournal(table).note_change(widening.widen_activity_table(table, events))
 
 
 @command(*WAREHOUSE)

@@ -6,6 +6,7 @@ each load, in a folder of the table that readers ignore. The second names the la
 """
 
 import datetime as dt
+import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
@@ -34,12 +35,12 @@ class LoadJournal:
         return {day for day, state in latest.items() if state == "began"}
 
     def loaded_files(self, days: Collection[dt.date]) -> set[LakeFile]:
-        """The files of those days that any finished load has read."""
+        """The files of those days that any finished load or merge has read."""
         return {
             (day, name)
             for attempt, day, state in self._markers()
-            if state == "ended" and day in days
-            for name in (self._folder / f"{attempt}.{day}.ended").read_text().splitlines()
+            if state != "began" and day in days
+            for name in (self._folder / f"{attempt}.{day}.{state}").read_text().splitlines()
         }
 
     @contextmanager
@@ -49,12 +50,7 @@ class LoadJournal:
         for day in days:
             (self._folder / f"{attempt}.{day}.began").write_text("")
         yield
-        names = _names_by_day(files)
-        for day in days:
-            # A marker gets its name only once it lists all its files.
-            draft = self._folder / f"_{attempt}.{day}"
-            draft.write_text(names[day])
-            draft.rename(self._folder / f"{attempt}.{day}.ended")
+        self._mark(attempt, days, "ended", files)
 
     def receipts(self, files: Iterable[LakeFile]) -> dict[str, str]:
         """The markers of a load of `files`, for `Table.append_whole` to commit with its rows."""
@@ -63,11 +59,19 @@ class LoadJournal:
             f"{FOLDER}/{attempt}.{day}.ended": text for day, text in _names_by_day(files).items()
         }
 
-    def note_change(self, days: Iterable[dt.date]) -> None:
-        """Record that something other than a load has changed those days."""
-        attempt = self._next_attempt()
+    def note_change(self, days: Iterable[dt.date], files: Collection[LakeFile] = ()) -> None:
+        """Record that something other than a load has changed `days`, and has taken in `files`."""
+        self._mark(self._next_attempt(), {*days, *(day for day, _ in files)}, "changed", files)
+
+    def _mark(
+        self, attempt: int, days: Iterable[dt.date], state: str, files: Iterable[LakeFile]
+    ) -> None:
+        names = _names_by_day(files)
         for day in days:
-            (self._folder / f"{attempt}.{day}.changed").write_text("")
+            # A marker gets its name only once it lists all its files.
+            draft = self._folder / f"_{uuid.uuid4().hex}"
+            draft.write_text(names[day])
+            draft.rename(self._folder / f"{attempt}.{day}.{state}")
 
     def _next_attempt(self) -> int:
         return 1 + max(self.attempts().values(), default=0)

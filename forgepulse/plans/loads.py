@@ -84,7 +84,7 @@ def merge_days(
     folders = [day_folder(lake, day) for day in days_between(first_day, last_day)]
     incoming = flatten_lines(read_lines(table.spark, folders), *ARRIVAL_ORDER)
     rewritten = merge_activity(table, incoming, ARRIVAL_ORDER, rejects_table)
-    LoadJournal(table).note_change(set(map(day_of, rewritten)))
+    LoadJournal(table).note_change(map(day_of, rewritten), _files_of(incoming))
 
 
 def plan_backfill(

@@ -90,7 +90,7 @@ def _purge_table(table: Table) -> DataFrame:
     counts = table.read().groupBy(*table.partition_by).agg(F.count_if(is_private).alias("removed"))
     counts = materialize(counts)
     if affected := table.partitions_of(counts.where("removed > 0")):
-        LoadJournal(table).note_change(set(map(day_of, affected)))
+        LoadJournal(table).note_change(map(day_of, affected))
         table.replace_partitions(table.read(affected).where(~is_private), replacing=affected)
     for folder in table.abandoned_work():
         log.warning("%s was left by a killed job and may hold private events; delete it", folder)

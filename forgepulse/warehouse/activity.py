@@ -82,9 +82,11 @@ def day_of(partition: str) -> dt.date:
 
 def replace_days(table: Table, activity: DataFrame, days: Collection[dt.date]) -> None:
     """Make `activity` all that the table holds of those lake days, under whatever event date."""
-    folders = {f"source_date={day.isoformat()}" for day in days}
-    old = [partition for partition in table.partitions() if partition.split("/")[0] in folders]
-    table.replace_partitions(with_event_date(activity), replacing=old)
+    table.replace_partitions(with_event_date(activity), replacing=partitions_of_days(table, days))
+
+
+def partitions_of_days(table: Table, days: Collection[dt.date]) -> list[str]:
+    return [name for day in days for name in table.partitions(under=f"source_date={day}")]
 
 
 def stored_days(table: Table, first_day: dt.date, last_day: dt.date) -> set[dt.date]:

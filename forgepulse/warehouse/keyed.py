@@ -74,7 +74,10 @@ class KeyedTable:
         return log.withColumn("_age", F.expr(self._age)).where("_age = 1 AND NOT _deleted")
 
     def _tidy(self, generation: int) -> None:
-        """Rewrite the half-outdated partitions, which writes no more than the changes did."""
+        """Rewrite the half-outdated partitions, and merge the small files of a generation.
+
+        Neither writes more rows than the changes themselves did.
+        """
         log = self.log.read()
         if self.is_dated:
             written = self.log.partitions_of(log.where(F.col("_generation") == generation))
@@ -83,6 +86,7 @@ class KeyedTable:
         is_needed = F.expr(f"{self._age} = 1") & ~(F.col("_deleted") & F.lit(self.is_dated))
         log = log.withColumns({"_needed": is_needed, "_name": self.log.partition_name})
         shares = log.groupBy("_name").agg(F.expr("avg(int(_needed)) AS share"))
-        if stale := [name for name, _ in shares.where("share <= 0.5").collect()]:
+        due = shares.where(f"share <= 0.5 OR _name = '_generation={generation}'")
+        if stale := [name for name, _ in due.collect()]:
             kept = log.where(F.col("_needed") & F.col("_name").isin(stale))
             self.log.replace_partitions(kept, replacing=stale)

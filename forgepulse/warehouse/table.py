@@ -73,11 +73,13 @@ class Table:
         ]
         return F.concat_ws("/", *pieces)
 
-    def partitions(self) -> set[str]:
-        if not self.partition_by:
+    def partitions(self, under: str | None = None) -> set[str]:
+        """All partitions, or only those in one folder, such as `source_date=2015-01-02`."""
+        if not self.partition_by or (under and not under.startswith(f"{self.partition_by[0]}=")):
             return set()
         self.finish_pending()
-        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        spec = _partition_spec(under) if under else ""
+        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name} {spec}").collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in."""

@@ -1,5 +1,7 @@
 """Adding to the stored activity table what flattening once dropped from the raw events."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,19 +10,19 @@ from forgepulse.operators.rows import having
 from forgepulse.operators.skew import skew_join
 from forgepulse.schemas import ACTIVITY_COLUMNS
 from forgepulse.storage import materialize, release
-from forgepulse.warehouse.activity import day_of
+from forgepulse.warehouse.activity import partitions_of_days
 from forgepulse.warehouse.table import Table
 
 ADDED_COLUMNS = {"actor_id": "bigint", "repo_owner": "string", "org_id": "bigint"}
 
 
-def widen_activity_table(table: Table, events: DataFrame) -> None:
+def widen_activity_table(table: Table, events: DataFrame) -> set[dt.date]:
     """Add the account, the repository's owner and the organisation to the table, and fill them.
 
     A stored row that has an id matches the raw `events` of its lake day that flatten to exactly
     that row. A new column takes their one value, and is null if they have none or disagree. Lake
     days without raw events are not written. The migration can be stopped and repeated; days loaded
-    after it have nulls until it is run on them.
+    after it have nulls until it is run on them. Returns the days that it covered.
     """
     name = F.col("repo.name")
     added = {
@@ -35,10 +37,11 @@ def widen_activity_table(table: Table, events: DataFrame) -> None:
     days = {day for (day,) in found.select("row.source_date").distinct().collect()}
 
     table.add_columns(ADDED_COLUMNS)
-    if partitions := [name for name in table.partitions() if day_of(name) in days]:
+    if partitions := partitions_of_days(table, days):
         stored = table.read(partitions).drop(*added).withColumn("row", whole_row)
         table.replace_partitions(skew_join(stored, found, ["row"], "left"))
     release(found)
+    return days
 
 
 def _only_value(column: str) -> Column:

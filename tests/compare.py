@@ -11,8 +11,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-EXTRACTS = ("event_lines", "lake_events", "activity_history", "lake_files")
-
 
 def shared_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -31,10 +29,9 @@ def queries_of(*modules: ModuleType) -> list[Callable]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in EXTRACTS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

@@ -118,6 +118,8 @@ def test_batch_loads_streams_and_compaction_share_one_table(spark, table, tmp_pa
 
     write_hour(lake, JAN_2, 0, line("by batch"))
     loads.load_day(str(lake), table, 2015, 1, 2)
+    write_hour(lake, JAN_3, 0, line("by merge"))
+    loads.merge_days(str(lake), table, JAN_3, JAN_3, f"{table.name}_rejected")
     write_hour(lake, JAN_2, 1, line("by stream"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(table, "_move_in", stop)
@@ -128,7 +130,7 @@ def test_batch_loads_streams_and_compaction_share_one_table(spark, table, tmp_pa
     stream()
     stream("another checkpoint")
     loads.backfill(str(lake), table, JAN_2, JAN_2)
-    assert ids(spark.table(table.name)) == {"by batch": 1, "by stream": 1}
+    assert ids(spark.table(table.name)) == {"by batch": 1, "by merge": 1, "by stream": 1}
 
 
 def test_an_unexpected_file_that_arrives_later_fails_the_stream(spark, tmp_path):
