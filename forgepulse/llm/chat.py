@@ -47,7 +47,9 @@ def expand_replies(
     )
     is_reply = F.col("turn.is_reply")
     is_complete = F.col("is_last") & (F.col("index") + 1 == F.col("n_turns"))
-    length = F.aggregate(F.slice("turns.length", 1, F.col("index") + 1), F.lit(0), lambda a, b: a + b)
+    length = F.aggregate(
+        F.slice("turns.length", 1, F.col("index") + 1), F.lit(0), lambda a, b: a + b
+    )
     loss_end = F.when(is_reply, length - len(TURN_END)).otherwise(0)
     targets = turns.where(is_reply | (is_complete & F.lit(keep_unanswered))).select(
         "conv_id",

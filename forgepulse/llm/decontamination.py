@@ -21,6 +21,10 @@ from forgepulse.storage import materialize
 # Smith-Waterman scores for a word that matches, that differs, and that only one side has.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+PASSAGES = """
+    doc_id bigint, start bigint, words array<bigint>, grams array<bigint>, places array<int>
+"""
+
 
 @dataclass(frozen=True)
 class Criteria:
@@ -69,7 +73,9 @@ def flag_contamination(
     )
 
 
-def find_copies(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+def find_copies(
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
+) -> DataFrame:
     """Each document and item of which it holds a copy, with the alignment `score`.
 
     `similarity` is that score over the score of a perfect copy. Items with the same words count as
@@ -83,7 +89,9 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crit
     passages = settle(_passages(docs, seeds, reach, criteria))
 
     def align(batch: pa.RecordBatch) -> tuple:
-        texts, targets, places = (Ragged.from_lists(batch[c]) for c in ("words", "item_words", "places"))
+        texts, targets, places = (
+            Ragged.from_lists(batch[c]) for c in ("words", "item_words", "places")
+        )
         scores = np.array(list(map(_best_score, texts, targets, places)))
         copied = scores >= np.array(list(map(criteria.needed_score, targets.lengths)))
         similarity = scores / (MATCH * targets.lengths)
@@ -159,7 +167,9 @@ def _seeds(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
 
     lists = map_each_slice(items, cut, "item bigint, short array<bigint>, long array<bigint>")
     lists = lists.unpivot("item", ["short", "long"], "kind", "grams")
-    grams = materialize(lists.select("item", "kind", F.explode(F.array_distinct("grams")).alias("gram")))
+    grams = materialize(
+        lists.select("item", "kind", F.explode(F.array_distinct("grams")).alias("gram"))
+    )
     wanted = build_filter(grams.where("kind = 'short'"), "gram")
 
     def surroundings(batch: pa.RecordBatch) -> tuple:
@@ -207,5 +217,4 @@ def _passages(docs: DataFrame, seeds: DataFrame, reach: int, criteria: Criteria)
             hits.with_values(place - start[hits.owners]).to_lists(),
         )
 
-    schema = "doc_id bigint, start bigint, words array<bigint>, grams array<bigint>, places array<int>"
-    return map_each_slice(docs, extract, schema)
+    return map_each_slice(docs, extract, PASSAGES)

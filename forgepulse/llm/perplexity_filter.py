@@ -42,7 +42,8 @@ def filter_by_perplexity(
 
     step = F.col("step")
     tier = F.when(step <= F.col("head"), "head").when(step <= F.col("middle"), "middle")
-    return lookup_join(scored, materialize(_cutoffs(scored, quantile)), ["language"], "left").select(
+    cutoffs = materialize(_cutoffs(scored, quantile))
+    return lookup_join(scored, cutoffs, ["language"], "left").select(
         "doc_id",
         "lang",
         "n_words",
@@ -58,7 +59,9 @@ def _cutoffs(scored: DataFrame, quantile: float) -> DataFrame:
     language = Window.partitionBy("language")
 
     def share_so_far(count: str) -> Column:
-        return F.try_divide(F.sum(count).over(language.orderBy("step")), F.sum(count).over(language))
+        return F.try_divide(
+            F.sum(count).over(language.orderBy("step")), F.sum(count).over(language)
+        )
 
     def reaching(count: str, share: float) -> Column:
         return F.min(F.when(F.col(count) >= share, F.col("step")))

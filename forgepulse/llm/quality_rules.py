@@ -32,6 +32,9 @@ MAX_RULES = 12
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
+# Letters with no more than the usual punctuation around them, and up to three letters.
+PLAIN_WORD = r"""["(“«¿¡]?\p{L}[\p{L}\p{M}'’-]*+[")”»]?[.,;:!?]?"?"""
+SHORT_WORD = r"\p{L}{1,3}+[.,]?"
 
 
 @dataclass(frozen=True)
@@ -172,8 +175,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")),
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
         "n_non_letters": occurrences(string.punctuation + string.digits),
-        "n_plain_words": _count_words(text, r"""["(“«¿¡]?\p{L}[\p{L}\p{M}'’-]*+[")”»]?[.,;:!?]?"?"""),
-        "n_short_words": _count_words(text, r"\p{L}{1,3}+[.,]?"),
+        "n_plain_words": _count_words(text, PLAIN_WORD),
+        "n_short_words": _count_words(text, SHORT_WORD),
     }
     # Unlike a projection, a generator is never merged into the lambdas that read its output.
     return (
@@ -188,7 +191,7 @@ def _count_words(text: Column, shape: str) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting brings those together."""
+    """How many words lie in a three-word window that occurs twice, as sorting reveals."""
 
     def window(first: Column) -> Column:
         text = F.concat_ws(" ", *(F.get(words, first + step) for step in range(3)))

@@ -1,7 +1,6 @@
 """Each operator with its standard parameters, on the tables of a data folder."""
 
 import hashlib
-import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession

@@ -30,6 +30,7 @@ MAX_WINDOW = 2**20
 # A row is either a span from `start` to `end` that repeats, or a suffix that is yet to be sorted:
 # the `context` that begins at `start` and has its anchor `before` bytes in.
 FINDINGS = "doc_id bigint, start bigint, end bigint, bucket bigint, before int, context binary"
+RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -64,10 +65,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         suffixes = _single_windows(unsettled, min_bytes)
 
     found = reduce(DataFrame.union, rounds).where("end IS NOT NULL")
-    spans = settle(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = settle(
+        found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    )
     release(*rounds)
-    schema = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
-    return map_each_slice(docs.join(spans, "doc_id", "left"), _cut, schema)
+    return map_each_slice(docs.join(spans, "doc_id", "left"), _cut, RESULT)
 
 
 def _pieces(docs: DataFrame, window: int) -> DataFrame:
@@ -135,7 +137,7 @@ def _sort_buckets(suffixes: DataFrame, window: int) -> DataFrame:
 
 
 def _whole_buckets(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batches that end where a bucket does, unless it is too large; and which rows' are in parts."""
+    """Batches that end where a bucket does unless it is too large, with the rows of cut ones."""
     waiting, cut = [], []
 
     def marked(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -174,7 +176,8 @@ def _findings(
     new = anchors[chosen]
     first, size = new.place - new.before, new.before + new.after
     contexts = Ragged(data[ranges(first, size)], offsets_of(size)).to_binary()
-    yield doc_ids[chosen], first + shift[chosen], pa.nulls(len(size)), new.bucket, new.before, contexts
+    start, end = first + shift[chosen], pa.nulls(len(size))
+    yield doc_ids[chosen], start, end, new.bucket, new.before, contexts
 
 
 def _single_windows(suffixes: DataFrame, window: int) -> DataFrame:
@@ -195,9 +198,13 @@ def _cut(batch: pa.RecordBatch) -> tuple:
     # A gap between documents keeps their spans from merging.
     origins = texts.offsets[:-1] + np.arange(len(texts))
     shift = origins[_list_owners(batch["spans"])]
-    start, end = merge_intervals(*(numpy_of(found.field(name)) + shift for name in ("start", "end")))
+    start, end = merge_intervals(
+        *(numpy_of(found.field(name)) + shift for name in ("start", "end"))
+    )
     owner = np.searchsorted(origins, start, side="right") - 1
-    fields = pa.StructArray.from_arrays([start - origins[owner], end - origins[owner]], ["start", "end"])
+    fields = pa.StructArray.from_arrays(
+        [start - origins[owner], end - origins[owner]], ["start", "end"]
+    )
     offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
     edges = np.column_stack([start - owner, end - owner]).ravel()
     runs = np.diff(edges, prepend=0, append=len(texts.values))

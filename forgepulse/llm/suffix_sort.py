@@ -101,7 +101,9 @@ def find_anchors(texts: Ragged, window: int) -> tuple[Anchors, np.ndarray]:
     place = keys[first] & (2**POSITION_BITS - 1)
     owner = np.searchsorted(texts.offsets, first, side="right") - 1
     inside = first < stops[owner]
-    anchors = Anchors(mix(hashes[place]).view(np.int64), place, place - first, last + window - place)
+    anchors = Anchors(
+        mix(hashes[place]).view(np.int64), place, place - first, last + window - place
+    )
     return anchors[inside], owner[inside]
 
 
@@ -113,7 +115,8 @@ def repeated_windows(
     Earlier means earlier in `anchors`. The span is empty if no window repeats; the third result
     tells whether any window does not.
     """
-    start, end, is_new = anchors.place.copy(), anchors.place.copy(), np.ones(len(anchors.place), bool)
+    start, end = anchors.place.copy(), anchors.place.copy()
+    is_new = np.ones(len(start), bool)
     order = np.argsort(anchors.bucket, kind="stable")
     firsts = np.append(run_starts(anchors.bucket[order]), True)
     order = order[~(firsts[:-1] & firsts[1:])]

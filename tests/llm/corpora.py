@@ -58,7 +58,10 @@ def documents(spark: SparkSession, texts: Sequence, langs: Sequence | None = Non
     are extra columns with clashing names.
     """
     langs = langs or ["aa"] * len(texts)
-    rows = [(n, text, lang, None, text and len(text) or 0) for n, (text, lang) in enumerate(zip(texts, langs))]
+    rows = [
+        (n, text, lang, None, text and len(text) or 0)
+        for n, (text, lang) in enumerate(zip(texts, langs))
+    ]
     if rows:
         rows += [*rows[:2], (0, None, None, None, None), (None, *rows[0][1:])]
     table = small_table(spark, reversed(rows), DOCUMENTS).repartition(3)

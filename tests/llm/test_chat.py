@@ -19,12 +19,20 @@ def sha256(text):
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns_and_only_itself_trainable(spark):
-    said = [("user", "Hi 😀"), ("assistant", "Hello"), ("user", "1 < 2?"), ("assistant", "#yes"), ("user", "Bye")]
+    said = [
+        ("user", "Hi 😀"),
+        ("assistant", "Hello"),
+        ("user", "1 < 2?"),
+        ("assistant", "#yes"),
+        ("user", "Bye"),
+    ]
     table = conversations(spark, [(1, turn, *row) for turn, row in enumerate(said)])
     first, second = sorted(expand_replies(table).collect())
     assert first.text == "### User: Hi 😀</turn>\n### Assistant: Hello</turn>\n"
     assert second.text == first.text + "### User: 1 \\< 2?</turn>\n### Assistant: \\#yes</turn>\n"
-    assert [row.text[row.loss_start : row.loss_end] for row in (first, second)] == ["Hello", "\\#yes"]
+    assert [
+        row.text[row.loss_start : row.loss_end] for row in (first, second)
+    ] == ["Hello", "\\#yes"]
 
     parts = expand_replies(table, turns_per_part=1).where("example = 4").orderBy("part").collect()
     assert "".join(row.text for row in parts) == second.text
@@ -40,14 +48,24 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, salted, turns_per_part):
     def text():
         return draw.choice([None, "", *["".join(draw.choices(bits, k=6))] * 6])
 
-    rows = [(draw.choice([0, draw.randrange(40)]), draw.choice([None, *range(-2, 12)]), draw.choice(roles), text()) for _ in range(300)]
+    rows = [
+        (
+            draw.choice([0, draw.randrange(40)]),
+            draw.choice([None, *range(-2, 12)]),
+            draw.choice(roles),
+            text(),
+        )
+        for _ in range(300)
+    ]
     rows += [*rows[:20], (50, 0, "assistant", "long \\ " * 50_000), (51, 0, "user", "unanswered")]
     table = conversations(spark, [*rows, (None, 0, "assistant", "nobody's")])
     examples = expand_replies(table, keep_unanswered=True, turns_per_part=turns_per_part)
 
     expected = []
     for conv in sorted({row[0] for row in rows}):
-        own = sorted((-9 if n is None else n, role or "", x or "") for c, n, role, x in rows if c == conv)
+        own = sorted(
+            (-9 if n is None else n, role or "", x or "") for c, n, role, x in rows if c == conv
+        )
         turns = "".join(f"{role}\n{said}\n" for _, role, said in own)
         replies = "".join(said for _, role, said in own if role == "assistant")
         expected.append((conv, len(own), sha256(turns), len(replies), sha256(replies)))

@@ -28,15 +28,23 @@ def test_finds_exact_restyled_reworded_and_partial_copies_and_nothing_else(spark
         reworded(items[2]),
         " ".join(items[3].split()[50:70]),
     ]
-    leaks = [f"{prose(draw, 20_000 * (n == 0))} {x} {prose(draw, 50)}" for n, x in enumerate(copies)]
+    leaks = [
+        f"{prose(draw, 20_000 * (n == 0))} {x} {prose(draw, 50)}" for n, x in enumerate(copies)
+    ]
     halves = [" ".join(half) for half in (items[0].split()[:7], items[0].split()[7:14])]
     scrambled = " ".join(sorted(items[4].split()))
     clean = [*halves, scrambled, *(prose(draw, 400) for _ in range(40)), *ODD_TEXTS]
     odd_items = [(9, items[0]), (10, None), (11, ""), (12, "two words"), (None, prose(draw, 20))]
     texts = [*leaks, f"{items[4]} {items[1]}", *clean]
 
-    result = by_id(flag_contamination(documents(spark, texts), benchmark(spark, [*enumerate(items), *odd_items])))
-    assert [(row.n_items, row.item_id) for row in result[:5]] == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 1)]
+    result = by_id(
+        flag_contamination(
+            documents(spark, texts), benchmark(spark, [*enumerate(items), *odd_items])
+        )
+    )
+    assert [
+        (row.n_items, row.item_id) for row in result[:5]
+    ] == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 1)]
     assert [row.similarity == 1 for row in result[:5]] == [True, True, False, False, True]
     assert [row.contaminated for row in result] == [True] * 5 + [False] * len(clean)
 

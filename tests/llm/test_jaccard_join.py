@@ -22,7 +22,9 @@ def shingles(text, n):
 def links_of(sets, threshold):
     pairs = itertools.combinations(enumerate(sets), 2)
     shares = {(i, j): Fraction(len(a & b), len(a | b)) for (i, a), (j, b) in pairs if a & b}
-    return {pair: float(share) for pair, share in shares.items() if share >= Fraction(str(threshold))}
+    return {
+        pair: float(share) for pair, share in shares.items() if share >= Fraction(str(threshold))
+    }
 
 
 def corpus():
@@ -77,7 +79,9 @@ def test_empty_table(spark):
 
 @settings(max_examples=300, deadline=None)
 @given(
-    st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.booleans(), st.booleans()), min_size=1),
+    st.lists(
+        st.tuples(st.sets(st.integers(0, 9), min_size=1), st.booleans(), st.booleans()), min_size=1
+    ),
     st.sampled_from([0.3, 0.5, 0.8, 1]),
 )
 def test_the_trie_finds_exactly_the_similar_sets(members, threshold):
@@ -85,5 +89,7 @@ def test_the_trie_finds_exactly_the_similar_sets(members, threshold):
     rows = Ragged.of([np.array(sorted(one), np.uint64) for one in sets])
     matches = similar_sets(rows, np.array(probes), np.array(targets), Fraction(str(threshold)))
     links = [ends for pair in links_of(sets, threshold) for ends in (pair, pair[::-1])]
-    expected = sorted((probe, target) for probe, target in links if probes[probe] and targets[target])
+    expected = sorted(
+        (probe, target) for probe, target in links if probes[probe] and targets[target]
+    )
     assert sorted((probe, target) for target, found, _ in matches for probe in found) == expected

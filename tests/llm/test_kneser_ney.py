@@ -40,7 +40,9 @@ class TextbookModel:
         return own + self.backoffs.get(gram[:-1], 1) * self.probability(gram[1:])
 
 
-@pytest.mark.parametrize("order, min_count, hot_slots", [(3, 2, 2**22), (3, 1, 4), (1, 1, 64), (4, 2, 64)])
+@pytest.mark.parametrize(
+    "order, min_count, hot_slots", [(3, 2, 2**22), (3, 1, 4), (1, 1, 64), (4, 2, 64)]
+)
 def test_perplexities_match_the_recursive_definition(spark, order, min_count, hot_slots):
     draw = random.Random(8)
     training = [*(prose(draw, draw.randint(1, 400)) for _ in range(60)), *ODD_TEXTS]
@@ -75,7 +77,9 @@ def test_keeps_unseen_prose_and_drops_junk_in_each_language(spark):
     assert sum(row.kept for row in result[240:300]) >= 54
     assert not any(row.kept for row in result[300:362])
     assert {row.tier for row in result[300:360]} == {"tail"}
-    assert len({(row.lang, row.threshold) for row in result}) == len({row.threshold for row in result}) == 4
+    assert len(
+        {(row.lang, row.threshold) for row in result}
+    ) == len({row.threshold for row in result}) == 4
     assert result[-1].kept
 
 

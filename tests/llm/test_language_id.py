@@ -25,8 +25,12 @@ def test_held_out_texts_unseen_words_and_odd_rows(spark):
 
 def test_a_known_word_outweighs_its_letters_and_ties_go_to_the_larger_language(spark):
     training = documents(spark, ["tata tatat both", "tatata zzz both " * 2], ["aa", "bb"])
-    result = language_id.identify(documents(spark, ["tatata", "tata", "both"]), language_id.train(training))
-    assert [(row.lang_pred, round(row.score, 2)) for row in by_id(result)] == [("bb", 1), ("aa", 1), ("bb", 0.5)]
+    result = language_id.identify(
+        documents(spark, ["tatata", "tata", "both"]), language_id.train(training)
+    )
+    assert [
+        (row.lang_pred, round(row.score, 2)) for row in by_id(result)
+    ] == [("bb", 1), ("aa", 1), ("bb", 0.5)]
 
 
 def test_empty_tables(spark):

@@ -13,7 +13,9 @@ def statistics(text):
     lines = [line for line in (text or "").encode().split(b"\n") if line.split()]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     characters = len(b"".join(words).decode())
     return len(words), characters, symbols, len(lines) - len(set(lines)), len(repeated)

@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 from forgepulse.llm import suffix_dedup, tasks
 from forgepulse.llm.arrays import Ragged
 from forgepulse.llm.suffix_dedup import remove_repeats
-from forgepulse.llm.suffix_sort import BASE, HashedText, find_anchors, repeated_windows, sort_suffixes
+from forgepulse.llm.suffix_sort import (
+    BASE,
+    HashedText,
+    find_anchors,
+    repeated_windows,
+    sort_suffixes,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
 
@@ -40,7 +46,9 @@ def corpus():
     common = prose(draw, 18)
     texts += [f"{prose(draw, 9)} {common[n % 30 :]} {prose(draw, 9)}" for n in range(80)]
     passage = prose(draw, 60)
-    texts += [passage[:70], passage[70:140], passage[:140], f"<{passage[:99]}>", f"[{passage[:100]}]"]
+    texts += [
+        passage[:70], passage[70:140], passage[:140], f"<{passage[:99]}>", f"[{passage[:100]}]"
+    ]
     return [*texts, *ODD_TEXTS, prose(draw, 20_000) + texts[3]]
 
 

@@ -19,7 +19,9 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
 @pytest.mark.parametrize("name, by_word", [(WORD_BPE, True), ("byte_bpe_50k.json", False)])
-def test_files_in_many_shards_and_blocks_read_back_exactly(spark, tmp_path, monkeypatch, name, by_word):
+def test_files_in_many_shards_and_blocks_read_back_exactly(
+    spark, tmp_path, monkeypatch, name, by_word
+):
     monkeypatch.setattr(tasks, "SLICE_BYTES", 500)
     draw = random.Random(11)
     noise = ["".join(draw.choices("  \n'sAB.,9é\u0301Σ\xa0", k=60)) for _ in range(300)]
@@ -51,7 +53,9 @@ def test_an_empty_dataset_reads_as_empty_and_is_not_overwritten(spark, tmp_path)
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([0, 0, 0, 5, 70_000]), max_size=700), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from([0, 0, 0, 5, 70_000]), max_size=700), min_size=1, max_size=4)
+)
 def test_any_block_round_trips(rows):
     ids = Ragged.of([np.array(row, np.uint32) for row in rows])
     codec = BlockCodec(scale_counts(np.bincount(ids.values, minlength=1)))
