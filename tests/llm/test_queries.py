@@ -1,10 +1,13 @@
-"""The learned operators on the shared tables, against labels that they have not seen."""
+"""The queries on the shared tables: against SQL, or against labels that they have not seen."""
 
 from statistics import mean
 
+import pytest
+
+from forgepulse.crosscheck import crosscheck_sql
 from forgepulse.llm import queries
 from forgepulse.llm.corpus import read_table
-from tests.compare import shared_data
+from tests.compare import assert_matches_sql, shared_data
 
 
 def beside(spark, query, table):
@@ -12,6 +15,14 @@ def beside(spark, query, table):
     return query(spark, data_dir).join(read_table(spark, data_dir, table), "doc_id")
 
 
+@pytest.mark.parametrize(
+    "query, scale", [(queries.near_duplicates, "sf0.01"), (queries.repeated_substrings, "sf0.001")]
+)
+def test_against_sql(spark, query, scale):
+    data_dir = shared_data(scale)
+    assert_matches_sql(query(spark, data_dir), crosscheck_sql(query.__name__), data_dir)
+
+
 def test_languages_of_held_out_documents(spark):
     rows = beside(spark, queries.predicted_languages, "documents").where("held_out").collect()
     assert len(rows) > 200 and mean(row.lang_pred == row.lang for row in rows) > 0.99
