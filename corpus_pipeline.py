@@ -21,9 +21,9 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in none of the languages that the labelled documents teach, null and empty ones too.
+    """Drop the texts that are in none of the languages which the labelled documents teach.
 
-    A missing `lang` is filled in with the prediction.
+    Null and empty texts go too. A missing `lang` is filled in with the prediction.
     """
     docs = _documents(docs)
     predictions = language_id.identify(docs, language_id.train(docs))
