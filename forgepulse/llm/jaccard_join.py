@@ -50,12 +50,12 @@ LINKS = "node bigint, neighbour bigint"
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Each document's set size `n_shingles`, and the least `doc_id` that links lead to from it."""
     join = _Join(docs, words, threshold)
-    first_round = materialize(
+    first_pass = materialize(
         chunks(join.members, TILE_TOKENS).withColumn("component", F.col("id"))
     )
-    links = settle(join.run(first_round, _spanning_links, LINKS))
+    links = settle(join.run(first_pass, _spanning_links, LINKS))
     labels = connected_components(links)
-    cut_up = first_round.where("tiles > 1")
+    cut_up = first_pass.where("tiles > 1")
     if not cut_up.isEmpty():
         undecided = with_strays(cut_up.select(join.members.columns).distinct(), labels)
         more = join.run(stray_tiles(undecided, TILE_TOKENS), _spanning_links, LINKS)

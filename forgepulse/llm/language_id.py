@@ -5,7 +5,7 @@ language identification", 2016.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,23 +72,25 @@ def train(docs: DataFrame, longest_gram: int = 5, min_frequency: float = 1e-6) -
     return LanguageModel(languages, longest_gram, *(column.to_numpy() for column in columns))
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ()) -> DataFrame:
     """Each document's most likely language as `lang_pred`, from its whole text and nothing else.
 
     `score` is that language's probability times the share of words about which the model knows
     anything, so an unfamiliar script scores 0. A tie goes to the language with the most training
     text. A text that is null or has no letter is `und` with score 0, as is every text if the model
-    learned no language. Ids and other columns are treated as `unique_documents` describes.
+    learned no language. The columns in `keep` are passed through, which spares joining them back.
+    Ids and other columns are treated as `unique_documents` describes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def predict(batches: Batches) -> Iterator[tuple]:
         scorer = _Scorer(LanguageModel(**shared.value))
         for batch in batches:
-            yield batch["doc_id"], *scorer.predict(batch["text"])
+            yield *batch.select(["doc_id", *keep]).columns, *scorer.predict(batch["text"])
 
-    schema = "doc_id bigint, lang_pred string, score double"
-    return map_slices(unique_documents(docs), predict, schema)
+    docs = unique_documents(docs, *(name for name in keep if name != "text"))
+    passed = docs.select("doc_id", *keep).schema.toNullable().toDDL()
+    return map_slices(docs, predict, f"{passed}, lang_pred string, score double")
 
 
 class _Scorer:

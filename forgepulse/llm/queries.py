@@ -75,7 +75,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic statistics and the verdict of the weakly supervised rules."""
+    """Each document's basic statistics and the decision of the weakly supervised rules."""
     judged = quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
@@ -90,7 +90,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity and verdict, trusting those labelled good and not toxic."""
+    """Each document's perplexity and whether it is kept, trusting the good and non-toxic ones."""
     trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
     return filter_by_perplexity(read_table(spark, data_dir, "documents"), trusted)
 

@@ -49,26 +49,26 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     pieces = _pieces(docs, min_bytes)
     alone = settle(_lone_anchors(pieces, min_bytes))
     marked = pieces.join(alone, ["doc_id", "base"], "left")
-    rounds = [settle(map_slices(marked, partial(_sort_in_place, min_bytes), FINDINGS))]
+    passes = [settle(map_slices(marked, partial(_sort_in_place, min_bytes), FINDINGS))]
     release(alone)
 
     # A hot bucket is sorted in parts. What is new in its part goes on to a bucket per window.
-    suffixes = rounds[0].where("context IS NOT NULL").drop("end")
-    hot = HotKeys(rounds[0].where("bucket IS NOT NULL"), ["bucket"])
+    suffixes = passes[0].where("context IS NOT NULL").drop("end")
+    hot = HotKeys(passes[0].where("bucket IS NOT NULL"), ["bucket"])
     suffixes = hot.scatter(hot.flag(suffixes, "in_parts"), by=["doc_id", "start"])
     suffixes = suffixes.withColumn("bucket", F.xxhash64(*hot.salted_keys))
     while True:
-        rounds.append(settle(_sort_buckets(suffixes, min_bytes)))
-        unsettled = rounds[-1].where("context IS NOT NULL")
+        passes.append(settle(_sort_buckets(suffixes, min_bytes)))
+        unsettled = passes[-1].where("context IS NOT NULL")
         if unsettled.isEmpty():
             break
         suffixes = _single_windows(unsettled, min_bytes)
 
-    found = reduce(DataFrame.union, rounds).where("end IS NOT NULL")
+    found = reduce(DataFrame.union, passes).where("end IS NOT NULL")
     spans = settle(
         found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    release(*rounds)
+    release(*passes)
     return map_each_slice(docs.join(spans, "doc_id", "left"), _cut, RESULT)
 
 

@@ -3,7 +3,7 @@
 A table of members has a `group`, an `id` and a `weight`, the room that the member takes in a tile.
 A tile compares its members that are marked `probe` with those marked `target`.
 
-A group of near copies is linked up without comparing all its pairs. A first, linear round joins
+A group of near copies is linked up without comparing all its pairs. A first, linear pass joins
 most members into one component. A second then compares only the strays outside it with the rest,
 which finds every link that could still change a component.
 """

@@ -59,7 +59,7 @@ def documents(spark: SparkSession, texts: Sequence, langs: Sequence | None = Non
     """
     langs = langs or ["aa"] * len(texts)
     rows = [
-        (n, text, lang, None, text and len(text) or 0)
+        (n, text, lang, None, len(text or ""))
         for n, (text, lang) in enumerate(zip(texts, langs))
     ]
     if rows:

@@ -14,6 +14,10 @@ def conversations(spark, rows):
     return small_table(spark, [(*row, "clash", "clash") for row in rows], schema).repartition(3)
 
 
+def masked(row):
+    return row.text[row.loss_start : row.loss_end]
+
+
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -30,13 +34,11 @@ def test_each_reply_is_an_example_with_all_earlier_turns_and_only_itself_trainab
     first, second = sorted(expand_replies(table).collect())
     assert first.text == "### User: Hi 😀</turn>\n### Assistant: Hello</turn>\n"
     assert second.text == first.text + "### User: 1 \\< 2?</turn>\n### Assistant: \\#yes</turn>\n"
-    assert [
-        row.text[row.loss_start : row.loss_end] for row in (first, second)
-    ] == ["Hello", "\\#yes"]
+    assert [masked(first), masked(second)] == ["Hello", "\\#yes"]
 
     parts = expand_replies(table, turns_per_part=1).where("example = 4").orderBy("part").collect()
     assert "".join(row.text for row in parts) == second.text
-    assert [row.text[row.loss_start : row.loss_end] for row in parts] == ["", "", "", "\\#yes"]
+    assert list(map(masked, parts)) == ["", "", "", "\\#yes"]
 
 
 @pytest.mark.parametrize("turns_per_part", [256, 3])

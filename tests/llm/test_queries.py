@@ -30,8 +30,8 @@ def test_languages_of_held_out_documents(spark):
 
 def test_the_rules_agree_with_the_labels_without_having_seen_any(spark):
     data_dir = shared_data("sf0.01")
-    verdicts = queries.rule_quality(spark, data_dir).where("NOT base_failed").drop("quality")
-    rows = verdicts.join(read_table(spark, data_dir, "labels"), "doc_id").collect()
+    decided = queries.rule_quality(spark, data_dir).where("NOT base_failed").drop("quality")
+    rows = decided.join(read_table(spark, data_dir, "labels"), "doc_id").collect()
     assert mean(row.kept == row.quality for row in rows) > 0.99
 
 
