@@ -14,6 +14,7 @@ from forgepulse.llm.decontamination import find_copies
 from forgepulse.llm.jaccard_join import near_duplicate_groups
 from forgepulse.llm.line_dedup import dedup_lines
 from forgepulse.llm.vocabularies import BYTE_BPE, vocabulary_path
+from forgepulse.operators.skew import lookup_join
 from forgepulse.storage import release
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -25,9 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts go too. A missing `lang` is filled in with the prediction.
     """
-    docs = _documents(docs)
-    predictions = language_id.identify(docs, language_id.train(docs))
-    accepted = docs.join(predictions.where(F.col("score") >= MIN_LANGUAGE_SCORE), "doc_id")
+    predictions = language_id.identify(docs, language_id.train(docs), keep=COLUMNS[1:])
+    accepted = predictions.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
@@ -48,13 +48,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the first document of each group of near copies. Texts without words are in no group."""
     docs = _documents(docs)
     groups = near_duplicate_groups(docs, words=5, threshold=0.8)
-    return docs.join(groups.where("doc_id != component_id"), "doc_id", "anti")
+    return _without(docs, groups.where("doc_id != component_id"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of a benchmark item. Null and empty texts stay."""
     docs = _documents(docs)
-    return docs.join(find_copies(docs, read_table(spark, sf_dir, "benchmark")), "doc_id", "anti")
+    return _without(docs, find_copies(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,3 +88,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _documents(docs: DataFrame) -> DataFrame:
     return unique_documents(docs, *COLUMNS[2:])
+
+
+def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    return lookup_join(docs, settle(unwanted.select("doc_id")), ["doc_id"], "anti")
