@@ -162,10 +162,9 @@ def test_a_second_copy_without_a_first_fails_the_scan(spark, tmp_path):
 
 
 def test_files_that_are_named_are_read_whatever_they_are_called(spark, tmp_path):
-    paths = write_archive(
-        tmp_path / "events.json.gz", [line("a")]
-    ), write_hour(tmp_path, JAN_2, 0, line("b"))
-    assert ids(scan_events(spark, list(map(str, paths)))) == {"a": 1, "b": 1}
+    other = write_archive(tmp_path / "events.json.gz", [line("a")])
+    hourly = write_hour(tmp_path, JAN_2, 0, line("b"))
+    assert ids(scan_events(spark, [str(other), str(hourly)])) == {"a": 1, "b": 1}
 
 
 def test_a_missing_day_fails_the_scan(spark, tmp_path):
