@@ -1,51 +1,25 @@
 """Removing lines that repeat earlier ones exactly or nearly, with built-in SQL functions only.
 
-MinHash signatures of each distinct line's character shingles are cut into bands. Lines that agree
-on a band are candidates, their exact Jaccard similarity decides, and a distributed union-find over
-the verified links gives the components of which one line each stays.
+Lines that agree on a MinHash band are candidates, their exact Jaccard similarity decides, and a
+distributed union-find over the verified links gives the components of which one line each stays.
+A line's `id` is a 64-bit hash of its text.
 """
 
-import itertools
-import operator
-import random
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.graph.components import connected_components, relabel
 from forgepulse.llm.columns import let
 from forgepulse.llm.corpus import WHITESPACE, settle, unique_documents
-from forgepulse.llm.tiles import exact_threshold, stray_tiles, with_strays
-from forgepulse.operators.skew import possibly_in, shuffle_width
+from forgepulse.llm.line_similarity import LineSimilarity
+from forgepulse.llm.tiles import stray_tiles, with_strays
+from forgepulse.operators.skew import lookup_join, possibly_in, shuffle_width
 from forgepulse.storage import materialize, release
 
-# Two 64-bit hashes identify a line's text.
-FINGERPRINT = ["hash", "check"]
-# How many of a long line's hashes are expected to be aggregated per signature value.
-LOW_HASHES_PER_BIN = 4
-VARIETY_PROBES = 4
 # A tile compares about this many lines with as many.
 TILE_LINES = 1024
-# The size of a candidate's parity bitmap, in 64-bit words.
-BITMAP_WORDS = 16
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When two lines count as copies, and how they are searched for.
-
-    Lines of similarity s become candidates with probability 1 - (1 - s ** band_size) ** bands:
-    by default 99.7% at the threshold and 99.997% at 0.9. Longer bands, and more of them, keep
-    down the number of chance candidates in a very large corpus. Characters are UTF-16 code units,
-    so an emoji counts as two.
-    """
-
-    threshold: float = 0.8
-    shingle_chars: int = 9
-    bands: int = 8
-    band_size: int = 3
+# If a stray faces more lines than a tile's half on average, it first tries about this many.
+TRIAL_LINES = 8
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -58,19 +32,16 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     """
     docs = unique_documents(docs)
     occurrences = _occurrences(docs)
-    lines = settle(_signatures(occurrences, similarity))
-    buckets = settle(_shared_buckets(lines))
-    candidates = materialize(lines.join(buckets, "id", "semi").select("id", *FINGERPRINT))
-    copied = materialize(lines.where("copies > 1").select("id", *FINGERPRINT))
-    release(lines)
+    signed = settle(similarity.band_keys(occurrences))
+    copied = materialize(signed.where("copies > 1").select("id", "copies"))
+    buckets = settle(_shared_buckets(signed))
+    release(signed)
 
-    texts = possibly_in(occurrences, candidates, ["hash"]).select(*FINGERPRINT, "line").distinct()
-    texts = settle(_with_bitmaps(texts, similarity).join(candidates, FINGERPRINT).drop(*FINGERPRINT))
-    components = copied.union(candidates).distinct()
-    for labels in _link_up(buckets, texts, similarity):
-        components = relabel(components, "id", labels, labels.count())
-    removals = settle(_all_but_first(occurrences, materialize(components)))
-    release(buckets, candidates, copied, texts)
+    texts = possibly_in(occurrences, buckets, ["id"]).select("id", "line").distinct()
+    texts = materialize(texts)
+    labels = _components(buckets, copied, texts, similarity)
+    removals = settle(_all_but_first(occurrences, copied, labels))
+    release(buckets, copied, texts, labels)
     return _without_lines(docs, removals)
 
 
@@ -78,174 +49,118 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     # Trimming decodes the whole line, so it is left out where both end bytes are visible.
     ends = (F.substring(F.col("line").cast("binary"), place, 1) for place in (1, -1))
-    trimmed = F.when(F.least(*ends) > b" ", F.col("line")).otherwise(F.btrim("line", F.lit(WHITESPACE)))
+    as_it_is = F.when(F.least(*ends) > b" ", F.col("line"))
+    trimmed = as_it_is.otherwise(F.btrim("line", F.lit(WHITESPACE)))
     lines = lines.withColumn("line", trimmed).where("line != ''")
-    return lines.withColumns({"hash": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
-
-
-def _signatures(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's `id`, its number of `copies` and the `keys` of its bands.
-
-    One hash deals the shingles into a bin per signature value and orders them there. A bin that
-    stays empty takes the least of all shingles under a permutation of its own (Dahlgaard, Knudsen
-    and Thorup, "Fast similarity sketching", 2017). So in a long line only the lowest hashes can be
-    minima, and the others are dropped before the aggregate, unless the line repeats itself and has
-    fewer shingles than its length suggests. Shingles are rows, so all this runs in generated code.
-    """
-    bins = similarity.bands * similarity.band_size
-    share = LOW_HASHES_PER_BIN * bins / F.length("line")
-    is_varied = _is_varied(F.col("line").cast("binary"), similarity.shingle_chars)
-    ceiling = (F.when(is_varied, share).otherwise(1) * 2**31).cast("bigint")
-    lines = occurrences.withColumns({"wide": F.encode("line", "UTF-16LE"), "ceiling": ceiling})
-    start, value = F.col("start"), F.col("value")
-    hashed = _shingle(F.col("wide"), start, similarity)
-    shingles = (
-        lines.withColumn("start", F.explode(_starts(F.col("wide"), similarity)))
-        .withColumn("value", F.shiftrightunsigned(hashed, 33))
-        .where((value < F.col("ceiling")) | (start == 1))
-        .withColumn("bin", value % bins)
-    )
-
-    def minimum(number: int) -> Column:
-        # Multiplying by an odd number permutes the 31-bit values.
-        permuted = value * (random.Random(number).getrandbits(31) | 1)
-        fallback = permuted.bitwiseAND(2**31 - 1).bitwiseOR(2**31)
-        return F.min(F.when(F.col("bin") == number, value).otherwise(fallback))
-
-    bands = itertools.batched(map(minimum, range(bins)), similarity.band_size)
-    keys = F.array(*(F.xxhash64(F.lit(number), *band) for number, band in enumerate(bands)))
-    signatures = shingles.groupBy(*FINGERPRINT).agg(F.count_if(start == 1).alias("copies"), keys.alias("keys"))
-    return signatures.withColumn("id", F.monotonically_increasing_id())
-
-
-def _is_varied(line: Column, size: int) -> Column:
-    """Whether the `size` bytes at a few places along the line all occur there for the first time."""
-    step = ((F.length(line) - size) / VARIETY_PROBES).cast("int")
-    repeats = (
-        F.contains(F.substring(line, 1, step * probe + size - 1), F.substring(line, step * probe + 1, size))
-        for probe in range(1, VARIETY_PROBES + 1)
-    )
-    return ~reduce(operator.or_, repeats)
-
-
-def _starts(wide: Column, similarity: LineSimilarity) -> Column:
-    """Where the shingles of a line in UTF-16 begin. Unlike in UTF-8, finding one takes no search."""
-    last = F.length(wide) - 2 * similarity.shingle_chars + 1
-    return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(2))
-
-
-def _shingle(wide: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.xxhash64(F.substring(wide, start, 2 * similarity.shingle_chars))
+    return lines.withColumn("id", F.xxhash64("line"))
 
 
-def _shared_buckets(lines: DataFrame) -> DataFrame:
+def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The members of each band key that several lines have, with the `count` of those lines."""
-    banded = lines.select(F.explode("keys").alias("group"), "id")
+    banded = signed.select(F.explode("keys").alias("group"), "id")
     shared = settle(banded.groupBy("group").count().where("count > 1"))
     return possibly_in(banded, shared, ["group"]).join(shared, "group")
 
 
-def _shingles(line: str, similarity: LineSimilarity) -> Column:
-    def hashes(wide: Column) -> Column:
-        return F.transform(_starts(wide, similarity), lambda at: _shingle(wide, at, similarity))
+def _components(
+    buckets: DataFrame, copied: DataFrame, texts: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """A `label` for each linked line, as if all pairs in every bucket had been compared.
 
-    return let(F.encode(line, "UTF-16LE"), hashes)
-
-
-def _with_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Add each line's number of distinct shingles as `size`, and a `bitmap` of their parities.
-
-    Each shingle flips one bit, so two sets differ in at least as many shingles as their bitmaps do
-    in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020). That rules out most dissimilar pairs
-    without a look at their texts, and never a similar one.
+    First each line is compared with its pivot. Then the strays of each bucket that still spans
+    several components are compared with the rest of it. Where that would be much work, trials
+    against a few members come first, for as long as they halve it.
     """
-    texts = materialize(texts)
-    sets = texts.repartition(shuffle_width(texts.sparkSession), *FINGERPRINT)
-    words = [F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(BITMAP_WORDS)]
-    return (
-        sets.select(*FINGERPRINT, F.array_distinct(_shingles("line", similarity)).alias("set"))
-        .select(*FINGERPRINT, F.explode_outer("set").alias("shingle"))
-        .groupBy(*FINGERPRINT, F.expr(f"shiftright(shingle, 6) & {BITMAP_WORDS - 1} AS word"))
-        .agg(F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"), F.count("*").alias("size"))
-        .groupBy(*FINGERPRINT)
-        .agg(F.sum("size").alias("size"), F.array(*words).alias("bitmap"))
-        .join(texts, FINGERPRINT)
-    )
+    outlines = settle(similarity.outlines(texts))
+    alone = outlines.withColumn("component", F.col("id"))
+    followers = materialize(_pivots(buckets, copied).where("id != pivot").join(alone, "id"))
+    stars = followers.alias("a").join(alone.alias("b"), F.expr("a.pivot = b.id"))
+    labels = connected_components(_verified_links(stars, texts, similarity))
+
+    members, work = buckets.select("group", "id", "count", F.lit(1).alias("weight")), float("inf")
+    while True:
+        undecided = with_strays(members, labels)
+        load = undecided.where("is_stray").agg(F.count("*"), F.zeroifnull(F.sum("count")))
+        before, (strays, work) = work, load.first()
+        is_trial = TILE_LINES * strays < 2 * work <= before
+        placed = _trial_tiles(undecided, work) if is_trial else stray_tiles(undecided, TILE_LINES)
+        links = _verified_links(_pairs(placed.join(outlines, "id")), texts, similarity)
+        labels = _merged(labels, connected_components(links))
+        release(undecided)
+        if not is_trial:
+            return labels
+
+
+def _pivots(buckets: DataFrame, copied: DataFrame) -> DataFrame:
+    """For each line, the likely original: the best connected and most copied of its buckets."""
+    company = F.sum("count").over(Window.partitionBy("id")) + F.zeroifnull("copies")
+    tie_break = F.pmod("id", F.lit(2**20)) / 2**20
+    ranked = buckets.join(copied, "id", "left").withColumn("rank", company + tie_break)
+    best = ranked.groupBy("group").agg(F.max_by("id", "rank"), F.max("rank"))
+    options = buckets.join(materialize(best.toDF("group", "best", "rank")), "group")
+    return options.groupBy("id").agg(F.max_by("best", "rank").alias("pivot"))
 
 
-def _link_up(buckets: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> list[DataFrame]:
-    """Two relabellings that, one after the other, take a line's id to its component.
+def _trial_tiles(members: DataFrame, seed: int) -> DataFrame:
+    """Tiles that share out a group's strays, and each hold the same few of its members."""
+    chosen = F.pmod(F.xxhash64("group", "id", F.lit(seed)), "count") < TRIAL_LINES
+    tiles = F.ceil(F.col("count") / TILE_LINES)
+    home = F.pmod("id", tiles)
+    places = F.when(chosen, F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(home))
+    placed = members.where(chosen | F.col("is_stray")).withColumn("tile", F.explode(places))
+    probe = F.col("is_stray") & (F.col("tile") == home)
+    return placed.withColumns({"probe": probe, "target": chosen})
 
-    First each line is compared with its pivot. Then the strays of each bucket that still spans
-    several components are compared with the rest of it.
-    """
-    outlines, similar = texts.drop("line"), _may_be_similar(similarity)
-    alone = outlines.withColumn("component", F.col("id"))
-    followers = _pivots(buckets).where("id != pivot").join(alone, "id")
-    stars = followers.alias("a").join(alone.alias("b"), F.expr("a.pivot = b.id") & similar)
-    first = connected_components(_verified_links(stars, texts, similarity))
 
-    undecided = with_strays(buckets.select("group", "id", F.lit(1).alias("weight")), first)
-    placed = stray_tiles(undecided, TILE_LINES).join(outlines, "id")
-    width = shuffle_width(buckets.sparkSession)
+def _pairs(placed: DataFrame) -> DataFrame:
+    """The width is fixed, or Spark would size the tasks by their small input."""
+    width = shuffle_width(placed.sparkSession)
     a, b = (placed.where(side).repartition(width, "group", "tile") for side in ("probe", "target"))
     is_open = F.expr("""
         a.group = b.group AND a.tile = b.tile
         AND a.component != b.component AND (NOT b.is_stray OR a.id < b.id)
     """)
-    pairs = a.alias("a").join(b.alias("b").hint("merge"), is_open & similar)
-    return [first, connected_components(_verified_links(pairs, texts, similarity))]
-
-
-def _pivots(buckets: DataFrame) -> DataFrame:
-    """For each line, the best-connected line of all its buckets: most likely their original."""
-    company = F.sum("count").over(Window.partitionBy("id"))
-    ranked = buckets.withColumn("rank", company + F.pmod(F.xxhash64("id"), F.lit(2**20)) / 2**20)
-    best = ranked.groupBy("group").agg(F.max_by("id", "rank").alias("best"), F.max("rank").alias("rank"))
-    options = buckets.join(materialize(best), "group")
-    return options.groupBy("id").agg(F.max_by("best", "rank").alias("pivot"))
-
-
-def _suffices(common: Column, total: Column, similarity: LineSimilarity) -> Column:
-    """Whether sets whose sizes add up to `total` are similar if they have so much in common."""
-    top, bottom = exact_threshold(similarity.threshold).as_integer_ratio()
-    return common * F.lit(top + bottom).cast("bigint") >= total * top
-
-
-def _may_be_similar(similarity: LineSimilarity) -> Column:
-    flips = " + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(BITMAP_WORDS))
-    most_common = F.expr(f"least(a.size, b.size, (a.size + b.size - ({flips})) div 2)")
-    return _suffices(most_common, F.expr("a.size + b.size"), similarity)
+    return a.alias("a").join(b.alias("b").hint("merge"), is_open)
 
 
 def _verified_links(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The components of those pairs of lines `a` and `b` whose exact similarity suffices."""
-    pairs = pairs.selectExpr(
+    pairs = pairs.where(similarity.may_hold("a", "b")).selectExpr(
         "a.id AS one",
         "b.id AS other",
         "a.component AS node",
         "b.component AS neighbour",
         "a.size + b.size AS total",
     )
-    pairs = materialize(pairs.distinct())
+    pairs = materialize(pairs).distinct()
     for side in ("other", "one"):
-        pairs = pairs.join(texts.select("id", "line").toDF(side, f"{side}_line"), side)
+        pairs = pairs.join(texts.toDF(side, f"{side}_line"), side)
     pairs = pairs.repartition(shuffle_width(pairs.sparkSession), "one", "other")
-    sets = F.struct(*(_shingles(f"{side}_line", similarity).alias(side) for side in ("one", "other")))
+    sets = F.struct(*(similarity.shingles(f"{side}_line").alias(side) for side in ("one", "other")))
     # Behind a generator, the intersection is not drawn into the interpreted lambdas.
     compared = pairs.select("node", "neighbour", "total", F.inline(F.array(sets)))
-    common = F.size(F.array_intersect("one", "other"))
-    return compared.where(_suffices(common, F.col("total"), similarity)).select("node", "neighbour")
+    is_similar = similarity.holds(F.size(F.array_intersect("one", "other")), F.col("total"))
+    return compared.where(is_similar).select("node", "neighbour")
+
+
+def _merged(labels: DataFrame, mergers: DataFrame) -> DataFrame:
+    """`labels` after `mergers` have given some of their components, or lone lines, new ones."""
+    moved = relabel(labels, "label", mergers, mergers.count())
+    merged = materialize(moved.union(mergers.join(labels, "node", "anti")))
+    release(labels, mergers)
+    return merged
 
 
-def _all_but_first(occurrences: DataFrame, components: DataFrame) -> DataFrame:
+def _all_but_first(occurrences: DataFrame, copied: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document, the numbers of the lines that are not the first of their component."""
-    places = possibly_in(occurrences.drop("line"), components, ["hash"])
-    places = materialize(places.join(components, FINGERPRINT).select("id", "doc_id", "number"))
+    repeated = copied.select("id").union(labels.select("node"))
+    places = materialize(possibly_in(occurrences.drop("line"), repeated, ["id"]))
+    places = relabel(places, "id", labels, labels.count())
     firsts = places.groupBy("id").agg(F.min(F.struct("doc_id", "number")).alias("first"))
     firsts = firsts.select("first.doc_id", F.col("first.number").alias("kept"))
     removed = F.array_except(F.collect_list("number"), F.collect_list("kept")).alias("removed")
-    return places.unionByName(firsts, allowMissingColumns=True).groupBy("doc_id").agg(removed)
+    marks = places.unionByName(firsts, allowMissingColumns=True)
+    return marks.groupBy("doc_id").agg(removed).where(F.size("removed") > 0)
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
@@ -253,8 +168,10 @@ def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
+    # Eight line numbers take the room of one narrow row.
+    (size,) = removals.agg(F.zeroifnull(F.sum(1 + F.size("removed") / 8))).first()
     lines, n_removed = F.split("text", "\n"), F.zeroifnull(F.array_size("removed"))
-    return docs.join(removals, "doc_id", "left").select(
+    return lookup_join(docs, removals, ["doc_id"], "left", at_most=size).select(
         "doc_id",
         F.when(n_removed > 0, let(lines, remaining)).otherwise(F.col("text")).alias("text"),
         F.zeroifnull(F.array_size(lines)).cast("bigint").alias("n_lines"),

@@ -1,11 +1,15 @@
 import itertools
+import math
 import random
+from collections import defaultdict
 
 import pytest
 
 from forgepulse.llm import line_dedup
 from forgepulse.llm.corpus import WHITESPACE
-from forgepulse.llm.line_dedup import LineSimilarity, dedup_lines
+from forgepulse.llm.line_dedup import dedup_lines
+from forgepulse.llm.line_similarity import LineSimilarity
+from forgepulse.operators.rows import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, least_reachable, prose
 
 
@@ -54,10 +58,24 @@ def test_a_large_loose_group_in_many_tiles_loses_no_link(spark, salted, monkeypa
     assert 1 < sum(bool(row.text) for row in result) < 50
 
 
+@pytest.mark.parametrize("chars, repeats", [(30, 1), (100, 1), (2000, 1), (200, 10)])
+def test_pairs_right_on_the_threshold_nearly_always_share_a_band(spark, chars, repeats):
+    draw, rows = random.Random(chars), []
+    for pair in range(1000):
+        line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=chars))
+        shingles = chars - 8 if repeats == 1 else chars
+        rows += [(2 * pair, line * repeats), (2 * pair + 1, line[: math.ceil(0.8 * shingles) + 8])]
+    lines, keys = small_table(spark, rows, "id int, line string"), defaultdict(set)
+    for row in LineSimilarity().band_keys(lines).collect():
+        keys[row.id].update(row["keys"])
+    assert sum(bool(keys[n] & keys[n + 1]) for n in range(0, 2000, 2)) >= 990
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
 
-def test_threshold_must_be_a_similarity(spark):
+@pytest.mark.parametrize("mistake", [{"threshold": 80}, {"bands": 3}])
+def test_impossible_parameters_are_refused(mistake):
     with pytest.raises(ValueError):
-        dedup_lines(documents(spark, []), LineSimilarity(threshold=80))
+        LineSimilarity(**mistake)
