@@ -125,6 +125,7 @@ def freshness_by_day(table: Table, first_day: dt.date, last_day: dt.date) -> dic
         recent.where(created <= midnight(last_day + one_day))
         .groupBy(ends.alias("ends"))
         .agg(F.max(created).alias("latest"))
+        .coalesce(1)
         .withColumn("day", F.explode(F.sequence("ends", F.date_add("ends", reach))))
         .groupBy("day")
         .agg(F.max("latest").alias("latest"))
@@ -166,18 +167,14 @@ def _land_days(
     if_whole: str,
 ) -> list[DailyRun]:
     manifest = manifest_of_days(small_table(spark, zip(days), "day date"), source_url)
-    status = F.col("status")
-    per_day = land_files(manifest, lake, refetch).groupBy("source_date").agg(
-        F.count_if(status != "missing"),
-        F.sort_array(F.collect_list(F.when(status != "landed", F.col("file_name")))),
-    )
-    runs = [
-        DailyRun(day, "blocked" if gaps else if_whole, files, gaps)
-        for day, files, gaps in sorted(per_day.collect())
-    ]
-    for run in runs:
-        if run.gaps:
-            log.warning("%s is blocked by %s", run.source_date, ", ".join(run.gaps))
+    files = sorted(land_files(manifest, lake, refetch).collect())
+    runs = []
+    for day in days:
+        own = [file for file in files if file.source_date == day]
+        if gaps := [file.file_name for file in own if file.status != "landed"]:
+            log.warning("%s is blocked by %s", day, ", ".join(gaps))
+        present = sum(file.status != "missing" for file in own)
+        runs.append(DailyRun(day, "blocked" if gaps else if_whole, present, gaps))
     return runs
 
 
