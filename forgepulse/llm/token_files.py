@@ -39,8 +39,8 @@ BLOCK_FILE_OPTIONS = {
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size.row.check.min": "1",
 }
-# Bounds a task's memory of the words that it has encoded.
-CACHED_WORDS = 750_000
+# Bounds a worker's memory of the words that it has encoded.
+CACHED_WORDS = 1_000_000
 
 
 def vocabulary_size(tokenizer_path: str) -> int:
@@ -55,18 +55,20 @@ def id_type(vocabulary: int) -> str:
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = False) -> DataFrame:
     """Each document's `ids`, then `end_id`, packed as `id_type` says. A null text is empty.
 
-    Set `by_word` only for a tokenizer that drops white space and never looks across it. A task
-    then encodes a word once, however often it recurs, which gives the same ids much sooner. Ids
-    of documents and other columns are treated as `unique_documents` describes.
+    Set `by_word` only for an uncased tokenizer that drops white space and joins nothing across
+    it, nor a letter with a full stop or comma. A worker then encodes a word once, however often it
+    recurs, which gives the same ids much sooner. Ids of documents and other columns are treated as
+    `unique_documents` describes.
     """
     vocabulary = vocabulary_size(tokenizer_path)
     if not 0 <= end_id < vocabulary:
         raise ValueError(f"the end id {end_id} is not in the vocabulary")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # A worker keeps its copy of a broadcast between tasks, and with it the words it has cached.
+    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
 
     def encode(batches: Batches) -> Iterator[tuple]:
-        encoder = _Encoder(shared.value, id_type(vocabulary))
+        encoder = _Encoder(*shared.value, id_type(vocabulary))
         for batch in batches:
             ids = (encoder.by_word if by_word else encoder.whole)(batch["text"])
             values = np.insert(ids.values, ids.offsets[1:], end_id)
@@ -136,14 +138,13 @@ def read_tokens(
 
 
 class _Encoder:
-    def __init__(self, definition: str, dtype: str):
+    def __init__(self, definition: str, cache: dict[str, bytes], dtype: str):
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.dtype = dtype
-        self.cache: dict[str, bytes] = {}
+        self.cache, self.dtype = cache, dtype
 
     def whole(self, texts: pa.Array) -> Ragged:
         return self._encode(texts.fill_null("").to_pylist())
@@ -152,11 +153,13 @@ class _Encoder:
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
         words, distinct = split_words(texts)
-        distinct = numpy_of(distinct).tolist()
-        new = [word for word in distinct if word not in self.cache]
-        self.cache.update(zip(new, numpy_of(self._encode(new).to_binary())))
-        packed = pa.array([self.cache[word] for word in distinct], pa.binary())
-        return words.substitute(Ragged.from_binary(packed, self.dtype))
+        parts, bare = _bare_words(distinct)
+        packed = list(map(self.cache.get, bare))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(new, numpy_of(self._encode(bare[new].tolist()).to_binary())):
+            self.cache[bare[place]] = packed[place] = ids
+        encodings = Ragged.from_binary(pa.array(packed, pa.binary()), self.dtype)
+        return words.substitute(parts.substitute(encodings))
 
     def _encode(self, texts: list[str]) -> Ragged:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -164,6 +167,21 @@ class _Encoder:
         return ids.with_values(ids.values.astype(self.dtype))
 
 
+def _bare_words(words: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Words as positions in a shorter list, in which `Word,` is `word` and a comma."""
+    raw = Ragged.from_binary(words)
+    data = np.append(raw.values, np.uint8(0))
+    initials = data[raw.offsets]
+    data[raw.offsets[(initials >= ord("A")) & (initials <= ord("Z"))]] += ord("a") - ord("A")
+    cuts = np.roll((data >= ord("a")) & (data <= ord("z")), 1)
+    cuts &= (data == ord(".")) | (data == ord(","))
+    cuts[raw.offsets] = True
+    offsets = np.flatnonzero(cuts)
+    parts = Ragged(data, offsets).to_binary().view(pa.string()).dictionary_encode()
+    numbered = Ragged(numpy_of(parts.indices), np.searchsorted(offsets, raw.offsets))
+    return numbered, numpy_of(parts.dictionary)
+
+
 def _blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
 
