@@ -5,10 +5,11 @@ A turn is written as `### Assistant: text</turn>` and a line break. In roles and
 text can then hold or forge a control string, and removing the backslashes restores it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.operators.skew import skew_join
+from forgepulse.operators.rows import with_position
+from forgepulse.operators.skew import lookup_join, skew_join
 from forgepulse.storage import materialize
 
 TRAINED_ROLE = "assistant"
@@ -26,7 +27,7 @@ def expand_replies(
     `example` is the number of turns that an example holds. The loss mask covers the code points of
     `text` from `loss_start` up to `loss_end`, counted from 0. An example is normally one row. So
     that no row or task has to hold a huge conversation, it takes one row for each `turns_per_part`
-    turn numbers; the texts join up in order of `part`, and the mask of all but the last is empty.
+    turns; the texts join up in order of `part`, and the mask of all but the last is empty.
     `is_complete` marks an example that holds its whole conversation. With `keep_unanswered`, a
     conversation that does not end on a reply gets such an example too, with an empty mask.
 
@@ -35,39 +36,28 @@ def expand_replies(
     ignored.
     """
     parts = materialize(_parts(conversations, turns_per_part))
-    so_far = Window.partitionBy("conv_id").orderBy("part")
-    outline = parts.select(
-        "conv_id",
-        "part",
-        (F.sum("n_turns").over(so_far) - F.col("n_turns")).alias("turns_before"),
-        F.lead("part").over(so_far).isNull().alias("is_last"),
-    )
-    turns = parts.join(outline, ["conv_id", "part"]).select(
-        "*", F.posexplode("turns").alias("index", "turn")
-    )
-    is_reply = F.col("turn.is_reply")
-    is_complete = F.col("is_last") & (F.col("index") + 1 == F.col("n_turns"))
-    length = F.aggregate(
-        F.slice("turns.length", 1, F.col("index") + 1), F.lit(0), lambda a, b: a + b
-    )
+    turns = parts.select("*", F.posexplode("turns").alias("index", "turn"))
+    is_reply, example = F.col("turn.is_reply"), F.col("part") * turns_per_part + F.col("index") + 1
+    is_complete = example == F.col("total")
+    lengths = F.slice("turns.length", 1, F.col("index") + 1)
+    length = F.aggregate(lengths, F.lit(0), lambda so_far, more: so_far + more)
     loss_end = F.when(is_reply, length - len(TURN_END)).otherwise(0)
     targets = turns.where(is_reply | (is_complete & F.lit(keep_unanswered))).select(
         "conv_id",
-        (F.col("turns_before") + F.col("index") + 1).alias("example"),
+        example.alias("example"),
         is_complete.alias("is_complete"),
         "part",
         F.left("text", length).alias("text"),
         F.when(is_reply, loss_end - F.col("turn.text_length")).otherwise(0).alias("loss_start"),
         loss_end.alias("loss_end"),
-        "turns_before",
     )
-    continued = targets.where("turns_before > 0").select(
+    continued = targets.where("part > 0").select(
         "conv_id", "example", "is_complete", F.col("part").alias("own_part")
     )
     context = skew_join(continued, parts.select("conv_id", "part", "text"), ["conv_id"])
     context = context.where("part < own_part").drop("own_part")
     context = context.withColumns({"loss_start": F.lit(0), "loss_end": F.lit(0)})
-    return targets.drop("turns_before").unionByName(context)
+    return targets.unionByName(context)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -97,40 +87,35 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _numbered_turns(conversations: DataFrame) -> DataFrame:
+    """Each turn's `number` in its conversation of `total`, by a sort that no long one can skew."""
+    said = (
+        F.ifnull(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")
+    )
+    turns = conversations.select("conv_id", "turn", *said).where(F.col("conv_id").isNotNull())
+    turns = with_position(turns, turns.columns)
+    extents = turns.groupBy("conv_id").agg(F.min("position"), F.count("*"))
+    turns = lookup_join(turns, materialize(extents.toDF("conv_id", "first", "total")), ["conv_id"])
+    return turns.withColumn("number", F.col("position") - F.col("first"))
+
+
 def _parts(conversations: DataFrame, turns_per_part: int) -> DataFrame:
     """The formatted `text` of each stretch of a conversation, and the measures of its `turns`."""
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    role, text = F.col("role"), escape(F.col("text"))
     heading = _translate(role, HEADINGS, F.concat(F.lit(OTHER_ROLE), escape(role, also=":")))
-    pieces = (F.lit(TURN_START), heading, F.lit(TEXT_START), escape(text), F.lit(TURN_END))
-    turn = F.struct(
-        "turn",
-        role.alias("role"),
-        text.alias("text"),
-        F.concat(*pieces).alias("formatted"),
-        F.length(escape(text)).alias("text_length"),
+    formatted = F.concat(F.lit(TURN_START), heading, F.lit(TEXT_START), text, F.lit(TURN_END))
+    measures = F.struct(
+        (role == TRAINED_ROLE).alias("is_reply"),
+        F.length(formatted).alias("length"),
+        F.length(text).alias("text_length"),
     )
-
-    def measures(turn: Column) -> Column:
-        return F.struct(
-            (turn.role == TRAINED_ROLE).alias("is_reply"),
-            F.length(turn.formatted).alias("length"),
-            turn.text_length.alias("text_length"),
-        )
-
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-(2**63)))
-    rows = conversations.select("conv_id", part.alias("part"), "turn", "role", "text")
+    turn = F.struct("number", formatted.alias("formatted"), measures.alias("measures"))
     return (
-        rows.where(F.col("conv_id").isNotNull())
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part")
+        _numbered_turns(conversations)
+        .groupBy("conv_id", F.floor(F.col("number") / turns_per_part).alias("part"), "total")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select(
-            "conv_id",
-            "part",
-            F.array_join("turns.formatted", "").alias("text"),
-            F.size("turns").alias("n_turns"),
-            F.transform("turns", measures).alias("turns"),
-        )
+        .withColumn("text", F.array_join("turns.formatted", ""))
+        .withColumn("turns", F.col("turns.measures"))
     )
 
 
