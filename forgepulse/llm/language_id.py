@@ -25,7 +25,8 @@ UNDETERMINED = "und"
 # The frequency at which a language is taken to use a word or n-gram that its model lacks.
 UNSEEN_FREQUENCY = 1e-7
 # Bounds the broadcast model, at 16 bytes an entry.
-MAX_MODEL_ENTRIES = 20_000_000
+MAX_MODEL_ENTRIES = 10_000_000
+MAX_LANGUAGES = 1000
 # Stands for whole words among the n-gram lengths.
 WHOLE_WORD = 0
 
@@ -57,14 +58,16 @@ def train(docs: DataFrame, longest_gram: int = 5, min_frequency: float = 1e-6) -
     )
     counts = settle(counts.groupBy("lang", "length", "feature").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))
-    _check_size(totals)
+    by_size = totals.where(F.col("length") == WHOLE_WORD).orderBy(F.desc("total"), "lang")
+    languages = [row.lang for row in by_size.take(MAX_LANGUAGES + 1)]
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
     frequency = F.col("n") / F.col("total")
     gain = (F.log(frequency) - math.log(UNSEEN_FREQUENCY)).cast("float").alias("gain")
     entries = counts.join(F.broadcast(totals), ["lang", "length"]).where(frequency >= min_frequency)
-    _check_size(entries)
+    if (size := entries.count()) > MAX_MODEL_ENTRIES:
+        raise ValueError(f"a model of {size} entries is too large; raise min_frequency")
 
-    by_size = totals.where(F.col("length") == WHOLE_WORD).select(-F.col("total"), "lang")
-    languages = [lang for _, lang in sorted(by_size.collect())]
     table = entries.select("feature", "lang", gain).toArrow().sort_by("feature")
     release(counts)
     numbers = pc.index_in(table["lang"], pa.array(languages, pa.string()))
@@ -134,11 +137,6 @@ class _Scorer:
         return sums.reshape(-1, width) / np.maximum(counts, 1)[:, None], counts > 0
 
 
-def _check_size(entries: DataFrame) -> None:
-    if (size := entries.count()) > MAX_MODEL_ENTRIES:
-        raise ValueError(f"a model of {size} entries: use fewer languages or raise min_frequency")
-
-
 def _words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """Lower-cased runs of letters and combining marks that hold at least one letter."""
     words, vocabulary = folded_words(texts, r"[^\pL\pM]+")
