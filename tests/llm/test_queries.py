@@ -1,13 +1,19 @@
-"""The queries on the shared tables: against SQL, or against labels that they have not seen."""
+"""The queries on the shared tables: against SQL, the tokenizer libraries or unseen labels."""
 
+import hashlib
+import zlib
 from statistics import mean
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from forgepulse.crosscheck import crosscheck_sql
 from forgepulse.llm import queries
 from forgepulse.llm.corpus import read_table
+from forgepulse.llm.vocabularies import WORD_BPE, vocabulary_path
 from tests.compare import assert_matches_sql, shared_data
+from tests.llm.test_byte_bpe import LIBRARY
 
 
 def beside(spark, query, table):
@@ -23,6 +29,25 @@ def test_against_sql(spark, query, scale):
     assert_matches_sql(query(spark, data_dir), crosscheck_sql(query.__name__), data_dir)
 
 
+def test_byte_bpe_digests(spark):
+    data_dir, expected = shared_data("sf0.001"), []
+    for doc in sorted(read_table(spark, data_dir, "documents").collect()):
+        ids = np.array(LIBRARY.encode_ordinary(doc.text), "<u4")
+        digests = (hashlib.sha256(data).hexdigest() for data in (ids, doc.text.encode()))
+        expected.append((doc.doc_id, len(ids), *digests))
+    assert sorted(queries.byte_bpe_round_trip(spark, data_dir).collect()) == expected
+
+
+def test_token_file_digests(spark):
+    data_dir, expected, start = shared_data("sf0.001"), [], 0
+    tokenizer = Tokenizer.from_file(vocabulary_path(WORD_BPE))
+    for doc in sorted(read_table(spark, data_dir, "documents").collect()):
+        ids = np.array([*tokenizer.encode(doc.text, add_special_tokens=False).ids, 1], "<u4")
+        expected.append((doc.doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert sorted(queries.token_file_round_trip(spark, data_dir).collect()) == expected
+
+
 def test_languages_of_held_out_documents(spark):
     rows = beside(spark, queries.predicted_languages, "documents").where("held_out").collect()
     assert len(rows) > 200 and mean(row.lang_pred == row.lang for row in rows) > 0.99
