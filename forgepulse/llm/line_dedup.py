@@ -37,11 +37,12 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     buckets = settle(_shared_buckets(signed))
     release(signed)
 
-    texts = possibly_in(occurrences, buckets, ["id"]).select("id", "line").distinct()
-    texts = materialize(texts)
+    suspects = buckets.select("id").union(copied.select("id"))
+    found = materialize(possibly_in(occurrences, suspects, ["id"]))
+    texts = materialize(possibly_in(found, buckets, ["id"]).select("id", "line").distinct())
     labels = _components(buckets, copied, texts, similarity)
-    removals = settle(_all_but_first(occurrences, copied, labels))
-    release(buckets, copied, texts, labels)
+    removals = settle(_all_but_first(found.drop("line"), labels))
+    release(buckets, copied, found, texts, labels)
     return _without_lines(docs, removals)
 
 
@@ -151,10 +152,8 @@ def _merged(labels: DataFrame, mergers: DataFrame) -> DataFrame:
     return merged
 
 
-def _all_but_first(occurrences: DataFrame, copied: DataFrame, labels: DataFrame) -> DataFrame:
+def _all_but_first(places: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document, the numbers of the lines that are not the first of their component."""
-    repeated = copied.select("id").union(labels.select("node"))
-    places = materialize(possibly_in(occurrences.drop("line"), repeated, ["id"]))
     places = relabel(places, "id", labels, labels.count())
     firsts = places.groupBy("id").agg(F.min(F.struct("doc_id", "number")).alias("first"))
     firsts = firsts.select("first.doc_id", F.col("first.number").alias("kept"))

@@ -55,12 +55,15 @@ class LineSimilarity:
         share = LOW_HASHES_PER_BIN * bins / (F.length("wide") / 2)
         ceiling = F.when(self._is_varied(F.col("line").cast("binary")), share).otherwise(1) * 2**31
         start, value = F.col("start"), F.col("value")
+        hashed = F.shiftrightunsigned(self._shingle(F.col("wide"), start), 33)
+        # The partition id keeps Spark from pushing the filter down, and so from hashing twice.
+        is_first = (start == 1) & (F.spark_partition_id() >= 0)
         shingles = (
             lines.withColumn("wide", F.encode("line", "UTF-16LE"))
             .withColumn("ceiling", ceiling.cast("bigint"))
             .withColumn("start", F.explode(self._starts(F.col("wide"))))
-            .withColumn("value", F.shiftrightunsigned(self._shingle(F.col("wide"), start), 33))
-            .where((value < F.col("ceiling")) | (start == 1))
+            .withColumns({"value": hashed, "is_first": is_first})
+            .where((value < F.col("ceiling")) | F.col("is_first"))
             .withColumns({"half": value.bitwiseAND(1), "bin": F.shiftright(value % bins, 1)})
         )
 
@@ -72,7 +75,7 @@ class LineSimilarity:
 
         bands = enumerate(itertools.batched(map(minimum, range(bins // 2)), self.band_size))
         keys = F.array(*(F.xxhash64(F.lit(number), *band) for number, band in bands))
-        copies = F.sum((start == 1).cast("int")).alias("copies")
+        copies = F.count_if("is_first").alias("copies")
         return shingles.groupBy("id", "half").agg(copies, keys.alias("keys")).drop("half")
 
     def outlines(self, lines: DataFrame) -> DataFrame:
