@@ -25,6 +25,7 @@ from forgepulse.llm.corpus import settle, unique_documents
 from forgepulse.llm.key_filter import build_filter, may_contain
 from forgepulse.llm.tasks import Batches, map_each_slice, map_slices
 from forgepulse.llm.words import hash_words, split_words
+from forgepulse.operators.skew import possibly_in
 from forgepulse.storage import release
 
 BEGIN, END = 0, 1
@@ -161,10 +162,12 @@ def _discounted(counts: DataFrame) -> Column:
 def _interpolate(
     counts: DataFrame, shorter: DataFrame, n: int, min_count: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each context's `backoff`, and each n-gram's probability as its `own` and `backed_off` parts."""
+    """Each context's `backoff`, and the `own` and `backed_off` probability of each n-gram."""
     context, is_stored, claimed = _columns(n)[:-1], F.col("seen") >= min_count, _discounted(counts)
     backoff = 1 - F.sum(F.when(is_stored, claimed)) / F.sum("count")
-    contexts = counts.groupBy(*context).agg(F.sum("count").alias("total"), backoff.alias("backoff"))
+    # Most contexts lead to no stored n-gram. They back off entirely, and need not be shuffled.
+    useful = possibly_in(counts, counts.where(is_stored), context)
+    contexts = useful.groupBy(*context).agg(F.sum("count").alias("total"), backoff.alias("backoff"))
     contexts = settle(contexts.where("backoff IS NOT NULL"))
     lower = shorter.select(*_columns(n - 1), F.expr("own + backed_off AS lower"))
     level = counts.where(is_stored).join(contexts, context).join(lower, _columns(n - 1))
