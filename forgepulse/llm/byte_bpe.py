@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from forgepulse.llm.arrays import Ragged, numpy_of, offsets_of
 from forgepulse.llm.corpus import settle, unique_documents
 from forgepulse.llm.tasks import Batches, map_each_slice, map_slices
+from forgepulse.llm.words import hash_words
 from forgepulse.storage import release
 
 # The split into pre-tokens, here called words, that the public 50k vocabularies were made with.
@@ -88,7 +89,9 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
 
     def in_steps(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([look_up(ids.slice(row, 256)) for row in range(0, len(ids) + 1, 256)])
+        return pa.concat_arrays(
+            [look_up(ids.slice(row, 256)) for row in range(0, len(ids) + 1, 256)]
+        )
 
     ids = F.col("ids").cast("array<int>")
     return encoded.withColumn("decoded", F.arrow_udf(in_steps, "binary")(ids))
@@ -128,17 +131,20 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
 def _split(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """Each text's words, as positions in the list of distinct words that follows.
 
-    No word goes on from a visible character to a space. Texts are cut there first, so that the
-    pattern sees each distinct chunk once, and need not see one that is a space and ASCII letters.
+    No word goes on from a visible character to a space, or from a letter to a full stop or comma.
+    Texts are cut there first, so that the pattern sees each distinct chunk once, and need not see
+    one that is just a space and letters.
     """
     raw = Ragged.from_binary(texts)
     data = np.append(raw.values, np.uint8(0))
-    cuts = (data == ord(" ")) & np.roll((data >= ord("!")) & (data <= ord("~")), 1)
+    before = np.roll(data, 1)
+    cuts = (data == ord(" ")) & (before >= ord("!")) & (before <= ord("~"))
+    cuts |= ((data == ord(".")) | (data == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
     cuts[raw.offsets] = True
     offsets = np.flatnonzero(cuts)
     chunks = Ragged(data, offsets).to_binary().view(pa.string()).dictionary_encode()
     distinct = chunks.dictionary
-    letters = pc.ascii_is_alpha(pc.utf8_slice_codeunits(distinct, 1))
+    letters = pc.utf8_is_alpha(pc.utf8_slice_codeunits(distinct, 1))
     is_word = numpy_of(pc.and_(pc.starts_with(distinct, " "), letters))
 
     find = regex.compile(SPLIT_PATTERN).findall
@@ -170,10 +176,14 @@ def _encode_distinct_words(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
 def _match_hot_words(hot_words: Broadcast, batches: Batches) -> Iterator[tuple]:
     """Per slice: the document ids, each word's number among the hot ones, and the cold words."""
-    numbers = {word: number for number, word in enumerate(numpy_of(hot_words.value))}
+    # The empty word matches nothing, and gives the search somewhere to end if no word is hot.
+    hot = pa.concat_arrays([hot_words.value, pa.array([""], hot_words.value.type)])
+    hashes = hash_words(hot)
+    numbers, hashes = np.argsort(hashes).astype(np.int32), np.sort(hashes)
     for batch in batches:
         words, distinct = _split(batch["text"])
-        found = np.array([numbers.get(word, COLD) for word in numpy_of(distinct)], np.int32)
+        found = numbers[np.searchsorted(hashes[:-1], hash_words(distinct))]
+        found[numpy_of(pc.not_equal(hot.take(found), distinct))] = COLD
         layout = words.with_values(found[words.values])
         yield batch["doc_id"], layout, distinct.take(words.values[layout.values == COLD])
 
