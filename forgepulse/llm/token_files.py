@@ -41,6 +41,10 @@ BLOCK_FILE_OPTIONS = {
 }
 # Bounds a worker's memory of the words that it has encoded.
 CACHED_WORDS = 1_000_000
+# How much text is tokenized at a time. The more, the fewer lookups of the same word.
+TEXT_BYTES = 3 * 2**20
+# A word that texts hardly ever hold. Where one does, its slice is encoded word by word.
+SEPARATOR = "\x01"
 
 
 def vocabulary_size(tokenizer_path: str) -> int:
@@ -69,7 +73,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool =
 
     def encode(batches: Batches) -> Iterator[tuple]:
         encoder = _Encoder(*shared.value, id_type(vocabulary))
-        for batch in batches:
+        for batch in _gathered(batches, TEXT_BYTES):
             ids = (encoder.by_word if by_word else encoder.whole)(batch["text"])
             values = np.insert(ids.values, ids.offsets[1:], end_id)
             yield batch["doc_id"], Ragged(values, ids.offsets + np.arange(len(ids) + 1)).to_binary()
@@ -156,11 +160,20 @@ class _Encoder:
         parts, bare = _bare_words(distinct)
         packed = list(map(self.cache.get, bare))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, numpy_of(self._encode(bare[new].tolist()).to_binary())):
+        for place, ids in zip(new, numpy_of(self._encode_words(bare[new].tolist()).to_binary())):
             self.cache[bare[place]] = packed[place] = ids
         encodings = Ragged.from_binary(pa.array(packed, pa.binary()), self.dtype)
         return words.substitute(parts.substitute(encodings))
 
+    def _encode_words(self, words: list[str]) -> Ragged:
+        """Many words go to the tokenizer as one text, as a call costs as much as a word does."""
+        texts = [f" {SEPARATOR} ".join([*some, ""]) for some in itertools.batched(words, 200)]
+        ids, separator = self._encode(texts).values, self._encode([SEPARATOR]).values
+        is_end = np.isin(ids, separator)
+        if len(separator) != 1 or is_end.sum() != len(words):
+            return self._encode(words)
+        return Ragged(ids, np.append(0, np.flatnonzero(is_end) + 1)).where(~is_end)
+
     def _encode(self, texts: list[str]) -> Ragged:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = Ragged.from_lists(pa.array([one.ids for one in encodings], pa.list_(pa.uint32())))

@@ -12,7 +12,13 @@ from tokenizers import Tokenizer
 from forgepulse.llm import tasks
 from forgepulse.llm.arrays import Ragged
 from forgepulse.llm.rans import BlockCodec, CorruptBlock, scale_counts
-from forgepulse.llm.token_files import read_tokens, tokenize, vocabulary_size, write_tokens
+from forgepulse.llm.token_files import (
+    SEPARATOR,
+    read_tokens,
+    tokenize,
+    vocabulary_size,
+    write_tokens,
+)
 from forgepulse.llm.vocabularies import WORD_BPE, vocabulary_path
 from forgepulse.session import session_settings
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
@@ -44,6 +50,13 @@ def test_files_in_many_shards_and_blocks_read_back_exactly(
     assert 1 < len(set(blocks["shard"])) < len(blocks["shard"])
 
 
+def test_a_text_may_hold_the_word_that_separates_words(spark):
+    path, text = vocabulary_path(WORD_BPE), f"one {SEPARATOR} two{SEPARATOR}"
+    (row,) = tokenize(documents(spark, [text]), path, end_id=1, by_word=True).collect()
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(row.ids, "<u2").tolist() == [*expected, 1]
+
+
 def test_an_empty_dataset_reads_as_empty_and_is_not_overwritten(spark, tmp_path):
     tokens = tokenize(documents(spark, []), vocabulary_path(WORD_BPE), end_id=1)
     write_tokens(tokens, str(tmp_path), 100)
