@@ -1,10 +1,11 @@
 """What all operators take a document to be, and how they store their intermediate tables."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.sources.extracts import extract_path
-from forgepulse.storage import free_shuffles, materialize
+from forgepulse.storage import free_shuffles, materialize, release
 
 # A word is a run of anything but ASCII white space.
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -35,3 +36,11 @@ def settle(rows: DataFrame) -> DataFrame:
     snapshot = materialize(rows, compression="zstd")
     free_shuffles(rows.sparkSession)
     return snapshot
+
+
+def fetch(rows: DataFrame) -> pa.Table:
+    """Collect a result of bounded size. Collected directly, it would pin its shuffle files."""
+    snapshot = settle(rows)
+    table = snapshot.toArrow()
+    release(snapshot)
+    return table

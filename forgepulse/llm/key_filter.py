@@ -5,6 +5,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.llm.corpus import fetch
+
 MAX_WORDS = 2**21
 
 
@@ -16,7 +18,7 @@ def build_filter(rows: DataFrame, key: str) -> Broadcast:
     size = min(2 ** (8 * rows.count()).bit_length(), MAX_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {by}) & 63))" for by in (32, 38))
     word = F.col(key).bitwiseAND(size - 1).cast("int").alias("word")
-    used = rows.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    used = fetch(rows.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits")))
     words = np.zeros(size, np.int64)
     words[used["word"].to_numpy()] = used["bits"].to_numpy()
     return rows.sparkSession.sparkContext.broadcast(words)

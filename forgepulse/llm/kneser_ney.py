@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.arrays import Ragged, mix, ngrams, numpy_of, ranges
-from forgepulse.llm.corpus import settle, unique_documents
+from forgepulse.llm.corpus import fetch, settle, unique_documents
 from forgepulse.llm.key_filter import build_filter, may_contain
 from forgepulse.llm.tasks import Batches, map_each_slice, map_slices
 from forgepulse.llm.words import hash_words, split_words
@@ -195,7 +195,7 @@ def _hot_table(weights: DataFrame, most: int) -> Broadcast:
     size = 2 ** min(weights.count().bit_length(), most.bit_length() - 1)
     slots = weights.groupBy(F.col("key").bitwiseAND(size - 1))
     winners = slots.agg(F.max_by(F.struct("key", "weight"), "seen").alias("winner"))
-    keys, values = (column.to_numpy() for column in winners.select("winner.*").toArrow().columns)
+    keys, values = (column.to_numpy() for column in fetch(winners.select("winner.*")).columns)
     table = np.zeros(size, np.int64), np.zeros(size, np.int32)
     table[0][keys & (size - 1)], table[1][keys & (size - 1)] = keys, values
     return weights.sparkSession.sparkContext.broadcast(table)
