@@ -108,6 +108,8 @@ def _lone_anchors(pieces: DataFrame, window: int) -> DataFrame:
 
 def _sort_in_place(window: int, batches: Batches) -> Iterator[tuple]:
     for batch in batches:
+        # Of equal windows the first in the slice is kept, so the rows must be in document order.
+        batch = batch.sort_by([("doc_id", "ascending"), ("base", "ascending")])
         texts = Ragged.from_binary(batch["data"])
         anchors, owner = find_anchors(texts, window)
         marks = batch["alone"].flatten()

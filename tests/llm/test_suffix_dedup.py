@@ -16,6 +16,7 @@ from forgepulse.llm.suffix_sort import (
     repeated_windows,
     sort_suffixes,
 )
+from forgepulse.operators.rows import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
 
@@ -30,9 +31,9 @@ def removal_masks(texts, window):
         yield mask
 
 
-def check(spark, texts, window):
+def check(spark, texts, window, table=documents):
     raw = [(text or "").encode() for text in texts]
-    result = by_id(remove_repeats(documents(spark, texts), window))
+    result = by_id(remove_repeats(table(spark, texts), window))
     for row, data, mask in zip(result, raw, removal_masks(raw, window), strict=True):
         assert list(map(tuple, row.spans)) == [run.span() for run in re.finditer(b"\1+", mask)]
         assert row.kept == bytes(byte for byte, gone in zip(data, mask) if not gone)
@@ -64,6 +65,16 @@ def test_long_texts_in_pieces_and_hot_buckets_in_parts(spark, salted, monkeypatc
     check(spark, corpus(), 100)
 
 
+def test_the_least_id_keeps_its_bytes_wherever_it_is_stored(spark, tmp_path):
+    def shuffled(spark, texts):
+        rows = random.Random(8).sample(list(enumerate(texts)), len(texts))
+        path = f"{tmp_path}/documents.parquet"
+        small_table(spark, rows, "doc_id bigint, text string").coalesce(1).write.parquet(path)
+        return spark.read.parquet(path)
+
+    check(spark, corpus(), 100, shuffled)
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
