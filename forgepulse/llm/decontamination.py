@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.llm.arrays import Ragged, merge_intervals, mix, ngrams, numpy_of, offsets_of, ranges
+from forgepulse.llm.arrays import Ragged, merge_intervals, ngrams, numpy_of, offsets_of, ranges
 from forgepulse.llm.corpus import settle, unique_documents
 from forgepulse.llm.key_filter import build_filter, may_contain
 from forgepulse.llm.tasks import map_each_slice
@@ -30,10 +30,8 @@ PASSAGES = """
 class Criteria:
     """Which of an item's n-grams are seeds, and what alignment makes a copy.
 
-    A short n-gram is a seed if it is rare: found in at most `rare_share` as many different
-    surroundings as there are documents, or `rare_count`. Counting surroundings keeps it rare
-    however often a leak is copied. A long one needs no such proof. Neither is a seed if more than
-    `stock_items` items use it, unless the item has nothing more specific.
+    An n-gram is a seed however common it is in the documents, as leaks themselves make it common.
+    It is none if more than `stock_items` items use it, unless the item has nothing more specific.
 
     A copy scores as much as `share` of the item's words would, but never less than `min_words`
     (or the whole of a shorter item) and need never score more than `enough_words`.
@@ -41,8 +39,6 @@ class Criteria:
 
     short_gram: int = 3
     long_gram: int = 6
-    rare_share: float = 1e-4
-    rare_count: int = 25
     stock_items: int = 16
     share: float = 0.4
     min_words: int = 8
@@ -84,7 +80,7 @@ def find_copies(
     """
     docs = unique_documents(docs)
     items = materialize(_items(benchmark))
-    seeds = settle(_seeds(docs, items, criteria))
+    seeds = settle(_seeds(items, criteria))
     reach = 2 * items.agg(F.zeroifnull(F.max(F.size("item_words")))).first()[0]
     passages = settle(_passages(docs, seeds, reach, criteria))
 
@@ -92,8 +88,9 @@ def find_copies(
         texts, targets, places = (
             Ragged.from_lists(batch[c]) for c in ("words", "item_words", "places")
         )
-        scores = np.array(list(map(_best_score, texts, targets, places)))
-        copied = scores >= np.array(list(map(criteria.needed_score, targets.lengths)))
+        needed = np.array(list(map(criteria.needed_score, targets.lengths)))
+        scores = np.array(list(map(_best_score, texts, targets, places, needed)))
+        copied = scores >= needed
         similarity = scores / (MATCH * targets.lengths)
         ids = batch.select(["doc_id", "item", "item_id"]).filter(copied)
         return *ids.columns, scores[copied], similarity[copied]
@@ -109,6 +106,12 @@ def find_copies(
         .repartition(shuffle_width(docs.sparkSession), "doc_id", "start")
         .join(passages.select("doc_id", "start", "words"), ["doc_id", "start"])
     )
+    # Seeds of other items can make a passage long, so a pair takes only the part around its own.
+    pairs = (
+        pairs.withColumn("low", F.greatest(F.array_min("places") - reach, F.lit(0)))
+        .withColumn("places", F.transform("places", lambda place: place - F.col("low")))
+        .withColumn("words", F.slice("words", F.col("low") + 1, F.array_max("places") + reach))
+    )
     schema = "doc_id bigint, item bigint, item_id bigint, score bigint, similarity double"
     aligned = map_each_slice(pairs, align, schema).groupBy("doc_id", "item", "item_id")
     return aligned.agg(*(F.max(name).alias(name) for name in ("score", "similarity"))).drop("item")
@@ -129,10 +132,23 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
     return int(best)
 
 
-def _best_score(passage: np.ndarray, item: np.ndarray, seed_places: np.ndarray) -> int:
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """What no alignment exceeds: the best stretch if the item's words matched in any order."""
+    vocabulary = np.sort(item)
+    shared = vocabulary.take(np.searchsorted(vocabulary, passage), mode="clip") == passage
+    totals = offsets_of(np.where(shared, MATCH, max(MISMATCH, GAP)))
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
+def _best_score(
+    passage: np.ndarray, item: np.ndarray, seed_places: np.ndarray, needed: float
+) -> int:
+    """The best alignment around the seeds, leaving out stretches that cannot score `needed`."""
     reach = 2 * len(item)
     around = merge_intervals(np.maximum(seed_places - reach, 0), seed_places + reach)
-    return max(alignment_score(item, passage[start:end]) for start, end in zip(*around))
+    stretches = (passage[start:end] for start, end in zip(*around))
+    possible = (words for words in stretches if score_bound(item, words) >= needed)
+    return max((alignment_score(item, words) for words in possible), default=0)
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -157,7 +173,7 @@ def _hits(words: Ragged, n: int, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams.values[found], owner, found + (words.offsets - grams.offsets)[owner]
 
 
-def _seeds(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+def _seeds(items: DataFrame, criteria: Criteria) -> DataFrame:
     short, long = criteria.short_gram, criteria.long_gram
 
     def cut(batch: pa.RecordBatch) -> tuple:
@@ -170,24 +186,10 @@ def _seeds(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
     grams = materialize(
         lists.select("item", "kind", F.explode(F.array_distinct("grams")).alias("gram"))
     )
-    wanted = build_filter(grams.where("kind = 'short'"), "gram")
-
-    def surroundings(batch: pa.RecordBatch) -> tuple:
-        words = _words(batch["text"])
-        hashes, owner, place = _hits(words, short, wanted.value)
-        before = np.maximum(place - 1, words.offsets[owner])
-        after = np.minimum(place + short, words.offsets[owner + 1] - 1)
-        return hashes, mix(words.values[before]) + words.values[after]
-
-    found = map_each_slice(docs.select("text"), surroundings, "gram bigint, around bigint")
-    usage = found.groupBy("gram").agg(F.count_distinct("around").alias("surroundings"))
-    rare = max(criteria.rare_count, criteria.rare_share * docs.count())
     least_shared = F.min("count").over(Window.partitionBy("item", "kind"))
     return (
-        grams.join(grams.groupBy("gram").count().join(usage, "gram", "left"), "gram")
+        grams.join(grams.groupBy("gram").count(), "gram")
         .withColumn("allowed", F.greatest(least_shared, F.lit(criteria.stock_items)))
-        .withColumn("has_long", F.bool_or(F.col("kind") == "long").over(Window.partitionBy("item")))
-        .where((F.zeroifnull("surroundings") <= rare) | ~F.col("has_long"))
         .where("count <= allowed")
         .select("gram", "item")
     )

@@ -4,7 +4,14 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forgepulse.llm.decontamination import GAP, MATCH, MISMATCH, alignment_score, flag_contamination
+from forgepulse.llm.decontamination import (
+    GAP,
+    MATCH,
+    MISMATCH,
+    alignment_score,
+    flag_contamination,
+    score_bound,
+)
 from forgepulse.operators.rows import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -59,6 +66,21 @@ def test_a_leak_stays_visible_however_often_it_is_copied(spark, salted):
     assert [row.item_id for row in by_id(result)] == [0] * 200 + [None] * 200
 
 
+def test_finds_hundreds_of_differently_edited_copies(spark):
+    draw = random.Random(8)
+    item = prose(draw, 40)
+    # Made up for the test: each copy has its own word in every fifth place.
+    leaks = [
+        " ".join(f"edit{copy}x{n}" if n % 5 == 4 else word for n, word in enumerate(item.split()))
+        for copy in range(200)
+    ]
+    phrase = " ".join(item.split()[:4])
+    clean = [f"{prose(draw, 30)} {phrase} {prose(draw, 30)}" for _ in range(50)]
+    result = flag_contamination(documents(spark, leaks + clean), benchmark(spark, [(0, item)]))
+    similarity = (32 * MATCH + 7 * MISMATCH) / (40 * MATCH)
+    assert [row.similarity for row in by_id(result)] == [similarity] * 200 + [0] * 50
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark, [(1, "a b c d")])).isEmpty()
     (row,) = flag_contamination(documents(spark, ["a b c d"]), benchmark(spark, [])).collect()
@@ -74,3 +96,10 @@ def test_alignment_matches_the_full_table(item, passage):
             diagonal = table[i, j] + (MATCH if one == other else MISMATCH)
             table[i + 1, j + 1] = max(0, diagonal, table[i, j + 1] + GAP, table[i + 1, j] + GAP)
     assert alignment_score(np.array(item), np.array(passage)) == table.max()
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(0, 5), min_size=1, max_size=15), st.lists(st.integers(0, 9)))
+def test_no_alignment_exceeds_the_bound(item, passage):
+    item, passage = np.array(item), np.array(passage)
+    assert alignment_score(item, passage) <= score_bound(item, passage)
