@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.arrays import Ragged, merge_intervals, ngrams, numpy_of, offsets_of, ranges
@@ -28,18 +28,16 @@ PASSAGES = """
 
 @dataclass(frozen=True)
 class Criteria:
-    """Which of an item's n-grams are seeds, and what alignment makes a copy.
+    """How long a seed is, and what alignment makes a copy.
 
-    An n-gram is a seed however common it is in the documents, as leaks themselves make it common.
-    It is none if more than `stock_items` items use it, unless the item has nothing more specific.
+    Every run of `short_gram` words of an item is a seed, however many documents or items have it:
+    leaks themselves make it common in the documents, and items can share a whole passage.
 
     A copy scores as much as `share` of the item's words would, but never less than `min_words`
     (or the whole of a shorter item) and need never score more than `enough_words`.
     """
 
     short_gram: int = 3
-    long_gram: int = 6
-    stock_items: int = 16
     share: float = 0.4
     min_words: int = 8
     enough_words: int = 13
@@ -174,25 +172,13 @@ def _hits(words: Ragged, n: int, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _seeds(items: DataFrame, criteria: Criteria) -> DataFrame:
-    short, long = criteria.short_gram, criteria.long_gram
-
     def cut(batch: pa.RecordBatch) -> tuple:
         words = Ragged.from_lists(batch["item_words"])
         words = words.with_values(words.values.view(np.uint64))
-        return batch["item"], ngrams(words, short).to_lists(), ngrams(words, long).to_lists()
+        return batch["item"], ngrams(words, criteria.short_gram).to_lists()
 
-    lists = map_each_slice(items, cut, "item bigint, short array<bigint>, long array<bigint>")
-    lists = lists.unpivot("item", ["short", "long"], "kind", "grams")
-    grams = materialize(
-        lists.select("item", "kind", F.explode(F.array_distinct("grams")).alias("gram"))
-    )
-    least_shared = F.min("count").over(Window.partitionBy("item", "kind"))
-    return (
-        grams.join(grams.groupBy("gram").count(), "gram")
-        .withColumn("allowed", F.greatest(least_shared, F.lit(criteria.stock_items)))
-        .where("count <= allowed")
-        .select("gram", "item")
-    )
+    lists = map_each_slice(items, cut, "item bigint, grams array<bigint>")
+    return lists.select(F.explode(F.array_distinct("grams")).alias("gram"), "item")
 
 
 def _passages(docs: DataFrame, seeds: DataFrame, reach: int, criteria: Criteria) -> DataFrame:
@@ -201,10 +187,7 @@ def _passages(docs: DataFrame, seeds: DataFrame, reach: int, criteria: Criteria)
 
     def extract(batch: pa.RecordBatch) -> tuple:
         words = _words(batch["text"])
-        hits = (_hits(words, n, wanted.value) for n in (criteria.short_gram, criteria.long_gram))
-        hashes, owner, place = map(np.concatenate, zip(*hits))
-        order = np.argsort(place)
-        hashes, owner, place = hashes[order], owner[order], place[order]
+        hashes, owner, place = _hits(words, criteria.short_gram, wanted.value)
         low = np.maximum(place - reach, words.offsets[owner])
         high = np.minimum(place + reach, words.offsets[owner + 1])
         opens = np.ones(len(place), bool)

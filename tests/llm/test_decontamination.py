@@ -81,6 +81,18 @@ def test_finds_hundreds_of_differently_edited_copies(spark):
     assert [row.similarity for row in by_id(result)] == [similarity] * 200 + [0] * 50
 
 
+def test_finds_a_passage_that_many_items_share(spark):
+    draw = random.Random(9)
+    passage = prose(draw, 40)
+    items = [f"{passage} {prose(draw, 12, 'bb')}" for _ in range(40)]
+    parts = [passage, reworded(passage), items[23], " ".join(passage.split()[:7])]
+    texts = [f"{prose(draw, 300, 'cc')} {part} {prose(draw, 300, 'cc')}" for part in parts]
+    result = flag_contamination(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert [
+        (row.n_items, row.item_id) for row in by_id(result)
+    ] == [(40, 0), (40, 0), (40, 23), (0, None)]
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark, [(1, "a b c d")])).isEmpty()
     (row,) = flag_contamination(documents(spark, ["a b c d"]), benchmark(spark, [])).collect()
