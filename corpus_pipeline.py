@@ -24,7 +24,9 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are in none of the languages which the labelled documents teach.
 
-    Null and empty texts go too. A missing `lang` is filled in with the prediction.
+    A text is judged by how many of its words are familiar, so an untaught language can stay if the
+    labelled documents share or quote most of its words. Null and empty texts go too. A missing
+    `lang` is filled in with the prediction.
     """
     predictions = language_id.identify(docs, language_id.train(docs), keep=COLUMNS[1:])
     accepted = predictions.where(F.col("score") >= MIN_LANGUAGE_SCORE)

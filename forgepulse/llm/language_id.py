@@ -29,14 +29,21 @@ MAX_MODEL_ENTRIES = 10_000_000
 MAX_LANGUAGES = 1000
 # Stands for whole words among the n-gram lengths.
 WHOLE_WORD = 0
+# An unknown n-gram speaks against a language only if recurring ones make up this much of it.
+TELLING_COVERAGE = 0.9
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Entries sorted by feature hash: the log of how far a language's use exceeds the unseen."""
+    """Entries sorted by feature hash: the log of how far a language's use exceeds the unseen.
+
+    `telling_grams` has, per language, the longest n-gram length that reaches TELLING_COVERAGE. It
+    is short for a large script or little training text, where most long n-grams are new anyway.
+    """
 
     languages: list[str]
     longest_gram: int
+    telling_grams: np.ndarray
     features: np.ndarray
     language_numbers: np.ndarray
     gains: np.ndarray
@@ -69,17 +76,23 @@ def train(docs: DataFrame, longest_gram: int = 5, min_frequency: float = 1e-6) -
         raise ValueError(f"a model of {size} entries is too large; raise min_frequency")
 
     table = entries.select("feature", "lang", gain).toArrow().sort_by("feature")
+    coverage = entries.where("n > 1").groupBy("lang", "length").agg(F.sum(frequency).alias("share"))
+    covered = coverage.where((F.col("share") >= TELLING_COVERAGE) & (F.col("length") != WHOLE_WORD))
+    longest = dict(covered.groupBy("lang").max("length").collect())
+    telling = np.array([longest.get(lang, 1) for lang in languages])
     release(counts)
     numbers = pc.index_in(table["lang"], pa.array(languages, pa.string()))
     columns = (table["feature"], numbers, table["gain"])
-    return LanguageModel(languages, longest_gram, *(column.to_numpy() for column in columns))
+    arrays = (column.to_numpy() for column in columns)
+    return LanguageModel(languages, longest_gram, telling, *arrays)
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ()) -> DataFrame:
     """Each document's most likely language as `lang_pred`, from its whole text and nothing else.
 
-    `score` is that language's probability times the share of words about which the model knows
-    anything, so an unfamiliar script scores 0. A tie goes to the language with the most training
+    `score` is that language's probability times the share of familiar words: those that the model
+    knows whole, or by half of their n-grams of that language's telling length. So random letters
+    and languages that spell otherwise score low. A tie goes to the language with the most training
     text. A text that is null or has no letter is `und` with score 0, as is every text if the model
     learned no language. The columns in `keep` are passed through, which spares joining them back.
     Ids and other columns are treated as `unique_documents` describes.
@@ -108,22 +121,38 @@ class _Scorer:
         if not self.model.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         words, vocabulary = _words(texts)
-        gains, known = self._word_gains(vocabulary)
+        gains, known_whole = self._word_gains(vocabulary)
         totals = np.stack([words.with_values(column[words.values]).sums() for column in gains.T])
         probability = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        familiar = words.where(known[words.values]).lengths / np.maximum(words.lengths, 1)
-        best = np.array(self.model.languages, object)[totals.argmax(axis=0)]
+        numbers = totals.argmax(axis=0)
+        telling, familiar = self.model.telling_grams[numbers], np.zeros(len(texts))
+        for n in np.unique(telling).tolist():
+            known = known_whole.copy()
+            known[~known_whole] = self._half_known(vocabulary.filter(~known_whole), n)
+            familiar[telling == n] = words.where(known[words.values]).lengths[telling == n]
+        familiar /= np.maximum(words.lengths, 1)
+        best = np.array(self.model.languages, object)[numbers]
         return np.where(words.lengths > 0, best, UNDETERMINED), probability * familiar
 
+    def _half_known(self, words: pa.Array, n: int) -> np.ndarray:
+        """Whether each word has n-grams, and the model knows at least half of them."""
+        grams = _grams(_characters(words), n)
+        known = grams.where(self.index.get_indexer(grams.values.view(np.int64)) >= 0)
+        return 2 * known.lengths >= np.maximum(grams.lengths, 1)
+
     def _word_gains(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Score a word as a whole if any language has it, else by its longest known n-grams."""
+        """Score a word as a whole if any language has it, else by its longest known n-grams.
+
+        The second result marks the words that were scored as a whole.
+        """
         whole = Ragged(hash_words(vocabulary), np.arange(len(vocabulary) + 1))
-        gains, known = self._mean_gains(whole)
+        gains, known_whole = self._mean_gains(whole)
+        known = known_whole.copy()
         for n in range(self.model.longest_gram, 0, -1):
             unseen = np.flatnonzero(~known)
             grams = ngrams(_characters(vocabulary.take(unseen)), n)
             gains[unseen], known[unseen] = self._mean_gains(grams)
-        return gains, known
+        return gains, known_whole
 
     def _mean_gains(self, features: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Per row and language, the mean over the row's known features; and whether it has any."""
@@ -150,6 +179,11 @@ def _characters(words: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(padded, "<u4"), offsets_of(numpy_of(pc.utf8_length(words)) + 2))
 
 
+def _grams(characters: Ragged, n: int) -> Ragged:
+    """Each word's n-grams, of which a space alone is none."""
+    return ngrams(characters.where(characters.values != ord(" ")) if n == 1 else characters, n)
+
+
 def _count_words(batch: pa.RecordBatch) -> tuple:
     words, vocabulary = _words(batch["text"])
     langs = batch["lang"].dictionary_encode()
@@ -164,8 +198,7 @@ def _count_features(batches: Batches, longest_gram: int) -> Iterator[tuple]:
         characters = _characters(batch["word"])
         features = {
             WHOLE_WORD: Ragged(hash_words(batch["word"]), np.arange(len(batch) + 1)),
-            1: ngrams(characters.where(characters.values != ord(" ")), 1),
-            **{n: ngrams(characters, n) for n in range(2, longest_gram + 1)},
+            **{n: _grams(characters, n) for n in range(1, longest_gram + 1)},
         }
         for length, hashes in features.items():
             rows = batch.select(["lang", "n"]).take(hashes.owners)

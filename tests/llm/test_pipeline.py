@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 
 import pytest
 
@@ -57,6 +58,23 @@ def test_a_stage_drops_its_own_cases_and_no_others(spark, data_dir, name, stage)
         assert all(row.n_chars == len(row.text or "") for row in rows)
 
 
+def test_untaught_latin_text_goes_and_unseen_text_of_taught_languages_stays(spark):
+    draw = random.Random(18)
+
+    def spelled(letters, size):
+        return " ".join("".join(draw.choices(letters, k=size)) for _ in range(60))
+
+    # Made up for the test: random letters, and a language of long words in a large script.
+    script = [chr(0x4E00 + n) for n in range(300)]
+    taught = [prose(draw, 2000), prose(draw, 2000, "bb"), spelled(script, 40)]
+    mixed = f"{prose(draw, 30)} {prose(draw, 30, 'bb')}"
+    unseen = [prose(draw, 60), prose(draw, 60, "bb"), mixed, spelled(script, 20)]
+    untaught = [prose(draw, 60, "cc"), spelled(string.ascii_lowercase, 6)]
+    docs = documents(spark, taught + unseen + untaught, ["aa", "bb", "dd"] + [None] * 6)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(taught + unseen)))
+
+
 def test_the_whole_run_encodes_what_all_stages_leave(spark, data_dir):
     docs = documents(spark, TEXTS, ["aa"] * 9 + [None] * 10)
     docs.write.parquet(f"{data_dir}/documents.parquet")
