@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from forgepulse.operators.rows import small_table
 
 ROWS_PER_KEY_SETTING = "spark.forgepulse.rowsPerKey"
+ROWS_PER_TASK_SETTING = "spark.forgepulse.rowsPerTask"
 BROADCAST_ROWS_SETTING = "spark.forgepulse.broadcastRows"
 
 # Bounds the broadcast list of hot keys. A key beyond it is joined unsalted, and cannot hold
@@ -37,6 +38,20 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return min(wanted, shuffle_width(spark))
 
 
+def width_for(spark: SparkSession, rows: int) -> int:
+    """The shuffle width, or as many more partitions as keep a task's share of `rows` bounded."""
+    return max(rows // int(spark.conf.get(ROWS_PER_TASK_SETTING, "250000")), shuffle_width(spark))
+
+
+def spread(rows: DataFrame, size: int, *keys: Column | str) -> DataFrame:
+    """Partition about `size` rows by `keys`, so that more rows make more tasks, not larger ones.
+
+    An aggregate or a window on those keys then needs no other shuffle. Nothing is combined on the
+    way, so no single key should hold a large share of the rows.
+    """
+    return rows.repartition(width_for(rows.sparkSession, size), *keys)
+
+
 class HotKeys:
     """The keys of a table that have too many rows for one task, and the salting that splits them.
 

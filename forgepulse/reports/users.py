@@ -11,7 +11,7 @@ from forgepulse.functions.times import HOUR, MICROS_PER_SECOND, period_number, u
 from forgepulse.operators import measures
 from forgepulse.operators.rows import having
 from forgepulse.operators.sessions import SESSION_GAP, joined_span, number_sessions, slot_spans
-from forgepulse.operators.skew import HotKeys
+from forgepulse.operators.skew import HotKeys, spread
 
 
 def cohort_retention(activity: DataFrame) -> DataFrame:
@@ -37,17 +37,24 @@ def user_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFr
 
     A user with too many rows for one task is split by repository. Each part also gets an
     outline of when the user was busy at all, so that every part finds the same sessions and
-    their counts, the distinct one included, add up.
+    their counts, the distinct one included, add up. Spans and sessions are nearly as many as
+    events, so the number of tasks follows the number of events.
     """
     rows = having(activity, "user_name", "created_at")
-    hot = HotKeys(rows, ["user_name"])
-    visits = hot.scatter(slot_spans(rows, ["user_name", "repo_id"], gap_seconds), by=["repo_id"])
+    hot, size = HotKeys(rows, ["user_name"]), rows.count()
+    slots = spread(rows, size, "user_name", "repo_id", period_number("created_at", gap_seconds))
+    visits = hot.scatter(slot_spans(slots, ["user_name", "repo_id"], gap_seconds), by=["repo_id"])
     outline = slot_spans(hot.only_hot(rows), ["user_name"], gap_seconds).drop("events", "commits")
     spans = visits.unionByName(hot.replicate(outline), allowMissingColumns=True)
-    return (
-        number_sessions(spans, hot.salted_keys, gap_seconds)
+    parts = (
+        number_sessions(spread(spans, size, *hot.salted_keys), hot.salted_keys, gap_seconds)
         .groupBy(*hot.salted_keys, "session_no")
         .agg(*joined_span(), measures.repos())
+    )
+    if hot.salted_keys == ["user_name"]:
+        return parts
+    return (
+        spread(parts, size, "user_name", "session_no")
         .groupBy("user_name", "session_no")
         .agg(*joined_span(), *measures.sums("repos"))
     )
