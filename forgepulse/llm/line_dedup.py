@@ -18,8 +18,10 @@ from forgepulse.storage import materialize, release
 
 # A tile compares about this many lines with as many.
 TILE_LINES = 1024
-# If a stray faces more lines than a tile's half on average, it first tries about this many.
+# If any stray faces more lines than a tile's half, strays first try about this many.
 TRIAL_LINES = 8
+# Each further trial is so many times as large, and so is the bucket that calls for it.
+TRIAL_GROWTH = 8
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -69,8 +71,9 @@ def _components(
     """A `label` for each linked line, as if all pairs in every bucket had been compared.
 
     First each line is compared with its pivot. Then the strays of each bucket that still spans
-    several components are compared with the rest of it. Where that would be much work, trials
-    against a few members come first, for as long as they halve it.
+    several components are compared with the rest of it. If one of those buckets is crowded, trials
+    against more and more members come first. They link up the strays that resemble many members,
+    so the links that are left to find per stray do not grow with the bucket.
     """
     outlines = settle(similarity.outlines(texts))
     alone = outlines.withColumn("component", F.col("id"))
@@ -78,18 +81,20 @@ def _components(
     stars = followers.alias("a").join(alone.alias("b"), F.expr("a.pivot = b.id"))
     labels = connected_components(_verified_links(stars, texts, similarity))
 
-    members, work = buckets.select("group", "id", "count", F.lit(1).alias("weight")), float("inf")
+    columns = ("group", "id", "count", F.lit(1).alias("weight"))
+    undecided, scale = with_strays(buckets.select(*columns), labels), 1
     while True:
-        undecided = with_strays(members, labels)
-        load = undecided.where("is_stray").agg(F.count("*"), F.zeroifnull(F.sum("count")))
-        before, (strays, work) = work, load.first()
-        is_trial = TILE_LINES * strays < 2 * work <= before
-        placed = _trial_tiles(undecided, work) if is_trial else stray_tiles(undecided, TILE_LINES)
-        links = _verified_links(_pairs(placed.join(outlines, "id")), texts, similarity)
+        (largest,) = undecided.agg(F.zeroifnull(F.max("count"))).first()
+        is_trial = 2 * largest > scale * TILE_LINES
+        tiles = _trial_tiles(undecided, scale * TRIAL_LINES) if is_trial else _full_tiles(undecided)
+        links = _verified_links(_pairs(tiles.join(outlines, "id")), texts, similarity)
         labels = _merged(labels, connected_components(links))
-        release(undecided)
         if not is_trial:
+            release(undecided)
             return labels
+        previous, undecided = undecided, with_strays(undecided.select(*columns), labels)
+        release(previous)
+        scale *= TRIAL_GROWTH
 
 
 def _pivots(buckets: DataFrame, copied: DataFrame) -> DataFrame:
@@ -102,9 +107,10 @@ def _pivots(buckets: DataFrame, copied: DataFrame) -> DataFrame:
     return options.groupBy("id").agg(F.max_by("best", "rank").alias("pivot"))
 
 
-def _trial_tiles(members: DataFrame, seed: int) -> DataFrame:
-    """Tiles that share out a group's strays, and each hold the same few of its members."""
-    chosen = F.pmod(F.xxhash64("group", "id", F.lit(seed)), "count") < TRIAL_LINES
+def _trial_tiles(members: DataFrame, tried: int) -> DataFrame:
+    """Tiles that share out a larger group's strays, and each hold the same `tried` members."""
+    members = members.where(F.col("count") > tried).withColumn("groups", F.array("group"))
+    chosen = F.pmod(F.xxhash64("group", "id", F.lit(tried)), "count") < tried
     tiles = F.ceil(F.col("count") / TILE_LINES)
     home = F.pmod("id", tiles)
     places = F.when(chosen, F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(home))
@@ -113,13 +119,22 @@ def _trial_tiles(members: DataFrame, seed: int) -> DataFrame:
     return placed.withColumns({"probe": probe, "target": chosen})
 
 
+def _full_tiles(members: DataFrame) -> DataFrame:
+    groups = F.collect_list("group").over(Window.partitionBy("id"))
+    return stray_tiles(members.withColumn("groups", groups), TILE_LINES)
+
+
 def _pairs(placed: DataFrame) -> DataFrame:
-    """The width is fixed, or Spark would size the tasks by their small input."""
+    """Two lines that meet in several of their `groups` are a pair in the least of those only.
+
+    The width is fixed, or Spark would size the tasks by their small input.
+    """
     width = shuffle_width(placed.sparkSession)
     a, b = (placed.where(side).repartition(width, "group", "tile") for side in ("probe", "target"))
     is_open = F.expr("""
         a.group = b.group AND a.tile = b.tile
         AND a.component != b.component AND (NOT b.is_stray OR a.id < b.id)
+        AND a.group = array_min(array_intersect(a.groups, b.groups))
     """)
     return a.alias("a").join(b.alias("b").hint("merge"), is_open)
 

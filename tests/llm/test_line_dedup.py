@@ -58,6 +58,27 @@ def test_a_large_loose_group_in_many_tiles_loses_no_link(spark, salted, monkeypa
     assert 1 < sum(bool(row.text) for row in result) < 50
 
 
+def test_a_crowded_bucket_among_many_small_ones_is_linked_by_few_pairs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 256)
+    verify, passes = line_dedup._verified_links, []
+
+    def record(pairs, texts, similarity):
+        passes.append(pairs.where(similarity.may_hold("a", "b")).select("a.id", "b.id").collect())
+        return verify(pairs, texts, similarity)
+
+    monkeypatch.setattr(line_dedup, "_verified_links", record)
+    draw = random.Random(3)
+    whole = prose(draw, 200)
+    crowd = [whole[:end] + "." for end in range(300, 600)]
+    stems = [draw.randbytes(24).hex() for _ in range(1500)]
+    unlike = "\n".join(stem + draw.randbytes(4).hex() for stem in stems * 2)
+
+    result = by_id(dedup_lines(documents(spark, [*crowd, unlike])))
+    assert [row.text for row in result[:-1]] == brute_force(crowd)
+    assert sum(map(len, passes[1:])) < 10 * len(crowd)
+    assert len(set(map(frozenset, passes[-1]))) == len(passes[-1])
+
+
 @pytest.mark.parametrize("chars, repeats", [(30, 1), (100, 1), (2000, 1), (200, 10)])
 def test_pairs_right_on_the_threshold_nearly_always_share_a_band(spark, chars, repeats):
     draw, rows = random.Random(chars), []
