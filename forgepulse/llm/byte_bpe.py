@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm.arrays import Ragged, numpy_of, offsets_of
 from forgepulse.llm.corpus import settle, unique_documents
-from forgepulse.llm.tasks import Batches, map_each_slice, map_slices
+from forgepulse.llm.tasks import Batches, map_each_slice, map_slices, with_derived
 from forgepulse.llm.words import hash_words
 from forgepulse.storage import release
 
@@ -93,8 +93,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
             [look_up(ids.slice(row, 256)) for row in range(0, len(ids) + 1, 256)]
         )
 
-    ids = F.col("ids").cast("array<int>")
-    return encoded.withColumn("decoded", F.arrow_udf(in_steps, "binary")(ids))
+    return with_derived(encoded, "decoded binary", in_steps, "ids array<int>")
 
 
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:

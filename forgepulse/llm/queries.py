@@ -14,6 +14,7 @@ from forgepulse.llm.jaccard_join import near_duplicate_groups
 from forgepulse.llm.line_dedup import dedup_lines
 from forgepulse.llm.perplexity_filter import filter_by_perplexity
 from forgepulse.llm.suffix_dedup import remove_repeats
+from forgepulse.llm.tasks import with_derived
 from forgepulse.llm.vocabularies import BYTE_BPE, WORD_BPE, vocabulary_path
 from forgepulse.storage import scratch_folder
 
@@ -31,10 +32,11 @@ def byte_bpe_round_trip(
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     ranks = byte_bpe.load_ranks(vocabulary_path(BYTE_BPE, tokenizer_dir))
     encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    decoded = byte_bpe.decode(encoded, ranks)
+    return with_derived(decoded, "ids_sha256 string", _ids_sha256, "ids array<int>").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -1,6 +1,7 @@
 """Running Arrow code over a partition in pieces of bounded size, however large the partition."""
 
 import itertools
+import weakref
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,6 +15,8 @@ from forgepulse.llm.arrays import arrow_of, numpy_of, offsets_of, run_starts
 
 # A task's working arrays are some tens of times as large as the slice that they come from.
 SLICE_BYTES = 2**20
+# The input and the function behind each DataFrame that `map_slices` has returned.
+_MAPPED = weakref.WeakKeyDictionary()
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -32,7 +35,7 @@ def map_slices(
             arrays = [_typed(*pair) for pair in zip(columns, fields.types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
 
-    return rows.mapInArrow(run, schema)
+    return _mapped(rows, run, schema)
 
 
 def map_each_slice(
@@ -42,6 +45,29 @@ def map_each_slice(
     return map_slices(rows, lambda batches: map(convert, batches), schema)
 
 
+def with_derived(
+    rows: DataFrame, target: str, derive: Callable[[pa.Array], pa.Array], source: str
+) -> DataFrame:
+    """Set column `target` to what `derive` makes of column `source`; each is a name and a type.
+
+    Every Python step of a task has a worker process of its own, which holds whole batches. So on
+    rows that come straight from `map_slices`, or from here, `derive` runs in the step that makes
+    them, a slice at a time.
+    """
+    (made,), (given,) = StructType.fromDDL(target), StructType.fromDDL(source)
+    is_fresh = rows in _MAPPED and not rows.is_cached
+    if not is_fresh or given not in rows.schema.fields or made.name in rows.columns:
+        values = F.col(given.name).cast(given.dataType)
+        return rows.withColumn(made.name, F.arrow_udf(derive, made.dataType)(values))
+    origin, run = _MAPPED[rows]
+
+    def run_and_derive(batches: Batches) -> Batches:
+        for batch in _slices(run(batches)):
+            yield batch.append_column(made.name, derive(batch[given.name]))
+
+    return _mapped(origin, run_and_derive, StructType([*rows.schema, made]))
+
+
 def runs(batches: Batches, keys: Sequence[str]) -> Iterator[Batches]:
     """Each run of consecutive rows that agree on `keys`, as a stream of its pieces."""
 
@@ -56,6 +82,14 @@ def runs(batches: Batches, keys: Sequence[str]) -> Iterator[Batches]:
         yield (piece for _, piece in run)
 
 
+def _mapped(
+    rows: DataFrame, run: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    mapped = rows.mapInArrow(run, schema)
+    _MAPPED[mapped] = rows, run
+    return mapped
+
+
 def _slices(batches: Batches) -> Batches:
     for batch in filter(len, batches):
         if batch.nbytes <= SLICE_BYTES:

@@ -1,11 +1,12 @@
 import random
+import re
 
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forgepulse.llm import byte_bpe
+from forgepulse.llm import byte_bpe, queries
 from forgepulse.llm.vocabularies import BYTE_BPE, vocabulary_path
 from forgepulse.operators.rows import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
@@ -39,6 +40,13 @@ def test_decoding_odd_ids(spark):
     assert [row.decoded for row in by_id(byte_bpe.decode(encoded, RANKS))] == [b"", b"", None, None]
 
 
+def test_a_round_trip_takes_one_python_worker_per_task(spark, tmp_path, capsys):
+    documents(spark, ["one two", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    queries.byte_bpe_round_trip(spark, str(tmp_path)).explain()
+    after_the_join = capsys.readouterr().out.partition("Join")[0]
+    assert re.findall("MapInArrow|EvalPython", after_the_join) == ["MapInArrow"]
+
+
 def test_empty_table(spark):
     assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), RANKS), RANKS).isEmpty()
 
