@@ -14,10 +14,16 @@ from forgepulse.graph.links import FollowLinks, both_ways, degrees, human_contri
 from forgepulse.operators import measures
 from forgepulse.operators.rows import top_k
 from forgepulse.operators.skew import lookup_join
+from forgepulse.session import session_settings
 from forgepulse.storage import materialize, release
 
 # A gain in modularity up to this is rounding error.
 NO_GAIN = 1e-12
+# Millions of nodes compress so well that Spark would collect and broadcast them in every sweep.
+ONLY_COUNTED_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def repo_communities(activity: DataFrame, max_sweeps: int = 200) -> DataFrame:
@@ -37,7 +43,11 @@ def repo_communities(activity: DataFrame, max_sweeps: int = 200) -> DataFrame:
 
     repos = degrees(bare, "repo_id", "degree").withColumn("community", F.col("repo_id"))
     surplus = 0.0
-    with links_from(links, "repo_id") as from_repos, links_from(links, "user_name") as from_users:
+    with (
+        session_settings(activity.sparkSession, ONLY_COUNTED_BROADCASTS),
+        links_from(links, "repo_id") as from_repos,
+        links_from(links, "user_name") as from_users,
+    ):
         for _ in range(max_sweeps):
             users = _best(_options("user_name", from_repos, repos, size), "user_name")
             options = materialize(_options("repo_id", from_users, users, size))

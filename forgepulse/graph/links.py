@@ -41,12 +41,13 @@ def links_from(links: DataFrame, end: str) -> Iterator[FollowLinks]:
     """Prepare materialized links for being followed from one end over and over.
 
     They are salted, partitioned, sorted and cached once, so that each use shuffles only the nodes.
+    Neither side is broadcast, which would collect it anew for every use.
     """
     hot = HotKeys(links, [end])
     width = tasks_for(links.sparkSession, links.count())
     spread = hot.scatter(links).repartition(width, *hot.salted_keys)
     with cached(spread.sortWithinPartitions(*hot.salted_keys)) as placed:
-        yield lambda nodes: placed.join(hot.replicate(nodes), hot.salted_keys)
+        yield lambda nodes: placed.join(hot.replicate(nodes).hint("merge"), hot.salted_keys)
 
 
 def both_ways(one: str, other: str) -> Column:

@@ -7,15 +7,18 @@ from collections import Counter, defaultdict
 import pytest
 
 from forgepulse import schemas
-from forgepulse.graph import queries, related
+from forgepulse.graph import communities, queries, related
 from forgepulse.graph.communities import repo_communities
 from forgepulse.graph.components import collaboration_components
 from forgepulse.graph.forks import fork_lineage
 from forgepulse.graph.influence import repo_influence_rank
-from forgepulse.graph.links import human_contributions
+from forgepulse.graph.links import human_contributions, links_from
 from forgepulse.graph.related import nearest_repos
 from forgepulse.graph.similar import similar_repos
+from forgepulse.operators.skew import BROADCAST_ROWS_SETTING
+from forgepulse.session import session_settings
 from forgepulse.sources.extracts import activity_history
+from forgepulse.storage import materialize
 from tests.builders import activity, events, tuples
 from tests.compare import shared_data
 
@@ -143,3 +146,27 @@ def test_communities_that_have_not_settled_are_not_returned(spark):
 
 def test_no_links_give_no_communities(spark):
     assert repo_communities(pushes(spark, [])).isEmpty()
+
+
+def test_sweeps_broadcast_nothing_once_the_links_exceed_the_limit(spark, monkeypatch, capsys):
+    plans = []
+
+    def record(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize(rows)
+
+    monkeypatch.setattr(communities, "materialize", record)
+    links = [("a", 1), ("a", 2), ("b", 3), ("b", 4)]
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: "3"}):
+        found = tuples(repo_communities(pushes(spark, links)), "repo_id", "community_id")
+    assert found == [(1, 1), (2, 1), (3, 3), (4, 3)]
+    sweeps = [plan for plan in plans if "community" in plan]
+    assert sweeps and not any("BroadcastExchange" in plan for plan in sweeps)
+
+
+def test_following_links_broadcasts_neither_side(spark, capsys):
+    links = human_contributions(pushes(spark, [("a", 1), ("b", 1)]))
+    with links_from(links, "repo_id") as follow:
+        follow(links.select("repo_id").distinct()).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
