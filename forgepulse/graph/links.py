@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.events import is_bot
 from forgepulse.operators.rows import having
-from forgepulse.operators.skew import HotKeys, shuffle_width, tasks_for
+from forgepulse.operators.skew import HotKeys, tasks_for, width_for
 from forgepulse.schemas import CONTRIBUTIONS
 from forgepulse.storage import cached, materialize
 
@@ -56,14 +56,18 @@ def both_ways(one: str, other: str) -> Column:
     return F.inline(F.array(F.struct(one, other), swapped))
 
 
-def tiled_join(a: DataFrame, b: DataFrame, key: str, size: str, tile_rows: int) -> DataFrame:
+def tiled_join(
+    a: DataFrame, b: DataFrame, key: str, size: str, tile_rows: int, tiled_rows: int = 0
+) -> DataFrame:
     """Join `a` and `b`, under those aliases, on a key that has many rows on both sides.
 
     Column `size` bounds the key's rows in `b`. They are cut by `repo_id` into tiles that go to
     different tasks. The shuffle width is fixed, or Spark would size tasks by their small input.
+    It grows with `tiled_rows`, the number of rows in all tiles, where that is known.
     """
     tiles = F.ceil(F.col(size) / tile_rows)
     a = a.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     b = b.withColumn("tile", F.pmod(F.xxhash64("repo_id"), tiles))
-    a, b = (side.repartition(shuffle_width(a.sparkSession), key, "tile") for side in (a, b))
+    width = width_for(a.sparkSession, tiled_rows)
+    a, b = (side.repartition(width, key, "tile") for side in (a, b))
     return a.alias("a").join(b.alias("b").hint("merge"), [key, "tile"])

@@ -11,10 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.graph.links import TILE_ROWS, degrees, tiled_join, user_repo_links
-from forgepulse.operators.skew import lookup_join, skew_join
+from forgepulse.operators.rows import with_position
+from forgepulse.operators.skew import HotKeys, lookup_join, spread
 from forgepulse.schemas import CONTRIBUTIONS
 from forgepulse.storage import materialize
 
+# A team of up to so many travels as a list. The members of a larger one are looked up by a join.
+LISTED_TEAM = 32
+PAIR = ("repo_id", "other_repo_id")
+
 
 def similar_repos(activity: DataFrame, threshold: float = 0.5, min_users: int = 3) -> DataFrame:
     """The pairs with `min_users` contributors each and a Jaccard similarity of `threshold`."""
@@ -23,24 +28,22 @@ def similar_repos(activity: DataFrame, threshold: float = 0.5, min_users: int =
     teams = degrees(links, "repo_id", "team", at_least=min_users)
     links = materialize(lookup_join(links, teams, ["repo_id"], at_most=size))
     users = degrees(links, "user_name", "reach", at_least=2)
-    links = materialize(lookup_join(links, users, ["user_name"], at_most=size))
+    users = with_position(users, ["reach", "user_name"]).withColumnRenamed("position", "user")
+    links = materialize(lookup_join(links, users, ["user_name"], at_most=size).drop("user_name"))
 
-    # Each member of a candidate's smaller team is looked up in the larger one.
-    members, pair = links.select("repo_id", "user_name"), ("repo_id", "other_repo_id")
+    prefixes = _prefixes(links, size, threshold)
     return (
-        skew_join(members, _candidates(links, size, threshold), ["repo_id"])
-        .join(members.toDF("other_repo_id", "user_name"), ["other_repo_id", "user_name"], "semi")
-        .groupBy(*pair, "both_teams")
-        .agg(F.count("*").alias("shared_users"))
+        _small_team_pairs(links, prefixes, size, threshold)
+        .unionByName(_large_team_pairs(links, prefixes, size, threshold))
         .withColumn("similarity", _jaccard(F.col("shared_users"), F.col("both_teams")))
         .where(F.col("similarity") >= threshold)
-        .withColumns({"repo_id": F.least(*pair), "other_repo_id": F.greatest(*pair)})
+        .withColumns({"repo_id": F.least(*PAIR), "other_repo_id": F.greatest(*PAIR)})
         .drop("both_teams")
     )
 
 
-def _candidates(links: DataFrame, size: int, threshold: float) -> DataFrame:
-    """The pairs that could reach the threshold, the one with the smaller team first.
+def _prefixes(links: DataFrame, size: int, threshold: float) -> DataFrame:
+    """The links after which enough busier contributors are `remaining` to reach the threshold.
 
     Contributors of equal reach are ranked together, which keeps a large team's window short.
     """
@@ -51,15 +54,64 @@ def _candidates(links: DataFrame, size: int, threshold: float) -> DataFrame:
         .agg(F.sum(F.count("*")).over(busiest_first).alias("remaining"))
         .where(_jaccard(remaining, team + remaining) >= threshold)
     )
-    as_larger = materialize(lookup_join(links, levels, ["repo_id", "team", "reach"], at_most=size))
-    as_smaller = as_larger.where(_jaccard(remaining, 2 * team) >= threshold)
+    prefixes = lookup_join(links, levels, ["repo_id", "team", "reach"], at_most=size)
+    return materialize(prefixes.drop("reach"))
+
+
+def _small_team_pairs(
+    links: DataFrame, prefixes: DataFrame, size: int, threshold: float
+) -> DataFrame:
+    """The `shared_users` of candidates with two listed teams, counted right where they meet.
+
+    A few bots make thousands of small teams all alike, so these pairs can far outnumber the links.
+    Each is kept only at its rarest common contributor, and so is never shuffled or held.
+    """
+    is_listed = F.col("team") <= LISTED_TEAM
+    lists = links.where(is_listed).groupBy("repo_id").agg(F.collect_list("user").alias("members"))
+    listed = materialize(prefixes.where(is_listed).join(lists, "repo_id"))
+    # Behind a generator, the intersection is computed once however often it is used.
+    common = F.explode(F.array(F.array_intersect("a.members", "b.members")))
+    return (
+        _meetings(listed, listed, size, threshold)
+        .select("a.repo_id", "other_repo_id", "both_teams", "user", common.alias("common"))
+        .where(F.array_min("common") == F.col("user"))
+        .select(*PAIR, "both_teams", F.size("common").cast("bigint").alias("shared_users"))
+    )
+
+
+def _large_team_pairs(
+    links: DataFrame, prefixes: DataFrame, size: int, threshold: float
+) -> DataFrame:
+    """The same for all other candidates: each of the smaller team is looked up in the larger."""
+    team = F.col("team")
+    smaller, larger = (prefixes.where(team > least * LISTED_TEAM) for least in (threshold, 1))
+    met = _meetings(smaller, larger, size, threshold)
+    met = materialize(met.select("a.repo_id", "other_repo_id", "both_teams", "a.team"))
+    candidates = materialize(spread(met, met.count(), *PAIR).distinct())
+    (lookups,) = candidates.agg(F.zeroifnull(F.sum("team"))).first()
+
+    members, member = links.select("repo_id", "user"), ["other_repo_id", "user"]
+    own = members.where(team > threshold * LISTED_TEAM)
+    hot = HotKeys(own, ["repo_id"])
+    candidates = spread(hot.replicate(candidates), lookups, *hot.salted_keys)
+    asked = spread(hot.scatter(own).join(candidates, hot.salted_keys), lookups, *member)
+    found = asked.join(members.where(team > LISTED_TEAM).toDF(*member), member, "semi")
+    shared_users = F.count("*").alias("shared_users")
+    return spread(found, lookups, *PAIR).groupBy(*PAIR, "both_teams").agg(shared_users)
+
+
+def _meetings(smaller: DataFrame, larger: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Per `user`, the prefixes `a` and `b` that could reach the threshold, smaller team first."""
+    rivals = materialize(degrees(larger, "user", "rivals"))
+    smaller = smaller.where(_jaccard(F.col("remaining"), 2 * F.col("team")) >= threshold)
+    smaller, larger = (lookup_join(side, rivals, ["user"]) for side in (smaller, larger))
+    (copies,) = smaller.agg(F.zeroifnull(F.sum(F.ceil(F.col("rivals") / TILE_ROWS)))).first()
+    both_teams = F.col("a.team") + F.col("b.team")
     return (
-        tiled_join(as_smaller, as_larger, "user_name", "reach", TILE_ROWS)
-        .withColumn("both_teams", F.col("a.team") + F.col("b.team"))
+        tiled_join(smaller, larger, "user", "rivals", TILE_ROWS, tiled_rows=copies + size)
+        .withColumns({"other_repo_id": F.col("b.repo_id"), "both_teams": both_teams})
         .where(F.array("a.team", "a.repo_id") < F.array("b.team", "b.repo_id"))
-        .where(_jaccard(F.least("a.remaining", "b.remaining"), F.col("both_teams")) >= threshold)
-        .select("a.repo_id", F.col("b.repo_id").alias("other_repo_id"), "both_teams")
-        .distinct()
+        .where(_jaccard(F.least("a.remaining", "b.remaining"), both_teams) >= threshold)
     )
 
 
