@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.times import WEEKDAYS, utc_date
 from forgepulse.operators import measures
+from forgepulse.operators.skew import spread
 from forgepulse.reports.summary import DIMENSIONS, label_days
 
 MEMBERS = ("user_name", "repo_id")
@@ -53,14 +54,28 @@ def _members_of_broad_slices(dated: DataFrame) -> DataFrame:
 
     Each user and repository is tallied per day, per type and overall, with a bit for every
     weekday and organisation flag it was seen under. Those with equal bits are counted together.
+    Tallies are nearly as many as events, so the number of tasks follows the number of events. A
+    member's rows meet by day first, which leaves the busiest a number that the calendar bounds.
     """
+
+    def only(kept: str | None, *names: str) -> list[Column]:
+        return [F.when(F.lit(name == kept), F.col(name)).alias(name) for name in names]
+
     place = 2 * F.ifnull(F.weekday("date"), F.lit(len(WEEKDAYS))) + F.col("org_exists").cast("int")
-    tallies = [[*per, member] for per in (["date"], ["type"], []) for member in MEMBERS]
-    tallied_per = F.when(F.grouping("date") == 0, "day").when(F.grouping("type") == 0, "type")
+    bit = F.call_function("shiftleft", F.lit(1), place).alias("bits")
+    members = [F.struct(*only(member, *MEMBERS)) for member in MEMBERS]
+    tallies = [
+        F.struct(F.lit(per).cast("string").alias("per"), *only(column, "date", "type"))
+        for per, column in (("day", "date"), ("type", "type"), (None, None))
+    ]
+    size, all_bits = dated.count(), F.bit_or("bits").alias("bits")
+    seen = dated.select(F.inline(F.array(*members)), "date", "type", bit)
+    daily = spread(seen, size, *MEMBERS, "date").groupBy(*MEMBERS, "date", "type").agg(all_bits)
     patterns = (
-        dated.withColumn("bit", F.call_function("shiftleft", F.lit(1), place))
-        .groupingSets(tallies, "date", "type", *MEMBERS)
-        .agg(tallied_per.alias("per"), F.bit_or("bit").alias("bits"))
+        spread(daily, size, *MEMBERS)
+        .select(*MEMBERS, "bits", F.inline(F.array(*tallies)))
+        .groupBy(*MEMBERS, "per", "date", "type")
+        .agg(all_bits)
         .groupBy("per", "date", "type", "bits")
         .agg(F.count("user_name").alias("users"), F.count("repo_id").alias("repos"))
     )
