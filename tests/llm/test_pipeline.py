@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import string
 
 import pytest
@@ -88,3 +89,9 @@ def test_the_whole_run_encodes_what_all_stages_leave(spark, data_dir):
 def test_empty_table(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
+
+
+def test_the_token_stage_takes_one_python_worker_per_task(spark, capsys):
+    corpus_pipeline.encode_tokens(spark, documents(spark, ["one two", None]), "").explain()
+    after_the_join = capsys.readouterr().out.partition("Join")[0]
+    assert re.findall("MapInArrow|EvalPython", after_the_join) == ["MapInArrow"]
