@@ -1,15 +1,18 @@
 """Merging the small files that repeated appends leave in a table's partitions."""
 
 import itertools
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from forgepulse.operators.rows import small_table
 from forgepulse.warehouse.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Writing a smaller partition twice, along with others, costs less than a statement of its own.
+WRITE_ONCE_BYTES = 512 * 1024
 
 
 def file_inventory(table: Table) -> DataFrame:
@@ -18,11 +21,10 @@ def file_inventory(table: Table) -> DataFrame:
     return partitions.agg(F.count("*").cast("int").alias("files"), F.sum("bytes").alias("bytes"))
 
 
-def fragmented_partitions(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
-    """The partitions that would fit in half their files or fewer, with the number they need."""
+def fragmented_partitions(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Row]:
+    """The inventory of partitions that fit in half their files or fewer, with those `needed`."""
     needed = file_inventory(table).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
-    fragmented = needed.where(F.col("files") >= 2 * F.col("needed"))
-    return dict(sorted(fragmented.select("partition", "needed").collect()))
+    return sorted(needed.where(F.col("files") >= 2 * F.col("needed")).collect())
 
 
 def compact(
@@ -36,19 +38,29 @@ def compact(
     """
     table.recover_partitions()
     rewritten = {}
-    while fragmented := fragmented_partitions(table, target_bytes):
+    while inventory := fragmented_partitions(table, target_bytes):
+        fragmented = {row.partition: row.needed for row in inventory}
         again = sorted(fragmented.keys() & rewritten.keys())
         if stuck := [name for name in again if fragmented[name] >= rewritten[name]]:
             raise RuntimeError(
                 f"{len(stuck)} partitions of {table.name}, such as {stuck[0]}, are as fragmented "
                 "as before; is spark.sql.files.maxRecordsPerFile set?"
             )
-        for job in map(dict, itertools.batched(fragmented.items(), partitions_per_job)):
-            table.replace_partitions(table.read(job), arrange=partial(_into_files, table, job))
+        for job, large in _jobs(inventory, partitions_per_job):
+            arrange = partial(_into_files, table, job)
+            table.replace_partitions(table.read(job), arrange=arrange, write_once=large)
         rewritten |= fragmented
     return set(rewritten)
 
 
+def _jobs(inventory: list[Row], partitions_per_job: int) -> Iterator[tuple[dict[str, int], bool]]:
+    """Each job's partitions with the files they need, and whether they are the large ones."""
+    for large in (True, False):
+        rows = (row for row in inventory if (row.bytes >= WRITE_ONCE_BYTES) == large)
+        for job in itertools.batched(rows, partitions_per_job):
+            yield {row.partition: row.needed for row in job}, large
+
+
 def _into_files(table: Table, files: dict[str, int], rows: DataFrame) -> DataFrame:
     """Give each output file a task of its own, and deal a partition's rows out over its files."""
     first_tasks = itertools.accumulate(files.values(), initial=0)

@@ -44,7 +44,8 @@ class Table:
         self.location = Location(spark, described.get("location") or table_folder(spark, name))
         self._rewrites = self.location / "_rewrites"
         own = {key.lower(): value for key, value in described.get("storage_properties", {}).items()}
-        self._format, self._options = described.get("provider"), own
+        self._format = described.get("provider")
+        self._options = {key: value for key, value in own.items() if key != "path"}
         self._replaceable = (
             self.partition_by == list(partition_by)
             and own.get("partitionoverwritemode", "dynamic") == "dynamic"
@@ -117,10 +118,8 @@ class Table:
         marked as whole, and then moved in.
         """
         self.finish_pending()
-        options = {key: value for key, value in self._options.items() if key != "path"}
-        with self._work("append") as work, session_settings(rows.sparkSession, WRITE_SETTINGS):
-            writer = self._balanced(self._conformed(rows).to(self.schema)).write.options(**options)
-            writer.save(f"{work}/rows", self._format, partitionBy=self.partition_by)
+        with self._work("append") as work:
+            self._write_files(self._balanced(self._conformed(rows).to(self.schema)), work / "rows")
             for path, text in receipts.items():
                 (work / f"rows/{path}").write_text(text)
         (work / "whole").write_text("")
@@ -166,6 +165,7 @@ class Table:
         replacing: Collection[str] = (),
         arrange: Callable[[DataFrame], DataFrame] | None = None,
         check: Check | None = None,
+        write_once: bool = False,
     ) -> None:
         """Make `rows` the whole content of their own partitions and of those in `replacing`.
 
@@ -176,6 +176,9 @@ class Table:
         Spark swaps partitions by deleting the old folder and renaming the new one, and a job
         that dies in between loses rows. So the rows are first saved beside the partitions and
         marked ready; from then on, whichever job touches the table next completes the swap.
+
+        With `write_once` they are saved as finished files, which the swap moves in instead of
+        reading and writing them again. That takes a statement per partition, so suits large ones.
         """
         if not self._replaceable:
             raise ValueError(
@@ -183,14 +186,18 @@ class Table:
                 "or a partitionOverwriteMode other than 'dynamic'"
             )
         self.finish_pending()
+        rows, arrange = self._conformed(rows).to(self.schema), arrange or self._balanced
         with self._work("rewrite") as rewrite:
-            self._conformed(rows).to(self.schema).write.parquet(f"{rewrite}/rows")
+            if write_once:
+                self._write_files(arrange(rows), rewrite / "files")
+            else:
+                rows.write.parquet(f"{rewrite}/rows")
             if check:
                 check(self._saved_rows(rewrite))
             filled = self.partitions_of(self._saved_rows(rewrite)) if replacing else set()
             (rewrite / "emptied").write_text("\n".join(sorted(set(replacing) - filled)))
         (rewrite / "emptied").rename(rewrite / "ready")
-        self._swap(rewrite, arrange or self._balanced)
+        self._swap(rewrite, arrange)
         rewrite.remove()
 
     def finish_pending(self) -> None:
@@ -255,8 +262,17 @@ class Table:
         """One task per small partition, while adaptive execution splits the large ones."""
         return rows.hint("rebalance", *self.partition_by)
 
+    def _write_files(self, rows: DataFrame, folder: Location) -> None:
+        """Write files in the table's own format and layout, fit to be moved into it."""
+        with session_settings(rows.sparkSession, WRITE_SETTINGS):
+            writer = rows.write.options(**self._options)
+            writer.save(str(folder), self._format, partitionBy=self.partition_by)
+
     def _saved_rows(self, rewrite: Location) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{rewrite}/rows")
+        reader = self.spark.read.schema(self.schema)
+        if (rewrite / "files").exists():
+            return reader.options(**self._options).load(f"{rewrite}/files", self._format)
+        return reader.parquet(f"{rewrite}/rows")
 
     def _move_in(self, append: Location) -> None:
         """Apply an append that is whole. Every step can be repeated."""
@@ -269,14 +285,32 @@ class Table:
 
     def _swap(self, rewrite: Location, arrange: Callable[[DataFrame], DataFrame]) -> None:
         """Apply a rewrite that is ready. Every step can be repeated."""
-        rows = self._saved_rows(rewrite)
-        self._insert("OVERWRITE", arrange(rows))
+        if (rewrite / "files").exists():
+            self._move_over(rewrite)
+        else:
+            self._insert("OVERWRITE", arrange(self._saved_rows(rewrite)))
         for partition in (rewrite / "ready").read_text().split():
-            spec = _partition_spec(partition)
-            self._insert("OVERWRITE", rows.drop(*self.partition_by).limit(0), spec)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
+            self._empty(partition)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition_spec(partition)}")
         (rewrite / "ready").rename(rewrite / "done")
 
+    def _move_over(self, rewrite: Location) -> None:
+        """Put finished files in place of their partitions' rows, one partition after another."""
+        paths = sorted(path for path in (rewrite / "files").files() if "/" in path)
+        self._register({path.rpartition("/")[0] for path in paths})
+        for path in paths:
+            partition = path.rpartition("/")[0]
+            # Emptied a second time after a stop, a partition would lose the files already moved.
+            if not (begun := rewrite / f"begun/{partition}").exists():
+                self._empty(partition)
+                begun.write_text("")
+            (rewrite / f"files/{path}").rename(self.location / path)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _empty(self, partition: str) -> None:
+        nothing = self.spark.range(0).select().to(self.schema).drop(*self.partition_by)
+        self._insert("OVERWRITE", nothing, _partition_spec(partition))
+
     def _insert(self, how: str, rows: DataFrame, spec: str = "") -> None:
         """Write to the partition in `spec`, or else to those that have rows.
 
