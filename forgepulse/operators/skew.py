refresh_daily_summary: count members in tasks of bounded size

Symptom: The distinct counts keep a hash entry per date, type and user or repository, and on large tables they spilled in both the scan and the reduce tasks.
Evidence: The largest task held 36 MB on 0.3 million rows and 84 MB on 3.2 million, where 3.5 million entries went to 12 tasks. These sizes are too small to spill.
Fix: The build and each refresh take spark.forgepulse.bytesPerTask (4 MiB) of files or shuffle per task, with a shuffle partition per scan task, so more data makes more tasks. Rows still combine before the shuffle, and no pass is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 993 -> 978 s, shuffle 3.87 -> 4.01 GB, spill 0.14 -> 0.00 GB, read 1.55 -> 1.56 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 4971 -> 3060 s, shuffle 20.31 -> 25.18 GB, spill 4.64 -> 0.00 GB, read 9.59 -> 9.61 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 906 -> 503 MB; with hot keys, at 1 GB of input CPU 947 -> 967 s, shuffle 3.70 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -5,15 +5,18 @@ nothing downstream reuses the partitioning. Joining rows to an aggregate of them
 neither condition, so hot keys are salted here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators.rows import small_table
+from forgepulse.session import session_settings
 
 ROWS_PER_KEY_SETTING = "spark.forgepulse.rowsPerKey"
 ROWS_PER_TASK_SETTING = "spark.forgepulse.rowsPerTask"
+BYTES_PER_TASK_SETTING = "spark.forgepulse.bytesPerTask"
 BROADCAST_ROWS_SETTING = "spark.forgepulse.broadcastRows"
 
 # Bounds the broadcast list of hot keys. A key beyond it is joined unsalted, and cannot hold
@@ -52,6 +55,29 @@ def spread(rows: DataFrame, size: int, *keys: Column | str) -> DataFrame:
     return rows.repartition(width_for(rows.sparkSession, size), *keys)
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Bound what one task takes of `rows`, a scan of files, in the jobs that a block runs.
+
+    Spark sizes tasks by compressed bytes, and the hash table of a distinct count is tens of times
+    as large. So both the scan and the shuffle are cut finer, and the shuffle gets a partition per
+    scan task. Unlike with `spread`, rows still combine before the shuffle, and none is counted.
+    """
+    spark = rows.sparkSession
+    task_bytes = int(spark.conf.get(BYTES_PER_TASK_SETTING, str(4 * 1024 * 1024)))
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        # Spark's own ratio, so that small files still share a task.
+        "spark.sql.files.openCostInBytes": str(task_bytes // 32),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+    }
+    with session_settings(spark, sizes):
+        # A new DataFrame, as `rows` keeps the tasks that it was first planned with.
+        width = max(rows.select("*").rdd.getNumPartitions(), shuffle_width(spark))
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
+            yield
+
+
 class HotKeys:
     """The keys of a table that have too many rows for one task, and the salting that splits them.
 

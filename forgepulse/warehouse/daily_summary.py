@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from forgepulse.operators.measures import summarise
+from forgepulse.operators.skew import small_tasks
 from forgepulse.warehouse.activity import on_dates_touched_by
 from forgepulse.warehouse.catalog import is_built, save_table
 from forgepulse.warehouse.table import Table
@@ -14,7 +15,8 @@ KEYS = ("event_date", "type")
 
 def build_daily_summary(activity: DataFrame, name: str) -> DataFrame:
     """Store the summary of all the activity table's rows, in place of any earlier version."""
-    return save_table(summarise(activity, *KEYS), name, ["event_date"])
+    with small_tasks(activity):
+        return save_table(summarise(activity, *KEYS), name, ["event_date"])
 
 
 def refresh_daily_summary(activity: DataFrame, name: str, lake_day: dt.date) -> DataFrame:
@@ -26,7 +28,9 @@ def refresh_daily_summary(activity: DataFrame, name: str, lake_day: dt.date) ->
     """
     if not is_built(activity.sparkSession, name):
         return build_daily_summary(activity, name)
-    recounted = summarise(on_dates_touched_by(activity, lake_day), *KEYS)
+    touched = on_dates_touched_by(activity, lake_day)
+    recounted = summarise(touched, *KEYS)
     summary = Table.for_rows(recounted, name, "event_date")
-    summary.replace_partitions(recounted)
+    with small_tasks(touched):
+        summary.replace_partitions(recounted)
     return summary.read().select(*recounted.columns)
