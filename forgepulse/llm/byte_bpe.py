@@ -19,6 +19,8 @@ from forgepulse.llm.arrays import Ragged, numpy_of, offsets_of
 from forgepulse.llm.corpus import settle, unique_documents
 from forgepulse.llm.tasks import Batches, map_each_slice, map_slices, with_derived
 from forgepulse.llm.words import hash_words
+from forgepulse.operators.skew import rows_per_key
+from forgepulse.session import session_settings
 from forgepulse.storage import release
 
 # The split into pre-tokens, here called words, that the public 50k vocabularies were made with.
@@ -50,7 +52,7 @@ def encode(docs: DataFrame, ranks: Ranks, hot_words: int = 2**18) -> DataFrame:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     docs = unique_documents(docs)
-    lexicon = settle(_encode_distinct_words(docs, ranks))
+    lexicon = settle(_encode_distinct_words(docs, ranks), grouped_by="word")
     hot = (
         lexicon.where((F.col("n") >= HOT_WORD_COUNT) & (F.octet_length("word") <= HOT_WORD_BYTES))
         .orderBy(F.desc("n"), "word")
@@ -63,11 +65,15 @@ def encode(docs: DataFrame, ranks: Ranks, hot_words: int = 2**18) -> DataFrame:
     cold = map_slices(
         docs, partial(_cold_words, words), "doc_id bigint, position int, word string"
     )
-    cold = settle(
-        cold.join(lexicon, "word")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("position", "ids")).alias("cold"))
-    )
+    # Spark splits a skewed join only if it shuffles both sides, so then the buckets go unused.
+    skewed = {"spark.sql.sources.bucketing.enabled": "false"}
+    with session_settings(docs.sparkSession, skewed if _cold_word_is_crowded(lexicon, hot) else {}):
+        cold = settle(
+            cold.join(lexicon, "word")
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("position", "ids")).alias("cold")),
+            grouped_by="doc_id",
+        )
     release(lexicon)
     layouts = map_slices(docs, partial(_layouts, words), "doc_id bigint, layout binary")
     joined = layouts.join(cold, "doc_id", "left")
@@ -173,6 +179,12 @@ def _encode_distinct_words(docs: DataFrame, ranks: Ranks) -> DataFrame:
     return map_each_slice(counts, merge, "word string, n bigint, ids array<int>")
 
 
+def _cold_word_is_crowded(lexicon: DataFrame, hot: pa.Table) -> bool:
+    """Whether a word too frequent for one task is not broadcast, such as a long row of dashes."""
+    limit = rows_per_key(lexicon.sparkSession)
+    return lexicon.where(F.col("n") > limit).count() > np.count_nonzero(hot["n"].to_numpy() > limit)
+
+
 def _match_hot_words(hot_words: Broadcast, batches: Batches) -> Iterator[tuple]:
     """Per slice: the document ids, each word's number among the hot ones, and the cold words."""
     # The empty word matches nothing, and gives the search somewhere to end if no word is hot.

@@ -31,9 +31,9 @@ def unique_documents(docs: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, grouped_by: str | None = None) -> DataFrame:
     """End a heavy step: store its rows compactly on shared storage, and free its shuffle files."""
-    snapshot = materialize(rows, compression="zstd")
+    snapshot = materialize(rows, compression="zstd", grouped_by=grouped_by)
     free_shuffles(rows.sparkSession)
     return snapshot
 

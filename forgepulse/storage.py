@@ -9,7 +9,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.session import session_settings
+
 CLEANER_SECONDS = 0.1
+# With one bucket to a task and a writer to spare, Spark need not sort the rows by bucket.
+BUCKET_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
 # The folder behind each DataFrame that `materialize` has returned.
 _SNAPSHOTS = weakref.WeakKeyDictionary()
 
@@ -115,19 +122,41 @@ def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     return folder
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, compression: str | None = None, grouped_by: str | None = None
+) -> DataFrame:
     """Compute `rows` once, into Parquet files on shared storage, and read them back.
 
-    The copy has no lineage and outlives any executor, and the planner knows its true size.
+    The copy has no lineage and outlives any executor, and the planner knows its true size. Rows
+    that were just `grouped_by` a column stay so partitioned, which spares a join on it a shuffle.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "snapshot")
-    rows.write.parquet(f"{folder}/rows", compression=compression)
-    snapshot = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    if grouped_by:
+        snapshot = _bucketed(rows, grouped_by, f"{folder}/rows", compression)
+    else:
+        rows.write.parquet(f"{folder}/rows", compression=compression)
+        snapshot = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _SNAPSHOTS[snapshot] = folder
     return snapshot
 
 
+def _bucketed(rows: DataFrame, key: str, path: str, compression: str | None) -> DataFrame:
+    """Store each shuffle partition as a bucket, and read them back.
+
+    Only a catalog table can have buckets. Its name is dropped at once, which leaves its files.
+    """
+    spark, name = rows.sparkSession, f"snapshot_{uuid.uuid4().hex}"
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", width)
+    options = {"compression": compression} if compression else {}
+    with session_settings(spark, BUCKET_SETTINGS | {"spark.sql.shuffle.partitions": width}):
+        rows.write.bucketBy(int(width), key).saveAsTable(name, "parquet", path=path, **options)
+    snapshot = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return snapshot
+
+
 def release(*snapshots: DataFrame) -> None:
     """Remove the files of results of `materialize` that nothing will read again.
 

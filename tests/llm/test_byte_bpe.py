@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 from forgepulse.llm import byte_bpe, queries
 from forgepulse.llm.vocabularies import BYTE_BPE, vocabulary_path
 from forgepulse.operators.rows import small_table
+from forgepulse.session import session_settings
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.stages import stages_of
 
 RANKS = byte_bpe.load_ranks(vocabulary_path(BYTE_BPE))
 LIBRARY = tiktoken.Encoding(
@@ -47,6 +49,39 @@ def test_a_round_trip_takes_one_python_worker_per_task(spark, tmp_path, capsys):
     assert re.findall("MapInArrow|EvalPython", after_the_join) == ["MapInArrow"]
 
 
+def test_grouped_words_and_documents_are_not_shuffled_again_for_their_joins(spark, salted):
+    count, tables = 500, spark.catalog.listTables()
+    docs = spark.range(count).selectExpr("id AS doc_id", "string(id) AS text")
+    stages = stages_of(spark, lambda: byte_bpe.encode(docs, RANKS).collect())
+    # Word counts, cold words, their encodings and layouts each cross once.
+    assert sum(stage.rows_shuffled for stage in stages) // count == 4
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_frequent_word_too_long_to_broadcast_is_joined_in_several_tasks(spark, salted):
+    count, text = 2000, "-" * 80
+    docs = spark.range(0, count, numPartitions=8).selectExpr("id AS doc_id", f"'{text}' AS text")
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    result = []
+    with session_settings(spark, settings):
+        stages = stages_of(spark, lambda: result.extend(byte_bpe.encode(docs, RANKS).collect()))
+    assert [row.ids for row in result] == [LIBRARY.encode_ordinary(text)] * count
+    (join,) = (one for one in stages if one.rows_fetched >= count and one.rows_shuffled == count)
+    assert join.tasks > 3
+
+
+def test_odd_rows_through_shuffled_joins(spark, salted):
+    rows = [(None, "no id"), (0, "a"), (0, "b c"), (1, None), (2, ""), (3, "b c"), (3, "b c")]
+    docs = small_table(spark, rows, "doc_id bigint, text string")
+    both = LIBRARY.encode_ordinary("b c")
+    assert by_id(byte_bpe.encode(docs, RANKS)) == [(0, both), (1, []), (2, []), (3, both)]
+    assert byte_bpe.encode(docs.limit(0), RANKS).isEmpty()
+
+
 def test_empty_table(spark):
     assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), RANKS), RANKS).isEmpty()
 
